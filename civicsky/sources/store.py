@@ -115,7 +115,7 @@ class Table:
         """Create the table unless it exists. Parquet files at `imported` join it in place, uncopied."""
         if not self.exists:
             parts = [Part(Folder(self.spark, imported).uri, 1, None)] if imported else []
-            self._commit(schema, parts, None)
+            self._commit(schema.toNullable(), parts, None)
         return self
 
     def read(self, parts: Sequence[Part] | None = None) -> DataFrame:

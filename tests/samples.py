@@ -212,7 +212,7 @@ class _AwkwardMaker(random.Random):
 
     def page(self, number):
         def sent(value):
-            padded = value and f" \x1f{value}　\n"
+            padded = value and f"\N{NO-BREAK SPACE}\x1f{value}\N{IDEOGRAPHIC SPACE}\n"
             return self.mostly(value, [padded, padded, 10002, True, {"a": [1, None]}, []])
 
         extras = {"site": {"status": "nested"}, "Borough": "x", "a/b.c": None, "": 1.5}
