@@ -10,6 +10,7 @@ from civicsky import rules
 # Unicode white space and the four information separators; U+3000 is the last of them.
 _WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _SEPARATOR = r"([^\p{L}\p{N}])"
+_PLAINLY_TITLED = r"^(?:[A-Z0-9][\p{Ll}0-9]*+(?:[ -/]++|\z))*+\z"
 
 
 def strip_whitespace(text: Column) -> Column:
@@ -21,9 +22,10 @@ def title_case(text: Column) -> Column:
     """Capitalise each run of letters and digits, so 'HEAT/HOT WATER' becomes 'Heat/Hot Water'.
 
     `initcap` starts a word only after a space, so a space is lent to every separator and taken back.
+    Most texts arrive in the right case and are spared that work.
     """
-    spaced = F.regexp_replace(text, _SEPARATOR, "$1 ")
-    return F.regexp_replace(F.initcap(spaced), _SEPARATOR + " ", "$1")
+    titled = F.regexp_replace(F.initcap(F.regexp_replace(text, _SEPARATOR, "$1 ")), _SEPARATOR + " ", "$1")
+    return F.when(text.rlike(_PLAINLY_TITLED), text).otherwise(titled)
 
 
 def standard_type(raw_type: Column) -> Column:

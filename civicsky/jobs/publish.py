@@ -16,6 +16,7 @@ from civicsky import rules
 from civicsky.functions.times import wall_clock
 from civicsky.operators.ordering import number_rows
 from civicsky.plans import complaints, health, quality, resolution, volume, weather_effects
+from civicsky.sources.folders import materialize
 from civicsky.warehouse import MART, RAW_COMPLAINTS, RUN_LOG, Warehouse
 
 DASHBOARD = "dashboard"
@@ -78,7 +79,7 @@ def export_complaints(
         F.when(ends_page, "]").otherwise(","),
     )
     lines = (
-        number_rows(recent, F.desc("created_at"), "unique_key")
+        number_rows(materialize(recent), F.desc("created_at"), "unique_key")
         .withColumn("page_no", F.floor(index / page_size))
         .repartition("page_no")
         .sortWithinPartitions("page_no", "row_index")

@@ -1,6 +1,12 @@
-"""Compact tables that hold only the newest version of each complaint and of each reading."""
+"""Compact tables that hold only the newest version of each complaint and of each reading.
 
-from collections.abc import Iterator
+The first update fills a table from the whole raw table. Later ones merge what has been loaded since,
+as one batch per load day. The newest version wins wherever it stands, so batches may come in any
+order, and an update that stopped between two of them can simply be run again.
+"""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +15,8 @@ from civicsky import schemas
 from civicsky.operators.versions import newest_per_key, newest_with_totals
 from civicsky.plans import complaints, weather
 from civicsky.sources.keyed import KeyedTable
-from civicsky.warehouse import Warehouse
+from civicsky.sources.store import Table
+from civicsky.warehouse import RAW_COMPLAINTS, RAW_WEATHER, Warehouse
 
 CURRENT_COMPLAINTS = "current_complaints"
 LATEST_READINGS = "latest_readings"
@@ -17,49 +24,41 @@ LATEST_READINGS = "latest_readings"
 READING_KEY = ("station_id", "obs_date", "datatype")
 
 
-def current_complaints(warehouse: Warehouse) -> KeyedTable:
-    """Each complaint's newest raw row and the id of its first. It takes batches of `complaint_versions`."""
-
-    def combine(versions: DataFrame) -> DataFrame:
-        return newest_with_totals(versions, ["unique_key"], first_ingest_id=F.min("first_ingest_id"))
-
-    return KeyedTable(warehouse.table(CURRENT_COMPLAINTS), ["unique_key"], combine)
+def update_current_complaints(warehouse: Warehouse) -> DataFrame:
+    """Bring each complaint's newest raw row, and the id of its first, up to date; return the table."""
 
+    def versions(raw: DataFrame) -> DataFrame:
+        first_ingest_id = F.col("ingest_id").alias("first_ingest_id")
+        return complaints.keyed(raw).select(*schemas.RAW_COMPLAINTS.fieldNames(), first_ingest_id)
 
-def complaint_versions(raw: DataFrame) -> DataFrame:
-    """Raw complaints in the shape of `current_complaints`."""
-    first_ingest_id = F.col("ingest_id").alias("first_ingest_id")
-    return complaints.keyed(raw).select(*schemas.RAW_COMPLAINTS.fieldNames(), first_ingest_id)
+    combine = partial(newest_with_totals, first_ingest_id=F.min("first_ingest_id"))
+    current = KeyedTable(warehouse.table(CURRENT_COMPLAINTS), ["unique_key"], combine)
+    return _catch_up(current, warehouse.table(RAW_COMPLAINTS), versions)
 
 
 def with_action(current: DataFrame, first_id: int) -> DataFrame:
-    """Add what the deliveries numbered from `first_id` on did to each row of `current_complaints`."""
+    """Add what the deliveries numbered from `first_id` on did to each of the current complaints."""
     is_new, has_changed = F.col("first_ingest_id") >= first_id, F.col("ingest_id") >= first_id
-    return current.withColumn("action", F.when(is_new, "inserted").when(has_changed, "updated").otherwise("kept"))
-
-
-def latest_readings(warehouse: Warehouse) -> KeyedTable:
-    """Each reading's latest revision, even a downward one. It takes batches of `reading_versions`."""
-    table = warehouse.table(LATEST_READINGS)
-    return KeyedTable(table, READING_KEY, lambda versions: newest_per_key(versions, *READING_KEY))
-
+    action = F.when(is_new, "inserted").when(has_changed, "updated").otherwise("kept")
+    return current.withColumn("action", action)
 
-def reading_versions(raw: DataFrame) -> DataFrame:
-    """Raw weather in the shape of `latest_readings`."""
-    return weather.complete_readings(raw).select(*READING_KEY, "value", "ingested_at", "ingest_id")
 
+def update_latest_readings(warehouse: Warehouse) -> DataFrame:
+    """Bring each reading's latest revision, even a downward one, up to date; return the table."""
 
-def merge_by_load_day(table: KeyedTable, versions: DataFrame) -> None:
-    """Merge `versions` as one batch per day of `ingested_at`.
+    def versions(raw: DataFrame) -> DataFrame:
+        return weather.complete_readings(raw).select(*READING_KEY, "value", "ingested_at", "ingest_id")
 
-    The newest version wins wherever it stands, so batches may come in any order or more than once.
-    """
-    for batch in _load_days(versions):
-        table.merge(batch)
-    table.compact_if_due()
+    latest = KeyedTable(warehouse.table(LATEST_READINGS), READING_KEY, newest_per_key)
+    return _catch_up(latest, warehouse.table(RAW_WEATHER), versions)
 
 
-def _load_days(versions: DataFrame) -> Iterator[DataFrame]:
-    load_date = F.to_date("ingested_at")
-    for (day,) in versions.select(load_date).distinct().collect():
-        yield versions.where(load_date == day if day else load_date.isNull())
+def _catch_up(target: KeyedTable, raw: Table, versions: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    merged_version, progress = target.table.notes.get("raw_version"), {"raw_version": raw.version}
+    if merged_version is None:
+        target.merge(versions(raw.read()), progress)
+    elif merged_version < raw.version:
+        _, new_parts = raw.split_at(merged_version)
+        target.merge_by_day(versions(raw.read(new_parts)), "ingested_at", progress)
+        target.compact_if_due()
+    return target.read()

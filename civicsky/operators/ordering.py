@@ -16,7 +16,10 @@ def with_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:
 
 
 def number_rows(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Add `row_index`, counting from 0 without gaps in an order that has no ties, and `row_total`."""
+    """Add `row_index`, counting from 0 without gaps in an order that has no ties, and `row_total`.
+
+    `rows` are read twice, once to choose the cuts, so they should be cheap to compute or stored.
+    """
     blocks = materialize(
         with_blocks(rows, *order)
         .sortWithinPartitions(*order)

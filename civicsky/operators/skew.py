@@ -23,6 +23,15 @@ def broadcast_if_small(lookup: DataFrame, row_count: int | None = None) -> DataF
     return F.broadcast(lookup) if row_count <= MAX_BROADCAST_ROWS else lookup
 
 
+def spread(scanned: DataFrame, key: str) -> DataFrame:
+    """Deal the rows of a scan out to all cores by a unique `key`, if its files would leave most idle.
+
+    Worth a shuffle only where a few stored bytes mean much work, as with compressed JSON.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores, key) if scanned.rdd.getNumPartitions() * 4 <= cores else scanned
+
+
 def split_by_keys(
     rows: DataFrame, changes: DataFrame, keys: Sequence[str], change_count: int | None
 ) -> tuple[DataFrame, DataFrame]:

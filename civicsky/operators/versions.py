@@ -25,7 +25,7 @@ def newest(value: Column | str) -> Column:
     return F.max_by(value, recency())
 
 
-def newest_per_key(deliveries: DataFrame, *keys: str) -> DataFrame:
+def newest_per_key(deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The newest delivery of each key.
 
     Spark applies the rank limit in every map task before the shuffle (a partial WindowGroupLimit), so

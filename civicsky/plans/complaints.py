@@ -1,7 +1,12 @@
-"""Staging of complaints: from raw deliveries to one clean, typed row per complaint."""
+"""Staging of complaints: from raw deliveries to one clean, typed row per complaint.
+
+Nearly every query starts here, and building a column takes many calls into the JVM, so the columns
+are built once per process.
+"""
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,24 +25,20 @@ def keyed(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("unique_key").isNotNull())
 
 
-def with_times(raw: DataFrame) -> DataFrame:
+def parsed(raw: DataFrame) -> DataFrame:
     """Add `created_at` and `closed_at`, which are null where the raw text is not a real time."""
-    return raw.withColumns(
-        {
-            "created_at": parse_timestamp(F.col("created_date")),
-            "closed_at": parse_timestamp(F.col("closed_date")),
-        }
-    )
+    return raw.withColumns({"created_at": _time_in("created_date"), "closed_at": _time_in("closed_date")})
 
 
+@cache
 def in_scope(scope_start: date = rules.SCOPE_START) -> Column:
-    """Whether a row of `with_times` is reported on; null if it has no filing time."""
+    """Whether a `parsed` row is reported on; null if it has no filing time."""
     return F.col("created_at") >= wall_clock(scope_start)
 
 
 def newest_versions(raw: DataFrame) -> DataFrame:
     """Each complaint's newest delivery. Times are parsed first because they shuffle smaller than text."""
-    return newest_per_key(with_times(keyed(raw)), "unique_key")
+    return newest_per_key(parsed(keyed(raw)), ["unique_key"])
 
 
 def current_versions(raw: DataFrame, scope_start: date = rules.SCOPE_START) -> DataFrame:
@@ -45,45 +46,64 @@ def current_versions(raw: DataFrame, scope_start: date = rules.SCOPE_START) -> D
     return newest_versions(raw).where(in_scope(scope_start))
 
 
+def check_points(rows: DataFrame) -> DataFrame:
+    """Add `has_point`, which `lat` and `lon` both depend on: one bad coordinate spoils the pair."""
+    return rows.withColumn("has_point", _has_point())
+
+
+@cache
 def resolution_millis() -> Column:
-    """How long a row of `with_times` took to resolve; null if it is open or was not closed after filing."""
+    """How long a `parsed` row took to resolve; null if it is open or was not closed after filing."""
     created_at, closed_at = F.col("created_at"), F.col("closed_at")
     return F.when(closed_at > created_at, millis_between(created_at, closed_at))
 
 
-def has_point() -> Column:
-    """Whether a raw row has usable coordinates. One bad coordinate spoils the pair."""
-    return is_city_point(F.col("latitude"), F.col("longitude"))
-
-
-# How each staged column follows from a row of `with_times`.
+# How each staged column follows from a `parsed` row.
 _CLEANING: dict[str, Callable[[], Column]] = {
     "complaint_date": lambda: F.to_date("created_at"),
     "borough": lambda: standard_borough(F.col("borough")),
     "complaint_type": lambda: standard_type(F.col("complaint_type")),
     "zip_code": lambda: valid_zip(F.col("incident_zip")),
-    "lat": lambda: F.when(has_point(), F.col("latitude").try_cast("double")),
-    "lon": lambda: F.when(has_point(), F.col("longitude").try_cast("double")),
+    "lat": lambda: F.when(F.col("has_point"), F.col("latitude").try_cast("double")),
+    "lon": lambda: F.when(F.col("has_point"), F.col("longitude").try_cast("double")),
     "resolution_hours": lambda: resolution_millis() / MILLIS_PER_HOUR,
 }
 
 COLUMNS = ("unique_key", "created_at", "closed_at", *_CLEANING)
 
 
+@cache
 def clean(name: str) -> Column:
-    """The staged column `name` of a row of `with_times`; other names give the column as it is."""
+    """The staged column `name` of a `parsed` row; other names give the column as it is."""
     return _CLEANING[name]().alias(name) if name in _CLEANING else F.col(name)
 
 
-def stage(raw: DataFrame, columns: Sequence[str] = COLUMNS, scope_start: date = rules.SCOPE_START) -> DataFrame:
+def stage(
+    raw: DataFrame, columns: Sequence[str] = COLUMNS, scope_start: date = rules.SCOPE_START
+) -> DataFrame:
     """One clean row per complaint. `columns` may also name raw fields, such as the descriptor."""
-    return current_versions(raw, scope_start).select(*map(clean, columns))
+    return check_points(current_versions(raw, scope_start)).select(*map(clean, columns))
 
 
 def aggregate_clean(versions: DataFrame, grain: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate rows of `with_times` by staged columns, spelling out types only for the groups."""
-    if "complaint_type" not in grain:
-        return versions.groupBy(*map(clean, grain)).agg(*aggregates)
-    by_type = type_key(F.col("complaint_type")).alias("complaint_type")
-    groups = versions.groupBy(*(by_type if name == "complaint_type" else clean(name) for name in grain))
-    return groups.agg(*aggregates).withColumn("complaint_type", type_from_key(F.col("complaint_type")))
+    """Aggregate `parsed` rows by staged columns, spelling out types only for the groups."""
+    key, spelt_out = _type_key_and_name()
+    groups = versions.groupBy(*(key if name == "complaint_type" else clean(name) for name in grain))
+    rows = groups.agg(*aggregates)
+    return rows.withColumn("complaint_type", spelt_out) if "complaint_type" in grain else rows
+
+
+@cache
+def _time_in(field: str) -> Column:
+    return parse_timestamp(F.col(field))
+
+
+@cache
+def _has_point() -> Column:
+    return is_city_point(F.col("latitude"), F.col("longitude"))
+
+
+@cache
+def _type_key_and_name() -> tuple[Column, Column]:
+    column = F.col("complaint_type")
+    return type_key(column).alias("complaint_type"), type_from_key(column)

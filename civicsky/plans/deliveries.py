@@ -26,17 +26,17 @@ def repeated_key_profile(raw: DataFrame) -> DataFrame:
     """
     # The hash skips nulls, so it is also told which fields are null.
     fingerprint = F.xxhash64(*schemas.COMPLAINT_DETAILS, *map(F.isnull, schemas.COMPLAINT_DETAILS))
-    moments = (
+    # The newest load time is shared exactly if breaking ties the other way round picks another row.
+    other_way_round = F.struct(F.isnull("ingested_at"), "ingested_at", F.bitwise_not("ingest_id"))
+    keys = (
         complaints.keyed(raw)
-        .select("unique_key", "ingested_at", fingerprint.alias("content"))
-        .groupBy("unique_key", "ingested_at")
-        .agg(F.count("*").alias("rows"), F.min("content").alias("low"), F.max("content").alias("high"))
-    )
-    undated_rows = F.max(F.when(F.col("ingested_at").isNull(), F.col("rows")))
-    keys = moments.groupBy("unique_key").agg(
-        total("rows").alias("deliveries"),
-        (F.min("low") != F.max("high")).alias("changed"),
-        (F.coalesce(undated_rows, F.max_by("rows", "ingested_at")) > 1).alias("tied"),
+        .withColumn("content", fingerprint)
+        .groupBy("unique_key")
+        .agg(
+            F.count("*").alias("deliveries"),
+            (F.min("content") != F.max("content")).alias("changed"),
+            (newest("ingest_id") != F.max_by("ingest_id", other_way_round)).alias("tied"),
+        )
     )
     return keys.groupBy("deliveries").agg(
         F.count("*").alias("key_count"),
@@ -48,7 +48,7 @@ def repeated_key_profile(raw: DataFrame) -> DataFrame:
 def arrival_lag(raw: DataFrame) -> DataFrame:
     """How many days after filing complaints were first delivered, with the share seen by then."""
     sightings = (
-        complaints.with_times(complaints.keyed(raw))
+        complaints.parsed(complaints.keyed(raw))
         .groupBy("unique_key")
         .agg(newest("created_at").alias("created_at"), F.min("ingested_at").alias("first_seen"))
         .where(complaints.in_scope() & F.col("first_seen").isNotNull())
@@ -67,7 +67,7 @@ def restatements(raw: DataFrame, cut_off: datetime) -> DataFrame:
     facts = ("created_at", "borough", "complaint_type")
     known_then = F.when(F.col("ingested_at") < wall_clock(cut_off), recency())
     pairs = (
-        complaints.with_times(complaints.keyed(raw))
+        complaints.parsed(complaints.keyed(raw))
         .groupBy("unique_key")
         .agg(
             F.max_by(F.struct(F.lit(True).alias("is_then"), *facts), known_then).alias("then"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from civicsky.functions.stats import total
 from civicsky.functions.text import ascii_lower
+from civicsky.plans import complaints
 from civicsky.plans.resolution import PERCENTILES
 
 # 2^14 registers: at most 16 kB per sketch and a standard error of 0.8%.
@@ -90,16 +91,19 @@ def frequent_descriptors(staged: DataFrame, min_share: float = 0.0045) -> DataFr
     )
 
 
-def review_sample(staged: DataFrame, per_borough: int = 200, seed: int = 0) -> DataFrame:
+def review_sample(versions: DataFrame, per_borough: int = 200, seed: int = 0) -> DataFrame:
     """A uniform sample of equal size from each borough, with the weight that scales it back up.
 
-    The complaints with the smallest hashes of their keys are drawn, so the sample does not depend on
-    row order, and each task passes on only its own `per_borough` candidates.
+    `versions` are rows of `complaints.current_versions`. Those with the smallest hashes of their keys
+    are drawn, so the sample does not depend on row order, and each task passes on only its own best.
     """
+    rows = versions.withColumn("borough", complaints.clean("borough"))
     lottery = Window.partitionBy("borough").orderBy(F.xxhash64(F.lit(seed), "unique_key"), "unique_key")
-    drawn = staged.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= per_borough)
-    weights = staged.groupBy("borough").agg(F.greatest(F.count("*") / per_borough, F.lit(1.0)).alias("weight"))
+    drawn = rows.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= per_borough)
+    # This counts every row. It names the type so that both branches read alike and share one shuffle.
+    size = F.count(F.coalesce("complaint_type", "unique_key"))
+    weights = rows.groupBy("borough").agg(F.greatest(size / per_borough, F.lit(1.0)).alias("weight"))
     # One weight per borough: six rows at most.
     return drawn.join(F.broadcast(weights), "borough").select(
-        "unique_key", "borough", "complaint_type", "created_at", "weight"
+        "unique_key", "borough", complaints.clean("complaint_type"), "created_at", "weight"
     )

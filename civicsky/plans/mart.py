@@ -6,6 +6,7 @@ with the weather columns as well they are a *mart*, whatever their grain.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,17 +33,12 @@ def build(raw_complaints: DataFrame, raw_weather: DataFrame, grain: Sequence[str
     return with_weather(totals(complaints.current_versions(raw_complaints), grain), weather.stage(raw_weather))
 
 
-def totals(versions: DataFrame, grain: Sequence[str] = GRAIN, sign: Column | int = 1) -> DataFrame:
-    """The measures of complaint versions per group of staged columns. A `sign` of -1 takes a row back."""
-    sign, millis = F.lit(sign), complaints.resolution_millis()
-    return complaints.aggregate_clean(
-        versions,
-        grain,
-        total(sign).alias("complaint_count"),
-        total(F.when(millis.isNotNull(), sign)).alias("resolved_count"),
-        # Whole numbers add up exactly in a double, in any order, and beyond 2^53 it cannot overflow.
-        total(millis.cast("double") * sign).alias("resolution_millis"),
-    )
+def totals(versions: DataFrame, grain: Sequence[str] = GRAIN, sign: str | None = None) -> DataFrame:
+    """The measures of complaint versions per group of staged columns.
+
+    `sign` may name a column that is 1 for rows to count and -1 for rows to take back.
+    """
+    return complaints.aggregate_clean(versions, grain, *_measures(sign))
 
 
 def roll_up(rows: DataFrame, *grain: str) -> DataFrame:
@@ -66,13 +62,8 @@ def with_weather(rows: DataFrame, daily_weather: DataFrame, strict_buckets: bool
     Callers aggregate first, so a busy borough-day brings one row per group to the join. Spark
     broadcasts the weather once it has measured that it is small.
     """
-    joined = rows.join(daily_weather.withColumnRenamed("obs_date", "complaint_date"), list(BOROUGH_DAY), "left")
-    return joined.withColumns(
-        {
-            "temp_category": temp_category(F.col("temp_max_c"), strict_buckets),
-            "precip_category": precip_category(F.col("precipitation_mm"), strict_buckets),
-        }
-    )
+    days = daily_weather.withColumnRenamed("obs_date", "complaint_date")
+    return rows.join(days, list(BOROUGH_DAY), "left").select("*", *_categories(strict_buckets))
 
 
 def served(mart: DataFrame) -> DataFrame:
@@ -98,10 +89,29 @@ def corrections(earlier: DataFrame, loaded: DataFrame) -> DataFrame:
         .where(F.col("before").isNull() | (F.col("after.recency") > F.col("before.recency")))
     )
     moves = successions.select(F.inline(F.array("after", "before"))).where(complaints.in_scope())
-    return totals(moves, sign=F.col("sign"))
+    return totals(moves, sign="sign")
 
 
 def corrected(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The totals of `stored` after adding `corrections`; groups left without complaints vanish."""
     both = stored.select(*GRAIN, *MEASURES).unionByName(changes)
     return roll_up(both, *GRAIN).where(F.col("complaint_count") > 0)
+
+
+@cache
+def _measures(sign_column: str | None) -> tuple[Column, ...]:
+    sign, millis = F.col(sign_column) if sign_column else F.lit(1), complaints.resolution_millis()
+    return (
+        total(sign).alias("complaint_count"),
+        total(F.when(millis.isNotNull(), sign)).alias("resolved_count"),
+        # Whole numbers add up exactly in a double, in any order, and beyond 2^53 it cannot overflow.
+        total(millis.cast("double") * sign).alias("resolution_millis"),
+    )
+
+
+@cache
+def _categories(strict: bool) -> tuple[Column, ...]:
+    return (
+        temp_category(F.col("temp_max_c"), strict).alias("temp_category"),
+        precip_category(F.col("precipitation_mm"), strict).alias("precip_category"),
+    )

@@ -25,7 +25,7 @@ def repeat_submissions(versions: DataFrame) -> DataFrame:
     belong together, so they are first folded into one row. However busy a point is, its window then
     holds at most one row per hour.
     """
-    located = versions.where(F.col("complaint_type").isNotNull() & complaints.has_point())
+    located = _located(versions).where(F.col("complaint_type").isNotNull())
     hours = complaints.aggregate_clean(
         located.withColumn("hour", hour_start(F.col("created_at"))),
         (*_SPOT, "hour"),
@@ -61,7 +61,7 @@ def hotspots(versions: DataFrame) -> DataFrame:
     at most one row per cell of the city's box.
     """
     cells = (
-        versions.where(complaints.has_point())
+        _located(versions)
         .groupBy(
             grid_index(F.col("latitude"), CELLS_PER_DEGREE).alias("cell_y"),
             grid_index(F.col("longitude"), CELLS_PER_DEGREE).alias("cell_x"),
@@ -80,3 +80,8 @@ def hotspots(versions: DataFrame) -> DataFrame:
             "spot_complaints": total_within("complaints", "spot_y", "spot_x"),
         }
     )
+
+
+def _located(versions: DataFrame) -> DataFrame:
+    # Restating the check as a constant spares the rows that passed it a second evaluation.
+    return complaints.check_points(versions).where("has_point").withColumn("has_point", F.lit(True))

@@ -19,7 +19,7 @@ OUT_OF_SCOPE = "out_of_scope"
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """Every raw row that staging drops, in full, with its `reason` and the id it is `superseded_by`."""
     is_superseded = F.col("ingest_id") != F.col("newest_id")
-    judged = complaints.with_times(_with_newest_id(complaints.keyed(raw))).select(
+    judged = complaints.parsed(_with_newest_id(complaints.keyed(raw))).select(
         *raw.columns,
         F.when(is_superseded, SUPERSEDED).otherwise(_date_fault()).alias("reason"),
         F.when(is_superseded, F.col("newest_id")).alias("superseded_by"),
@@ -62,13 +62,13 @@ def field_validity_by_agency(raw: DataFrame) -> DataFrame:
         "missing_zip": ~has_zip,
         "bad_zip": has_zip & complaints.clean("zip_code").isNull(),
         "missing_point": ~has_coordinates,
-        "bad_point": has_coordinates & complaints.clean("lat").isNull(),
+        "bad_point": has_coordinates & ~F.col("has_point"),
         "bad_closed_date": F.col("closed_date").isNotNull() & F.col("closed_at").isNull(),
         "closed_before_created": F.col("closed_at") < F.col("created_at"),
         "closed_when_created": F.col("closed_at") == F.col("created_at"),
     }
     return (
-        complaints.current_versions(raw)
+        complaints.check_points(complaints.current_versions(raw))
         .groupBy("agency")
         .agg(F.count("*").alias("complaints"), *(F.count_if(test).alias(name) for name, test in faults.items()))
     )

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicsky.functions.stats import total
-from civicsky.functions.times import parse_day
 from civicsky.operators.days import by_day
 from civicsky.operators.versions import newest
 from civicsky.plans import weather
@@ -12,7 +11,7 @@ from civicsky.plans import weather
 
 def outages(raw_weather: DataFrame, stations: DataFrame) -> DataFrame:
     """Each listed station's stretches of days without a high temperature, within the period on record."""
-    dated = raw_weather.withColumn("day", parse_day(F.col("date")))
+    dated = raw_weather.withColumn("day", weather.obs_date())
     period = dated.agg(F.struct(F.min("day").alias("first"), F.max("day").alias("last"))).scalar()
     covered = (
         dated.where((F.col("datatype") == "TMAX") & F.col("value").isNotNull())

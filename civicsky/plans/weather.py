@@ -1,5 +1,8 @@
 """Staging of weather: from repeated single readings to one row per borough and day."""
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,43 +16,43 @@ VIEW_NAME = "stg_weather_daily"
 METRICS = ("temp_max_c", "temp_min_c", "temp_avg_c", "precipitation_mm", "snowfall_mm", "wind_speed_ms")
 
 
+@cache
+def obs_date() -> Column:
+    """The day of a raw row; null if its text is not a real day."""
+    return parse_day(F.col("date")).alias("obs_date")
+
+
 def stage(raw: DataFrame) -> DataFrame:
     """Each borough's daily weather: the greatest value that any of its stations ever sent for a metric.
 
     `raw` may be a stream. The result has at most five rows per calendar day.
     """
-    maxima = (
-        _from_covering_stations(raw)
-        .groupBy("station_name", "date")
-        .agg(*(F.max(_value_if(datatype)).alias(name) for datatype, name in rules.WEATHER_METRICS.items()))
-    )
+    maxima = _from_covering_stations(raw).groupBy("station_name", "date").agg(*_per_metric(F.max))
     midpoint = ((F.col("temp_max_c") + F.col("temp_min_c")) / 2).cast(schemas.READING)
     return _by_borough(maxima.withColumn("temp_avg_c", midpoint), *METRICS)
 
 
 def stage_station_mean(raw: DataFrame) -> DataFrame:
     """Like `stage`, but with the mean of the stations' latest values, so downward corrections count."""
-    latest = (
+    latest_value = F.max_by("value", F.when(F.col("value").isNotNull(), recency()))
+    means = (
         _from_covering_stations(raw)
         .groupBy("station_name", "date", "datatype", "station_id")
-        .agg(F.max_by("value", F.when(F.col("value").isNotNull(), recency())).alias("value"))
-        .withColumn("value", F.col("value").cast("decimal(30,20)"))
-    )
-    means = latest.groupBy("station_name", "date").agg(
-        *(F.avg(_value_if(kind)).cast("double").alias(name) for kind, name in rules.WEATHER_METRICS.items())
+        .agg(latest_value.cast("decimal(30,20)").alias("value"))
+        .groupBy("station_name", "date")
+        .agg(*_per_metric(F.avg))
     )
-    return _by_borough(means, *rules.WEATHER_METRICS.values())
+    return _by_borough(means, *(F.col(name).cast("double") for name in rules.WEATHER_METRICS.values()))
 
 
 def observed_days(raw: DataFrame) -> DataFrame:
     """The distinct days, as `obs_date`, for which `stage` makes rows out of these raw rows."""
-    return _from_covering_stations(raw).select(parse_day(F.col("date")).alias("obs_date")).dropna().distinct()
+    return _from_covering_stations(raw).select(obs_date()).dropna().distinct()
 
 
 def complete_readings(raw: DataFrame) -> DataFrame:
     """The raw rows that have a station, a datatype, a value and a real day, which is added as `obs_date`."""
-    dated = raw.withColumn("obs_date", parse_day(F.col("date")))
-    return dated.dropna(subset=["station_id", "datatype", "value", "obs_date"])
+    return raw.select("*", obs_date()).dropna(subset=["station_id", "datatype", "value", "obs_date"])
 
 
 def interpolate_highs(daily: DataFrame) -> DataFrame:
@@ -76,19 +79,24 @@ def _from_covering_stations(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("station_name").isin(*rules.WEATHER_COVERAGE))
 
 
-def _value_if(datatype: str) -> Column:
-    return F.when(F.col("datatype") == datatype, F.col("value"))
+def _by_borough(station_days: DataFrame, *metrics: Column | str) -> DataFrame:
+    """Hand each row to the boroughs that its stations cover, in one pass instead of a union per borough."""
+    days = station_days.select(_covered_boroughs(), obs_date(), *metrics)
+    return days.where(F.col("obs_date").isNotNull())
 
 
-def _by_borough(station_days: DataFrame, *metrics: str) -> DataFrame:
-    """Hand each row to the boroughs that its stations cover, in one pass instead of a union per borough."""
-    covered = F.coalesce(
-        *(
-            F.when(F.col("station_name") == name, F.lit(list(boroughs)))
-            for name, boroughs in rules.WEATHER_COVERAGE.items()
-        )
+@cache
+def _per_metric(aggregate: Callable[[Column], Column]) -> tuple[Column, ...]:
+    return tuple(
+        aggregate(F.when(F.col("datatype") == datatype, F.col("value"))).alias(name)
+        for datatype, name in rules.WEATHER_METRICS.items()
     )
-    days = station_days.select(
-        F.explode(covered).alias("borough"), parse_day(F.col("date")).alias("obs_date"), *metrics
+
+
+@cache
+def _covered_boroughs() -> Column:
+    choices = (
+        F.when(F.col("station_name") == name, F.lit(list(boroughs)))
+        for name, boroughs in rules.WEATHER_COVERAGE.items()
     )
-    return days.where(F.col("obs_date").isNotNull())
+    return F.explode(F.coalesce(*choices)).alias("borough")

@@ -36,10 +36,6 @@ class Inputs(InputTables):
         """The mart as a written table, for reports that read it more than once."""
         return MartRefresh.of(self.warehouse()).rebuild()
 
-    def landed(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The pages, the weather responses and the stations, in the order that runs take them."""
-        return self.read("complaint_pages"), self.read("weather_responses"), self.read("stations")
-
     def warehouse(self) -> Warehouse:
         """A new warehouse whose raw tables and run log start out as those of this folder."""
         return self.blank_warehouse().create(history=self)

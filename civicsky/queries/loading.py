@@ -20,15 +20,14 @@ logger = logging.getLogger(__name__)
 def load_complaints(spark: SparkSession, data_dir: str, lookback_days: int = rules.BACKFILL_LOOKBACK) -> DataFrame:
     """Append the landed complaint pages to the raw table and return the new rows with their flags."""
     inputs = Inputs(spark, data_dir)
-    report = load.load_complaints(inputs.warehouse(), inputs.read("complaint_pages"), lookback_days)
+    report = load.load_complaints(inputs.warehouse(), inputs.pages(), lookback_days)
     return report.rows.select("page_id", "position", *schemas.RAW_COMPLAINTS.fieldNames(), "quality_flag")
 
 
 def load_weather(spark: SparkSession, data_dir: str, lookback_days: int = rules.BACKFILL_LOOKBACK) -> DataFrame:
     """Append the landed station responses to the raw table and return the new rows."""
     inputs = Inputs(spark, data_dir)
-    _, responses, stations = inputs.landed()
-    report = load.load_weather(inputs.warehouse(), responses, stations, lookback_days)
+    report = load.load_weather(inputs.warehouse(), inputs.responses(), inputs.read("stations"), lookback_days)
     return report.rows.select("response_id", "position", *schemas.RAW_WEATHER.fieldNames())
 
 
@@ -68,7 +67,7 @@ def resume_interrupted_run(
 ) -> DataFrame:
     """Load the pages in two tries, the first stopping at `stop_at`, and return the clean complaints."""
     inputs = Inputs(spark, data_dir)
-    warehouse, pages = inputs.warehouse(), inputs.read("complaint_pages")
+    warehouse, pages = inputs.warehouse(), inputs.pages()
     try:
         runs.load_pending_pages(warehouse, pages, stop_at=stop_at)
     except runs.RunInterruptedError as failure:
@@ -81,11 +80,9 @@ def upsert_current_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed complaints, day by day, into a table of newest versions; tell what each row did."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse()
-    current = upserts.current_complaints(warehouse)
-    current.merge(upserts.complaint_versions(inputs.read("raw_complaints")))
-    report = load.load_complaints(warehouse, inputs.read("complaint_pages"))
-    upserts.merge_by_load_day(current, upserts.complaint_versions(report.rows))
-    merged = upserts.with_action(current.read(), report.first_id)
+    upserts.update_current_complaints(warehouse)
+    report = load.load_complaints(warehouse, inputs.pages())
+    merged = upserts.with_action(upserts.update_current_complaints(warehouse), report.first_id)
     return merged.select("unique_key", "ingested_at", *schemas.COMPLAINT_DETAILS, "action")
 
 
@@ -93,11 +90,9 @@ def upsert_latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed readings, day by day, into a table of each reading's latest revision."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse()
-    latest = upserts.latest_readings(warehouse)
-    latest.merge(upserts.reading_versions(inputs.read("raw_weather")))
-    report = load.load_weather(warehouse, inputs.read("weather_responses"), inputs.read("stations"))
-    upserts.merge_by_load_day(latest, upserts.reading_versions(report.rows))
-    return latest.read().select(*upserts.READING_KEY, "value", "ingested_at")
+    upserts.update_latest_readings(warehouse)
+    load.load_weather(warehouse, inputs.responses(), inputs.read("stations"))
+    return upserts.update_latest_readings(warehouse).select(*upserts.READING_KEY, "value", "ingested_at")
 
 
 def quarantine_rejected_complaints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,12 +31,12 @@ def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fetch day, the incoming complaints with a future, unreadable or missing filing date."""
-    return feeds.date_flag_counts(complaint_feed.records(Inputs(spark, data_dir).read("complaint_pages")))
+    return feeds.date_flag_counts(complaint_feed.records(Inputs(spark, data_dir).pages()))
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which members the complaint feed sends, and as what, compared with the fixed schema."""
-    return feeds.schema_drift(Inputs(spark, data_dir).read("complaint_pages"))
+    return feeds.schema_drift(Inputs(spark, data_dir).pages())
 
 
 def staging_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,5 +97,4 @@ def station_reporting_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of 200 clean complaints from each borough, for checking by hand."""
-    columns = ["unique_key", "borough", "complaint_type", "created_at"]
-    return estimates.review_sample(Inputs(spark, data_dir).staged(columns))
+    return estimates.review_sample(Inputs(spark, data_dir).versions())

@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from civicsky.operators.skew import split_by_keys
 from civicsky.sources.store import Table, row_count
@@ -12,23 +13,31 @@ from civicsky.sources.store import Table, row_count
 MAX_PENDING_BATCHES = 32
 MAX_PENDING_SHARE = 0.25
 
+Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 class KeyedTable:
     """A table in which `combine` decides what becomes of rows that share a key.
 
-    `combine` returns one row per key and must give the same result whether it sees all rows at once
-    or its own earlier outputs. A merge then only has to store the combined batch: its cost follows
-    the size of the batch, not of the table. Reading applies the batches that are still pending.
+    `combine(rows, keys)` returns one row per key and must give the same result whether it sees all
+    rows at once or its own earlier outputs. A merge then only has to store the combined batch: its
+    cost follows the size of the batch, not of the table. Reading applies the batches still pending.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]):
+    def __init__(self, table: Table, keys: Sequence[str], combine: Combine):
         self.table = table
         self._keys = keys
         self._combine = combine
 
     def merge(self, batch: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Apply the whole batch, or on failure none of it."""
-        self.table.append(self._combine(batch), notes)
+        self.table.append(self._combine(batch, self._keys), notes)
+
+    def merge_by_day(self, rows: DataFrame, moment: str, notes: Mapping[str, Any] | None = None) -> None:
+        """Merge one batch per day of the column `moment`, in the same few Spark jobs however many days."""
+        day = F.coalesce(F.to_date(moment).cast("string"), F.lit("undated"))
+        batches = self._combine(rows.withColumn("batch", day), ["batch", *self._keys])
+        self.table.append_batches(batches, "batch", notes)
 
     def read(self) -> DataFrame:
         """One row per key. Stored rows that no pending batch touches are not shuffled."""
@@ -37,7 +46,7 @@ class KeyedTable:
             return self.table.read()
         changes = self.table.read(pending)
         touched, untouched = split_by_keys(self.table.read(main), changes, self._keys, row_count(pending))
-        return untouched.unionByName(self._combine(touched.unionByName(changes)))
+        return untouched.unionByName(self._combine(touched.unionByName(changes), self._keys))
 
     def compact_if_due(self) -> None:
         """Rewrite the table as plain rows if pending batches have begun to slow reading down."""

@@ -111,10 +111,10 @@ class Table:
     def exists(self) -> bool:
         return self.version > 0
 
-    def create(self, schema: StructType, imported: str | None = None) -> "Table":
-        """Create the table unless it exists. Parquet files at `imported` join it in place, uncopied."""
+    def create(self, schema: StructType, imported: Sequence[str] = ()) -> "Table":
+        """Create the table unless it exists. The Parquet data at `imported` join it in place, uncopied."""
         if not self.exists:
-            parts = [Part(Folder(self.spark, imported).uri, 1, None)] if imported else []
+            parts = [Part(Folder(self.spark, path).uri, 1, None) for path in imported]
             self._commit(schema.toNullable(), parts, None)
         return self
 
@@ -143,6 +143,19 @@ class Table:
         """Add rows. `figures` are aggregates to measure over them at no extra pass."""
         return self._write(rows.to(self.schema) if self.exists else rows, self.parts, notes, figures)
 
+    def append_batches(self, rows: DataFrame, label: str, notes: Mapping[str, Any] | None = None) -> None:
+        """Write rows in one pass, then add them in one commit per value of `label`, the last with `notes`.
+
+        `label` is a column of text that is fit for a folder name. It does not become part of the table.
+        """
+        folder = self._versions.new_folder()
+        rows.write.partitionBy(label).parquet(folder)
+        stored = self.spark.read.schema(rows.schema).parquet(folder)
+        schema, counts = stored.drop(label).schema, dict(stored.groupBy(label).count().collect())
+        for batch in sorted(counts):
+            part = Part(f"{folder}/{label}={batch}", self.version + 1, counts[batch])
+            self._commit(schema, [*self.parts, part], notes if batch == max(counts) else None)
+
     def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> Written:
         """Make `rows` the whole table."""
         return self._write(rows, [], notes, {})

@@ -5,20 +5,44 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from civicsky import schemas
+from civicsky.operators.skew import spread
+from civicsky.sources.folders import Folder
+from civicsky.sources.store import Table
 
 
 @dataclass(frozen=True)
 class InputTables:
-    """The tables of `schemas.INPUT_TABLES` in one folder. A table is one file or a folder of files."""
+    """The tables of `schemas.INPUT_TABLES` in one folder. A table is one file or a folder of files.
+
+    The folder may also be a warehouse, whose raw tables and run log are then read as they are now.
+    """
 
     spark: SparkSession
     folder: str
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def paths(self, name: str) -> list[str]:
+        """Where the table's Parquet data lie."""
+        if Folder(self.spark, self.folder).has(f"{name}.parquet"):
+            return [f"{self.folder}/{name}.parquet"]
+        stored = Table(self.spark, f"{self.folder}/{name}")
+        if not stored.exists:
+            raise FileNotFoundError(f"{self.folder} holds no table {name}")
+        return [part.folder for part in stored.parts]
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.INPUT_TABLES[name]).parquet(self.path(name))
+        return self.spark.read.schema(schemas.INPUT_TABLES[name]).parquet(*self.paths(name))
+
+    def pages(self) -> DataFrame:
+        """The landed complaint pages, ready to be parsed in parallel."""
+        return spread(self.read("complaint_pages"), "page_id")
+
+    def responses(self) -> DataFrame:
+        """The landed weather responses, ready to be parsed in parallel."""
+        return spread(self.read("weather_responses"), "response_id")
+
+    def landed(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The pages, the weather responses and the stations, in the order that runs take them."""
+        return self.pages(), self.responses(), self.read("stations")
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that delivers each of its files once, including those added later."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from civicsky import rules
 from civicsky.jobs import load
+from civicsky.operators.skew import spread
 from civicsky.streaming.sink import drain, is_new, progress
 from civicsky.warehouse import RAW_COMPLAINTS, RAW_WEATHER, Warehouse
 
@@ -17,7 +18,7 @@ def ingest_complaints(warehouse: Warehouse, pages: DataFrame, lookback_days: int
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if is_new(warehouse.table(RAW_COMPLAINTS), batch_id):
-            load.load_complaints(warehouse, batch, lookback_days, progress(batch_id))
+            load.load_complaints(warehouse, spread(batch, "page_id"), lookback_days, progress(batch_id))
 
     drain(pages, warehouse.table(RAW_COMPLAINTS), apply_batch)
 
@@ -29,6 +30,7 @@ def ingest_weather(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if is_new(warehouse.table(RAW_WEATHER), batch_id):
+            batch = spread(batch, "response_id")
             load.load_weather(warehouse, batch, stations, lookback_days, progress(batch_id))
 
     drain(responses, warehouse.table(RAW_WEATHER), apply_batch)

@@ -4,6 +4,9 @@ Corrections arrive months late and must still count, so there are no watermarks.
 calendar bounds lives in Spark's state store; state that grows with the complaints lives in tables.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +29,7 @@ _READING = ["station_name", "date", "datatype"]
 
 def track_latest_complaints(warehouse: Warehouse, raw_complaints: DataFrame) -> DataFrame:
     """Keep each complaint's newest dates and status, and the number of times it was delivered."""
-
-    def combine(versions: DataFrame) -> DataFrame:
-        return newest_with_totals(versions, _KEY, deliveries=F.sum("deliveries"))
-
+    combine = partial(newest_with_totals, deliveries=F.sum("deliveries"))
     fields = ("unique_key", "ingest_id", "ingested_at", "created_date", "closed_date", "status")
     stream = complaints.keyed(raw_complaints).select(*fields, F.lit(1).cast("long").alias("deliveries"))
     latest = KeyedTable(warehouse.table(LATEST_COMPLAINTS).create(stream.schema), _KEY, combine)
@@ -60,16 +60,8 @@ def track_mart(warehouse: Warehouse, raw_complaints: DataFrame, raw_weather: Dat
     """
     versions = complaints.keyed(raw_complaints).select("unique_key", "ingest_id", "ingested_at", *mart.SOURCE_FIELDS)
     readings = raw_weather.select(*_READING, "value")
-    newest = KeyedTable(
-        warehouse.table(f"{LIVE_MART}_versions").create(versions.schema),
-        _KEY,
-        lambda rows: newest_per_key(rows, *_KEY),
-    )
-    greatest = KeyedTable(
-        warehouse.table(f"{LIVE_MART}_readings").create(readings.schema),
-        _READING,
-        lambda rows: rows.groupBy(*_READING).agg(F.max("value").alias("value")),
-    )
+    newest = KeyedTable(warehouse.table(f"{LIVE_MART}_versions").create(versions.schema), _KEY, newest_per_key)
+    greatest = KeyedTable(warehouse.table(f"{LIVE_MART}_readings").create(readings.schema), _READING, _greatest)
     refresh = MartRefresh(warehouse.table(LIVE_MART), newest.table, greatest.table)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -84,6 +76,10 @@ def track_mart(warehouse: Warehouse, raw_complaints: DataFrame, raw_weather: Dat
     return refresh.update()
 
 
+def _greatest(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return readings.groupBy(*keys).agg(F.max("value").alias("value"))
+
+
 def _mirror_aggregate(aggregate: DataFrame, table: Table) -> DataFrame:
     """Store a streaming aggregate in full after every batch, which makes a repeated batch harmless."""
 

@@ -35,7 +35,7 @@ class Warehouse:
         large they are nothing is copied, and they must not change afterwards.
         """
         for name, schema in _BASE_TABLES.items():
-            self.table(name).create(schema, history.path(name) if history else None)
+            self.table(name).create(schema, history.paths(name) if history else ())
         return self
 
     def table(self, name: str) -> Table:

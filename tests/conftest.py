@@ -56,3 +56,17 @@ def data_dir(request) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse")).create()
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes a session setting until the test ends."""
+    originals = {}
+
+    def change(name: str, value: str) -> None:
+        originals.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in originals.items():
+        spark.conf.set(name, value)
