@@ -13,8 +13,9 @@ _EXACT_DEGREES = "decimal(32,30)"
 
 
 def is_city_point(latitude: Column, longitude: Column) -> Column:
-    """Whether both texts are plain numbers that together lie in the city's box."""
-    return _in_range(latitude, *rules.LATITUDE_RANGE) & _in_range(longitude, *rules.LONGITUDE_RANGE)
+    """Whether both texts are plain numbers that together lie in the city's box; never null."""
+    in_box = _in_range(latitude, *rules.LATITUDE_RANGE) & _in_range(longitude, *rules.LONGITUDE_RANGE)
+    return F.coalesce(in_box, F.lit(False))
 
 
 def grid_index(degrees: Column, cells_per_degree: int) -> Column:

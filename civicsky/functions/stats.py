@@ -15,15 +15,10 @@ def total_if(condition: Column, column: str) -> Column:
 
 
 def total_within(column: str, *group: str) -> Column:
-    """The sum of `column` over the row's group. Meant for rows that are already aggregated."""
+    """The sum of `column` over the row's group, as a window. Only for groups of bounded size."""
     return F.sum(column).over(Window.partitionBy(*group))
 
 
-def share_within(column: str, *group: str) -> Column:
-    """The row's part of `total_within`."""
-    return F.try_divide(column, total_within(column, *group))
-
-
 def commonest(value: str, count: str) -> Column:
     """Aggregate: the `value` with the greatest `count`. Ties go to the smaller value, null last."""
     return F.min_by(value, F.struct(-F.col(count), F.isnull(value), value))

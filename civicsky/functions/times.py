@@ -5,6 +5,7 @@ Both feeds give local times without a zone, so everything is `timestamp_ntz`. Fu
 that fall into a daylight saving gap; the ones here give the same answer in every zone.
 """
 
+import calendar
 from datetime import date
 
 from pyspark.sql import Column
@@ -41,6 +42,11 @@ def hour_start(moment: Column) -> Column:
     return F.to_date(moment).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
 
 
+def is_weekend(day: Column) -> Column:
+    """Whether the day is a Saturday or a Sunday."""
+    return F.weekday(day).isin(int(calendar.SATURDAY), int(calendar.SUNDAY))
+
+
 def display_time(moment: Column) -> Column:
     """The time as the dashboard shows it, like '06/09/2025 17:03:08'; null stays null."""
     fields = [field(moment) for field in (F.month, F.day, F.year, F.hour, F.minute, F.second)]

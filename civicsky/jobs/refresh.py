@@ -70,7 +70,7 @@ class MartRefresh:
         # The calendar bounds this list.
         days = sorted(day for (day,) in changes.select("complaint_date").union(weather_days).distinct().collect())
 
-        rows = mart.with_weather(
+        rows = mart.from_totals(
             mart.corrected(self.target.read().where(on_days("complaint_date", days)), changes),
             weather.stage(self.weather.read().where(on_days("date", days, as_text=True))),
         )

@@ -112,7 +112,7 @@ def load_pending_pages(
         run_log.read().agg(
             _next_run_id().alias("run_id"),
             F.localtimestamp().alias("ran_at"),
-            F.lit(report.rows_appended).alias("rows_complaints"),
+            _as_logged(F.lit(report.rows_appended)).alias("rows_complaints"),
             F.lit(0).alias("rows_weather"),
         )
     )
@@ -136,7 +136,7 @@ def _attempts(
         .agg(
             (F.count("failed_at") == 0).alias("succeeded"),
             F.max("fetched_at").alias("ended_at"),
-            *(total(name).cast(schemas.INT).alias(name) for name in counts),
+            *(_as_logged(total(name)).alias(name) for name in counts),
         )
     )
     run_id = F.monotonically_increasing_id() + run_log.read().agg(_next_run_id()).first()[0]
@@ -149,5 +149,10 @@ def _attempts(
     )
 
 
+def _as_logged(count: Column) -> Column:
+    """A count beyond the log's 32 bits is logged as unknown rather than failing a finished run."""
+    return count.try_cast(schemas.INT)
+
+
 def _next_run_id() -> Column:
     return F.zeroifnull(F.max("run_id")) + 1

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from civicsky import rules
 from civicsky.functions.stats import comoment, exact, total
+from civicsky.functions.times import is_weekend
 from civicsky.plans.mart import BOROUGH_DAY
 
 # Each predictor with the name of its coefficient.
@@ -14,7 +15,6 @@ COEFFICIENTS = {"temp": "per_degree", "rain": "per_mm", "weekend": "weekend_effe
 
 # Predictors whose correlation matrix has a smaller determinant depend on each other but for rounding.
 _SINGULAR = 1e-13
-_SATURDAY = 5
 
 
 def fit_type_regressions(mart: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def _sums(mart: DataFrame) -> DataFrame:
     variables = {
         "temp": F.col("temp_max_c"),
         "rain": F.col("precipitation_mm"),
-        "weekend": exact(F.weekday("complaint_date") >= _SATURDAY),
+        "weekend": exact(is_weekend(F.col("complaint_date"))),
         "volume": exact(F.col("complaint_count")),
     }
     measured = variables["temp"].isNotNull() & variables["rain"].isNotNull()

@@ -1,18 +1,14 @@
-"""Staging of complaints: from raw deliveries to one clean, typed row per complaint.
-
-Nearly every query starts here, and building a column takes many calls into the JVM, so the columns
-are built once per process.
-"""
+"""Staging of complaints: from raw deliveries to one clean, typed row per complaint."""
 
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicsky import rules
 from civicsky.functions.geo import is_city_point
+from civicsky.functions.reuse import built_once
 from civicsky.functions.text import standard_borough, standard_type, type_from_key, type_key, valid_zip
 from civicsky.functions.times import MILLIS_PER_HOUR, millis_between, parse_timestamp, wall_clock
 from civicsky.operators.versions import newest_per_key
@@ -30,7 +26,7 @@ def parsed(raw: DataFrame) -> DataFrame:
     return raw.withColumns({"created_at": _time_in("created_date"), "closed_at": _time_in("closed_date")})
 
 
-@cache
+@built_once
 def in_scope(scope_start: date = rules.SCOPE_START) -> Column:
     """Whether a `parsed` row is reported on; null if it has no filing time."""
     return F.col("created_at") >= wall_clock(scope_start)
@@ -51,7 +47,7 @@ def check_points(rows: DataFrame) -> DataFrame:
     return rows.withColumn("has_point", _has_point())
 
 
-@cache
+@built_once
 def resolution_millis() -> Column:
     """How long a `parsed` row took to resolve; null if it is open or was not closed after filing."""
     created_at, closed_at = F.col("created_at"), F.col("closed_at")
@@ -72,7 +68,7 @@ _CLEANING: dict[str, Callable[[], Column]] = {
 COLUMNS = ("unique_key", "created_at", "closed_at", *_CLEANING)
 
 
-@cache
+@built_once
 def clean(name: str) -> Column:
     """The staged column `name` of a `parsed` row; other names give the column as it is."""
     return _CLEANING[name]().alias(name) if name in _CLEANING else F.col(name)
@@ -93,17 +89,17 @@ def aggregate_clean(versions: DataFrame, grain: Sequence[str], *aggregates: Colu
     return rows.withColumn("complaint_type", spelt_out) if "complaint_type" in grain else rows
 
 
-@cache
+@built_once
 def _time_in(field: str) -> Column:
     return parse_timestamp(F.col(field))
 
 
-@cache
+@built_once
 def _has_point() -> Column:
     return is_city_point(F.col("latitude"), F.col("longitude"))
 
 
-@cache
+@built_once
 def _type_key_and_name() -> tuple[Column, Column]:
     column = F.col("complaint_type")
     return type_key(column).alias("complaint_type"), type_from_key(column)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from civicsky import rules, schemas
 from civicsky.functions.stats import total
+from civicsky.functions.text import strip_whitespace
 from civicsky.sources import complaint_feed, weather_feed
 from civicsky.sources.folders import materialize
 
@@ -29,6 +30,25 @@ def date_flag_counts(records: DataFrame) -> DataFrame:
     )
 
 
+def paging_audit(pages: DataFrame) -> DataFrame:
+    """Per attempt, the pages and records that it fetched more than once.
+
+    The feed is paged by offset while new complaints keep arriving, which shifts records between pages.
+    """
+    keys = complaint_feed.objects(pages, "struct<unique_key:string>").select(
+        "attempt_id", strip_whitespace(F.col("record.unique_key")).alias("unique_key")
+    )
+    requests = pages.groupBy("attempt_id").agg(
+        F.count("*").alias("pages"), (F.count("*") - F.count_distinct("page_offset")).alias("pages_landed_again")
+    )
+    records = keys.groupBy("attempt_id").agg(
+        F.count("*").alias("records"),
+        F.count_if(F.col("unique_key").isNull()).alias("keyless_records"),
+        (F.count("unique_key") - F.count_distinct("unique_key")).alias("repeated_records"),
+    )
+    return requests.join(records, "attempt_id", "left").fillna(0)
+
+
 def schema_drift(pages: DataFrame) -> DataFrame:
     """For every member name that is sent or expected: how often it is absent, null, text or something else."""
     members = complaint_feed.objects(pages, "map<string,variant>").select(

@@ -6,12 +6,12 @@ with the weather columns as well they are a *mart*, whatever their grain.
 """
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicsky.functions.buckets import precip_category, temp_category
+from civicsky.functions.reuse import built_once
 from civicsky.functions.stats import total
 from civicsky.functions.times import MILLIS_PER_HOUR
 from civicsky.operators.versions import recency
@@ -30,7 +30,12 @@ SOURCE_FIELDS = ("created_date", "closed_date", "borough", "complaint_type")
 
 def build(raw_complaints: DataFrame, raw_weather: DataFrame, grain: Sequence[str] = GRAIN) -> DataFrame:
     """The mart of two raw tables."""
-    return with_weather(totals(complaints.current_versions(raw_complaints), grain), weather.stage(raw_weather))
+    return from_totals(totals(complaints.current_versions(raw_complaints), grain), weather.stage(raw_weather))
+
+
+def from_totals(rows: DataFrame, daily_weather: DataFrame) -> DataFrame:
+    """The mart rows of the given totals, as they are stored."""
+    return with_weather(rows.select("*", mean_resolution_hours()), daily_weather)
 
 
 def totals(versions: DataFrame, grain: Sequence[str] = GRAIN, sign: str | None = None) -> DataFrame:
@@ -67,8 +72,8 @@ def with_weather(rows: DataFrame, daily_weather: DataFrame, strict_buckets: bool
 
 
 def served(mart: DataFrame) -> DataFrame:
-    """The mart with the columns that the dashboard reads."""
-    return mart.select(*GRAIN, "complaint_count", mean_resolution_hours(), *weather.METRICS, *CATEGORIES)
+    """The mart without the two measures that only serve to add rows up."""
+    return mart.select(*GRAIN, "complaint_count", "avg_resolution_hrs", *weather.METRICS, *CATEGORIES)
 
 
 def corrections(earlier: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -98,7 +103,7 @@ def corrected(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return roll_up(both, *GRAIN).where(F.col("complaint_count") > 0)
 
 
-@cache
+@built_once
 def _measures(sign_column: str | None) -> tuple[Column, ...]:
     sign, millis = F.col(sign_column) if sign_column else F.lit(1), complaints.resolution_millis()
     return (
@@ -109,7 +114,7 @@ def _measures(sign_column: str | None) -> tuple[Column, ...]:
     )
 
 
-@cache
+@built_once
 def _categories(strict: bool) -> tuple[Column, ...]:
     return (
         temp_category(F.col("temp_max_c"), strict).alias("temp_category"),

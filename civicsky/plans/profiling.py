@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicsky import rules
-from civicsky.functions.stats import commonest, share_within, total, total_if
+from civicsky.functions.stats import commonest, total, total_if
 from civicsky.functions.text import standard_borough, standard_type
+from civicsky.operators.groups import with_share
 from civicsky.operators.skew import hot_keys
 from civicsky.operators.versions import newest, newest_first
 from civicsky.plans import complaints
@@ -78,7 +79,7 @@ def borough_spellings(raw: DataFrame) -> DataFrame:
     """Every raw spelling of a borough with the name it maps to and its share of that name's rows."""
     spellings = raw.groupBy(F.col("borough").alias("raw_borough")).agg(F.count("*").alias("raw_rows"))
     mapped = spellings.select("raw_borough", standard_borough(F.col("raw_borough")).alias("borough"), "raw_rows")
-    return mapped.withColumn("share", share_within("raw_rows", "borough"))
+    return with_share(mapped, "raw_rows", within="borough")
 
 
 def type_spellings(raw: DataFrame) -> DataFrame:
@@ -92,19 +93,29 @@ def type_spellings(raw: DataFrame) -> DataFrame:
     )
 
 
-def infer_unknown_borough(staged: DataFrame) -> DataFrame:
-    """For each complaint without a borough, the one that most other complaints in its ZIP code name."""
-    is_unknown = F.col("borough") == rules.UNKNOWN_BOROUGH
-    votes = staged.where(~is_unknown & F.col("zip_code").isNotNull()).groupBy("zip_code", "borough").count()
-    verdicts = votes.groupBy("zip_code").agg(
-        commonest("borough", "count").alias("inferred_borough"),
-        F.max("count").alias("support"),
-        (F.max("count") / F.sum("count")).alias("confidence"),
+def status_contradictions(raw: DataFrame) -> DataFrame:
+    """Per agency, the staged complaints whose status disagrees with their closing time or their past.
+
+    Resolution times and backlogs go by the closing time alone; this shows how far that can be trusted.
+    """
+    says_closed = F.lower(F.nullif(F.trim("status"), F.lit(""))) == "closed"
+    versions = complaints.parsed(complaints.keyed(raw)).withColumn("says_closed", says_closed)
+    latest = versions.groupBy("unique_key").agg(
+        newest(F.struct("agency", "created_at", "closed_at", "says_closed")).alias("latest"),
+        F.bool_or("says_closed").alias("was_closed"),
     )
-    # Five digits allow at most 100,000 verdicts.
-    proposals = staged.where(is_unknown).join(F.broadcast(verdicts), "zip_code", "left")
-    return proposals.select(
-        "unique_key", "zip_code", "inferred_borough", F.zeroifnull("support").alias("support"), "confidence"
+    is_closed, has_time = F.col("says_closed"), F.col("closed_at").isNotNull()
+    return (
+        latest.select("latest.*", "was_closed")
+        .where(complaints.in_scope())
+        .groupBy("agency")
+        .agg(
+            F.count("*").alias("complaints"),
+            F.count_if(is_closed.isNull()).alias("no_status"),
+            F.count_if(is_closed & ~has_time).alias("closed_without_time"),
+            F.count_if(~is_closed & has_time).alias("open_with_time"),
+            F.count_if(~is_closed & F.col("was_closed")).alias("reopened"),
+        )
     )
 
 

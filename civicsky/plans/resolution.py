@@ -47,6 +47,28 @@ def percentiles_by_type(staged: DataFrame) -> DataFrame:
     return percentiles.withColumnRenamed("size", "resolved")
 
 
+def closings_by_lookback(staged: DataFrame) -> DataFrame:
+    """For each lookback, the closings that a run every morning would see, and their mean resolution time.
+
+    The lookback goes by filing date, so a complaint that is closed after it has aged out is never fetched
+    again. A short lookback therefore makes resolution look quicker than it is.
+    """
+    needed = F.datediff(F.to_date("closed_at"), F.to_date("created_at")) + 1
+    histogram = (
+        staged.where(F.col("resolution_hours").isNotNull())
+        .groupBy(needed.alias("lookback_days"))
+        .agg(F.count("*").alias("closings"), F.sum("resolution_hours").alias("hours"))
+    )
+    # One row per number of days, so the calendar bounds this window.
+    seen, hours = (F.sum(name).over(Window.orderBy("lookback_days")) for name in ("closings", "hours"))
+    return histogram.select(
+        "lookback_days",
+        seen.alias("closings_seen"),
+        (seen / total_within("closings")).alias("share_seen"),
+        (hours / seen).alias("avg_resolution_hrs"),
+    )
+
+
 def open_backlog(staged: DataFrame) -> DataFrame:
     """Per borough and calendar day, the complaints opened, closed and still open at its end.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicsky.functions.stats import share_within, total, total_if
+from civicsky.functions.stats import total, total_if
 from civicsky.plans.mart import CATEGORIES, MEASURES, mean_resolution_hours
 
 SLICERS = ("borough", *CATEGORIES)
@@ -23,7 +23,7 @@ def type_totals(
     types = mart.groupBy("complaint_type").agg(
         total("complaint_count").alias("complaints"), F.count_distinct("complaint_date").alias("active_days")
     )
-    return types.withColumn("share", share_within("complaints"))
+    return types.withColumn("share", F.col("complaints") / mart.agg(total("complaint_count")).scalar())
 
 
 def all_settings(mart: DataFrame) -> DataFrame:

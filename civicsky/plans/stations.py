@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicsky import rules
 from civicsky.functions.stats import total
 from civicsky.operators.days import by_day
 from civicsky.operators.versions import newest
@@ -56,3 +57,29 @@ def reporting_quality(raw_weather: DataFrame) -> DataFrame:
         F.avg("lag_days").alias("mean_lag_days"),
         F.max("lag_days").alias("max_lag_days"),
     )
+
+
+def agreement(raw_weather: DataFrame) -> DataFrame:
+    """How far each station's readings lie from the mean of the other stations on the same day.
+
+    That is about the error to expect where a borough borrows its neighbour's weather.
+    """
+    readings = (
+        weather.complete_readings(raw_weather)
+        .where(F.col("datatype").isin(*rules.WEATHER_METRICS))
+        .groupBy("station_id", "datatype", "obs_date")
+        .agg(F.max("value").alias("value"))
+    )
+    days = readings.groupBy("datatype", "obs_date").agg(F.sum("value").alias("sum"), F.count("*").alias("stations"))
+    others = (F.col("sum") - F.col("value")).cast("double") / (F.col("stations") - 1)
+    difference = F.col("value") - others
+    return (
+        readings.join(days.where(F.col("stations") > 1), ["datatype", "obs_date"])
+        .groupBy("station_id", "datatype")
+        .agg(
+            F.count("*").alias("days_compared"),
+            F.avg(difference).alias("mean_difference"),
+            F.avg(F.abs(difference)).alias("mean_distance"),
+            F.max(F.abs(difference)).alias("max_distance"),
+        )
+    )

@@ -1,15 +1,17 @@
 """How many complaints there are, when, where and about what.
 
 Every function takes totals (see `plans.mart`) at the grain it names or any finer one, such as the
-stored mart. Windows run over boroughs, calendar days or types, never over complaints.
+stored mart. A window without partitions runs over the six boroughs or over calendar days only.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicsky import rules
-from civicsky.functions.stats import commonest, share_within, total, total_if
+from civicsky.functions.stats import commonest, total, total_if, total_within
+from civicsky.functions.times import is_weekend
 from civicsky.operators.days import by_day, fill_days
+from civicsky.operators.groups import with_rank, with_share
 from civicsky.plans.mart import GRAIN, complaints_by
 
 _WEEK = 7
@@ -32,7 +34,7 @@ def borough_breakdown(totals: DataFrame) -> DataFrame:
     """Each borough's share and rank, from totals by borough."""
     return complaints_by(totals, "borough").withColumns(
         {
-            "share": share_within("complaints"),
+            "share": F.col("complaints") / total_within("complaints"),
             "borough_rank": F.rank().over(Window.orderBy(F.desc("complaints"))),
         }
     )
@@ -65,11 +67,7 @@ def by_weekday(totals: DataFrame) -> DataFrame:
     """Each borough's complaints per day of the week, from totals by day and borough."""
     weekdays = (
         complaints_by(totals, "complaint_date", "borough")
-        .groupBy(
-            "borough",
-            F.date_format("complaint_date", "EEEE").alias("weekday"),
-            (F.weekday("complaint_date") + 1).alias("weekday_no"),
-        )
+        .groupBy("borough", *_weekday_columns())
         .agg(
             total("complaints").alias("complaints"),
             F.count("*").alias("active_days"),
@@ -107,12 +105,8 @@ def top_types_per_zip(totals: DataFrame, limit: int = 3) -> DataFrame:
     """Each ZIP code's commonest types and their shares, from totals by ZIP code and type."""
     counts = complaints_by(totals.where(F.col("zip_code").isNotNull()), "zip_code", "complaint_type")
     order = Window.partitionBy("zip_code").orderBy(F.desc("complaints"), F.asc_nulls_last("complaint_type"))
-    ranked = counts.select(
-        "zip_code",
-        F.row_number().over(order).alias("type_rank"),
-        "complaint_type",
-        "complaints",
-        share_within("complaints", "zip_code").alias("share"),
+    ranked = with_share(counts, "complaints", within="zip_code").select(
+        "zip_code", F.row_number().over(order).alias("type_rank"), "complaint_type", "complaints", "share"
     )
     return ranked.where(F.col("type_rank") <= limit)
 
@@ -122,15 +116,33 @@ def monthly_type_trend(totals: DataFrame) -> DataFrame:
     months = complaints_by(totals, F.trunc("complaint_date", "month").alias("month_start"), "complaint_type")
     month_number = F.year("month_start") * 12 + F.month("month_start")
     month_before = Window.partitionBy("complaint_type").orderBy(month_number).rangeBetween(-1, -1)
-    compared = months.withColumn("previous_complaints", F.zeroifnull(F.sum("complaints").over(month_before)))
-    return compared.withColumns(
-        {
-            "growth": F.try_divide("complaints", "previous_complaints") - 1,
-            "type_rank": F.rank().over(Window.partitionBy("month_start").orderBy(F.desc("complaints"))),
-        }
+    previous = F.zeroifnull(F.sum("complaints").over(month_before))
+    return with_rank(months, "complaints", within="month_start", name="type_rank").select(
+        *months.columns,
+        previous.alias("previous_complaints"),
+        (F.try_divide("complaints", previous) - 1).alias("growth"),
+        "type_rank",
     )
 
 
+def calendar(totals: DataFrame) -> DataFrame:
+    """The date table that anchors the dashboard's time axes: every day from the first complaint to the last."""
+    day = F.col("complaint_date")
+    return _on_calendar(totals).select(
+        day.alias("calendar_date"),
+        F.trunc(day, "week").alias("week_start"),
+        F.trunc(day, "month").alias("month_start"),
+        *_weekday_columns(),
+        is_weekend(day).alias("is_weekend"),
+        F.col("complaints").isNotNull().alias("has_complaints"),
+    )
+
+
+def _weekday_columns() -> tuple[Column, Column]:
+    name, number = F.date_format("complaint_date", "EEEE"), F.weekday("complaint_date") + 1
+    return name.alias("weekday"), number.alias("weekday_no")
+
+
 def _on_calendar(totals: DataFrame) -> DataFrame:
     """Every day from the first to the last complaint, with null `complaints` on days that have none."""
     return fill_days(complaints_by(totals, "complaint_date"), "complaint_date").select(

@@ -1,12 +1,12 @@
 """Staging of weather: from repeated single readings to one row per borough and day."""
 
 from collections.abc import Callable
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicsky import rules, schemas
+from civicsky.functions.reuse import built_once
 from civicsky.functions.times import parse_day
 from civicsky.operators.days import by_day, fill_days
 from civicsky.operators.versions import recency
@@ -16,7 +16,7 @@ VIEW_NAME = "stg_weather_daily"
 METRICS = ("temp_max_c", "temp_min_c", "temp_avg_c", "precipitation_mm", "snowfall_mm", "wind_speed_ms")
 
 
-@cache
+@built_once
 def obs_date() -> Column:
     """The day of a raw row; null if its text is not a real day."""
     return parse_day(F.col("date")).alias("obs_date")
@@ -85,7 +85,7 @@ def _by_borough(station_days: DataFrame, *metrics: Column | str) -> DataFrame:
     return days.where(F.col("obs_date").isNotNull())
 
 
-@cache
+@built_once
 def _per_metric(aggregate: Callable[[Column], Column]) -> tuple[Column, ...]:
     return tuple(
         aggregate(F.when(F.col("datatype") == datatype, F.col("value"))).alias(name)
@@ -93,7 +93,7 @@ def _per_metric(aggregate: Callable[[Column], Column]) -> tuple[Column, ...]:
     )
 
 
-@cache
+@built_once
 def _covered_boroughs() -> Column:
     choices = (
         F.when(F.col("station_name") == name, F.lit(list(boroughs)))

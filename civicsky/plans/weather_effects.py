@@ -7,15 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicsky import rules
-from civicsky.functions.stats import (
-    correlation,
-    correlation_from_sums,
-    exact,
-    share_within,
-    total,
-    total_if,
-    total_within,
-)
+from civicsky.functions.stats import correlation, correlation_from_sums, exact, total, total_if, total_within
 from civicsky.operators.days import by_day, streak_id
 from civicsky.plans.mart import BOROUGH_DAY, CATEGORIES, GRAIN, complaints_by
 
@@ -69,14 +61,15 @@ def volume_correlation(mart: DataFrame) -> DataFrame:
 
 def type_mix_by_temperature(mart: DataFrame) -> DataFrame:
     """Each type's share of a temperature bucket, and its `lift` over the type's share of everything."""
-    shares = complaints_by(mart, "complaint_type", "temp_category").select(
-        "*",
-        total_within("complaints").alias("everything"),
-        total_within("complaints", "complaint_type").alias("of_type"),
-        share_within("complaints", "temp_category").alias("share"),
+    counts = complaints_by(mart, "complaint_type", "temp_category")
+    # A type has at most one row for each of the five buckets.
+    usual_share = total_within("complaints", "complaint_type") / F.col("everything")
+    buckets = counts.groupBy("temp_category").agg(total("complaints").alias("in_bucket"))
+    buckets = buckets.withColumn("everything", total_within("in_bucket"))
+    share = F.col("complaints") / F.col("in_bucket")
+    return counts.join(F.broadcast(buckets), "temp_category").select(
+        *counts.columns, share.alias("share"), (share / usual_share).alias("lift")
     )
-    lift = F.col("share") / (F.col("of_type") / F.col("everything"))
-    return shares.withColumn("lift", lift).drop("everything", "of_type")
 
 
 def complaint_index(mart: DataFrame) -> DataFrame:

@@ -17,6 +17,11 @@ def borough_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.borough_breakdown(Inputs(spark, data_dir).totals("borough"))
 
 
+def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's date table: every day in the complaints' period with its week, month and weekday."""
+    return volume.calendar(Inputs(spark, data_dir).totals("complaint_date"))
+
+
 def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and running complaint counts on a calendar without holes."""
     return volume.daily_trend(Inputs(spark, data_dir).totals("complaint_date"))

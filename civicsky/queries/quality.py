@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicsky.plans import deliveries, estimates, feeds, profiling, quality, stations
+from civicsky.plans import deliveries, estimates, feeds, profiling, quality, repairs, resolution, stations
 from civicsky.queries.inputs import Inputs
 from civicsky.sources import complaint_feed
 
@@ -34,6 +34,11 @@ def date_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.date_flag_counts(complaint_feed.records(Inputs(spark, data_dir).pages()))
 
 
+def paging_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fetch attempt, how many pages and complaints paging by offset delivered more than once."""
+    return feeds.paging_audit(Inputs(spark, data_dir).pages())
+
+
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which members the complaint feed sends, and as what, compared with the fixed schema."""
     return feeds.schema_drift(Inputs(spark, data_dir).pages())
@@ -49,6 +54,11 @@ def field_validity_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.field_validity_by_agency(Inputs(spark, data_dir).read("raw_complaints"))
 
 
+def status_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which agencies send a status that contradicts the closing time, or reopen closed complaints."""
+    return profiling.status_contradictions(Inputs(spark, data_dir).read("raw_complaints"))
+
+
 def borough_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw borough text and what it maps to, to find spellings that the mapping misses."""
     return profiling.borough_spellings(Inputs(spark, data_dir).read("raw_complaints"))
@@ -61,7 +71,14 @@ def type_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_unknown_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """A likely borough for each complaint that has none, voted by the others in its ZIP code."""
-    return profiling.infer_unknown_borough(Inputs(spark, data_dir).staged(["unique_key", "borough", "zip_code"]))
+    return repairs.infer_unknown_borough(Inputs(spark, data_dir).staged(["unique_key", "borough", "zip_code"]))
+
+
+def join_rate_after_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far inferring boroughs and interpolating highs would raise each month's weather join rate."""
+    inputs = Inputs(spark, data_dir)
+    totals = inputs.totals("complaint_date", "borough", "zip_code")
+    return repairs.join_rate_after_repairs(totals, inputs.daily_weather())
 
 
 def repeated_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +96,12 @@ def complaint_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.arrival_lag(Inputs(spark, data_dir).read("raw_complaints"))
 
 
+def closings_by_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many closings each lookback would catch, and how much missing the rest flatters resolution times."""
+    columns = ["created_at", "closed_at", "resolution_hours"]
+    return resolution.closings_by_lookback(Inputs(spark, data_dir).staged(columns))
+
+
 def mart_restatements(spark: SparkSession, data_dir: str, cut_off: datetime = datetime(2025, 3, 1)) -> DataFrame:
     """The mart counts that late or corrected deliveries have changed since `cut_off`."""
     return deliveries.restatements(Inputs(spark, data_dir).read("raw_complaints"), cut_off)
@@ -95,6 +118,11 @@ def station_reporting_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.reporting_quality(Inputs(spark, data_dir).read("raw_weather"))
 
 
+def station_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the stations agree, which tells how safely a borough can borrow its neighbour's weather."""
+    return stations.agreement(Inputs(spark, data_dir).read("raw_weather"))
+
+
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of 200 clean complaints from each borough, for checking by hand."""
     return estimates.review_sample(Inputs(spark, data_dir).versions())

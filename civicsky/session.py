@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM's case mappings give the same names here and spare every executor the ICU start-up.
     "spark.sql.icu.caseMappingsEnabled": "false",
+    # Recording the Python line behind every column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A JSON member that is sent twice keeps its last value instead of spoiling its response.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

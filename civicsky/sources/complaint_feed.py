@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from civicsky import rules, schemas
 from civicsky.functions.documents import parse_document
+from civicsky.functions.reuse import built_once
 from civicsky.functions.text import strip_whitespace
 from civicsky.functions.times import parse_timestamp
 from civicsky.sources import outcomes
@@ -51,12 +52,14 @@ def records(pages: DataFrame, lookback_days: int = rules.BACKFILL_LOOKBACK) -> D
     return sanitised.where(F.coalesce(filed_at > horizon, F.lit(True))).withColumn("quality_flag", flag)
 
 
+@built_once
 def _objects(schema: str) -> Column:
     """The body as an array of `schema`; null unless it is a JSON array of nothing but objects."""
     parsed = parse_document(F.col("body"), f"array<{schema}>")
     return F.get(F.filter(F.array(parsed), lambda items: ~F.exists(items, F.isnull)), 0)
 
 
+@built_once
 def _sanitise(name: str) -> Column:
     text = strip_whitespace(F.col(f"record.{name}"))
     return F.substring(text, 1, rules.MAX_FIELD_LENGTH) if name in rules.LENGTH_LIMITED_FIELDS else text

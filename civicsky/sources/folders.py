@@ -13,7 +13,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        location = self._path_type(path)
+        location = self._path_type(str(path))
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._location = self._files.makeQualified(location)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from civicsky import rules, schemas
 from civicsky.functions.documents import parse_document
+from civicsky.functions.reuse import built_once
 from civicsky.functions.times import parse_day
 from civicsky.operators.skew import broadcast_if_small
 from civicsky.sources import outcomes
@@ -52,6 +53,7 @@ def records(responses: DataFrame, lookback_days: int = rules.BACKFILL_LOOKBACK)
     return readings.where(F.coalesce(age.between(0, lookback_days), F.lit(True)))
 
 
+@built_once
 def _results(schema: str) -> Column:
     """The body's results as an array of `schema`, in which anything but an object is null.
 

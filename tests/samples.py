@@ -104,11 +104,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
 
 # Runs of days around the start of the scope, a daylight saving change and the queries' cut-off days.
-_DAYS = [
-    datetime(*start) + timedelta(days=offset)
-    for start in [(2024, 7, 29), (2024, 8, 26), (2025, 2, 26), (2025, 3, 6), (2025, 3, 28), (2025, 5, 16), (2025, 6, 22)]
-    for offset in range(7)
-]
+_WEEK_STARTS = ["2024-07-29", "2024-08-26", "2025-02-26", "2025-03-06", "2025-03-28", "2025-05-16", "2025-06-22"]
+_DAYS = [datetime.fromisoformat(start) + timedelta(days=offset) for start in _WEEK_STARTS for offset in range(7)]
 _BAD_TIMES = [
     None,
     "",
@@ -156,7 +153,7 @@ _POINTS = [
     ("40.7", None),
     ("", ""),
 ]
-_BAD_PAGES = [None, "", "null", "{}", '{"unique_key":"1"}', "[1]", "[null]", '[{},"x"]', "[[{}]]", "[{}", "[{}] x", "<p>"]
+_BAD_PAGES = [None, "", "null", "{}", '{"a":"1"}', "[1]", "[null]", '[{},"x"]', "[[{}]]", "[{}", "[{}] x", "<p>"]
 _ODD_RESPONSES = [None, "", "null", "[]", "[{}]", "{}", "{} {}", '{"results":null}', '{"results":{}}', '{"results":[{}']
 
 

@@ -89,7 +89,7 @@ def test_times_in_a_daylight_saving_gap_are_left_alone(check):
 
 def test_a_point_needs_two_plain_numbers_inside_the_box(check):
     inside = [("40.4", "-74.3"), ("41.0", "-73.7"), ("41.", "-74"), ("040.70", "-73.9")]
-    latitudes = ["40.", "+40.7", " 40.7", "40.7\n", "4.07e1", "NaN", "41.00000000000000000001"]
+    latitudes = ["40.", "+40.7", " 40.7", "40.7\n", "4.07e1", "NaN", "41.00000000000000000001", "9" * 400, None]
     outside = [("40.7", "-73.69"), *((latitude, "-74") for latitude in latitudes)]
     check(geo.is_city_point, dict.fromkeys(inside, True) | dict.fromkeys(outside, False))
 

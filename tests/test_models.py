@@ -22,10 +22,12 @@ FORECAST_START = date(2025, 5, 19)
 HELD_OUT_FROM = date(2025, 4, 1)
 
 
+def is_measured(day: dict) -> bool:
+    return None not in (day["temp_max_c"], day["precipitation_mm"])
+
+
 def test_expected_volume_agrees_with_proportional_fitting(spark, data_dir):
-    days = [
-        row for row in sql_rows("weather_vs_volume", data_dir) if None not in (row["temp_max_c"], row["precipitation_mm"])
-    ]
+    days = list(filter(is_measured, sql_rows("weather_vs_volume", data_dir)))
     levels = [(r["borough"], r["complaint_date"].weekday(), r["temp_category"], r["precip_category"]) for r in days]
     expected = [
         {name: row[name] for name in (*BOROUGH_DAY, "complaints")} | {"expected": fit, "ratio": row["complaints"] / fit}
@@ -47,8 +49,7 @@ def least_squares(days: list[dict]) -> dict:
 def expected_regressions(data_dir: str) -> list[dict]:
     series = defaultdict(list)
     for row in sql_rows("type_volumes", data_dir):
-        is_measured = None not in (row["temp_max_c"], row["precipitation_mm"])
-        series[row["borough"], row["complaint_type"]] += [row] if is_measured else []
+        series[row["borough"], row["complaint_type"]] += [row] if is_measured(row) else []
     return [
         {"borough": borough, "complaint_type": kind, "day_count": len(days), **least_squares(days)}
         for (borough, kind), days in series.items()
