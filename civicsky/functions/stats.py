@@ -25,7 +25,7 @@ def commonest(value: str, count: str) -> Column:
 
 
 def exact(count: Column) -> Column:
-    """A whole number as a decimal, so that its products and their sums neither round nor overflow."""
+    """A whole number as a decimal, so that its products and their sums stay exact and do not overflow."""
     return count.cast("decimal(19,0)")
 
 

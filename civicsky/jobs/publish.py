@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from civicsky import rules
 from civicsky.functions.times import wall_clock
-from civicsky.operators.ordering import number_rows
+from civicsky.operators.ordering import deal_out, number_rows
 from civicsky.plans import complaints, health, quality, resolution, volume, weather_effects
 from civicsky.sources.folders import materialize
 from civicsky.warehouse import MART, RAW_COMPLAINTS, RUN_LOG, Warehouse
@@ -78,13 +78,9 @@ def export_complaints(
         F.to_json(F.struct(*staged.columns), {"ignoreNullFields": "false"}),
         F.when(ends_page, "]").otherwise(","),
     )
-    lines = (
-        number_rows(materialize(recent), F.desc("created_at"), "unique_key")
-        .withColumn("page_no", F.floor(index / page_size))
-        .repartition("page_no")
-        .sortWithinPartitions("page_no", "row_index")
-        .select("page_no", line)
-    )
+    numbered = number_rows(materialize(recent), F.desc("created_at"), "unique_key")
+    paged = deal_out(numbered.withColumn("page_no", F.floor(index / page_size).cast("int")), "page_no")
+    lines = paged.sortWithinPartitions("page_no", "row_index").select("page_no", line)
     releases = warehouse.releases(COMPLAINT_EXPORT)
     folder = releases.new_folder()
     lines.write.partitionBy("page_no").option("maxRecordsPerFile", 0).text(folder)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicsky.functions.buckets import precip_category
-from civicsky.operators.skew import broadcast_if_small
+from civicsky.operators.skew import as_lookup
 from civicsky.plans.mart import BOROUGH_DAY
 from civicsky.sources.folders import materialize
 
@@ -18,8 +18,7 @@ DEFAULT_HOURS = 24.0
 # Effects are fitted in this order. Each is shrunk as if it had this many extra complaints without it.
 _EFFECTS = {
     "type_effect": (["type_id"], 0.25),
-    "rain_effect": (["precip_category"], 20.0),
-    "borough_effect": (["borough"], 20.0),
+    "local_effect": (["borough", "precip_category"], 20.0),
 }
 
 
@@ -27,8 +26,8 @@ def predict_resolution_hours(staged: DataFrame, daily_weather: DataFrame, first_
     """Predict the complaints filed from `first_day` on, learning from the resolved ones before it.
 
     Resolution times span orders of magnitude, so the model is additive in their logarithm: an overall
-    level plus one effect per factor, each fitted to what the ones before leave unexplained. A value
-    that training has not seen has no effect. Training runs on sums per combination of factors.
+    level, an effect of the type, and one of borough and rain together for what the type leaves open.
+    A value that training has not seen has no effect. Training runs on means per combination of the three.
     """
     rain = daily_weather.select(
         F.col("obs_date").alias("complaint_date"),
@@ -36,7 +35,7 @@ def predict_resolution_hours(staged: DataFrame, daily_weather: DataFrame, first_
         precip_category(F.col("precipitation_mm"), strict=True).alias("precip_category"),
     )
     rows = materialize(
-        staged.join(broadcast_if_small(materialize(rain)), list(BOROUGH_DAY), "left")
+        staged.join(as_lookup(rain), list(BOROUGH_DAY), "left")
         .fillna({"precip_category": "No reading"})
         .withColumn("type_id", F.xxhash64("complaint_type"))
         .drop("complaint_type")
@@ -51,8 +50,7 @@ def predict_resolution_hours(staged: DataFrame, daily_weather: DataFrame, first_
     level = cells.agg(F.coalesce(_mean(F.col("log_hours"), 0), F.ln(F.lit(DEFAULT_HOURS)))).first()[0]
     upcoming, prediction = rows.where(~is_past), F.lit(level)
     for name, (keys, prior) in _EFFECTS.items():
-        effect = cells.groupBy(*keys).agg(_mean(F.col("log_hours") - prediction, prior).alias(name))
-        effect = broadcast_if_small(materialize(effect))
+        effect = as_lookup(cells.groupBy(*keys).agg(_mean(F.col("log_hours") - prediction, prior).alias(name)))
         cells, upcoming = cells.join(effect, keys, "left"), upcoming.join(effect, keys, "left")
         prediction += F.zeroifnull(name)
     return upcoming.select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from civicsky.functions.stats import commonest, total
 from civicsky.functions.text import plain_words
-from civicsky.operators.skew import broadcast_if_small
+from civicsky.operators.skew import as_lookup
 from civicsky.sources.folders import materialize
 
 STAGED_COLUMNS = ("unique_key", "complaint_date", "complaint_type", "descriptor", "agency")
@@ -32,7 +32,7 @@ def propose_types(staged: DataFrame, first_day: date) -> DataFrame:
         )
     )
     is_example = F.col("is_past") & F.col("actual_type").isNotNull()
-    rules = materialize(learn_rules(rows.where(is_example)))
+    rules = as_lookup(learn_rules(rows.where(is_example)))
     return apply_rules(rows.where(~is_example), rules).select("unique_key", "predicted_type", "actual_type")
 
 
@@ -52,11 +52,11 @@ def apply_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     rows = rows.withColumn("text_id", F.xxhash64("words", "agency"))
     clues = _with_clues(rows.select("text_id", "agency", "words").distinct()).select("text_id", "clue")
     verdicts = (
-        clues.join(broadcast_if_small(rules), "clue")
+        clues.join(rules, "clue")
         .groupBy("text_id")
         .agg(commonest("predicted_type", "reliability").alias("predicted_type"))
     )
-    return rows.join(broadcast_if_small(materialize(verdicts)), "text_id", "left").drop("text_id")
+    return rows.join(as_lookup(verdicts), "text_id", "left").drop("text_id")
 
 
 def _with_clues(texts: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicsky.session import shuffle_partitions
 from civicsky.sources.folders import materialize
 
 
@@ -15,6 +16,11 @@ def with_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id())
 
 
+def deal_out(rows: DataFrame, number: str) -> DataFrame:
+    """Partition by a column of consecutive integers in turn. Hashing would give some tasks several at once."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), number)
+
+
 def number_rows(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add `row_index`, counting from 0 without gaps in an order that has no ties, and `row_total`.
 

@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicsky.operators.skew import broadcast_if_small
+from civicsky.operators.skew import as_lookup
 from civicsky.sources.folders import materialize
 
 # A band is about 0.3% wide, so values from a millisecond to a century make some 11,000 bands.
@@ -39,7 +39,7 @@ def exact_percentiles(rows: DataFrame, group: str, value: str, fractions: Mappin
     )
     in_band = F.col(group).eqNullSafe(F.col("wanted_group")) & (F.col("band") == F.col("wanted_band"))
     candidates = (
-        values.join(broadcast_if_small(materialize(wanted)), in_band)
+        values.join(as_lookup(wanted), in_band)
         .groupBy(group, "size", "band_start", "value")
         .count()
     )

@@ -3,9 +3,12 @@
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from civicsky.session import shuffle_partitions
+from civicsky.sources.folders import materialize
+
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_HASHES = 4_000_000
 
@@ -23,6 +26,13 @@ def broadcast_if_small(lookup: DataFrame, row_count: int | None = None) -> DataF
     return F.broadcast(lookup) if row_count <= MAX_BROADCAST_ROWS else lookup
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, counting them on the way, and apply `broadcast_if_small`."""
+    size = Observation()
+    stored = materialize(rows.observe(size, F.count("*").alias("rows")))
+    return broadcast_if_small(stored, size.get["rows"])
+
+
 def spread(scanned: DataFrame, key: str) -> DataFrame:
     """Deal the rows of a scan out to all cores by a unique `key`, if its files would leave most idle.
 
@@ -53,7 +63,7 @@ def hot_keys(rows: DataFrame, key: str) -> list[Any]:
     There are fewer of them than `MAX_HOT_KEYS`. Rows are first counted by hash bucket, which shuffles
     next to nothing, and single keys are only counted inside buckets that turn out to be crowded.
     """
-    shares = min(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_HOT_KEYS)
+    shares = min(2 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
     bucket = F.pmod(F.xxhash64(key), F.lit(4 * shares))
     sizes = dict(rows.groupBy(bucket).count().collect())
     threshold = max(sum(sizes.values()) // shares, MIN_HOT_ROWS)

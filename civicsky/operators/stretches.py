@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicsky.operators.ordering import with_blocks
+from civicsky.operators.ordering import deal_out, with_blocks
 from civicsky.operators.skew import hot_keys
 from civicsky.sources.folders import materialize
 
@@ -26,8 +26,9 @@ def state_stretches(deliveries: DataFrame, key: str, state: Sequence[str]) -> Da
     is_hot = F.col(key).isin(hot)
     stretches = _stretches_within(rows.where(~is_hot), key)
     if hot:
-        pieces = _stretches_within(with_blocks(rows.where(is_hot), key, *_ORDER), key, "block")
-        stretches = stretches.unionByName(_join_blocks(materialize(pieces), key))
+        blocks = deal_out(with_blocks(rows.where(is_hot), key, *_ORDER), "block")
+        pieces = materialize(_stretches_within(blocks, key, "block"))
+        stretches = stretches.unionByName(_join_blocks(pieces, key))
     return stretches.select(key, "version", "state.*", "valid_from", "valid_to", "deliveries")
 
 

@@ -15,7 +15,7 @@ def recency() -> Column:
     return F.struct(F.isnull("ingested_at").alias("undated"), "ingested_at", "ingest_id")
 
 
-def newest_first(*keys: str) -> WindowSpec:
+def newest_first(*keys: Column | str) -> WindowSpec:
     """The deliveries of each key, by falling `recency`."""
     return Window.partitionBy(*keys).orderBy(F.desc_nulls_first("ingested_at"), F.desc("ingest_id"))
 

@@ -26,8 +26,8 @@ def repeated_key_profile(raw: DataFrame) -> DataFrame:
     """
     # The hash skips nulls, so it is also told which fields are null.
     fingerprint = F.xxhash64(*schemas.COMPLAINT_DETAILS, *map(F.isnull, schemas.COMPLAINT_DETAILS))
-    # The newest load time is shared exactly if breaking ties the other way round picks another row.
-    other_way_round = F.struct(F.isnull("ingested_at"), "ingested_at", F.bitwise_not("ingest_id"))
+    # The newest load time is shared exactly if breaking ties by the smaller id picks another row.
+    smaller_id_wins = F.struct(F.isnull("ingested_at"), "ingested_at", F.bitwise_not("ingest_id"))
     keys = (
         complaints.keyed(raw)
         .withColumn("content", fingerprint)
@@ -35,7 +35,7 @@ def repeated_key_profile(raw: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("deliveries"),
             (F.min("content") != F.max("content")).alias("changed"),
-            (newest("ingest_id") != F.max_by("ingest_id", other_way_round)).alias("tied"),
+            (newest("ingest_id") != F.max_by("ingest_id", smaller_id_wins)).alias("tied"),
         )
     )
     return keys.groupBy("deliveries").agg(
@@ -55,6 +55,7 @@ def arrival_lag(raw: DataFrame) -> DataFrame:
     )
     lag_days = F.datediff(F.to_date("first_seen"), F.to_date("created_at")).alias("lag_days")
     histogram = sightings.groupBy(lag_days).agg(F.count("*").alias("complaints"))
+    # One row per number of days, so the calendar bounds this window.
     arrived = F.sum("complaints").over(Window.orderBy("lag_days"))
     return histogram.withColumn("cumulative_share", arrived / total_within("complaints"))
 

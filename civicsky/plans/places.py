@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civicsky import rules
 from civicsky.functions.geo import grid_index
-from civicsky.functions.stats import exact, total, total_within
+from civicsky.functions.stats import total, total_within
 from civicsky.functions.times import hour_start
 from civicsky.operators.grid import connected_cells
 from civicsky.plans import complaints
@@ -68,7 +68,7 @@ def hotspots(versions: DataFrame) -> DataFrame:
         )
         .agg(F.count("*").alias("complaints"))
     )
-    mean = cells.agg(F.avg(exact(F.col("complaints")).cast("decimal(30,10)"))).scalar()
+    mean = cells.agg(F.avg("complaints")).scalar()
     rows, columns = (
         range(floor(low * CELLS_PER_DEGREE), floor(high * CELLS_PER_DEGREE) + 1)
         for low, high in (rules.LATITUDE_RANGE, rules.LONGITUDE_RANGE)

@@ -20,13 +20,11 @@ OUT_OF_SCOPE = "out_of_scope"
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """Every raw row that staging drops, in full, with its `reason` and the id it is `superseded_by`."""
     is_superseded = F.col("ingest_id") != F.col("newest_id")
-    judged = complaints.parsed(_with_newest_id(complaints.keyed(raw))).select(
-        *raw.columns,
-        F.when(is_superseded, SUPERSEDED).otherwise(_date_fault()).alias("reason"),
-        F.when(is_superseded, F.col("newest_id")).alias("superseded_by"),
+    reason = F.when(F.col("unique_key").isNull(), NO_KEY).when(is_superseded, SUPERSEDED).otherwise(_date_fault())
+    judged = complaints.parsed(_with_newest_id(raw)).select(
+        *raw.columns, reason.alias("reason"), F.when(is_superseded, F.col("newest_id")).alias("superseded_by")
     )
-    keyless = raw.where(F.col("unique_key").isNull()).withColumn("reason", F.lit(NO_KEY))
-    return judged.where(F.col("reason").isNotNull()).unionByName(keyless, allowMissingColumns=True)
+    return judged.where(F.col("reason").isNotNull())
 
 
 def staging_funnel(raw: DataFrame) -> DataFrame:
@@ -123,12 +121,14 @@ def _date_fault() -> Column:
     return F.when(F.col("created_at").isNull(), BAD_DATE).when(~complaints.in_scope(), OUT_OF_SCOPE)
 
 
-def _with_newest_id(keyed: DataFrame) -> DataFrame:
+def _with_newest_id(raw: DataFrame) -> DataFrame:
     """Add the id of each key's newest delivery. The few hot keys get it by broadcast and stay unshuffled."""
-    hot = hot_keys(keyed, "unique_key")
-    is_hot = F.col("unique_key").isin(hot)
-    rows = keyed.where(~is_hot).withColumn("newest_id", F.first("ingest_id").over(newest_first("unique_key")))
+    hot = hot_keys(complaints.keyed(raw), "unique_key")
+    is_hot = F.col("unique_key").isin(hot).eqNullSafe(True)
+    # Each row without a key is a group of its own.
+    versions = newest_first("unique_key", F.when(F.col("unique_key").isNull(), F.col("ingest_id")))
+    rows = raw.where(~is_hot).withColumn("newest_id", F.first("ingest_id").over(versions))
     if hot:
-        winners = keyed.where(is_hot).groupBy("unique_key").agg(newest("ingest_id").alias("newest_id"))
-        rows = rows.unionByName(keyed.where(is_hot).join(F.broadcast(winners), "unique_key"))
+        winners = raw.where(is_hot).groupBy("unique_key").agg(newest("ingest_id").alias("newest_id"))
+        rows = rows.unionByName(raw.where(is_hot).join(F.broadcast(winners), "unique_key"))
     return rows

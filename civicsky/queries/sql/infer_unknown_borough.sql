@@ -2,7 +2,11 @@
 SELECT unique_key, zip_code, inferred_borough, coalesce(votes, 0) AS support, votes / voters AS confidence
 FROM stage_complaints
 LEFT JOIN (
-    SELECT zip_code, borough AS inferred_borough, count(*) AS votes, sum(count(*)) OVER (PARTITION BY zip_code) AS voters
+    SELECT
+        zip_code,
+        borough AS inferred_borough,
+        count(*) AS votes,
+        sum(count(*)) OVER (PARTITION BY zip_code) AS voters
     FROM stage_complaints
     WHERE borough <> 'Unknown'
     GROUP BY zip_code, borough

@@ -8,18 +8,19 @@ SELECT
         AND created_date >= '0001' THEN try_cast(created_date AS TIMESTAMP) END AS created_at,
     CASE WHEN regexp_full_match(closed_date, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,3})?')
         AND closed_date >= '0001' THEN try_cast(closed_date AS TIMESTAMP) END AS closed_at,
+    -- Borough names and their two-letter codes.
     coalesce(MAP {
-        'manhattan': 'Manhattan', 'mn': 'Manhattan', 'bronx': 'Bronx', 'bx': 'Bronx',
-        'brooklyn': 'Brooklyn', 'bk': 'Brooklyn', 'queens': 'Queens', 'qn': 'Queens',
-        'staten island': 'Staten Island', 'si': 'Staten Island'
-    }[lower(trim(borough, ' '))], 'Unknown') AS clean_borough,
+        'MANHATTAN': 'Manhattan', 'MN': 'Manhattan', 'BRONX': 'Bronx', 'BX': 'Bronx',
+        'BROOKLYN': 'Brooklyn', 'BK': 'Brooklyn', 'QUEENS': 'Queens', 'QN': 'Queens',
+        'STATEN ISLAND': 'Staten Island', 'SI': 'Staten Island'
+    }[upper(trim(borough, ' '))], 'Unknown') AS clean_borough,
     array_to_string([
         upper(piece[1]) || lower(piece[2:])
         FOR piece IN regexp_extract_all(trim(complaint_type, ' '), '[\p{L}\p{N}]+|[^\p{L}\p{N}]+|^$')
     ], '') AS clean_type,
-    nullif(regexp_extract(incident_zip, '^\d{5}$'), '') AS zip_code,
-    try_cast(regexp_extract(latitude, '^-?\d+\.?\d*$') AS DECIMAL(30, 27)) AS north,
-    try_cast(regexp_extract(longitude, '^-?\d+\.?\d*$') AS DECIMAL(30, 27)) AS east,
+    nullif(regexp_extract(incident_zip, '^[0-9]{5}$'), '') AS zip_code,
+    try_cast(regexp_extract(latitude, '^-?[0-9]+\.?[0-9]*$') AS DECIMAL(30, 27)) AS north,
+    try_cast(regexp_extract(longitude, '^-?[0-9]+\.?[0-9]*$') AS DECIMAL(30, 27)) AS east,
     coalesce(north BETWEEN 40.4 AND 41.0 AND east BETWEEN -74.3 AND -73.7, false) AS has_point,
     CASE
         WHEN unique_key IS NULL THEN 'no_key'

@@ -1,6 +1,8 @@
 SELECT
     *,
-    CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]') END END AS items,
+    CASE WHEN json_valid(body) THEN
+        CASE WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]') END
+    END AS items,
     CASE
         WHEN http_status IS NULL THEN 'no_answer'
         WHEN http_status <> 200 THEN 'http_error'

@@ -1,5 +1,6 @@
 WITH missed AS (
-    SELECT unnest(generate_series(min(ran_at)::DATE, max(ran_at)::DATE, INTERVAL 1 DAY))::DATE AS missed_date FROM run_log
+    SELECT unnest(generate_series(min(ran_at)::DATE, max(ran_at)::DATE, INTERVAL 1 DAY))::DATE AS missed_date
+    FROM run_log
     EXCEPT SELECT ran_at::DATE FROM run_log
 )
 SELECT

@@ -5,7 +5,9 @@ WITH spans AS (
 ), days AS (
     SELECT
         borough,
-        unnest((SELECT generate_series(min(opened_on), max(opened_on), INTERVAL 1 DAY) FROM spans))::DATE AS backlog_date
+        unnest(
+            (SELECT generate_series(min(opened_on), max(opened_on), INTERVAL 1 DAY) FROM spans)
+        )::DATE AS backlog_date
     FROM (SELECT DISTINCT borough FROM spans)
 )
 SELECT

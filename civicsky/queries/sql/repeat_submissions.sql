@@ -6,7 +6,8 @@ WITH marked AS (
 ), chained AS (
     SELECT
         *,
-        count(*) FILTER (after_pause) OVER (PARTITION BY complaint_type, lat, lon ORDER BY created_at, unique_key) AS chain
+        count(*) FILTER (after_pause)
+            OVER (PARTITION BY complaint_type, lat, lon ORDER BY created_at, unique_key) AS chain
     FROM marked
 )
 SELECT

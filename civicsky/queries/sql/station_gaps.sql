@@ -3,7 +3,9 @@ WITH expected AS (
     SELECT
         station_id,
         borough,
-        unnest((SELECT generate_series(min(obs_date), max(obs_date), INTERVAL 1 DAY) FROM dated_readings))::DATE AS obs_date
+        unnest(
+            (SELECT generate_series(min(obs_date), max(obs_date), INTERVAL 1 DAY) FROM dated_readings)
+        )::DATE AS obs_date
     FROM stations
 ), uncovered AS (
     SELECT *, obs_date - (row_number() OVER (PARTITION BY station_id ORDER BY obs_date))::INT AS stretch

@@ -14,8 +14,7 @@ from civicsky.jobs.refresh import MartRefresh
 from civicsky.operators.versions import newest_per_key, newest_with_totals
 from civicsky.plans import complaints, health, mart, weather
 from civicsky.sources.keyed import KeyedTable
-from civicsky.sources.store import Table
-from civicsky.streaming.sink import drain, merge_once
+from civicsky.streaming.sink import drain, merge_once, mirror
 from civicsky.warehouse import Warehouse
 
 LATEST_COMPLAINTS = "latest_complaints"
@@ -44,12 +43,12 @@ def track_latest_complaints(warehouse: Warehouse, raw_complaints: DataFrame) ->
 
 def track_daily_weather(warehouse: Warehouse, raw_weather: DataFrame) -> DataFrame:
     """Keep the staged daily weather."""
-    return _mirror_aggregate(weather.stage(raw_weather), warehouse.table(DAILY_WEATHER))
+    return mirror(weather.stage(raw_weather), warehouse.table(DAILY_WEATHER))
 
 
 def track_ingest_health(warehouse: Warehouse, raw_complaints: DataFrame) -> DataFrame:
     """Keep hourly counts of faulty incoming rows."""
-    return _mirror_aggregate(health.hourly_faults(raw_complaints), warehouse.table(HOURLY_HEALTH))
+    return mirror(health.hourly_faults(raw_complaints), warehouse.table(HOURLY_HEALTH))
 
 
 def track_mart(warehouse: Warehouse, raw_complaints: DataFrame, raw_weather: DataFrame) -> DataFrame:
@@ -78,13 +77,3 @@ def track_mart(warehouse: Warehouse, raw_complaints: DataFrame, raw_weather: Dat
 
 def _greatest(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     return readings.groupBy(*keys).agg(F.max("value").alias("value"))
-
-
-def _mirror_aggregate(aggregate: DataFrame, table: Table) -> DataFrame:
-    """Store a streaming aggregate in full after every batch, which makes a repeated batch harmless."""
-
-    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        table.replace(batch)
-
-    drain(aggregate, table.create(aggregate.schema), apply_batch, mode="complete")
-    return table.read()

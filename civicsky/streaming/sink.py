@@ -7,23 +7,42 @@ together with the batch's rows, and skip a batch that a table already holds.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
+from civicsky.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from civicsky.sources.keyed import KeyedTable
 from civicsky.sources.store import Table
 
+MAX_STATE_STORES = 256
+
 _PROGRESS = "stream_batch"
 
 
-def drain(
-    stream: DataFrame, target: Table, apply_batch: Callable[[DataFrame, int], None], mode: str = "append"
-) -> None:
-    """Pass everything that the stream has not delivered yet to `apply_batch`, then stop.
+def drain(stream: DataFrame, target: Table, apply_batch: Callable[[DataFrame, int], None]) -> None:
+    """Pass everything that the stream has not delivered yet to `apply_batch`, then stop."""
+    _writer(stream, target).foreachBatch(apply_batch).start().awaitTermination()
+
 
-    The checkpoint lives in the target's folder, so the two cannot be mixed up with those of another
-    run. A table is therefore fed by one stream only.
+def mirror(aggregate: DataFrame, target: Table) -> DataFrame:
+    """Drain a small streaming aggregate into a table and return that.
+
+    The table is replaced in full after every batch, which makes a repeated batch harmless.
     """
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{target.path}/checkpoint")
-    writer.foreachBatch(apply_batch).trigger(availableNow=True).start().awaitTermination()
+
+    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+        target.replace(batch)
+
+    writer = _writer(aggregate, target.create(aggregate.schema)).outputMode("complete").foreachBatch(apply_batch)
+    # A stream keeps one state store per shuffle partition that the session has at its first start.
+    spark = aggregate.sparkSession
+    usual = shuffle_partitions(spark)
+    spark.conf.set(SHUFFLE_PARTITIONS, min(usual, spark.sparkContext.defaultParallelism, MAX_STATE_STORES))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, usual)
+    query.awaitTermination()
+    return target.read()
 
 
 def is_new(table: Table, batch_id: int) -> bool:
@@ -38,3 +57,8 @@ def progress(batch_id: int) -> dict[str, int]:
 def merge_once(target: KeyedTable, batch: DataFrame, batch_id: int) -> None:
     if is_new(target.table, batch_id):
         target.merge(batch, progress(batch_id))
+
+
+def _writer(stream: DataFrame, target: Table) -> DataStreamWriter:
+    """The checkpoint lives in the target's folder, so that the two stay together. One stream feeds one table."""
+    return stream.writeStream.option("checkpointLocation", f"{target.path}/checkpoint").trigger(availableNow=True)
