@@ -93,6 +93,12 @@ def _export(arguments: Arguments) -> None:
     print(warehouse.current_release(publish.COMPLAINT_EXPORT))
 
 
+def _unused(arguments: Arguments) -> None:
+    """print the folders of replaced versions and failed writes, which may be deleted between runs"""
+    for folder in _warehouse(arguments).unused_folders():
+        print(folder)
+
+
 def _sql(arguments: Arguments) -> None:
     """run Spark SQL over the staging views, the mart and the run log"""
     warehouse = _warehouse(arguments)
@@ -118,8 +124,11 @@ def _warehouse(arguments: Arguments) -> Warehouse:
 def _landed(arguments: Arguments, streaming: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     inputs = InputTables(build_session(), arguments.inputs)
     if arguments.json:
-        files = inputs.spark, arguments.inputs, streaming
-        return landing.read_pages(*files), landing.read_responses(*files), inputs.read("stations")
+        return (
+            landing.read_pages(inputs.spark, inputs.folder, streaming),
+            landing.read_responses(inputs.spark, inputs.folder, streaming),
+            landing.read_stations(inputs.spark, inputs.folder),
+        )
     if streaming:
         return inputs.stream("complaint_pages"), inputs.stream("weather_responses"), inputs.read("stations")
     return inputs.landed()
@@ -142,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
 
     warehouse, landed, output = shared_options(), shared_options(), shared_options()
     warehouse.add_argument("warehouse", help="the warehouse's folder")
-    landed.add_argument("inputs", help="the folder with the landed answers and stations.parquet")
+    landed.add_argument("inputs", help="the folder with the landed answers and the stations")
     landed.add_argument("--json", action="store_true", help="the answers are JSON files, not Parquet tables")
     output.add_argument("--output", help="a new folder to write Parquet to, instead of showing the first rows")
 
@@ -168,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     export = add("export", _export, warehouse)
     export.add_argument("--run-day", type=date.fromisoformat, default=date.today(), metavar="YYYY-MM-DD")
     export.add_argument("--lookback", type=int, default=rules.BACKFILL_LOOKBACK, metavar="DAYS")
+    add("unused", _unused, warehouse)
     add("sql", _sql, warehouse, output).add_argument("statement")
     query = add("query", _query, output)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the command 'list'")

@@ -5,16 +5,14 @@ the records of the good answers in one commit, so no page or response is ever st
 """
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicsky import rules
 from civicsky.sources import complaint_feed, outcomes, weather_feed
-from civicsky.sources.store import Table, Written
+from civicsky.sources.store import Notes, Table, Written
 from civicsky.warehouse import RAW_COMPLAINTS, RAW_WEATHER, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -41,7 +39,7 @@ def load_complaints(
     warehouse: Warehouse,
     pages: DataFrame,
     lookback_days: int = rules.BACKFILL_LOOKBACK,
-    notes: Mapping[str, Any] | None = None,
+    notes: Notes = None,
 ) -> LoadReport:
     """Append the complaints of all good pages. `notes` are committed together with the rows."""
     audit = log_landing(warehouse, complaint_feed.audit(pages))
@@ -54,7 +52,7 @@ def load_weather(
     responses: DataFrame,
     stations: DataFrame,
     lookback_days: int = rules.BACKFILL_LOOKBACK,
-    notes: Mapping[str, Any] | None = None,
+    notes: Notes = None,
 ) -> LoadReport:
     """Append the readings of all good responses. A failed station does not hold up the others."""
     labelled = weather_feed.with_stations(responses, stations)
@@ -83,7 +81,7 @@ def log_landing(warehouse: Warehouse, answers: DataFrame) -> Written:
 
 
 def append_records(
-    table: Table, records: DataFrame, request_id: str, audit: Written, notes: Mapping[str, Any] | None = None
+    table: Table, records: DataFrame, request_id: str, audit: Written, notes: Notes = None
 ) -> LoadReport:
     """Give the records of audited answers their ids and append them."""
     first_id = _next_ingest_id(table)

@@ -16,7 +16,7 @@ from civicsky import rules
 from civicsky.functions.times import wall_clock
 from civicsky.operators.ordering import deal_out, number_rows
 from civicsky.plans import complaints, health, quality, resolution, volume, weather_effects
-from civicsky.sources.folders import materialize
+from civicsky.scratch import materialize
 from civicsky.warehouse import MART, RAW_COMPLAINTS, RUN_LOG, Warehouse
 
 DASHBOARD = "dashboard"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from civicsky.operators.skew import split_by_keys
 from civicsky.plans import mart, weather
-from civicsky.sources.folders import materialize
+from civicsky.scratch import materialize
 from civicsky.sources.store import Table, row_count
 from civicsky.warehouse import MART, RAW_COMPLAINTS, RAW_WEATHER, Warehouse
 

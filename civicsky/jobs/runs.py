@@ -15,8 +15,8 @@ from civicsky.jobs.refresh import MartRefresh
 from civicsky.operators.frames import stack
 from civicsky.operators.skew import broadcast_if_small
 from civicsky.plans import quality
+from civicsky.scratch import materialize
 from civicsky.sources import complaint_feed, outcomes, weather_feed
-from civicsky.sources.folders import materialize
 from civicsky.sources.store import Table
 from civicsky.warehouse import RAW_COMPLAINTS, RAW_WEATHER, RUN_LOG, Warehouse
 
@@ -98,7 +98,7 @@ def load_pending_pages(
     as failed: it writes no log row and raises `RunInterruptedError`, and the next one carries on.
     """
     raw = warehouse.table(RAW_COMPLAINTS)
-    _, loaded_parts = raw.split_at(1)  # imported history does not know its pages
+    loaded_parts = [part for part in raw.parts if not part.is_imported]  # only these know their pages
     stored = raw.read(loaded_parts).select("page_id", F.col("ingested_at").alias("fetched_at")).distinct()
     pending = pages.join(stored, ["page_id", "fetched_at"], "left_anti") if loaded_parts else pages
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civicsky.plans.mart import BOROUGH_DAY, CATEGORIES
 from civicsky.plans.weather_effects import borough_days
-from civicsky.sources.folders import materialize
+from civicsky.scratch import materialize
 
 FACTORS = ("borough", "weekday", *CATEGORIES)
 

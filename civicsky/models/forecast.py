@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from civicsky import rules
 from civicsky.plans.mart import BOROUGH_DAY, complaints_by, with_weather
-from civicsky.sources.folders import materialize
+from civicsky.scratch import materialize
 
 # Volume is taken to be flat between these daily highs in °C, and to change linearly beyond them.
 MILD_HIGHS = (8, 26)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from civicsky.functions.buckets import precip_category
 from civicsky.operators.skew import as_lookup
 from civicsky.plans.mart import BOROUGH_DAY
-from civicsky.sources.folders import materialize
+from civicsky.scratch import materialize
 
 STAGED_COLUMNS = ("unique_key", *BOROUGH_DAY, "complaint_type", "resolution_hours")
 

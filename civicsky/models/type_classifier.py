@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from civicsky.functions.stats import commonest, total
 from civicsky.functions.text import plain_words
 from civicsky.operators.skew import as_lookup
-from civicsky.sources.folders import materialize
+from civicsky.scratch import materialize
 
 STAGED_COLUMNS = ("unique_key", "complaint_date", "complaint_type", "descriptor", "agency")
 

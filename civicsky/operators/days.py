@@ -13,19 +13,11 @@ def by_day(day: str, *series: str) -> WindowSpec:
     return Window.partitionBy(*series).orderBy(F.unix_date(day))
 
 
-def fill_days(rows: DataFrame, day: str, *series: str, through: Column | None = None) -> DataFrame:
-    """Repeat each row for the missing days that follow it, with the day it stands for in `calendar_day`.
-
-    A series ends with its last row, or on the day `through` if that is given.
-    """
-    before_next = F.date_sub(F.lead(day).over(by_day(day, *series)), 1)
-    until = F.coalesce(before_next, F.col(day) if through is None else through)
-    return (
-        rows.withColumn("_until", until)
-        .withColumn("calendar_day", F.explode(F.sequence(F.unix_date(day), F.unix_date("_until"))))
-        .withColumn("calendar_day", F.date_from_unix_date("calendar_day"))
-        .drop("_until")
-    )
+def fill_days(rows: DataFrame, day: str, *series: str) -> DataFrame:
+    """Repeat each row for the days missing before the next, with the day it stands for in `calendar_day`."""
+    until = F.coalesce(F.date_sub(F.lead(day).over(by_day(day, *series)), 1), day)
+    spans = rows.withColumn("_until", until)
+    return spans.withColumn("calendar_day", F.explode(F.sequence(day, "_until"))).drop("_until")
 
 
 def streak_id(day: str, *series: str) -> Column:

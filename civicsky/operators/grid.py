@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicsky.sources.folders import materialize
+from civicsky.scratch import materialize
 
 # Each level of the search joins this many tiles of the level below, along each side.
 _TILES_PER_SIDE = 8

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicsky.scratch import materialize
 from civicsky.session import shuffle_partitions
-from civicsky.sources.folders import materialize
 
 
 def with_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicsky.operators.skew import as_lookup
-from civicsky.sources.folders import materialize
+from civicsky.scratch import materialize
 
 # A band is about 0.3% wide, so values from a millisecond to a century make some 11,000 bands.
 _BANDS_PER_DOUBLING = 256

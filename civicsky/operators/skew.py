@@ -6,10 +6,11 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from civicsky.scratch import materialize
 from civicsky.session import shuffle_partitions
-from civicsky.sources.folders import materialize
 
-MAX_BROADCAST_ROWS = 200_000
+# Either comes to some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_HASHES = 4_000_000
 
 # A key with fewer rows than this is no burden to a task, whatever its share of the table.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civicsky.operators.ordering import deal_out, with_blocks
 from civicsky.operators.skew import hot_keys
-from civicsky.sources.folders import materialize
+from civicsky.scratch import materialize
 
 _ORDER = ("ingested_at", "ingest_id")
 

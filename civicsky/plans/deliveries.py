@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicsky import schemas
-from civicsky.functions.stats import total, total_within
+from civicsky.functions.stats import total_within
 from civicsky.functions.times import wall_clock
 from civicsky.operators.stretches import state_stretches
 from civicsky.operators.versions import newest, recency

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from civicsky import rules, schemas
 from civicsky.functions.stats import total
 from civicsky.functions.text import strip_whitespace
+from civicsky.scratch import materialize
 from civicsky.sources import complaint_feed, weather_feed
-from civicsky.sources.folders import materialize
 
 
 def landing_audit(pages: DataFrame, responses: DataFrame, stations: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from civicsky import rules
 from civicsky.functions.stats import commonest, percent, total, total_if
 from civicsky.plans import weather
 from civicsky.plans.mart import BOROUGH_DAY, complaints_by
-from civicsky.sources.folders import materialize
+from civicsky.scratch import materialize
 
 
 def infer_unknown_borough(staged: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicsky.functions.stats import total, total_within
-from civicsky.operators.days import by_day, fill_days
+from civicsky.functions.stats import total_within
+from civicsky.operators.days import by_day
 from civicsky.operators.percentiles import exact_percentiles
 from civicsky.plans.mart import mean_resolution_hours, roll_up
+from civicsky.scratch import materialize
 
 PERCENTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 
@@ -75,32 +76,22 @@ def open_backlog(staged: DataFrame) -> DataFrame:
     Complaints that were not closed after they were filed are data errors and are left out.
     """
 
-    def event(moment: Column | str, opened: Column | int, closed: Column | int) -> Column:
-        day = F.to_date(moment).alias("day")
-        return F.struct(day, F.lit(opened).alias("opened"), F.lit(closed).alias("closed"))
-
-    def per_day(rows: DataFrame, *events: Column, keys: tuple[str, ...]) -> DataFrame:
-        happenings = rows.select(*keys, F.inline(F.array(*events))).where(F.col("day").isNotNull())
-        return happenings.groupBy(*keys, "day").agg(*(total(name).alias(name) for name in ("opened", "closed")))
-
-    plausible = staged.where(F.coalesce(F.col("closed_at") > F.col("created_at"), F.lit(True)))
-    days = per_day(plausible, event("created_at", 1, 0), event("closed_at", 0, 1), keys=("borough",))
-
-    # From here on there is one row per borough and day. All boroughs get the same first and last day.
-    opening_day, everything = F.when(F.col("opened") > 0, F.col("day")), Window.partitionBy()
-    in_period = days.withColumns(
-        {"first_day": F.min(opening_day).over(everything), "last_day": F.max(opening_day).over(everything)}
-    ).where(F.col("day") <= F.col("last_day"))
-    own_day, period_start = event("day", F.col("opened"), F.col("closed")), event("first_day", 0, 0)
-    balances = per_day(in_period, own_day, period_start, keys=("borough", "last_day")).withColumn(
-        "backlog", F.sum(F.col("opened") - F.col("closed")).over(by_day("day", "borough"))
+    def event(moment: str, opens: bool) -> Column:
+        return F.struct(F.to_date(moment).alias("backlog_date"), F.lit(opens).alias("opens"))
+
+    days = materialize(
+        staged.where(F.coalesce(F.col("closed_at") > F.col("created_at"), F.lit(True)))
+        .select("borough", F.inline(F.array(event("created_at", True), event("closed_at", False))))
+        .groupBy("borough", "backlog_date")
+        .agg(F.count_if("opens").alias("opened"), F.count_if(~F.col("opens")).alias("closed"))
     )
-    is_own_day = F.col("calendar_day") == F.col("day")
-    return fill_days(balances, "day", "borough", through=F.col("last_day")).select(
-        "borough",
-        F.col("calendar_day").alias("backlog_date"),
-        *(F.when(is_own_day, F.col(name)).otherwise(0).alias(name) for name in ("opened", "closed")),
-        "backlog",
+    period = days.where(F.col("opened") > 0).agg(F.sequence(F.min("backlog_date"), F.max("backlog_date")))
+    boroughs = days.select("borough").distinct().withColumn("period", period.scalar())
+    return (
+        boroughs.select("borough", F.explode("period").alias("backlog_date"))
+        .join(days, ["borough", "backlog_date"], "left")
+        .fillna(0)
+        .withColumn("backlog", F.sum(F.col("opened") - F.col("closed")).over(by_day("backlog_date", "borough")))
     )
 
 

@@ -1,6 +1,6 @@
 """Staging of weather: from repeated single readings to one row per borough and day."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,7 +81,7 @@ def _from_covering_stations(raw: DataFrame) -> DataFrame:
 
 def _by_borough(station_days: DataFrame, *metrics: Column | str) -> DataFrame:
     """Hand each row to the boroughs that its stations cover, in one pass instead of a union per borough."""
-    days = station_days.select(_covered_boroughs(), obs_date(), *metrics)
+    days = station_days.select(_borough_days(), *metrics)
     return days.where(F.col("obs_date").isNotNull())
 
 
@@ -94,9 +94,11 @@ def _per_metric(aggregate: Callable[[Column], Column]) -> tuple[Column, ...]:
 
 
 @built_once
-def _covered_boroughs() -> Column:
-    choices = (
-        F.when(F.col("station_name") == name, F.lit(list(boroughs)))
-        for name, boroughs in rules.WEATHER_COVERAGE.items()
-    )
-    return F.explode(F.coalesce(*choices)).alias("borough")
+def _borough_days() -> Column:
+    # As an output of this generator the day is parsed once per group; no filter can move it to the scan.
+    def rows_for(boroughs: Sequence[str]) -> Column:
+        return F.array(*(F.struct(F.lit(borough).alias("borough"), obs_date()) for borough in boroughs))
+
+    name = F.col("station_name")
+    choices = (F.when(name == home, rows_for(boroughs)) for home, boroughs in rules.WEATHER_COVERAGE.items())
+    return F.inline(F.coalesce(*choices))

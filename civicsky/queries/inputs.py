@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from civicsky.jobs.refresh import MartRefresh
 from civicsky.plans import complaints, mart, weather
-from civicsky.sources.folders import scratch_folder
+from civicsky.scratch import scratch_folder
 from civicsky.sources.tables import InputTables
 from civicsky.warehouse import Warehouse
 

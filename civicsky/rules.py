@@ -20,6 +20,14 @@ UNKNOWN_BOROUGH = "Unknown"
 LATITUDE_RANGE = (Decimal("40.4"), Decimal("41.0"))
 LONGITUDE_RANGE = (Decimal("-74.3"), Decimal("-73.7"))
 
+# The city's stations in the Global Historical Climatology Network, each with the borough it stands for.
+CITY_STATIONS = {
+    "USW00094728": "Manhattan",
+    "USW00094789": "Queens",
+    "USW00014732": "Queens",
+    "USW00014734": "Staten Island",
+}
+
 # The boroughs that have weather stations, each with the boroughs its readings stand for.
 WEATHER_COVERAGE = {
     "Manhattan": ("Manhattan", "Bronx"),

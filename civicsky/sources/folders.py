@@ -1,11 +1,8 @@
-"""Folders on the cluster's shared storage, and intermediate results written to them."""
+"""Small files on shared storage, through the same Hadoop connectors and credentials that Spark uses."""
 
-import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -25,6 +22,12 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def names(self) -> list[str]:
+        """What the folder contains; nothing if it does not exist."""
+        if not self._files.exists(self._location):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:
@@ -45,25 +48,3 @@ class Folder:
 
     def _child(self, name: str):
         return self._path_type(self._location, name)
-
-
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder that the session names for checkpoints."""
-    context = spark.sparkContext
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="civicsky-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/civicsky-{context.applicationId}/{label}-{uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder and return them as read from there.
-
-    Unlike a cache the result survives lost executors, and Spark knows its size when it plans joins.
-    """
-    folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1,13 +1,12 @@
 """Tables with one row per key that batches are merged into."""
 
-from collections.abc import Callable, Mapping, Sequence
-from typing import Any
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicsky.operators.skew import split_by_keys
-from civicsky.sources.store import Table, row_count
+from civicsky.sources.store import Notes, Table, row_count
 
 # Pending batches are folded into the main files once they are this many, or this large in comparison.
 MAX_PENDING_BATCHES = 32
@@ -29,11 +28,11 @@ class KeyedTable:
         self._keys = keys
         self._combine = combine
 
-    def merge(self, batch: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+    def merge(self, batch: DataFrame, notes: Notes = None) -> None:
         """Apply the whole batch, or on failure none of it."""
         self.table.append(self._combine(batch, self._keys), notes)
 
-    def merge_by_day(self, rows: DataFrame, moment: str, notes: Mapping[str, Any] | None = None) -> None:
+    def merge_by_day(self, rows: DataFrame, moment: str, notes: Notes = None) -> None:
         """Merge one batch per day of the column `moment`, in the same few Spark jobs however many days."""
         day = F.coalesce(F.to_date(moment).cast("string"), F.lit("undated"))
         batches = self._combine(rows.withColumn("batch", day), ["batch", *self._keys])

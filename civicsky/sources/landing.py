@@ -11,8 +11,10 @@ bytes, are passed over.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicsky import schemas
+from civicsky import rules, schemas
+from civicsky.sources.folders import Folder
 from civicsky.sources.outcomes import HTTP_OK
+from civicsky.sources.tables import InputTables
 
 _FILE = "path string, modificationTime timestamp, length long, content binary"
 
@@ -30,6 +32,13 @@ def read_responses(spark: SparkSession, folder: str, streaming: bool = False) ->
     return files.withColumn("station_id", F.regexp_extract("path", pattern, 3)).to(schemas.WEATHER_RESPONSES)
 
 
+def read_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """The stations to load: those in the folder's `stations.parquet`, or without one the city's own."""
+    if Folder(spark, folder).has("stations.parquet"):
+        return InputTables(spark, folder).read("stations")
+    return spark.createDataFrame(list(rules.CITY_STATIONS.items()), schemas.STATIONS)
+
+
 def _answers(spark: SparkSession, folder: str, pattern: str, ids: list[str], streaming: bool) -> DataFrame:
     reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_FILE)
     files = reader.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").load(folder)

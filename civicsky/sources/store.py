@@ -19,6 +19,9 @@ from pyspark.sql.types import StructType
 from civicsky.operators.frames import stack
 from civicsky.sources.folders import Folder
 
+# Small values, such as a stream's progress, that are committed together with a table's rows.
+Notes = Mapping[str, Any] | None
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the table after this one had opened it."""
@@ -28,6 +31,7 @@ class Versions:
     """The numbered descriptions of something stored; the highest number is the current one."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.uri
         self.number = self._find_newest()
@@ -47,6 +51,12 @@ class Versions:
             raise ConcurrentWriteError(f"{self.path} has changed since version {self.number}") from error
         self.number += 1
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that the current description does not name: replaced, failed or still being written."""
+        description = json.dumps(self.current()) if self.number else ""
+        names = Folder(self._spark, f"{self.path}/data").names()
+        return [f"{self.path}/data/{name}" for name in names if name not in description]
+
     def _find_newest(self) -> int:
         # Numbers have no gaps, so doubling steps find the end without listing years of commits.
         newest, step = 0, 1
@@ -71,6 +81,10 @@ class Part:
     rows: int | None  # unknown for imported files
     replaced_where: list[str] = field(default_factory=list)  # conditions of rows that no longer count
 
+    @property
+    def is_imported(self) -> bool:
+        return self.rows is None
+
 
 @dataclass(frozen=True)
 class Written:
@@ -85,10 +99,7 @@ class Written:
 
 
 class Table:
-    """A table as of the moment it was opened, plus the changes made through this object.
-
-    `notes` are small values, such as a stream's progress, that are committed together with the rows.
-    """
+    """A table as of the moment it was opened, plus the changes made through this object."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -139,11 +150,11 @@ class Table:
             [part for part in self.parts if part.added_in > version],
         )
 
-    def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None, **figures: Column) -> Written:
+    def append(self, rows: DataFrame, notes: Notes = None, **figures: Column) -> Written:
         """Add rows. `figures` are aggregates to measure over them at no extra pass."""
         return self._write(rows.to(self.schema) if self.exists else rows, self.parts, notes, figures)
 
-    def append_batches(self, rows: DataFrame, label: str, notes: Mapping[str, Any] | None = None) -> None:
+    def append_batches(self, rows: DataFrame, label: str, notes: Notes = None) -> None:
         """Write rows in one pass, then add them in one commit per value of `label`, the last with `notes`.
 
         `label` is a column of text that is fit for a folder name. It does not become part of the table.
@@ -156,13 +167,11 @@ class Table:
             part = Part(f"{folder}/{label}={batch}", self.version + 1, counts[batch])
             self._commit(schema, [*self.parts, part], notes if batch == max(counts) else None)
 
-    def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> Written:
+    def replace(self, rows: DataFrame, notes: Notes = None) -> Written:
         """Make `rows` the whole table."""
         return self._write(rows, [], notes, {})
 
-    def replace_where(
-        self, condition: str, rows: DataFrame, notes: Mapping[str, Any] | None = None
-    ) -> Written:
+    def replace_where(self, condition: str, rows: DataFrame, notes: Notes = None) -> Written:
         """Put `rows` in place of the stored rows that meet the SQL `condition`; rewrite no others."""
         kept = [replace(part, replaced_where=[*part.replaced_where, f"({condition})"]) for part in self.parts]
         return self._write(rows.to(self.schema), kept, notes, {})
@@ -178,7 +187,7 @@ class Table:
         self,
         rows: DataFrame,
         kept: Sequence[Part],
-        notes: Mapping[str, Any] | None,
+        notes: Notes,
         figures: Mapping[str, Column],
         added_in: int | None = None,
     ) -> Written:
@@ -190,11 +199,9 @@ class Table:
         self._commit(written.rows.schema, [*kept, *added], notes)
         return written
 
-    def _commit(self, schema: StructType, parts: list[Part], notes: Mapping[str, Any] | None) -> None:
+    def _commit(self, schema: StructType, parts: list[Part], notes: Notes) -> None:
         notes = {**self.notes, **(notes or {})}
-        self._versions.commit(
-            {"schema": schema.jsonValue(), "parts": [asdict(part) for part in parts], "notes": notes}
-        )
+        self._versions.commit({"schema": schema.jsonValue(), "parts": list(map(asdict, parts)), "notes": notes})
         self.schema, self.parts, self.notes = schema, parts, notes
 
 

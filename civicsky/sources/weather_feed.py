@@ -64,4 +64,8 @@ def _results(schema: str) -> Column:
         results = F.try_variant_get(document["results"], "$", f"array<{schema}>")
         return F.when(document.isNotNull(), F.coalesce(results, F.array()))
 
-    return F.get(F.transform(F.array(parse_document(F.col("body"), "struct<results:variant>")), results_of), 0)
+    body = F.col("body")
+    regular = parse_document(body, f"struct<results:array<{schema}>>")["results"]
+    # Only a body that does not fit that schema is parsed again, the slower way that accepts any shape.
+    irregular = F.get(F.transform(F.array(parse_document(body, "struct<results:variant>")), results_of), 0)
+    return F.coalesce(regular, irregular)

@@ -42,8 +42,9 @@ def track_latest_complaints(warehouse: Warehouse, raw_complaints: DataFrame) ->
 
 
 def track_daily_weather(warehouse: Warehouse, raw_weather: DataFrame) -> DataFrame:
-    """Keep the staged daily weather."""
-    return mirror(weather.stage(raw_weather), warehouse.table(DAILY_WEATHER))
+    """Keep the staged daily weather. Rows without a real day are dropped before they can become state."""
+    dated = raw_weather.where(weather.obs_date().isNotNull())
+    return mirror(weather.stage(dated), warehouse.table(DAILY_WEATHER))
 
 
 def track_ingest_health(warehouse: Warehouse, raw_complaints: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from civicsky import schemas
 from civicsky.plans import complaints, mart, weather
+from civicsky.sources.folders import Folder
 from civicsky.sources.store import Table, Versions
 from civicsky.sources.tables import InputTables
 
@@ -50,6 +51,11 @@ class Warehouse:
         """The folder that holds the newest complete release of that name."""
         return self.releases(name).current()["folder"]
 
+    def unused_folders(self) -> list[str]:
+        """The folders that no current version needs. They may be deleted while no job or reader is running."""
+        names = Folder(self.spark, self.root).names()
+        return [folder for name in names for folder in self.releases(name).unused_folders()]
+
     def register_views(self) -> None:
         """Offer the staging layer, the run log and the mart to `spark.sql`, as they are stored now."""
         complaints.stage(self.table(RAW_COMPLAINTS).read()).createOrReplaceTempView(complaints.VIEW_NAME)

@@ -51,7 +51,7 @@ def empty(tmp_path_factory) -> str:
     return samples.write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["typical", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["typical", "awkward", "empty"])
 def data_dir(request) -> str:
     """Each kind of input folder in turn."""
     return request.getfixturevalue(request.param)

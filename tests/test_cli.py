@@ -8,6 +8,7 @@ from zoneinfo import ZoneInfo
 
 import pytest
 
+from civicsky import rules
 from civicsky.cli import main
 from civicsky.queries.catalog import all_queries
 from civicsky.sources import landing
@@ -39,6 +40,20 @@ def test_landed_files_are_read_like_the_tables(spark, landed):
     assert landing.read_responses(spark, str(landed)).drop("body").collect() == [(7, 1, NOON, "M1", 200)]
 
 
+def test_a_folder_without_stations_gets_those_of_the_city(spark, tmp_path):
+    assert dict(landing.read_stations(spark, str(tmp_path)).collect()) == rules.CITY_STATIONS
+
+
+def test_only_folders_that_nothing_needs_are_listed_as_unused(spark, warehouse, capsys):
+    for name in ("replaced", "appended"):
+        warehouse.table(name).append(spark.range(3))
+    (old_part,) = warehouse.table("replaced").parts
+    warehouse.table("replaced").replace(spark.range(1))
+    warehouse.table("appended").append_batches(spark.range(2).selectExpr("id", "string(id) AS day"), "day")
+    assert main(["unused", warehouse.root]) == 0
+    assert capsys.readouterr().out.splitlines() == [old_part.folder]
+
+
 def test_a_day_in_operation(spark, tmp_path, landed, capsys):
     root = str(tmp_path / "warehouse")
 

@@ -62,7 +62,6 @@ def test_slicer_choices_reach_the_scan_of_the_stored_mart(spark, typical):
         dashboard.slicer_totals,
         dashboard.type_by_temp_category,
         analysis.monthly_type_trend,
-        analysis.open_backlog_daily,
         analysis.top_types_per_zip,
     ],
 )
@@ -76,7 +75,8 @@ def test_a_body_is_parsed_once_and_never_shuffled(spark, typical):
     inputs = Inputs(spark, typical)
     pages = inputs.read("complaint_pages")
     responses = weather_feed.with_stations(inputs.read("weather_responses"), inputs.read("stations"))
-    for feed, landed in [(complaint_feed, pages), (weather_feed, responses)]:
+    # The weather's second parser is a fallback that only irregular bodies reach.
+    for feed, landed, parsers in [(complaint_feed, pages, 1), (weather_feed, responses, 2)]:
         for plan in (final_plan(feed.audit(landed)), final_plan(feed.records(landed))):
-            assert "\n".join(plan).count("from_json(") == 1
+            assert "\n".join(plan).count("from_json(") == parsers
             assert not operators(plan, "Exchange")

@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from civicsky.scratch import materialize, scratch_folder
 from civicsky.sources import keyed
-from civicsky.sources.folders import materialize, scratch_folder
 from civicsky.sources.store import ConcurrentWriteError, Table
 
 
