@@ -14,10 +14,12 @@ from civicsky.plans.resolution import PERCENTILES
 _KEY_SKETCH_BITS = 14
 
 # The rank of an estimated percentile is off by at most one part in this many.
-_PERCENTILE_ACCURACY = 2_000
+_PERCENTILE_ACCURACY = 1_000
 
 # With this many counters an estimated frequency is off by less than 0.03% of all rows.
 _FREQUENCY_COUNTERS = 10_000
+
+# The results of this many tasks are merged first, lest one task receive those of a whole cluster.
 _MERGE_FAN_IN = 256
 
 
@@ -65,13 +67,12 @@ def resolution_percentiles(staged: DataFrame) -> DataFrame:
 def frequent_descriptors(staged: DataFrame, min_share: float = 0.0045) -> DataFrame:
     """The descriptors whose estimated share of all non-blank ones is at least `min_share`.
 
-    Each task fills one frequent-items sketch, so no free text is shuffled. Sketches are merged in two
-    steps, lest one task receive them all.
+    Each task fills one frequent-items sketch, so the rare descriptors are not shuffled to be counted.
     """
     texts = staged.select(ascii_lower(F.trim("descriptor")).alias("text")).where(F.col("text") != "")
     counters = F.lit(_FREQUENCY_COUNTERS)
     partial = (
-        texts.withColumn("bundle", F.floor(F.spark_partition_id() / _MERGE_FAN_IN))
+        _with_bundle(texts)
         .groupBy("bundle")
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("text"), counters).alias("sketch"),
@@ -98,8 +99,10 @@ def review_sample(versions: DataFrame, per_borough: int = 200, seed: int = 0) ->
     are drawn, so the sample does not depend on row order, and each task passes on only its own best.
     """
     rows = versions.withColumn("borough", complaints.clean("borough"))
-    lottery = Window.partitionBy("borough").orderBy(F.xxhash64(F.lit(seed), "unique_key"), "unique_key")
-    drawn = rows.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= per_borough)
+    drawn = _with_bundle(rows)
+    for group in (["borough", "bundle"], ["borough"]):
+        lottery = Window.partitionBy(*group).orderBy(F.xxhash64(F.lit(seed), "unique_key"), "unique_key")
+        drawn = drawn.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= per_borough)
     # This counts every row. It names the type so that both branches read alike and share one shuffle.
     size = F.count(F.coalesce("complaint_type", "unique_key"))
     weights = rows.groupBy("borough").agg(F.greatest(size / per_borough, F.lit(1.0)).alias("weight"))
@@ -107,3 +110,7 @@ def review_sample(versions: DataFrame, per_borough: int = 200, seed: int = 0) ->
     return drawn.join(F.broadcast(weights), "borough").select(
         "unique_key", "borough", complaints.clean("complaint_type"), "created_at", "weight"
     )
+
+
+def _with_bundle(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bundle", F.floor(F.spark_partition_id() / _MERGE_FAN_IN))

@@ -71,7 +71,7 @@ def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_resolution_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median and tail resolution times per borough and month, within 0.05% of the true rank."""
+    """Median and tail resolution times per borough and month, within 0.1% of the true rank."""
     return estimates.resolution_percentiles(Inputs(spark, data_dir).staged([*BOROUGH_DAY, "resolution_hours"]))
 
 

@@ -3,6 +3,8 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
+import pytest
+
 from civicsky.plans import complaints, estimates
 from civicsky.queries import analysis, quality
 from civicsky.sources.tables import InputTables
@@ -41,6 +43,17 @@ def test_estimated_percentiles_are_values_of_nearly_the_right_rank(spark, data_d
             assert bisect_left(hours, value) <= (fraction + 0.005) * len(hours)
 
 
+def test_estimated_percentiles_stay_close_in_a_group_far_larger_than_their_summary(spark):
+    size = 300_000
+    own_rank = f"double(1 + id * 7919 % {size})"
+    staged = spark.range(size, numPartitions=24).selectExpr(
+        "'Bronx' AS borough", "DATE '2025-01-01' AS complaint_date", f"{own_rank} AS resolution_hours"
+    )
+    row = estimates.resolution_percentiles(staged).first()
+    ranks = [row.p50_hours, row.p90_hours, row.p99_hours]
+    assert ranks == pytest.approx([150_000, 270_000, 297_000], abs=size // 1_000)
+
+
 def test_frequent_descriptors_are_found_with_close_counts(spark, data_dir):
     kept = (row for row in sql_rows("judged_complaints", data_dir) if not row["reason"])
     # Bytes know only the case of ASCII letters.
