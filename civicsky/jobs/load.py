@@ -1,6 +1,6 @@
 """Appending landed answers of the feeds to the raw tables.
 
-A load first checks every answer and keeps the verdicts in the table `landing_log`. It then appends
+A load first checks every answer and keeps the verdicts in its feed's landing log. It then appends
 the records of the good answers in one commit, so no page or response is ever stored in part.
 """
 
@@ -17,7 +17,8 @@ from civicsky.warehouse import RAW_COMPLAINTS, RAW_WEATHER, Warehouse
 
 logger = logging.getLogger(__name__)
 
-LANDING_LOG = "landing_log"
+PAGE_LOG = "page_log"
+RESPONSE_LOG = "response_log"
 
 _MAX_ID = 2**63 - 1
 # One load may use up no more than this part of the ids that are still free.
@@ -42,7 +43,7 @@ def load_complaints(
     notes: Notes = None,
 ) -> LoadReport:
     """Append the complaints of all good pages. `notes` are committed together with the rows."""
-    audit = log_landing(warehouse, complaint_feed.audit(pages))
+    audit = log_landing(warehouse.table(PAGE_LOG), complaint_feed.audit(pages))
     records = complaint_feed.records(pages, lookback_days)
     return append_records(warehouse.table(RAW_COMPLAINTS), records, "page_id", audit, notes)
 
@@ -56,27 +57,22 @@ def load_weather(
 ) -> LoadReport:
     """Append the readings of all good responses. A failed station does not hold up the others."""
     labelled = weather_feed.with_stations(responses, stations)
-    audit = log_landing(warehouse, weather_feed.audit(labelled))
+    audit = log_landing(warehouse.table(RESPONSE_LOG), weather_feed.audit(labelled))
     records = weather_feed.records(labelled, lookback_days)
     return append_records(warehouse.table(RAW_WEATHER), records, "response_id", audit, notes)
 
 
-def log_landing(warehouse: Warehouse, answers: DataFrame) -> Written:
+def log_landing(landing_log: Table, answers: DataFrame) -> Written:
     """Store the outcome of every answer, and warn if some cannot be loaded."""
-    landing_log = warehouse.table(LANDING_LOG)
     audit = landing_log.append(
         answers,
-        source=F.first("source"),
         rejected=F.count_if(outcomes.is_rejected()),
         first_request=F.zeroifnull(F.min("request_id")),
         last_request=F.zeroifnull(F.max("request_id")),
         most_entries=F.zeroifnull(F.max("entries")),
     )
-    if audit.figures["rejected"]:
-        logger.warning(
-            "%(rejected)d of %(count)d landed answers of the %(source)s feed are unusable; see %(table)s",
-            {**audit.figures, "table": landing_log.path},
-        )
+    if rejected := audit.figures["rejected"]:
+        logger.warning("%d of %d landed answers are unusable; see %s", rejected, audit.count, landing_log.path)
     return audit
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from civicsky.operators.skew import split_by_keys
 from civicsky.plans import mart, weather
 from civicsky.scratch import materialize
-from civicsky.sources.store import Table, row_count
+from civicsky.sources.store import Table
 from civicsky.warehouse import MART, RAW_COMPLAINTS, RAW_WEATHER, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -52,8 +52,8 @@ class MartRefresh:
     def refresh_touched_days(self) -> list[date]:
         """Replace the rows of just those days that deliveries since the last refresh affect; return the days.
 
-        The history is scanned for the earlier versions of the delivered complaints, but as long as the
-        delivery is of ordinary size it is neither shuffled nor aggregated again.
+        The history is scanned for the earlier versions of the delivered complaints. The rest of it is
+        filtered out before the shuffle and is not aggregated again.
         """
         if not self._follows_sources():
             raise ValueError(f"{self.target.path} was not built from these tables; rebuild it")
@@ -64,7 +64,7 @@ class MartRefresh:
             return []
 
         loaded = self.complaints.read(new_parts)
-        earlier, _ = split_by_keys(self.complaints.read(old_parts), loaded, ["unique_key"], row_count(new_parts))
+        earlier, _ = split_by_keys(self.complaints.read(old_parts), loaded, ["unique_key"])
         changes = materialize(mart.corrections(earlier, loaded))
         weather_days = weather.observed_days(self.weather.read(new_weather_parts))
         # The calendar bounds this list.

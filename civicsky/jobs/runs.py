@@ -50,7 +50,7 @@ def run_attempts(
     are not. Bad weather responses never fail a run. The attempts are processed together, so the number
     of Spark jobs does not grow with them.
     """
-    page_audit = load.log_landing(warehouse, complaint_feed.audit(pages))
+    page_audit = load.log_landing(warehouse.table(load.PAGE_LOG), complaint_feed.audit(pages))
     bad_pages = page_audit.rows.where(outcomes.is_rejected())
     failures = bad_pages.groupBy("attempt_id").agg(F.min("request_id").alias("failed_at"))
     stops = broadcast_if_small(failures, page_audit.figures["rejected"])
@@ -60,7 +60,7 @@ def run_attempts(
     complaints = load.append_records(warehouse.table(RAW_COMPLAINTS), records, "page_id", page_audit)
 
     labelled = weather_feed.with_stations(responses, stations)
-    response_audit = load.log_landing(warehouse, weather_feed.audit(labelled))
+    response_audit = load.log_landing(warehouse.table(load.RESPONSE_LOG), weather_feed.audit(labelled))
     readings = weather_feed.records(labelled.join(stops, "attempt_id", "left_anti"), weather_lookback)
     weather = load.append_records(warehouse.table(RAW_WEATHER), readings, "response_id", response_audit)
 

@@ -1,6 +1,7 @@
 """Size checks that decide how rows travel. They change the plan of a query, never its result."""
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from civicsky.scratch import materialize
 from civicsky.session import shuffle_partitions
 
-# Either comes to some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
-MAX_BROADCAST_HASHES = 4_000_000
+
+# A Bloom filter of this many 64-bit words lets 2% of other keys through when it holds ten million.
+FILTER_WORDS = 2**21
 
 # A key with fewer rows than this is no burden to a task, whatever its share of the table.
 MIN_HOT_ROWS = 50_000
@@ -43,19 +45,22 @@ def spread(scanned: DataFrame, key: str) -> DataFrame:
     return scanned.repartition(cores, key) if scanned.rdd.getNumPartitions() * 4 <= cores else scanned
 
 
-def split_by_keys(
-    rows: DataFrame, changes: DataFrame, keys: Sequence[str], change_count: int | None
-) -> tuple[DataFrame, DataFrame]:
-    """Split `rows`, without a shuffle, into those that may share a key with `changes` and the rest.
+def split_by_keys(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split `rows`, without shuffling them, into those that may share a key with `changes` and the rest.
 
-    The first half can hold more rows than necessary: if `change_count` is unknown or too large for
-    the keys' 8-byte hashes to be broadcast, it holds them all.
+    Each key of `changes` sets three bits in one word of a Bloom filter. Only words in use are broadcast,
+    and never more than `FILTER_WORDS`: a huge `changes` just puts more rows than necessary in the first half.
     """
-    if change_count is None or change_count > MAX_BROADCAST_HASHES:
-        return rows, rows.where(F.lit(False))
-    hashes = F.broadcast(changes.select(F.xxhash64(*keys).alias("_key_hash")))
-    matches = F.xxhash64(*keys) == F.col("_key_hash")
-    return rows.join(hashes, matches, "left_semi"), rows.join(hashes, matches, "left_anti")
+    digest = F.xxhash64(*keys)
+    word = F.pmod(digest, F.lit(FILTER_WORDS))
+    one = F.lit(1).cast("long")
+    # A shift uses only the low six bits of its distance.
+    bits = (F.call_function("shiftleft", one, F.shiftrightunsigned(digest, n).cast("int")) for n in (40, 46, 52))
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+
+    words = F.broadcast(changes.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    may_match = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+    return rows.join(words, may_match, "left_semi"), rows.join(words, may_match, "left_anti")
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[Any]:

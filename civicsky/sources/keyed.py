@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicsky.operators.skew import split_by_keys
-from civicsky.sources.store import Notes, Table, row_count
+from civicsky.sources.store import Notes, Table
 
 # Pending batches are folded into the main files once they are this many, or this large in comparison.
 MAX_PENDING_BATCHES = 32
@@ -44,11 +44,12 @@ class KeyedTable:
         if not pending:
             return self.table.read()
         changes = self.table.read(pending)
-        touched, untouched = split_by_keys(self.table.read(main), changes, self._keys, row_count(pending))
+        touched, untouched = split_by_keys(self.table.read(main), changes, self._keys)
         return untouched.unionByName(self._combine(touched.unionByName(changes), self._keys))
 
     def compact_if_due(self) -> None:
         """Rewrite the table as plain rows if pending batches have begun to slow reading down."""
         main, pending = self.table.parts[:1], self.table.parts[1:]
-        if len(pending) > MAX_PENDING_BATCHES or row_count(pending) > MAX_PENDING_SHARE * row_count(main):
+        main_rows, pending_rows = (sum(part.rows for part in parts) for parts in (main, pending))
+        if len(pending) > MAX_PENDING_BATCHES or pending_rows > MAX_PENDING_SHARE * main_rows:
             self.table.compact(self.read())

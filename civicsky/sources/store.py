@@ -203,9 +203,3 @@ class Table:
         notes = {**self.notes, **(notes or {})}
         self._versions.commit({"schema": schema.jsonValue(), "parts": list(map(asdict, parts)), "notes": notes})
         self.schema, self.parts, self.notes = schema, parts, notes
-
-
-def row_count(parts: Sequence[Part]) -> int | None:
-    """How many rows the parts' files hold, or None if that is not known for all of them."""
-    counts = [part.rows for part in parts]
-    return None if None in counts else sum(counts)

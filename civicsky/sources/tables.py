@@ -46,6 +46,8 @@ class InputTables:
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that delivers each of its files once, including those added later."""
+        if not Folder(self.spark, self.folder).has(f"{name}.parquet"):
+            raise FileNotFoundError(f"{self.folder} holds no {name}.parquet to stream")
         reader = self.spark.readStream.schema(schemas.INPUT_TABLES[name])
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)

@@ -1,6 +1,6 @@
 """Loading answers of the feeds into the raw tables as they land.
 
-Each micro-batch is an ordinary load, so streamed rows get ids, flags and entries in the landing log
+Each micro-batch is an ordinary load, so streamed rows get ids, flags and entries in the landing logs
 like any others, and staging and the mart pick them up.
 """
 

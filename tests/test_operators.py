@@ -14,7 +14,7 @@ from civicsky.operators.grid import connected_cells
 from civicsky.operators.ordering import number_rows
 from civicsky.operators.percentiles import exact_percentiles
 from civicsky.operators.stretches import state_stretches
-from civicsky.queries import loading, quality
+from civicsky.queries import analysis, loading, quality
 from tests.brute_force import flood_fill
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.samples import NOON, complaint, frame
@@ -34,12 +34,13 @@ def test_hot_keys_are_those_that_would_crowd_a_partition(spark):
     assert skew.hot_keys(rows, "id") == []
 
 
-@pytest.mark.parametrize("change_count", [3, None, skew.MAX_BROADCAST_HASHES + 1])
-def test_splitting_by_keys_loses_no_row(spark, change_count):
-    halves = skew.split_by_keys(spark.range(10), spark.range(3), ["id"], change_count)
+@pytest.mark.parametrize("words, most_touched", [(skew.FILTER_WORDS, 1_000), (210, 1_300), (1, 10_000)])
+def test_splitting_by_keys_loses_no_row_however_full_the_filter(spark, monkeypatch, words, most_touched):
+    monkeypatch.setattr(skew, "FILTER_WORDS", words)
+    halves = skew.split_by_keys(spark.range(10_000), spark.range(1_000), ["id"])
     touched, untouched = ([row.id for row in half.collect()] for half in halves)
-    assert sorted(touched + untouched) == list(range(10))
-    assert sorted(touched) == list(range(3 if change_count == 3 else 10))
+    assert sorted(touched + untouched) == list(range(10_000))
+    assert set(range(1_000)) <= set(touched) and len(touched) <= most_touched
 
 
 def test_rows_are_numbered_across_partitions(spark, as_if_large):
@@ -79,10 +80,13 @@ def test_treating_a_key_as_hot_changes_no_result(spark, as_if_large, awkward, qu
     assert_matches_sql(query(spark, awkward), query.__name__, awkward)
 
 
-@pytest.mark.parametrize("query", [loading.refresh_mart_incremental, loading.upsert_current_complaints])
-def test_forbidding_broadcasts_changes_no_result(spark, monkeypatch, settings, awkward, query):
+@pytest.mark.parametrize(
+    "query",
+    [loading.refresh_mart_incremental, loading.upsert_current_complaints, analysis.resolution_percentiles_by_type],
+)
+def test_outgrowing_the_broadcasts_changes_no_result(spark, monkeypatch, settings, awkward, query):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", -1)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_HASHES", -1)
+    monkeypatch.setattr(skew, "FILTER_WORDS", 4)
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert_matches_sql(query(spark, awkward), query.__name__, awkward)
 
