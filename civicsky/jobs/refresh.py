@@ -66,7 +66,7 @@ class MartRefresh:
         loaded = self.complaints.read(new_parts)
         earlier, _ = split_by_keys(self.complaints.read(old_parts), loaded, ["unique_key"])
         changes = materialize(mart.corrections(earlier, loaded))
-        weather_days = weather.observed_days(self.weather.read(new_weather_parts))
+        weather_days = weather.stage(self.weather.read(new_weather_parts)).select("obs_date")
         # The calendar bounds this list.
         days = sorted(day for (day,) in changes.select("complaint_date").union(weather_days).distinct().collect())
 

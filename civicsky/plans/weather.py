@@ -45,11 +45,6 @@ def stage_station_mean(raw: DataFrame) -> DataFrame:
     return _by_borough(means, *(F.col(name).cast("double") for name in rules.WEATHER_METRICS.values()))
 
 
-def observed_days(raw: DataFrame) -> DataFrame:
-    """The distinct days, as `obs_date`, for which `stage` makes rows out of these raw rows."""
-    return _from_covering_stations(raw).select(obs_date()).dropna().distinct()
-
-
 def complete_readings(raw: DataFrame) -> DataFrame:
     """The raw rows that have a station, a datatype, a value and a real day, which is added as `obs_date`."""
     return raw.select("*", obs_date()).dropna(subset=["station_id", "datatype", "value", "obs_date"])

@@ -35,22 +35,29 @@ def records(responses: DataFrame, lookback_days: int = rules.BACKFILL_LOOKBACK)
     without a readable day are kept.
     """
     usable = (F.col("http_status") == outcomes.HTTP_OK) & F.col("station_name").isNotNull()
-    results = responses.where(usable).select("*", F.posexplode(_results(_RESULT)).alias("position", "result"))
-    readings = results.where(F.col("result").isNotNull()).select(
+    fetch_day = F.to_date("fetched_at")
+    results = (
+        responses.where(usable)
+        .withColumn("first_day", F.date_sub(fetch_day, lookback_days).cast("string"))
+        .withColumn("last_day", fetch_day.cast("string"))
+        .select("*", F.posexplode(_results(_RESULT)).alias("position", "result"))
+    )
+    day = F.coalesce(F.substring("result.date", 1, len("yyyy-MM-dd")), F.lit(""))
+    # Real days sort like their text, so only text outside the period has to be parsed.
+    wanted = day.between(F.col("first_day"), F.col("last_day")) | parse_day(day).isNull()
+    return results.where(F.col("result").isNotNull() & wanted).select(
         "attempt_id",
         "response_id",
         "position",
         F.col("fetched_at").alias("ingested_at"),
         "station_id",
         "station_name",
-        F.coalesce(F.substring("result.date", 1, len("yyyy-MM-dd")), F.lit("")).alias("date"),
+        day.alias("date"),
         "result.datatype",
         # As JSON text a string keeps its quotes, so only true numbers get through the cast.
         F.to_json("result.value").try_cast(schemas.READING).alias("value"),
         "result.attributes",
     )
-    age = F.datediff(F.to_date("ingested_at"), parse_day(F.col("date")))
-    return readings.where(F.coalesce(age.between(0, lookback_days), F.lit(True)))
 
 
 @built_once

@@ -78,6 +78,15 @@ def test_a_load_applies_the_lookback_flags_dates_and_reports_bad_pages(spark, wa
     assert "2 of 3 landed answers" in caplog.text
 
 
+def test_the_weather_lookback_includes_both_ends_and_spares_unreadable_days(spark, warehouse):
+    days = ["2025-06-19", "2025-06-20", "2025-06-25", "2025-06-26", "2025-02-30", None]
+    body = {"results": [{"date": day and f"{day}T00:00:00"} for day in days]}
+    responses = frame(spark, "weather_responses", [response(1, body), response(2, body, station="elsewhere")])
+    report = load.load_weather(warehouse, responses, frame(spark, "stations", STATIONS), lookback_days=5)
+    assert column(report.rows.orderBy("position"), "date") == ["2025-06-20", "2025-06-25", "2025-02-30", ""]
+    assert column(report.rejected, "outcome") == ["unlisted_station"]
+
+
 def test_a_failed_run_keeps_its_earlier_pages_but_is_not_logged(spark, warehouse):
     pages = [
         page(1, [record("kept")], attempt=1),
