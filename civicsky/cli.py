@@ -36,13 +36,13 @@ def _init(arguments: Arguments) -> None:
 
 def _backfill(arguments: Arguments) -> int:
     """the first run: create the tables, load 90 days, build the mart"""
-    return _exit_status(runs.backfill(_warehouse(arguments), *_landed(arguments)))
+    return _conclude(runs.backfill(_warehouse(arguments), *_landed(arguments)))
 
 
 def _run(arguments: Arguments) -> int:
     """the daily run: load, refresh the mart, log and check; exits with 1 if an attempt failed"""
     lookbacks = arguments.complaint_lookback, arguments.weather_lookback
-    return _exit_status(runs.run_attempts(_warehouse(arguments), *_landed(arguments), *lookbacks))
+    return _conclude(runs.run_attempts(_warehouse(arguments), *_landed(arguments), *lookbacks))
 
 
 def _resume(arguments: Arguments) -> None:
@@ -134,8 +134,13 @@ def _landed(arguments: Arguments, streaming: bool = False) -> tuple[DataFrame, D
     return inputs.landed()
 
 
-def _exit_status(report: runs.RunReport) -> int:
-    return 1 if report.failed_count else 0
+def _conclude(report: runs.RunReport) -> int:
+    """Print the outcome of a run; failed attempts make the scheduler see a failure."""
+    print(", ".join(f"{name}={value}" for name, value in report.checks.asDict().items()))
+    if not report.failed_count:
+        return 0
+    report.attempts.where("NOT succeeded").select("attempt_id", "rows_complaints").orderBy("attempt_id").show()
+    return 1
 
 
 def _deliver(result: DataFrame, arguments: Arguments) -> None:

@@ -37,6 +37,7 @@ def test_standard_type_starts_a_word_after_any_separator(check):
         "24HR": "24hr",
         "ÉCLAIRAGE (façade)": "Éclairage (Façade)",
         "noise\t": "Noise\t",
+        "Long " * 20_000 + "END": "Long " * 20_000 + "End",
         "   ": "",
         None: None,
     }
