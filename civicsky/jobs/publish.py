@@ -4,16 +4,16 @@ Each is written to a folder of its own and becomes the current release only once
 `Warehouse.current_release` tells a consumer where that is.
 """
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from civicsky import rules
 from civicsky.functions.times import wall_clock
+from civicsky.jobs.steps import side_by_side
 from civicsky.operators.ordering import deal_out, number_rows
 from civicsky.plans import complaints, health, quality, resolution, volume, weather_effects
 from civicsky.scratch import materialize
@@ -46,16 +46,13 @@ def publish_dashboard(warehouse: Warehouse) -> dict[str, DataFrame]:
     datasets = {name: plan(mart) for name, plan in _MART_DATASETS.items()}
     datasets["last_runs"] = health.last_runs(warehouse.table(RUN_LOG).read())
 
-    @inheritable_thread_target(spark)
     def write(name: str) -> DataFrame:
         datasets[name].write.parquet(f"{folder}/{name}")
         return spark.read.schema(datasets[name].schema).parquet(f"{folder}/{name}")
 
-    # Each dataset is too small to keep a cluster busy, so they are written side by side.
-    with ThreadPoolExecutor(len(datasets)) as pool:
-        written = dict(zip(datasets, pool.map(write, datasets)))
+    written = side_by_side(spark, *(partial(write, name) for name in datasets))
     releases.commit({"folder": folder})
-    return written
+    return dict(zip(datasets, written))
 
 
 def export_complaints(

@@ -12,6 +12,7 @@ from civicsky.functions.stats import total
 from civicsky.functions.times import wall_clock
 from civicsky.jobs import load
 from civicsky.jobs.refresh import MartRefresh
+from civicsky.jobs.steps import side_by_side
 from civicsky.operators.frames import stack
 from civicsky.operators.skew import broadcast_if_small
 from civicsky.plans import quality
@@ -50,7 +51,12 @@ def run_attempts(
     are not. Bad weather responses never fail a run. The attempts are processed together, so the number
     of Spark jobs does not grow with them.
     """
-    page_audit = load.log_landing(warehouse.table(load.PAGE_LOG), complaint_feed.audit(pages))
+    labelled = weather_feed.with_stations(responses, stations)
+    page_audit, response_audit = side_by_side(
+        warehouse.spark,
+        lambda: load.log_landing(warehouse.table(load.PAGE_LOG), complaint_feed.audit(pages)),
+        lambda: load.log_landing(warehouse.table(load.RESPONSE_LOG), weather_feed.audit(labelled)),
+    )
     bad_pages = page_audit.rows.where(outcomes.is_rejected())
     failures = bad_pages.groupBy("attempt_id").agg(F.min("request_id").alias("failed_at"))
     stops = broadcast_if_small(failures, page_audit.figures["rejected"])
@@ -59,16 +65,16 @@ def run_attempts(
     records = complaint_feed.records(reached, complaint_lookback)
     complaints = load.append_records(warehouse.table(RAW_COMPLAINTS), records, "page_id", page_audit)
 
-    labelled = weather_feed.with_stations(responses, stations)
-    response_audit = load.log_landing(warehouse.table(load.RESPONSE_LOG), weather_feed.audit(labelled))
     readings = weather_feed.records(labelled.join(stops, "attempt_id", "left_anti"), weather_lookback)
     weather = load.append_records(warehouse.table(RAW_WEATHER), readings, "response_id", response_audit)
 
-    mart = MartRefresh.of(warehouse).update()
-
     run_log = warehouse.table(RUN_LOG)
     requests = page_audit.rows.unionByName(response_audit.rows)
-    attempts = materialize(_attempts(requests, failures, complaints.rows, weather.rows, run_log))
+    mart, attempts = side_by_side(
+        warehouse.spark,
+        MartRefresh.of(warehouse).update,
+        lambda: materialize(_attempts(requests, failures, complaints.rows, weather.rows, run_log)),
+    )
     logged = run_log.append(attempts.where("succeeded"))
     warehouse.register_views()
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from civicsky import rules, schemas
 from civicsky.jobs import load, publish, review, runs, upserts
 from civicsky.jobs.refresh import MartRefresh, on_days
+from civicsky.jobs.steps import side_by_side
 from civicsky.operators.frames import stack
 from civicsky.plans import complaints, mart
 from civicsky.queries.inputs import Inputs
@@ -121,6 +122,9 @@ def _with_outdated_mart(inputs: Inputs) -> Warehouse:
     warehouse = inputs.warehouse()
     MartRefresh.of(warehouse).rebuild()
     pages, responses, stations = inputs.landed()
-    load.load_complaints(warehouse, pages)
-    load.load_weather(warehouse, responses, stations)
+    side_by_side(
+        inputs.spark,
+        lambda: load.load_complaints(warehouse, pages),
+        lambda: load.load_weather(warehouse, responses, stations),
+    )
     return warehouse

@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 
 from civicsky.jobs import load, runs
+from civicsky.jobs.refresh import MartRefresh
 from civicsky.plans import complaints
 from civicsky.queries import loading
 from civicsky.sources.tables import InputTables
@@ -113,6 +114,17 @@ def test_a_failed_run_keeps_its_earlier_pages_but_is_not_logged(spark, warehouse
     assert logged == [(1, NOON, 0, 1), (2, NOON + timedelta(minutes=5), 1, 0)]
 
 
+def test_no_run_is_logged_if_the_mart_cannot_be_refreshed(spark, warehouse, awkward, monkeypatch):
+    def crash(_refresh):
+        raise OSError("made-up crash")
+
+    monkeypatch.setattr(MartRefresh, "update", crash)
+    with pytest.raises(OSError, match="made-up crash"):
+        runs.run_attempts(warehouse, *InputTables(spark, awkward).landed())
+    assert warehouse.table(RUN_LOG).read().isEmpty()
+    assert not warehouse.table(RAW_COMPLAINTS).read().isEmpty()
+
+
 def test_a_second_backfill_leaves_the_mart_as_it_is(spark, tmp_path, awkward):
     warehouse, landed = Warehouse(spark, str(tmp_path)), InputTables(spark, awkward).landed()
     runs.backfill(warehouse, *landed)
