@@ -11,7 +11,7 @@ from civicsky import rules
 from civicsky.jobs import publish, review, runs, upserts
 from civicsky.jobs.refresh import MartRefresh
 from civicsky.queries.catalog import all_queries
-from civicsky.session import build_session
+from civicsky.session import allow_large_bodies, build_session
 from civicsky.sources import landing
 from civicsky.sources.tables import InputTables
 from civicsky.streaming import ingest
@@ -129,6 +129,7 @@ def _landed(arguments: Arguments, streaming: bool = False) -> tuple[DataFrame, D
             landing.read_responses(inputs.spark, inputs.folder, streaming),
             landing.read_stations(inputs.spark, inputs.folder),
         )
+    allow_large_bodies(inputs.spark)
     if streaming:
         return inputs.stream("complaint_pages"), inputs.stream("weather_responses"), inputs.read("stations")
     return inputs.landed()

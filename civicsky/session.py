@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+READER_BATCH_ROWS = "spark.sql.parquet.columnarReaderBatchSize"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -25,5 +26,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def allow_large_bodies(spark: SparkSession) -> None:
+    """Read Parquet a few rows at a time from now on, unless the session names a batch size itself.
+
+    Spark's usual 4,096 rows overflow the reader when each holds a response body of a megabyte.
+    """
+    if spark.conf.get(READER_BATCH_ROWS, None) is None:
+        spark.conf.set(READER_BATCH_ROWS, 32)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))

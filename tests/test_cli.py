@@ -11,6 +11,7 @@ import pytest
 from civicsky import rules
 from civicsky.cli import main
 from civicsky.queries.catalog import all_queries
+from civicsky.session import READER_BATCH_ROWS
 from civicsky.sources import landing
 from civicsky.warehouse import MART, RAW_COMPLAINTS, RUN_LOG, Warehouse
 from tests import samples
@@ -90,6 +91,8 @@ def test_a_warehouse_can_start_from_existing_tables(spark, tmp_path, awkward):
     root, output = str(tmp_path / "warehouse"), str(tmp_path / "output")
     assert main(["init", root, "--history", awkward]) == 0
     assert main(["resume", root, awkward]) == 0
+    assert spark.conf.get(READER_BATCH_ROWS) == "32"
+    spark.conf.unset(READER_BATCH_ROWS)
     assert main(["query", "stage_complaints", root, "--output", output]) == 0
     assert_matches_sql(spark.read.parquet(output), "resume_interrupted_run", awkward)
     assert Warehouse(spark, root).table(RUN_LOG).read().count() == 10
