@@ -4,10 +4,10 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicsky.scratch import materialize
+from civicsky.scratch import materialize_counted
 from civicsky.session import shuffle_partitions
 
 MAX_BROADCAST_ROWS = 500_000
@@ -31,9 +31,7 @@ def broadcast_if_small(lookup: DataFrame, row_count: int | None = None) -> DataF
 
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, counting them on the way, and apply `broadcast_if_small`."""
-    size = Observation()
-    stored = materialize(rows.observe(size, F.count("*").alias("rows")))
-    return broadcast_if_small(stored, size.get["rows"])
+    return broadcast_if_small(*materialize_counted(rows))
 
 
 def spread(scanned: DataFrame, key: str) -> DataFrame:

@@ -1,15 +1,49 @@
 """Intermediate results, kept in the shared folder that the cluster names for checkpoints."""
 
 import tempfile
+from contextvars import ContextVar
+from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from civicsky.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_innermost: ContextVar["ScratchScope | None"] = ContextVar("scratch_scope", default=None)
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. Only a local session may do without naming one."""
+
+class ScratchScope:
+    """A `with` block whose scratch folders are removed when it ends, however it ends.
+
+    A DataFrame that reads them must be consumed inside the block or passed through `keep`. Folders
+    made outside any block stay, since a lazy result may still need them.
+    """
+
+    def __enter__(self) -> Self:
+        self._folders: list[Folder] = []
+        self._outer = _innermost.get()
+        _innermost.set(self)
+        return self
+
+    def __exit__(self, *_) -> None:
+        _innermost.set(self._outer)
+        for folder in self._folders:
+            folder.remove()
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Materialize `rows` so that they outlive this block; they then belong to the enclosing one."""
+        _innermost.set(self._outer)
+        try:
+            return materialize(rows)
+        finally:
+            _innermost.set(self)
+
+
+def application_folder(spark: SparkSession) -> str:
+    """This application's place in the shared folder. Only a local session may do without naming one."""
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not shared:
@@ -17,7 +51,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="civicsky-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/civicsky-{context.applicationId}/{label}-{uuid4().hex}"
+    return f"{shared.rstrip('/')}/civicsky-{context.applicationId}"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder, which lives as long as the innermost `ScratchScope`."""
+    path = f"{application_folder(spark)}/{label}-{uuid4().hex}"
+    if scope := _innermost.get():
+        scope._folders.append(Folder(spark, path))
+    return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -28,3 +70,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, also giving the number of rows without reading them again."""
+    size = Observation()
+    stored = materialize(rows.observe(size, F.count("*").alias("rows")))
+    return stored, size.get["rows"]

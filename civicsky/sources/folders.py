@@ -36,15 +36,22 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Make a new file appear with all its content at once. An existing file is never replaced."""
         draft = self._child(f"_draft-{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.uri}/{name}")
 
+    def remove(self) -> None:
+        """Delete the folder with its content. Only for scratch folders that this run has made."""
+        self._files.delete(self._location, True)
+
     def _child(self, name: str):
         return self._path_type(self._location, name)
