@@ -10,17 +10,17 @@ from importlib.resources.abc import Traversable
 
 
 def has_statement(name: str) -> bool:
-    return _file(name).is_file()
+    return _file(name, __package__).is_file()
 
 
-def statement(name: str) -> str:
-    """One self-contained query for the named result, over views named like the input tables."""
+def statement(name: str, package: str = __package__) -> str:
+    """One self-contained query for a result in the package's `sql/`, over views named like the input tables."""
     steps: dict[str, str] = {}
 
     def add(use: str) -> None:
         step, _, stand_in = use.partition("=")
         if step not in steps:
-            text = _file(stand_in or step).read_text(encoding="utf-8")
+            text = _file(stand_in or step, package).read_text(encoding="utf-8")
             for used in " ".join(re.findall(r"^-- uses: (.*)", text, re.MULTILINE)).split():
                 add(used)
             steps[step] = f"{step} AS (\n{text})"
@@ -29,5 +29,5 @@ def statement(name: str) -> str:
     return "WITH " + ",\n".join(steps.values()) + f"\nSELECT * FROM {name}"
 
 
-def _file(name: str) -> Traversable:
-    return files(__package__) / "sql" / f"{name}.sql"
+def _file(name: str, package: str) -> Traversable:
+    return files(package) / "sql" / f"{name}.sql"
