@@ -77,7 +77,10 @@ def _unique_windows(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Columns]:
-    """One row for each range of consecutive windows that have the same anchor."""
+    """One row for each range of consecutive windows whose anchor last occurs at the same place.
+
+    It lies at another offset in each of them, so no two windows of one range are equal.
+    """
     anchor_words = (width + 1) // 2
     for batch in text_slices(batches):
         words = Words.of(batch["text"])
@@ -87,7 +90,8 @@ def _anchors(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Columns]
         stretches = window_hashes(words.hashes(), anchor_words)
         anchors = sliding_window_view(stretches, len(words.ids) - width + 1).min(axis=0)[starts]
         texts = owners(words.offsets)[starts]
-        changes = np.flatnonzero(np.r_[True, (anchors[1:] != anchors[:-1]) | (texts[1:] != texts[:-1])])
+        enters = anchors == stretches[starts + width - anchor_words]
+        changes = np.flatnonzero(enters | np.r_[True, (anchors[1:] != anchors[:-1]) | (texts[1:] != texts[:-1])])
         text = texts[changes]
         first = starts[changes] - words.offsets[text]
         yield {
