@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from civicsky import rules
 from civicsky.jobs import publish, review, runs, upserts
 from civicsky.jobs.refresh import MartRefresh
+from civicsky.plans.slicers import SLICERS
 from civicsky.queries.catalog import all_queries
-from civicsky.session import allow_large_bodies, build_session
+from civicsky.scratch import ScratchScope
+from civicsky.session import build_session
 from civicsky.sources import landing
 from civicsky.sources.tables import InputTables
 from civicsky.streaming import ingest
@@ -25,7 +27,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("civicsky").setLevel(logging.INFO)
-    return arguments.command(arguments) or 0
+    with ScratchScope():
+        return arguments.command(arguments) or 0
 
 
 def _init(arguments: Arguments) -> None:
@@ -80,7 +83,7 @@ def _quarantine(arguments: Arguments) -> None:
 
 
 def _publish(arguments: Arguments) -> None:
-    """write the dashboard's datasets and print their folder"""
+    """bring the mart up to date, write the dashboard's datasets and print their folder"""
     warehouse = _warehouse(arguments)
     publish.publish_dashboard(warehouse)
     print(warehouse.current_release(publish.DASHBOARD))
@@ -108,7 +111,8 @@ def _sql(arguments: Arguments) -> None:
 
 def _query(arguments: Arguments) -> None:
     """run a ready-made query"""
-    _deliver(all_queries()[arguments.name](build_session(), arguments.data), arguments)
+    options = {name: value for name in (*SLICERS, "page_size") if (value := getattr(arguments, name)) is not None}
+    _deliver(all_queries()[arguments.name](build_session(), arguments.data, **options), arguments)
 
 
 def _list(_arguments: Arguments) -> None:
@@ -129,7 +133,6 @@ def _landed(arguments: Arguments, streaming: bool = False) -> tuple[DataFrame, D
             landing.read_responses(inputs.spark, inputs.folder, streaming),
             landing.read_stations(inputs.spark, inputs.folder),
         )
-    allow_large_bodies(inputs.spark)
     if streaming:
         return inputs.stream("complaint_pages"), inputs.stream("weather_responses"), inputs.read("stations")
     return inputs.landed()
@@ -138,6 +141,8 @@ def _landed(arguments: Arguments, streaming: bool = False) -> tuple[DataFrame, D
 def _conclude(report: runs.RunReport) -> int:
     """Print the outcome of a run; failed attempts make the scheduler see a failure."""
     print(", ".join(f"{name}={value}" for name, value in report.checks.asDict().items()))
+    for (file,) in report.misnamed_files.toLocalIterator():
+        print(f"not loaded because of its name: {file}")
     if not report.failed_count:
         return 0
     report.attempts.where("NOT succeeded").select("attempt_id", "rows_complaints").orderBy("attempt_id").show()
@@ -188,5 +193,8 @@ def _parser() -> argparse.ArgumentParser:
     query = add("query", _query, output)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the command 'list'")
     query.add_argument("data", help="a folder of input tables, or a warehouse")
+    for slicer in SLICERS:
+        query.add_argument(f"--{slicer.replace('_', '-')}", help="a slicer's value, for the queries that take one")
+    query.add_argument("--page-size", type=int, help="the records per request, for paging_completeness")
     add("list", _list)
     return parser

@@ -1,31 +1,67 @@
-"""Strict parsing of JSON response bodies."""
+"""Strict parsing of JSON response bodies, with the same result under any session settings.
+
+`from_json` reads every value as text if asked to, but then no longer tells what kind it was, and it
+re-spells numbers. Marks that are put into a body before parsing keep both. They are random, so that no
+body can contain one.
+"""
+
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+STRING_MARK, _NUMBER_MARK, _OPENING, _CLOSING = (f"m{uuid4().hex[-15:]}" for _ in range(4))
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damage",
+    "columnNameOfCorruptRecord": _CLOSING,
 }
 
+# JSON's grammar of a string after its opening quote, and of a number.
+_REST_OF_STRING = r'[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+
 
 def parse_document(body: Column, schema: str) -> Column:
     """`body` as a value of type `schema` if all of it is one JSON document of that shape, else null.
 
     On its own `from_json` ignores whatever follows the first value, reads a lone object as an array
     of one and may return the readable part of a cut-off text. Inside an envelope none of that passes:
-    the closing member is only reached, undamaged, after a whole document.
+    only around a whole document does the envelope end up with exactly its own two members.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"documents":['), body, F.lit('],"closed":true}')),
-        f"documents array<{schema}>, closed boolean, damage string",
+        F.concat(F.lit(f'{{"members":{{"{_OPENING}":['), body, F.lit(f'],"{_CLOSING}":[]}}}}')),
+        f"members map<string, array<{schema}>>, {_CLOSING} string",
         _STRICT,
     )
 
     def unwrap(parsed: Column) -> Column:
-        whole = parsed["closed"] & parsed["damage"].isNull() & (F.size(parsed["documents"]) == 1)
-        return F.when(whole, F.get(parsed["documents"], 0))
+        documents = F.try_element_at(parsed["members"], F.lit(_OPENING))
+        intact = parsed[_CLOSING].isNull() & (F.map_keys(parsed["members"]) == F.lit([_OPENING, _CLOSING]))
+        return F.when(intact & (F.size(documents) == 1), F.get(documents, 0))
 
     # As a lambda's argument the envelope is parsed once, however often `unwrap` looks at it.
     return F.get(F.transform(F.array(envelope), unwrap), 0)
+
+
+def mark_numbers(body: Column) -> Column:
+    """Turn each number into a marked string of its spelling. The body stays as valid or invalid as it was."""
+    up_to_a_number = rf'\G((?:[^"\d-]++|"{_REST_OF_STRING})*+)({_NUMBER})(?=\s*+[,\]}}])'
+    return F.regexp_replace(body, up_to_a_number, f'$1"{_NUMBER_MARK}$2"')
+
+
+def mark_strings(body: Column) -> Column:
+    """Put `STRING_MARK` at the start of each string, member names included."""
+    return F.regexp_replace(body, rf'\G([^"]*+")({_REST_OF_STRING})', f"$1{STRING_MARK}$2")
+
+
+def as_sent(value: Column) -> Column:
+    """A value that was read as text after `mark_numbers`, with its numbers spelt as in the body."""
+    restored = F.regexp_replace(value, f'"?{_NUMBER_MARK}([^"]*)"?', "$1")
+    return F.when(value.contains(_NUMBER_MARK), restored).otherwise(value)
+
+
+def number_text(value: Column) -> Column:
+    """The spelling of such a value if it is a number, else null."""
+    return F.when(value.startswith(_NUMBER_MARK), F.substr(value, F.lit(len(_NUMBER_MARK) + 1)))

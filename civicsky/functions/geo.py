@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from civicsky import rules
 
+EARTH_RADIUS_KM = 6371
+
 # A plain decimal number: no plus sign, exponent or padding.
-_PLAIN_NUMBER = r"^-?[0-9]+\.?[0-9]*\z"
-_EXACT_DEGREES = "decimal(32,30)"
+PLAIN_NUMBER = r"^-?[0-9]+\.?[0-9]*\z"
+
+# Places beyond the 29th become a single 1 unless all are 0. Rounding them could cross an edge; this cannot.
+EXACT_DEGREES = "decimal(32,30)"
+SURPLUS_PLACES, KEPT_PLACES = r"(?<=\.[0-9]{29})0*+[1-9][0-9]*", "1"
 
 
 def is_city_point(latitude: Column, longitude: Column) -> Column:
@@ -20,11 +25,26 @@ def is_city_point(latitude: Column, longitude: Column) -> Column:
 
 def grid_index(degrees: Column, cells_per_degree: int) -> Column:
     """The map row or column of a valid coordinate, from the digits as written rather than a double."""
-    return F.floor(degrees.try_cast(_EXACT_DEGREES) * F.lit(Decimal(cells_per_degree))).cast("int")
+    return F.floor(_exact(degrees) * F.lit(Decimal(cells_per_degree))).cast("int")
+
+
+def distance_km(latitude: Column, longitude: Column, other_latitude: Column, other_longitude: Column) -> Column:
+    """The great-circle distance between two points given in degrees, by the haversine formula."""
+
+    def haversine(degrees: Column) -> Column:
+        return F.pow(F.sin(F.radians(degrees) / 2), 2)
+
+    narrowing = F.cos(F.radians(latitude)) * F.cos(F.radians(other_latitude))
+    between = haversine(other_latitude - latitude) + narrowing * haversine(other_longitude - longitude)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(between, F.lit(1.0))))
 
 
 def _in_range(text: Column, low: Decimal, high: Decimal) -> Column:
     # A double settles nearly every value; only those on or beyond an edge need the slower decimal.
     rough = text.try_cast("double")
     well_inside = F.abs(rough - float(low + high) / 2) < float(high - low) / 2 - 1e-9
-    return text.rlike(_PLAIN_NUMBER) & (well_inside | text.try_cast(_EXACT_DEGREES).between(low, high))
+    return text.rlike(PLAIN_NUMBER) & (well_inside | _exact(text).between(low, high))
+
+
+def _exact(text: Column) -> Column:
+    return F.regexp_replace(text, SURPLUS_PLACES, KEPT_PLACES).try_cast(EXACT_DEGREES)

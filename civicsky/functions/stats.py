@@ -29,6 +29,12 @@ def exact(count: Column) -> Column:
     return count.cast("decimal(19,0)")
 
 
+def narrowed(count: str) -> Column:
+    """A count as a 32-bit integer. One that does not fit is an error, whether or not the session is in ANSI mode."""
+    too_large = F.raise_error(F.format_string(f"{count} is %d, which does not fit 32 bits", count))
+    return F.when(F.col(count) >= 2**31, too_large).otherwise(F.col(count).cast("int")).alias(count)
+
+
 def percent(part: Column, whole: Column) -> Column:
     """`part` in percent of `whole`, rounded half up to one decimal; null if `whole` is 0."""
     return F.try_divide(exact(part) * 100, exact(whole)).cast("decimal(4,1)")

@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from civicsky import rules
 
+SEPARATOR = r"([^\p{L}\p{N}])"
+# Java's `$` would also accept a trailing line break.
+ZIP_CODE = r"^[0-9]{5}\z"
+BOROUGH_SPELLINGS = {spelling: name for name, code in rules.BOROUGH_CODES.items() for spelling in (name.upper(), code)}
+
 # Unicode white space and the four information separators; U+3000 is the last of them.
 _WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-_SEPARATOR = r"([^\p{L}\p{N}])"
 _PLAINLY_TITLED = r"^(?:[A-Z0-9][\p{Ll}0-9]*+(?:[ -/]++|\z))*+\z"
 
 
@@ -24,7 +28,7 @@ def title_case(text: Column) -> Column:
     `initcap` starts a word only after a space, so a space is lent to every separator and taken back.
     Most texts arrive in the right case and are spared that work.
     """
-    titled = F.regexp_replace(F.initcap(F.regexp_replace(text, _SEPARATOR, "$1 ")), _SEPARATOR + " ", "$1")
+    titled = F.regexp_replace(F.initcap(F.regexp_replace(text, SEPARATOR, "$1 ")), SEPARATOR + " ", "$1")
     return F.when(text.rlike(_PLAINLY_TITLED), text).otherwise(titled)
 
 
@@ -51,17 +55,13 @@ def type_from_key(key: Column) -> Column:
 
 def standard_borough(raw_borough: Column) -> Column:
     """The borough for a name or code in any case; 'Unknown' for anything else, null included."""
-    names = {
-        spelling: name for name, code in rules.BOROUGH_CODES.items() for spelling in (name.upper(), code)
-    }
-    lookup = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    lookup = F.map_from_arrays(F.lit(list(BOROUGH_SPELLINGS)), F.lit(list(BOROUGH_SPELLINGS.values())))
     return F.coalesce(F.try_element_at(lookup, F.upper(F.trim(raw_borough))), F.lit(rules.UNKNOWN_BOROUGH))
 
 
 def valid_zip(text: Column) -> Column:
     """The text if it is exactly five ASCII digits, else null."""
-    # Java's `$` would also accept a trailing line break.
-    return F.when(text.rlike(r"^[0-9]{5}\z"), text)
+    return F.when(text.rlike(ZIP_CODE), text)
 
 
 def ascii_lower(text: Column) -> Column:

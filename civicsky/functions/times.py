@@ -14,17 +14,18 @@ from pyspark.sql import functions as F
 MILLIS_PER_HOUR = 3_600_000
 
 _DAY = r"^(?!0000)\d{4}-\d\d-\d\d"
-_TIME_OF_DAY = r"T\d\d:\d\d:\d\d(?:\.\d{1,3})?"
+DAY_TEXT = _DAY + r"\z"
+TIMESTAMP_TEXT = _DAY + r"T\d\d:\d\d:\d\d(?:\.\d{1,3})?\z"
 
 
 def parse_timestamp(text: Column) -> Column:
     """A real time written like 2025-01-15T08:30:00, with up to three decimals; null for other text."""
-    return F.when(text.rlike(_DAY + _TIME_OF_DAY + r"\z"), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(TIMESTAMP_TEXT), text.try_cast("timestamp_ntz"))
 
 
 def parse_day(text: Column) -> Column:
     """A real day written like 2025-01-15; null for other text."""
-    return F.when(text.rlike(_DAY + r"\z"), text.try_cast("date"))
+    return F.when(text.rlike(DAY_TEXT), text.try_cast("date"))
 
 
 def wall_clock(moment: date) -> Column:

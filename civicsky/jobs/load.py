@@ -1,7 +1,8 @@
 """Appending landed answers of the feeds to the raw tables.
 
-A load first checks every answer and keeps the verdicts in its feed's landing log. It then appends
-the records of the good answers in one commit, so no page or response is ever stored in part.
+A load parses every body once, into shared storage. From there it keeps each answer's verdict in its
+feed's landing log, and then appends the records of the good answers in one commit, so no page or
+response is ever stored in part.
 """
 
 import logging
@@ -11,6 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicsky import rules
+from civicsky.jobs.steps import side_by_side
+from civicsky.operators.ordering import with_sum_before
+from civicsky.operators.skew import broadcast_if_small
+from civicsky.scratch import ScratchScope, materialize
 from civicsky.sources import complaint_feed, outcomes, weather_feed
 from civicsky.sources.store import Notes, Table, Written
 from civicsky.warehouse import RAW_COMPLAINTS, RAW_WEATHER, Warehouse
@@ -20,9 +25,18 @@ logger = logging.getLogger(__name__)
 PAGE_LOG = "page_log"
 RESPONSE_LOG = "response_log"
 
-_MAX_ID = 2**63 - 1
-# One load may use up no more than this part of the ids that are still free.
-_ID_BUDGET = 1 / 1024
+
+@dataclass(frozen=True)
+class Landing:
+    """The parsed answers of one feed. All but the `audit` last only as long as the current `ScratchScope`."""
+
+    parsed: DataFrame
+    audit: Written
+    offsets: DataFrame  # per answer, the number of entries in all answers before it
+
+    @property
+    def rejected(self) -> DataFrame:
+        return self.audit.rows.where(outcomes.is_rejected())
 
 
 @dataclass(frozen=True)
@@ -32,6 +46,7 @@ class LoadReport:
     rows: DataFrame
     rows_appended: int
     first_id: int  # all earlier rows have smaller ids
+    last_id: int  # all later rows will have greater ones
     rejected: DataFrame
     rejected_count: int
 
@@ -43,9 +58,10 @@ def load_complaints(
     notes: Notes = None,
 ) -> LoadReport:
     """Append the complaints of all good pages. `notes` are committed together with the rows."""
-    audit = log_landing(warehouse.table(PAGE_LOG), complaint_feed.audit(pages))
-    records = complaint_feed.records(pages, lookback_days)
-    return append_records(warehouse.table(RAW_COMPLAINTS), records, "page_id", audit, notes)
+    with ScratchScope():
+        landing = land_pages(warehouse, pages)
+        records = complaint_feed.records(landing.parsed, lookback_days)
+        return append_records(warehouse, RAW_COMPLAINTS, records, landing, notes)
 
 
 def load_weather(
@@ -56,51 +72,52 @@ def load_weather(
     notes: Notes = None,
 ) -> LoadReport:
     """Append the readings of all good responses. A failed station does not hold up the others."""
-    labelled = weather_feed.with_stations(responses, stations)
-    audit = log_landing(warehouse.table(RESPONSE_LOG), weather_feed.audit(labelled))
-    records = weather_feed.records(labelled, lookback_days)
-    return append_records(warehouse.table(RAW_WEATHER), records, "response_id", audit, notes)
-
-
-def log_landing(landing_log: Table, answers: DataFrame) -> Written:
-    """Store the outcome of every answer, and warn if some cannot be loaded."""
-    audit = landing_log.append(
-        answers,
-        rejected=F.count_if(outcomes.is_rejected()),
-        first_request=F.zeroifnull(F.min("request_id")),
-        last_request=F.zeroifnull(F.max("request_id")),
-        most_entries=F.zeroifnull(F.max("entries")),
-    )
-    if rejected := audit.figures["rejected"]:
-        logger.warning("%d of %d landed answers are unusable; see %s", rejected, audit.count, landing_log.path)
-    return audit
+    with ScratchScope():
+        landing = land_responses(warehouse, responses, stations)
+        records = weather_feed.records(landing.parsed, lookback_days)
+        return append_records(warehouse, RAW_WEATHER, records, landing, notes)
+
+
+def land_pages(warehouse: Warehouse, pages: DataFrame) -> Landing:
+    return _land(warehouse.table(PAGE_LOG), complaint_feed.parse(pages), "page_id")
+
+
+def land_responses(warehouse: Warehouse, responses: DataFrame, stations: DataFrame) -> Landing:
+    parsed = weather_feed.parse(weather_feed.with_stations(responses, stations))
+    return _land(warehouse.table(RESPONSE_LOG), parsed, "response_id")
 
 
 def append_records(
-    table: Table, records: DataFrame, request_id: str, audit: Written, notes: Notes = None
+    warehouse: Warehouse, table_name: str, records: DataFrame, landing: Landing, notes: Notes = None
 ) -> LoadReport:
-    """Give the records of audited answers their ids and append them."""
+    """Append records of a landing, with new ids that rise with the request and the position in its answer."""
+    table = warehouse.table(table_name)
     first_id = _next_ingest_id(table)
-    written = table.append(_with_ingest_ids(records, request_id, audit, first_id), notes)
+    numbered = records.join(landing.offsets, landing.offsets.columns[:-1]).withColumn(
+        "ingest_id", F.col("sum_before") + F.col("position") + first_id
+    )
+    written = table.append(numbered, notes, last_id=F.coalesce(F.max("ingest_id"), F.lit(first_id - 1)))
+    warehouse.follow_with_views(table_name)
     logger.info("appended %d rows to %s", written.count, table.path)
-    rejected = audit.rows.where(outcomes.is_rejected())
-    return LoadReport(written.rows, written.count, first_id, rejected, audit.figures["rejected"])
+    last_id, rejected_count = written.figures["last_id"], landing.audit.figures["rejected"]
+    return LoadReport(written.rows, written.count, first_id, last_id, landing.rejected, rejected_count)
+
+
+def _land(landing_log: Table, parsed: DataFrame, request_id: str) -> Landing:
+    """Store the parsed answers and the outcome of each, and warn if some cannot be loaded."""
+    parsed = materialize(parsed)
+    answers, order = outcomes.audit_of(parsed), [request_id, "attempt_id"]
+    sizes = answers.select(F.col("request_id").alias(request_id), "attempt_id", "entries")
+    audit, offsets = side_by_side(
+        parsed.sparkSession,
+        lambda: landing_log.append(answers, rejected=F.count_if(outcomes.is_rejected())),
+        lambda: with_sum_before(sizes, "entries", *order).select(*order, "sum_before"),
+    )
+    if rejected := audit.figures["rejected"]:
+        logger.warning("%d of %d landed answers are unusable; see %s", rejected, audit.count, landing_log.path)
+    return Landing(parsed, audit, broadcast_if_small(offsets, audit.count))
 
 
 def _next_ingest_id(table: Table) -> int:
     # Every load numbers its rows above all earlier ones, so the last part holds the greatest id.
-    return table.read(table.parts[-1:]).agg(F.zeroifnull(F.max("ingest_id"))).first()[0] + 1
-
-
-def _with_ingest_ids(records: DataFrame, request_id: str, audit: Written, start: int) -> DataFrame:
-    """Add unique ids from `start` on that rise with the request and with the position in its answer.
-
-    Each request gets a range as long as the longest answer, which takes no shuffle. Only if request
-    ids are so sparse that this would waste the id space are the records sorted and numbered instead.
-    """
-    first, last, stride = (audit.figures[name] for name in ("first_request", "last_request", "most_entries"))
-    if (last - first + 1) * stride <= (_MAX_ID - start) * _ID_BUDGET:
-        offset = (F.col(request_id) - first) * stride + F.col("position")
-    else:
-        records, offset = records.orderBy(request_id, "position"), F.monotonically_increasing_id()
-    return records.withColumn("ingest_id", offset + start)
+    return table.read(table.parts[-1:]).agg(F.zeroifnull(F.max("ingest_id"))).first()[0] + 1 if table.parts else 1

@@ -11,19 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from civicsky import rules
+from civicsky import rules, schemas
 from civicsky.functions.times import wall_clock
+from civicsky.jobs.refresh import MartRefresh
 from civicsky.jobs.steps import side_by_side
 from civicsky.operators.ordering import deal_out, number_rows
 from civicsky.plans import complaints, health, quality, resolution, volume, weather_effects
-from civicsky.scratch import materialize
-from civicsky.warehouse import MART, RAW_COMPLAINTS, RUN_LOG, Warehouse
+from civicsky.scratch import ScratchScope, materialize
+from civicsky.warehouse import RAW_COMPLAINTS, RUN_LOG, Warehouse
 
 DASHBOARD = "dashboard"
 COMPLAINT_EXPORT = "complaint_export"
 
-PAGE_SIZE = 50_000
-
 _MART_DATASETS = {
     "executive_summary": volume.executive_summary,
     "borough_breakdown": volume.borough_breakdown,
@@ -40,11 +39,12 @@ _MART_DATASETS = {
 
 
 def publish_dashboard(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Write the datasets of all tabs from one version of the stored mart; return them as read back."""
-    spark, releases = warehouse.spark, warehouse.releases(DASHBOARD)
-    folder, mart = releases.new_folder(), warehouse.table(MART).read()
+    """Write the datasets of all tabs from one up-to-date version of the mart; return them as read back."""
+    # The log is opened first, so that it shows no run whose rows the mart lacks.
+    spark, releases, run_log = warehouse.spark, warehouse.releases(DASHBOARD), warehouse.table(RUN_LOG)
+    folder, mart = releases.new_folder(), MartRefresh.of(warehouse).update()
     datasets = {name: plan(mart) for name, plan in _MART_DATASETS.items()}
-    datasets["last_runs"] = health.last_runs(warehouse.table(RUN_LOG).read())
+    datasets["last_runs"] = health.last_runs(run_log.read().select(*schemas.RUN_LOG.names))
 
     def write(name: str) -> DataFrame:
         datasets[name].write.parquet(f"{folder}/{name}")
@@ -59,7 +59,7 @@ def export_complaints(
     warehouse: Warehouse,
     run_day: date,
     lookback_days: int = rules.BACKFILL_LOOKBACK,
-    page_size: int = PAGE_SIZE,
+    page_size: int = rules.FEED_PAGE_SIZE,
 ) -> DataFrame:
     """Export the clean complaints filed since the lookback began, newest first; return them as read back.
 
@@ -75,12 +75,13 @@ def export_complaints(
         F.to_json(F.struct(*staged.columns), {"ignoreNullFields": "false"}),
         F.when(ends_page, "]").otherwise(","),
     )
-    numbered = number_rows(materialize(recent), F.desc("created_at"), "unique_key")
-    paged = deal_out(numbered.withColumn("page_no", F.floor(index / page_size).cast("int")), "page_no")
-    lines = paged.sortWithinPartitions("page_no", "row_index").select("page_no", line)
     releases = warehouse.releases(COMPLAINT_EXPORT)
     folder = releases.new_folder()
-    lines.write.partitionBy("page_no").option("maxRecordsPerFile", 0).text(folder)
+    with ScratchScope():
+        numbered = number_rows(materialize(recent), F.desc("created_at"), "unique_key")
+        paged = deal_out(numbered.withColumn("page_no", F.floor(index / page_size).cast("int")), "page_no")
+        lines = paged.sortWithinPartitions("page_no", "row_index").select("page_no", line)
+        lines.write.partitionBy("page_no").option("maxRecordsPerFile", 0).text(folder)
     releases.commit({"folder": folder})
     return _read_pages(warehouse.spark, folder, staged.schema)
 

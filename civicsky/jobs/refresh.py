@@ -5,86 +5,128 @@ refresh that stops midway therefore leaves the old mart in place and can simply
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from civicsky.operators.skew import split_by_keys
-from civicsky.plans import mart, weather
-from civicsky.scratch import materialize
+from civicsky.operators.versions import newest_per_key
+from civicsky.plans import complaints, mart, weather
+from civicsky.scratch import ScratchScope, materialize
+from civicsky.sources.keyed import KeyedTable
 from civicsky.sources.store import Table
 from civicsky.warehouse import MART, RAW_COMPLAINTS, RAW_WEATHER, Warehouse
 
 logger = logging.getLogger(__name__)
 
+MART_VERSIONS = "mart_versions"
+
 # Each partial refresh adds a folder to the mart; beyond this many they are rewritten as one.
 MAX_MART_PARTS = 16
 
 
 @dataclass(frozen=True)
 class MartRefresh:
-    """A stored mart and the two tables of raw deliveries that it is computed from."""
+    """A stored mart with its sources: the newest `versions` of the complaints, and the weather readings.
+
+    `versions` is a slim table bucketed by key. It is fed from the `raw` table if one is given.
+    """
 
     target: Table
-    complaints: Table
+    versions: KeyedTable
     weather: Table
+    raw: Table | None = None
+    after_change: Callable[[], None] = lambda: None
 
     @classmethod
     def of(cls, warehouse: Warehouse) -> "MartRefresh":
-        return cls(*map(warehouse.table, (MART, RAW_COMPLAINTS, RAW_WEATHER)))
+        target, versions, readings, raw = map(warehouse.table, (MART, MART_VERSIONS, RAW_WEATHER, RAW_COMPLAINTS))
+        return cls(target, versions_table(versions), readings, raw, partial(warehouse.follow_with_views, MART))
+
+    @property
+    def is_current(self) -> bool:
+        """Whether the stored mart reflects everything that its sources hold."""
+        sources = (self.raw or self.versions.table, self.weather)
+        return all(self._reflected(table) == table.version for table in sources)
 
     def update(self) -> DataFrame:
-        """Refresh the touched days if the mart was built from these tables, else build it. Return it."""
-        if not self._follows_sources():
-            return self.rebuild()
-        self.refresh_touched_days()
-        return self.target.read()
+        """Refresh the touched days, or build the mart if it was not built from `versions`. Return it."""
+        if self.is_current:
+            return self.target.read()
+        if self._reflected(self.versions.table) is not None:
+            self.refresh_touched_days()
+            return self.target.read()
+        self._take_in_raw_rows()
+        stored = self._replace(complaints.parsed(self.versions.read()).where(complaints.in_scope()))
+        self.versions.compact_if_due()
+        return stored
 
     def rebuild(self) -> DataFrame:
-        """Recompute the whole mart and return it as stored."""
-        rows = mart.build(self.complaints.read(), self.weather.read())
-        written = self.target.replace(rows, {"sources": self._source_versions()})
-        logger.info("rebuilt %s with %d rows", self.target.path, written.count)
-        return written.rows
+        """Recompute the whole mart from all deliveries and return it as stored."""
+        return self._replace(complaints.current_versions((self.raw or self.versions).read()))
 
     def refresh_touched_days(self) -> list[date]:
         """Replace the rows of just those days that deliveries since the last refresh affect; return the days.
 
-        The history is scanned for the earlier versions of the delivered complaints. The rest of it is
-        filtered out before the shuffle and is not aggregated again.
+        The versions that these deliveries supersede come from an exact join with the bucketed `versions`.
+        Earlier raw rows are not read, and no stored row is shuffled unless its key was delivered again.
         """
-        if not self._follows_sources():
-            raise ValueError(f"{self.target.path} was not built from these tables; rebuild it")
-        reflected = self.target.notes["sources"]
-        old_parts, new_parts = self.complaints.split_at(reflected[self.complaints.path])
-        _, new_weather_parts = self.weather.split_at(reflected[self.weather.path])
+        if self._reflected(self.versions.table) is None:
+            raise ValueError(f"{self.target.path} was not built from these tables; rebuild it with update()")
+        self._take_in_raw_rows()
+        old_parts, new_parts = self.versions.table.split_at(self._reflected(self.versions.table))
+        _, new_weather_parts = self.weather.split_at(self._reflected(self.weather))
         if not new_parts and not new_weather_parts:
+            self.target.note(self._source_versions())
             return []
 
-        loaded = self.complaints.read(new_parts)
-        earlier, _ = split_by_keys(self.complaints.read(old_parts), loaded, ["unique_key"])
-        changes = materialize(mart.corrections(earlier, loaded))
-        weather_days = weather.stage(self.weather.read(new_weather_parts)).select("obs_date")
-        # The calendar bounds this list.
-        days = sorted(day for (day,) in changes.select("complaint_date").union(weather_days).distinct().collect())
-
-        rows = mart.from_totals(
-            mart.corrected(self.target.read().where(on_days("complaint_date", days)), changes),
-            weather.stage(self.weather.read().where(on_days("date", days, as_text=True))),
-        )
-        self.target.replace_where(on_days("complaint_date", days), rows, {"sources": self._source_versions()})
+        with ScratchScope():
+            loaded = self.versions.table.read(new_parts)
+            changes = materialize(mart.corrections(self.versions.rows_sharing_keys(loaded, old_parts), loaded))
+            weather_days = weather.stage(self.weather.read(new_weather_parts)).select("obs_date")
+            # The calendar bounds this list.
+            days = sorted(day for (day,) in changes.select("complaint_date").union(weather_days).distinct().collect())
+            rows = mart.from_totals(
+                mart.corrected(self.target.read().where(on_days("complaint_date", days)), changes),
+                weather.stage(self.weather.read().where(on_days("date", days, as_text=True))),
+            )
+            self.target.replace_where(on_days("complaint_date", days), rows, self._source_versions())
         if len(self.target.parts) > MAX_MART_PARTS:
             self.target.compact(self.target.read())
+        self.after_change()
+        self.versions.compact_if_due()
         logger.info("replaced %d days of %s", len(days), self.target.path)
         return days
 
-    def _source_versions(self) -> dict[str, int]:
-        return {table.path: table.version for table in (self.complaints, self.weather)}
+    def _replace(self, current_versions: DataFrame) -> DataFrame:
+        rows = mart.from_totals(mart.totals(current_versions), weather.stage(self.weather.read()))
+        written = self.target.replace(rows, self._source_versions())
+        self.after_change()
+        logger.info("rebuilt %s with %d rows", self.target.path, written.count)
+        return written.rows
+
+    def _take_in_raw_rows(self) -> None:
+        if self._versions_lag():
+            _, new_parts = self.raw.split_at(self.versions.table.notes.get("raw_version", 0))
+            self.versions.merge(mart.slim_deliveries(self.raw.read(new_parts)), {"raw_version": self.raw.version})
+
+    def _versions_lag(self) -> bool:
+        return self.raw is not None and self.versions.table.notes.get("raw_version") != self.raw.version
+
+    def _source_versions(self) -> dict[str, dict[str, int]]:
+        """A mart that has got ahead of `versions` does not name it, since corrections would count twice."""
+        tables = (self.raw, self.weather, None if self._versions_lag() else self.versions.table)
+        return {"sources": {table.path: table.version for table in tables if table}}
+
+    def _reflected(self, table: Table) -> int | None:
+        return self.target.notes.get("sources", {}).get(table.path)
+
 
-    def _follows_sources(self) -> bool:
-        return self.target.notes.get("sources", {}).keys() == self._source_versions().keys()
+def versions_table(table: Table) -> KeyedTable:
+    """A table that keeps the newest of each complaint's `mart.slim_deliveries`."""
+    return KeyedTable(table, ["unique_key"], newest_per_key)
 
 
 def on_days(column: str, days: Sequence[date], as_text: bool = False) -> str:

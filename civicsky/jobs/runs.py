@@ -4,25 +4,27 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from civicsky import rules, schemas
+from civicsky import rules
 from civicsky.functions.stats import total
 from civicsky.functions.times import wall_clock
 from civicsky.jobs import load
 from civicsky.jobs.refresh import MartRefresh
 from civicsky.jobs.steps import side_by_side
 from civicsky.operators.frames import stack
-from civicsky.operators.skew import broadcast_if_small
+from civicsky.operators.skew import as_lookup, broadcast_if_small
 from civicsky.plans import quality
-from civicsky.scratch import materialize
+from civicsky.scratch import ScratchScope, materialize
 from civicsky.sources import complaint_feed, outcomes, weather_feed
 from civicsky.sources.store import Table
 from civicsky.warehouse import RAW_COMPLAINTS, RAW_WEATHER, RUN_LOG, Warehouse
 
 logger = logging.getLogger(__name__)
 
+_PAGE = ["attempt_id", "page_id", "fetched_at"]
+
 
 class RunInterruptedError(RuntimeError):
     """A load stopped before it had stored all of its pages."""
@@ -34,6 +36,7 @@ class RunReport:
 
     attempts: DataFrame  # one row per attempt, failed ones included
     failed_count: int
+    misnamed_files: DataFrame  # landed files that belong to no attempt
     checks: Row  # of `quality.mart_checks`
 
 
@@ -51,34 +54,35 @@ def run_attempts(
     are not. Bad weather responses never fail a run. The attempts are processed together, so the number
     of Spark jobs does not grow with them.
     """
-    labelled = weather_feed.with_stations(responses, stations)
-    page_audit, response_audit = side_by_side(
-        warehouse.spark,
-        lambda: load.log_landing(warehouse.table(load.PAGE_LOG), complaint_feed.audit(pages)),
-        lambda: load.log_landing(warehouse.table(load.RESPONSE_LOG), weather_feed.audit(labelled)),
-    )
-    bad_pages = page_audit.rows.where(outcomes.is_rejected())
-    failures = bad_pages.groupBy("attempt_id").agg(F.min("request_id").alias("failed_at"))
-    stops = broadcast_if_small(failures, page_audit.figures["rejected"])
+    with ScratchScope():
+        of_pages, of_weather = side_by_side(
+            warehouse.spark,
+            lambda: load.land_pages(warehouse, pages),
+            lambda: load.land_responses(warehouse, responses, stations),
+        )
+        failures = of_pages.rejected.groupBy("attempt_id").agg(F.min("request_id").alias("failed_at"))
+        stops = broadcast_if_small(failures, of_pages.audit.figures["rejected"])
 
-    reached = pages.join(stops, "attempt_id", "left").where("failed_at IS NULL OR page_id < failed_at")
-    records = complaint_feed.records(reached, complaint_lookback)
-    complaints = load.append_records(warehouse.table(RAW_COMPLAINTS), records, "page_id", page_audit)
+        records = complaint_feed.records(of_pages.parsed, complaint_lookback)
+        reached = records.join(stops, "attempt_id", "left").where("failed_at IS NULL OR page_id < failed_at")
+        complaints = load.append_records(warehouse, RAW_COMPLAINTS, reached, of_pages)
 
-    readings = weather_feed.records(labelled.join(stops, "attempt_id", "left_anti"), weather_lookback)
-    weather = load.append_records(warehouse.table(RAW_WEATHER), readings, "response_id", response_audit)
+        readings = weather_feed.records(of_weather.parsed, weather_lookback).join(stops, "attempt_id", "left_anti")
+        weather = load.append_records(warehouse, RAW_WEATHER, readings, of_weather)
 
     run_log = warehouse.table(RUN_LOG)
-    requests = page_audit.rows.unionByName(response_audit.rows)
+    requests = of_pages.audit.rows.unionByName(of_weather.audit.rows)
     mart, attempts = side_by_side(
         warehouse.spark,
         MartRefresh.of(warehouse).update,
         lambda: materialize(_attempts(requests, failures, complaints.rows, weather.rows, run_log)),
     )
-    logged = run_log.append(attempts.where("succeeded"))
+    accounts_for = {"attempt_ids": F.array("attempt_id"), "last_ingest_id": F.lit(complaints.last_id)}
+    logged = run_log.append(attempts.where("succeeded").withColumns(accounts_for))
     warehouse.register_views()
 
-    report = RunReport(attempts, attempts.count() - logged.count, quality.mart_checks(mart).first())
+    misnamed = requests.where(F.col("outcome") == outcomes.MISNAMED).select("file")
+    report = RunReport(attempts, attempts.count() - logged.count, misnamed, quality.mart_checks(mart).first())
     if report.failed_count:
         logger.error("%d runs failed at a bad page and were not logged", report.failed_count)
     if not (report.checks.join_rate_ok and report.checks.borough_rate_ok):
@@ -102,29 +106,43 @@ def load_pending_pages(
 
     With `stop_at` only the pages fetched before that time are stored. If any are left, the run counts
     as failed: it writes no log row and raises `RunInterruptedError`, and the next one carries on.
+    The log row bears the time of the last fetch, and counts all rows of these pages that no other does.
     """
     raw = warehouse.table(RAW_COMPLAINTS)
     loaded_parts = [part for part in raw.parts if not part.is_imported]  # only these know their pages
-    stored = raw.read(loaded_parts).select("page_id", F.col("ingested_at").alias("fetched_at")).distinct()
-    pending = pages.join(stored, ["page_id", "fetched_at"], "left_anti") if loaded_parts else pages
+    stored = raw.read(loaded_parts).withColumnRenamed("ingested_at", "fetched_at")
+    landed = materialize(pages.select(*_PAGE))
+    pending = as_lookup(landed.join(stored.select(*_PAGE).distinct(), _PAGE, "left_anti"))
 
     in_time = F.col("fetched_at") < wall_clock(stop_at) if stop_at else F.lit(True)
-    report = load.load_complaints(warehouse, pending.where(in_time), lookback_days)
+    due = pages.join(pending, [pages[name].eqNullSafe(pending[name]) for name in _PAGE], "left_semi").where(in_time)
+    report = load.load_complaints(warehouse, due, lookback_days)
     if not pending.where(~in_time).isEmpty():
         raise RunInterruptedError(f"stopped at {stop_at} after storing {report.rows_appended} rows")
 
     run_log = warehouse.table(RUN_LOG)
+    earlier_rows = _unlogged(stored.join(broadcast_if_small(landed), _PAGE, "left_semi"), run_log).count()
     run_log.append(
-        run_log.read().agg(
-            _next_run_id().alias("run_id"),
-            F.localtimestamp().alias("ran_at"),
-            _as_logged(F.lit(report.rows_appended)).alias("rows_complaints"),
+        landed.agg(
+            F.lit(_next_run_id(run_log)).alias("run_id"),
+            F.coalesce(F.max("fetched_at"), F.localtimestamp()).alias("ran_at"),
+            F.lit(earlier_rows + report.rows_appended).alias("rows_complaints"),
             F.lit(0).alias("rows_weather"),
+            F.collect_set("attempt_id").alias("attempt_ids"),
+            F.lit(report.last_id).alias("last_ingest_id"),
         )
     )
+    warehouse.follow_with_views(RUN_LOG)
     return report
 
 
+def _unlogged(raw_rows: DataFrame, run_log: Table) -> DataFrame:
+    """The raw complaints that no log row counts, because their run failed or was stopped."""
+    logged = run_log.read().select(F.explode("attempt_ids").alias("attempt_id"), "last_ingest_id")
+    logged = as_lookup(logged.groupBy("attempt_id").agg(F.max("last_ingest_id").alias("last_ingest_id")))
+    return raw_rows.join(logged, "attempt_id", "left").where("last_ingest_id IS NULL OR ingest_id > last_ingest_id")
+
+
 def _attempts(
     requests: DataFrame, failures: DataFrame, complaints: DataFrame, weather: DataFrame, run_log: Table
 ) -> DataFrame:
@@ -138,14 +156,15 @@ def _attempts(
     counts = ("rows_complaints", "rows_weather")
     attempts = (
         stack(*facts)
+        .where(F.col("attempt_id").isNotNull())
         .groupBy("attempt_id")
         .agg(
             (F.count("failed_at") == 0).alias("succeeded"),
             F.max("fetched_at").alias("ended_at"),
-            *(_as_logged(total(name)).alias(name) for name in counts),
+            *(total(name).alias(name) for name in counts),
         )
     )
-    run_id = F.monotonically_increasing_id() + run_log.read().agg(_next_run_id()).first()[0]
+    run_id = F.monotonically_increasing_id() + _next_run_id(run_log)
     return attempts.orderBy("ended_at", "attempt_id").select(
         "attempt_id",
         "succeeded",
@@ -155,10 +174,5 @@ def _attempts(
     )
 
 
-def _as_logged(count: Column) -> Column:
-    """A count beyond the log's 32 bits is logged as unknown rather than failing a finished run."""
-    return count.try_cast(schemas.INT)
-
-
-def _next_run_id() -> Column:
-    return F.zeroifnull(F.max("run_id")) + 1
+def _next_run_id(run_log: Table) -> int:
+    return run_log.read().agg(F.zeroifnull(F.max("run_id"))).first()[0] + 1

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicsky.functions.buckets import precip_category
-from civicsky.operators.skew import as_lookup
+from civicsky.operators.skew import as_lookup, look_up
 from civicsky.plans.mart import BOROUGH_DAY
-from civicsky.scratch import materialize
+from civicsky.scratch import materialize, releases_scratch
 
 STAGED_COLUMNS = ("unique_key", *BOROUGH_DAY, "complaint_type", "resolution_hours")
 
@@ -22,6 +22,7 @@ _EFFECTS = {
 }
 
 
+@releases_scratch
 def predict_resolution_hours(staged: DataFrame, daily_weather: DataFrame, first_day: date) -> DataFrame:
     """Predict the complaints filed from `first_day` on, learning from the resolved ones before it.
 
@@ -50,8 +51,8 @@ def predict_resolution_hours(staged: DataFrame, daily_weather: DataFrame, first_
     level = cells.agg(F.coalesce(_mean(F.col("log_hours"), 0), F.ln(F.lit(DEFAULT_HOURS)))).first()[0]
     upcoming, prediction = rows.where(~is_past), F.lit(level)
     for name, (keys, prior) in _EFFECTS.items():
-        effect = as_lookup(cells.groupBy(*keys).agg(_mean(F.col("log_hours") - prediction, prior).alias(name)))
-        cells, upcoming = cells.join(effect, keys, "left"), upcoming.join(effect, keys, "left")
+        effect = materialize(cells.groupBy(*keys).agg(_mean(F.col("log_hours") - prediction, prior).alias(name)))
+        cells, upcoming = cells.join(effect, keys, "left"), look_up(upcoming, effect, keys)
         prediction += F.zeroifnull(name)
     return upcoming.select(
         "unique_key", F.exp(prediction).alias("predicted_hours"), F.col("resolution_hours").alias("actual_hours")

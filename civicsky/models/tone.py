@@ -20,8 +20,13 @@ TONE_TERMS = {
     2: ("appreciate", "appreciated", "friendly", "helpful", "polite", "thank you", "thanks"),
     3: ("excellent", "grateful", "great", "wonderful"),
 }
-NEGATIONS = ("hardly", "isn't", "never", "not", "wasn't")
-INTENSIFIERS = ("really", "so", "too", "very")
+# Terms that mean the same after a negation, as in 'not fixed again'.
+FIXED_TERMS = ("again", "no one", "no response", "nobody", "please", "second time", "still", "third time")
+
+# A negation, or a word that ends in n't, reaches this many tokens ahead unless its clause ends first.
+NEGATIONS = ("cannot", "hardly", "never", "no", "not")
+NEGATION_REACH = 3
+CLAUSE_ENDS = ("but", *".,;:!?\n")
 
 # 'Not good' is milder than 'bad', so a negation reverses only half of a term's strength.
 _NEGATED = -0.5
@@ -33,15 +38,28 @@ def tone(text: Column) -> Column:
     """A score between -1 (hostile) and 1 (grateful) for the whole text; 0 if nothing in it shows a tone."""
     strengths = {term: strength for strength, terms in TONE_TERMS.items() for term in terms}
     lookup = F.map_from_arrays(F.lit(list(strengths)), F.lit(list(strengths.values())))
-    negation = f"(?:{'|'.join(NEGATIONS)}) (?:(?:{'|'.join(INTENSIFIERS)}) )?"
-    pattern = rf"(?<!\p{{L}})(?:{negation})?(?:{'|'.join(strengths)})(?!\p{{L}})"
+    phrases = "|".join(term for term in strengths if " " in term)
+    pattern = rf"(?:{phrases})(?!\p{{L}})|\p{{L}}++(?:'\p{{L}}++)*+|[.,;:!?\n]"
+
+    def score_of(tokens: Column) -> Column:
+        def strength(token: Column, place: Column) -> Column:
+            reversed_here = ~token.isin(*FIXED_TERMS) & _follows_negation(tokens, place)
+            return F.try_element_at(lookup, token) * F.when(reversed_here, _NEGATED).otherwise(1.0)
+
+        found = F.array_compact(F.transform(tokens, strength))
+        return F.aggregate(found, F.lit(0.0), lambda sum_, one: sum_ + one, lambda sum_: sum_ / (F.abs(sum_) + _HALFWAY))
+
+    # As a lambda's argument the text is split once, however many tokens look back at the others.
+    plain = F.regexp_replace(F.lower(text), "[’‘ʼ`´]", "'")
+    return F.get(F.transform(F.array(F.regexp_extract_all(plain, F.lit(pattern), 0)), score_of), 0)
 
-    def add(score: Column, match: Column) -> Column:
-        negated_term = F.regexp_replace(match, f"^{negation}", "")
-        return score + F.coalesce(F.try_element_at(lookup, match), F.try_element_at(lookup, negated_term) * _NEGATED)
 
-    matches = F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)
-    return F.aggregate(matches, F.lit(0.0), add, lambda score: score / (F.abs(score) + _HALFWAY))
+def _follows_negation(tokens: Column, place: Column) -> Column:
+    negated = F.lit(False)
+    for distance in range(NEGATION_REACH, 0, -1):
+        token = F.get(tokens, place - distance)
+        negated = token.isin(*NEGATIONS) | token.endswith("n't") | (negated & ~token.isin(*CLAUSE_ENDS))
+    return negated
 
 
 def tone_by_slicers(staged: DataFrame, daily_weather: DataFrame) -> DataFrame:

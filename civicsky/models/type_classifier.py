@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from civicsky.functions.stats import commonest, total
 from civicsky.functions.text import plain_words
-from civicsky.operators.skew import as_lookup
-from civicsky.scratch import materialize
+from civicsky.operators.skew import look_up
+from civicsky.scratch import materialize, releases_scratch
 
 STAGED_COLUMNS = ("unique_key", "complaint_date", "complaint_type", "descriptor", "agency")
 
 
+@releases_scratch
 def propose_types(staged: DataFrame, first_day: date) -> DataFrame:
     """Predict a type for complaints that lack one, and as a check for all filed from `first_day` on."""
     label = F.nullif("complaint_type", F.lit(""))
@@ -32,7 +33,7 @@ def propose_types(staged: DataFrame, first_day: date) -> DataFrame:
         )
     )
     is_example = F.col("is_past") & F.col("actual_type").isNotNull()
-    rules = as_lookup(learn_rules(rows.where(is_example)))
+    rules = materialize(learn_rules(rows.where(is_example)))
     return apply_rules(rows.where(~is_example), rules).select("unique_key", "predicted_type", "actual_type")
 
 
@@ -48,15 +49,23 @@ def learn_rules(examples: DataFrame) -> DataFrame:
 
 
 def apply_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add `predicted_type` to rows with `agency` and `words`. Each distinct text is decided once."""
+    """Add `predicted_type` to rows with `agency` and `words`. Each distinct text is decided once.
+
+    `rules` must be stored. The rule of the empty phrase, which every text would join, serves as the default.
+    """
+    is_default = F.col("clue") == F.xxhash64(F.lit(""))
     rows = rows.withColumn("text_id", F.xxhash64("words", "agency"))
-    clues = _with_clues(rows.select("text_id", "agency", "words").distinct()).select("text_id", "clue")
+    texts = materialize(rows.select("text_id", "agency", "words").distinct())
+    clues = _with_clues(texts).select("text_id", "clue").where(~is_default)
     verdicts = (
-        clues.join(rules, "clue")
+        look_up(clues, rules, ["clue"])
+        .where(F.col("reliability").isNotNull())
         .groupBy("text_id")
         .agg(commonest("predicted_type", "reliability").alias("predicted_type"))
     )
-    return rows.join(as_lookup(verdicts), "text_id", "left").drop("text_id")
+    default = rules.where(is_default).select("predicted_type").scalar()
+    decided = look_up(rows, materialize(verdicts), ["text_id"]).drop("text_id")
+    return decided.withColumn("predicted_type", F.coalesce("predicted_type", default))
 
 
 def _with_clues(texts: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ series is safe at any scale.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+WEEK_DAYS = 7
+
 
 def by_day(day: str, *series: str) -> WindowSpec:
     """Each series in day order; `rangeBetween` on it counts calendar days, not rows."""

@@ -21,6 +21,19 @@ def deal_out(rows: DataFrame, number: str) -> DataFrame:
     return rows.repartitionById(shuffle_partitions(rows.sparkSession), number)
 
 
+def with_sum_before(rows: DataFrame, value: str, *order: Column | str) -> DataFrame:
+    """Add `sum_before`, the sum of `value` over all earlier rows in an order that has no ties.
+
+    `rows` are read twice, once to choose the cuts, so they should be cheap to compute or stored.
+    """
+    blocks = materialize(with_blocks(rows, *order))
+    # One row per block, so the window and the broadcast are as small as the number of partitions.
+    sums = blocks.groupBy("block").agg(F.sum(value).alias("sum"))
+    shifts = sums.select("block", (F.sum("sum").over(Window.orderBy("block")) - F.col("sum")).alias("shift"))
+    within = F.sum(value).over(Window.partitionBy("block").orderBy(*order)) - F.col(value)
+    return blocks.join(F.broadcast(shifts), "block").select(*rows.columns, (F.col("shift") + within).alias("sum_before"))
+
+
 def number_rows(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add `row_index`, counting from 0 without gaps in an order that has no ties, and `row_total`.
 

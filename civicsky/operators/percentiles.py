@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicsky.operators.skew import as_lookup
-from civicsky.scratch import materialize
+from civicsky.scratch import materialize, releases_scratch
 
 # A band is about 0.3% wide, so values from a millisecond to a century make some 11,000 bands.
 _BANDS_PER_DOUBLING = 256
 
 
+@releases_scratch
 def exact_percentiles(rows: DataFrame, group: str, value: str, fractions: Mapping[str, float]) -> DataFrame:
     """Per group, its `size` and a linearly interpolated percentile for each named fraction.
 

@@ -1,7 +1,6 @@
 """Size checks that decide how rows travel. They change the plan of a query, never its result."""
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -12,9 +11,6 @@ from civicsky.session import shuffle_partitions
 
 MAX_BROADCAST_ROWS = 500_000
 
-# A Bloom filter of this many 64-bit words lets 2% of other keys through when it holds ten million.
-FILTER_WORDS = 2**21
-
 # A key with fewer rows than this is no burden to a task, whatever its share of the table.
 MIN_HOT_ROWS = 50_000
 MAX_HOT_KEYS = 20_000
@@ -43,22 +39,17 @@ def spread(scanned: DataFrame, key: str) -> DataFrame:
     return scanned.repartition(cores, key) if scanned.rdd.getNumPartitions() * 4 <= cores else scanned
 
 
-def split_by_keys(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split `rows`, without shuffling them, into those that may share a key with `changes` and the rest.
+def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a stored `lookup` that has only a few short rows for each value of the first, non-null key.
 
-    Each key of `changes` sets three bits in one word of a Bloom filter. Only words in use are broadcast,
-    and never more than `FILTER_WORDS`: a huge `changes` just puts more rows than necessary in the first half.
+    If it is too large to broadcast, just the entries of hot keys are, so that these cross no shuffle.
     """
-    digest = F.xxhash64(*keys)
-    word = F.pmod(digest, F.lit(FILTER_WORDS))
-    one = F.lit(1).cast("long")
-    # A shift uses only the low six bits of its distance.
-    bits = (F.call_function("shiftleft", one, F.shiftrightunsigned(digest, n).cast("int")) for n in (40, 46, 52))
-    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
-
-    words = F.broadcast(changes.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
-    may_match = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
-    return rows.join(words, may_match, "left_semi"), rows.join(words, may_match, "left_anti")
+    keys = list(keys)
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), keys, "left")
+    is_hot = F.col(keys[0]).isin(hot_keys(rows, keys[0]))
+    in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, "left")
+    return in_place.union(rows.where(~is_hot).join(lookup, keys, "left"))
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[Any]:

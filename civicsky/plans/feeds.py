@@ -4,17 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicsky import rules, schemas
+from civicsky.functions.documents import STRING_MARK, mark_strings
 from civicsky.functions.stats import total
-from civicsky.functions.text import strip_whitespace
+from civicsky.operators.frames import stack
 from civicsky.scratch import materialize
 from civicsky.sources import complaint_feed, weather_feed
 
 
 def landing_audit(pages: DataFrame, responses: DataFrame, stations: DataFrame) -> DataFrame:
     """The landed answers of both feeds, and the records in them, per fetch day and outcome."""
-    answers = complaint_feed.audit(pages).unionByName(
-        weather_feed.audit(weather_feed.with_stations(responses, stations))
-    )
+    answers = stack(complaint_feed.audit(pages), weather_feed.audit(weather_feed.with_stations(responses, stations)))
     return answers.groupBy("source", F.to_date("fetched_at").alias("fetch_date"), "outcome").agg(
         F.count("*").alias("responses"), total("records").alias("records")
     )
@@ -30,41 +29,39 @@ def date_flag_counts(records: DataFrame) -> DataFrame:
     )
 
 
-def paging_audit(pages: DataFrame) -> DataFrame:
-    """Per attempt, the pages and records that it fetched more than once.
+def truncated_responses(responses: DataFrame, stations: DataFrame) -> DataFrame:
+    """The good weather responses that hold fewer results than they announce, with the last day they reach.
 
-    The feed is paged by offset while new complaints keep arriving, which shifts records between pages.
+    `source` tells where each response comes from. Asking again from `last_date` on fetches the rest.
     """
-    keys = complaint_feed.objects(pages, "struct<unique_key:string>").select(
-        "attempt_id", strip_whitespace(F.col("record.unique_key")).alias("unique_key")
-    )
-    requests = pages.groupBy("attempt_id").agg(
-        F.count("*").alias("pages"), (F.count("*") - F.count_distinct("page_offset")).alias("pages_landed_again")
+    received = F.col("received")
+    tallies = weather_feed.tallies(weather_feed.with_stations(responses, stations))
+    return tallies.where(F.col("announced") > received).select(
+        "source",
+        "response_id",
+        "fetched_at",
+        "station_id",
+        F.col("station_name").alias("borough"),
+        "announced",
+        "received",
+        (F.col("announced") - received).alias("missing"),
+        (received >= rules.WEATHER_RESULT_CAP).alias("at_cap"),
+        "last_date",
     )
-    records = keys.groupBy("attempt_id").agg(
-        F.count("*").alias("records"),
-        F.count_if(F.col("unique_key").isNull()).alias("keyless_records"),
-        (F.count("unique_key") - F.count_distinct("unique_key")).alias("repeated_records"),
-    )
-    return requests.join(records, "attempt_id", "left").fillna(0)
 
 
 def schema_drift(pages: DataFrame) -> DataFrame:
     """For every member name that is sent or expected: how often it is absent, null, text or something else."""
-    members = complaint_feed.objects(pages, "map<string,variant>").select(
-        F.posexplode_outer(_distinct_entries(F.col("record"))).alias("place", "member")
-    )
+    objects = complaint_feed.parse(pages, "map<string,string>", mark_strings).where(F.col("position").isNotNull())
+    members = objects.select(F.posexplode_outer(_distinct_entries(F.col("record"))).alias("place", "member"))
     typed = members.select(
-        F.col("member.key").alias("member_name"),
-        F.coalesce(F.schema_of_variant("member.value"), F.lit("VOID")).alias("kind"),
+        F.substr("member.key", F.lit(len(STRING_MARK) + 1)).alias("member_name"),
+        F.col("member.value").startswith(STRING_MARK).alias("is_string"),
         # Exactly one row of each object, even of an empty one, stands for the object itself.
         (F.zeroifnull("place") == 0).alias("opens_object"),
     )
-    kinds = {
-        "null_values": F.col("kind") == "VOID",
-        "string_values": F.col("kind") == "STRING",
-        "other_values": ~F.col("kind").isin("VOID", "STRING"),
-    }
+    is_string = F.col("is_string")
+    kinds = {"null_values": is_string.isNull(), "string_values": is_string, "other_values": ~is_string}
     seen = materialize(
         typed.groupBy("member_name").agg(
             F.count_if("opens_object").alias("objects"),

@@ -14,6 +14,7 @@ from civicsky.functions.buckets import precip_category, temp_category
 from civicsky.functions.reuse import built_once
 from civicsky.functions.stats import total
 from civicsky.functions.times import MILLIS_PER_HOUR
+from civicsky.operators.frames import stack
 from civicsky.operators.versions import recency
 from civicsky.plans import complaints, weather
 
@@ -24,9 +25,6 @@ GRAIN = (*BOROUGH_DAY, "complaint_type")
 MEASURES = ("complaint_count", "resolved_count", "resolution_millis")
 CATEGORIES = ("temp_category", "precip_category")
 
-# The raw fields that decide what a delivery contributes.
-SOURCE_FIELDS = ("created_date", "closed_date", "borough", "complaint_type")
-
 
 def build(raw_complaints: DataFrame, raw_weather: DataFrame, grain: Sequence[str] = GRAIN) -> DataFrame:
     """The mart of two raw tables."""
@@ -76,6 +74,40 @@ def served(mart: DataFrame) -> DataFrame:
     return mart.select(*GRAIN, "complaint_count", "avg_resolution_hrs", *weather.METRICS, *CATEGORIES)
 
 
+def coarsened(mart: DataFrame, grain: Sequence[str]) -> DataFrame:
+    """A mart at a grain that still has the borough and the day, and so the same weather."""
+    if set(grain) == set(GRAIN):
+        return mart
+    return roll_up(mart, *grain, *weather.METRICS, *CATEGORIES).select("*", mean_resolution_hours())
+
+
+def slim_deliveries(raw: DataFrame) -> DataFrame:
+    """The deliveries that name a complaint, with only the fields that decide what they contribute."""
+    fields = ("created_date", "closed_date", "borough", "complaint_type")
+    return complaints.keyed(raw).select("unique_key", "ingest_id", "ingested_at", *fields)
+
+
+def staleness(stored: DataFrame, staged: DataFrame, daily_weather: DataFrame) -> DataFrame:
+    """One row: the size of the two staged layers, and in how many groups the mart they give differs from `stored`."""
+    state = F.struct("complaint_count", F.struct(*weather.METRICS).alias("weather"))
+    counts = staged.groupBy(*GRAIN).agg(F.count("*").alias("complaint_count"), F.count("resolution_hours").alias("resolved"))
+    fresh = with_weather(counts, daily_weather).select(*GRAIN, "resolved", state.alias("now"))
+    groups = (
+        stack(fresh, stored.select(*GRAIN, state.alias("before")))
+        .groupBy(*GRAIN)
+        .agg(*(F.max(name).alias(name) for name in ("resolved", "now", "before")))
+    )
+    return groups.agg(
+        total("now.complaint_count").alias("clean_rows"),
+        total("resolved").alias("resolved"),
+        daily_weather.agg(F.count("*")).scalar().alias("weather_rows"),
+        F.count_if(F.isnull("before")).alias("new_groups"),
+        F.count_if(F.isnull("now")).alias("gone_groups"),
+        F.count_if(F.col("now.complaint_count") != F.col("before.complaint_count")).alias("count_changed"),
+        F.count_if(F.col("now.weather") != F.col("before.weather")).alias("weather_changed"),
+    )
+
+
 def corrections(earlier: DataFrame, loaded: DataFrame) -> DataFrame:
     """What must be added to the totals of the raw rows `earlier` to account for the raw rows `loaded`.
 

@@ -1,25 +1,34 @@
 """The dashboard's borough, temperature and precipitation slicers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicsky.functions.stats import total, total_if
-from civicsky.plans.mart import CATEGORIES, MEASURES, mean_resolution_hours
+from civicsky.operators.days import WEEK_DAYS, by_day, fill_days
+from civicsky.operators.frames import stack
+from civicsky.plans.mart import CATEGORIES, MEASURES, mean_resolution_hours, roll_up
+from civicsky.scratch import materialize
 
 SLICERS = ("borough", *CATEGORIES)
 UNSET = "All"
 
 
-def type_totals(
+def sliced(
     mart: DataFrame,
     borough: str | None = None,
     temp_category: str | None = None,
     precip_category: str | None = None,
 ) -> DataFrame:
-    """Complaints by type within one choice of the slicers; a slicer left at None is unset."""
+    """The mart rows within one choice of the slicers; a slicer left at None or 'All' is unset."""
     for slicer, value in zip(SLICERS, (borough, temp_category, precip_category)):
-        if value is not None:
+        if value not in (None, UNSET):
             mart = mart.where(F.col(slicer) == value)
+    return mart
+
+
+def type_totals(mart: DataFrame, *values: str | None, **choice: str | None) -> DataFrame:
+    """Complaints by type within a choice of the slicers, given as for `sliced`."""
+    mart = sliced(mart, *values, **choice)
     types = mart.groupBy("complaint_type").agg(
         total("complaint_count").alias("complaints"), F.count_distinct("complaint_date").alias("active_days")
     )
@@ -48,3 +57,41 @@ def all_settings(mart: DataFrame) -> DataFrame:
         "active_days",
         mean_resolution_hours(),
     )
+
+
+def visuals(mart: DataFrame, **choice: str | None) -> DataFrame:
+    """The labelled points of the trend, weekday and resolution visuals, for one choice or else for every setting.
+
+    The mart is first summed to borough-days, so the calendar bounds everything after its one scan.
+    """
+    days = materialize(roll_up(sliced(mart, **choice), "complaint_date", *SLICERS)).withColumn("place", F.col("borough"))
+    for slicer in SLICERS:
+        values = [F.lit(choice.get(slicer) or UNSET)] if choice else [F.col(slicer), F.lit(UNSET)]
+        days = days.withColumn(slicer, F.explode(F.array(*values)))
+
+    def per_label(visual: str, label: Column) -> DataFrame:
+        daily = roll_up(days.withColumn("label", label), *SLICERS, "label", "complaint_date")
+        return daily.groupBy(*SLICERS, F.lit(visual).alias("visual"), "label").agg(
+            *(total(name).alias(name) for name in MEASURES), F.avg("complaint_count").alias("daily_average")
+        )
+
+    points = stack(
+        _trend(roll_up(days, *SLICERS, "complaint_date")),
+        per_label("weekday", F.date_format("complaint_date", "EEEE")),
+        per_label("resolution", F.col("place")),
+    )
+    counts = F.col("complaint_count").alias("complaints"), F.col("resolved_count").alias("resolved")
+    return points.select(*SLICERS, "visual", "label", *counts, mean_resolution_hours(), "daily_average")
+
+
+def _trend(daily: DataFrame) -> DataFrame:
+    """Each setting's calendar without holes, with the mean over the days of the last week that had complaints."""
+    has_complaints = F.col("calendar_day") == F.col("complaint_date")
+    week = by_day("calendar_day", *SLICERS).rangeBetween(1 - WEEK_DAYS, 0)
+    return fill_days(daily, "complaint_date", *SLICERS).select(
+        *SLICERS,
+        F.lit("trend").alias("visual"),
+        F.col("calendar_day").cast("string").alias("label"),
+        F.avg(F.when(has_complaints, F.col("complaint_count"))).over(week).alias("daily_average"),
+        *(F.when(has_complaints, F.col(name)).otherwise(0).alias(name) for name in MEASURES),
+    )

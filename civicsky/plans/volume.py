@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 from civicsky import rules
 from civicsky.functions.stats import commonest, total, total_if, total_within
 from civicsky.functions.times import is_weekend
-from civicsky.operators.days import by_day, fill_days
+from civicsky.operators.days import WEEK_DAYS, by_day, fill_days
 from civicsky.operators.groups import with_rank, with_share
 from civicsky.plans.mart import GRAIN, complaints_by
 
-_WEEK = 7
-
 
 def executive_summary(totals: DataFrame) -> DataFrame:
     """One row of headline figures, from totals by day."""
@@ -48,7 +46,7 @@ def daily_trend(totals: DataFrame) -> DataFrame:
 
 def rolling_week(totals: DataFrame) -> DataFrame:
     """For each calendar day, the mean over the days with complaints in the week that ends on it."""
-    week = by_day("complaint_date").rangeBetween(1 - _WEEK, 0)
+    week = by_day("complaint_date").rangeBetween(1 - WEEK_DAYS, 0)
     return _on_calendar(totals).select(
         "complaint_date",
         F.count("complaints").over(week).cast("int").alias("days_with_data"),
@@ -58,7 +56,7 @@ def rolling_week(totals: DataFrame) -> DataFrame:
 
 def rolling_week_by_series(totals: DataFrame) -> DataFrame:
     """The same mean for each borough and type on the days it has complaints, from totals at mart grain."""
-    week = by_day("complaint_date", "borough", "complaint_type").rangeBetween(1 - _WEEK, 0)
+    week = by_day("complaint_date", "borough", "complaint_type").rangeBetween(1 - WEEK_DAYS, 0)
     days = totals.select(*GRAIN, F.col("complaint_count").alias("complaints"))
     return days.withColumn("avg_7d", F.avg("complaints").over(week))
 

@@ -45,6 +45,12 @@ def stage_station_mean(raw: DataFrame) -> DataFrame:
     return _by_borough(means, *(F.col(name).cast("double") for name in rules.WEATHER_METRICS.values()))
 
 
+def station_days(raw: DataFrame) -> DataFrame:
+    """The maxima of `stage` for each station and day instead of each borough."""
+    maxima = _from_covering_stations(raw).groupBy("station_id", "date").agg(*_per_metric(F.max))
+    return maxima.select("station_id", obs_date(), *rules.WEATHER_METRICS.values()).dropna(subset="obs_date")
+
+
 def complete_readings(raw: DataFrame) -> DataFrame:
     """The raw rows that have a station, a datatype, a value and a real day, which is added as `obs_date`."""
     return raw.select("*", obs_date()).dropna(subset=["station_id", "datatype", "value", "obs_date"])

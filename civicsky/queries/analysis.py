@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from civicsky.jobs import review
-from civicsky.plans import estimates, places, resolution, volume, weather_effects
+from civicsky.plans import estimates, places, resolution, survival, volume, weather_effects
 from civicsky.plans.mart import BOROUGH_DAY
 from civicsky.queries.inputs import Inputs
 
@@ -35,6 +35,11 @@ def resolution_percentiles_by_type(spark: SparkSession, data_dir: str) -> DataFr
     return resolution.percentiles_by_type(Inputs(spark, data_dir).staged(["complaint_type", "resolution_hours"]))
 
 
+def resolution_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each type's share of complaints still open at every age, counting the unresolved ones too."""
+    return survival.share_open_by_age(Inputs(spark, data_dir).read("raw_complaints"))
+
+
 def open_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many complaints each borough has open at the end of every day."""
     return resolution.open_backlog(Inputs(spark, data_dir).staged(["borough", "created_at", "closed_at"]))

@@ -1,4 +1,7 @@
-"""The figures on the dashboard's tabs."""
+"""The figures on the dashboard's tabs.
+
+Where a query takes a `choice`, it may set the slicers `borough`, `temp_category` and `precip_category`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,9 +10,9 @@ from civicsky.plans.mart import BOROUGH_DAY, GRAIN
 from civicsky.queries.inputs import Inputs
 
 
-def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def executive_summary(spark: SparkSession, data_dir: str, **choice: str | None) -> DataFrame:
     """The headline figures: all complaints, the period, the daily average and the busiest day."""
-    return volume.executive_summary(Inputs(spark, data_dir).totals("complaint_date"))
+    return volume.executive_summary(Inputs(spark, data_dir).totals("complaint_date", **choice))
 
 
 def borough_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,14 +25,14 @@ def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.calendar(Inputs(spark, data_dir).totals("complaint_date"))
 
 
-def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_trend(spark: SparkSession, data_dir: str, **choice: str | None) -> DataFrame:
     """Daily and running complaint counts on a calendar without holes."""
-    return volume.daily_trend(Inputs(spark, data_dir).totals("complaint_date"))
+    return volume.daily_trend(Inputs(spark, data_dir).totals("complaint_date", **choice))
 
 
-def rolling_7d_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_7d_average(spark: SparkSession, data_dir: str, **choice: str | None) -> DataFrame:
     """The seven-day mean of daily complaints; days without any are skipped, not counted as 0."""
-    return volume.rolling_week(Inputs(spark, data_dir).totals("complaint_date"))
+    return volume.rolling_week(Inputs(spark, data_dir).totals("complaint_date", **choice))
 
 
 def rolling_7d_by_borough_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +40,9 @@ def rolling_7d_by_borough_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.rolling_week_by_series(Inputs(spark, data_dir).totals(*GRAIN))
 
 
-def complaints_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+def complaints_by_weekday(spark: SparkSession, data_dir: str, **choice: str | None) -> DataFrame:
     """Each borough's complaints per day of the week, with its busiest day marked."""
-    return volume.by_weekday(Inputs(spark, data_dir).totals(*BOROUGH_DAY))
+    return volume.by_weekday(Inputs(spark, data_dir).totals(*BOROUGH_DAY, **choice))
 
 
 def type_borough_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,14 +55,14 @@ def top_type_per_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.top_type_per_borough(Inputs(spark, data_dir).totals("borough", "complaint_type"))
 
 
-def resolution_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolution_by_borough(spark: SparkSession, data_dir: str, **choice: str | None) -> DataFrame:
     """The mean time to resolve a complaint in each borough."""
-    return resolution.by_borough(Inputs(spark, data_dir).totals("borough"))
+    return resolution.by_borough(Inputs(spark, data_dir).totals("borough", **choice))
 
 
-def slowest_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def slowest_types(spark: SparkSession, data_dir: str, **choice: str | None) -> DataFrame:
     """The ten complaint types that take longest to resolve."""
-    return resolution.slowest_types(Inputs(spark, data_dir).totals("complaint_type"))
+    return resolution.slowest_types(Inputs(spark, data_dir).totals("complaint_type", **choice))
 
 
 def sliced_type_totals(
@@ -78,6 +81,11 @@ def slicer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return slicers.all_settings(Inputs(spark, data_dir).mart())
 
 
+def serve_dashboard(spark: SparkSession, data_dir: str, **choice: str | None) -> DataFrame:
+    """The trend, weekday and resolution visuals from the stored mart, for every slicer setting or a chosen one."""
+    return slicers.visuals(Inputs(spark, data_dir).stored_mart(), **choice)
+
+
 def weather_vs_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough-day's complaints beside its temperature and rainfall."""
     return weather_effects.borough_days(Inputs(spark, data_dir).mart(BOROUGH_DAY))

@@ -5,14 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from civicsky.jobs.refresh import MartRefresh
-from civicsky.plans import complaints, mart, weather
+from civicsky.plans import complaints, mart, slicers, weather
 from civicsky.scratch import scratch_folder
 from civicsky.sources.tables import InputTables
-from civicsky.warehouse import Warehouse
+from civicsky.warehouse import RAW_COMPLAINTS, Warehouse
 
 
 class Inputs(InputTables):
-    """Input tables with shorthands for what is computed from them."""
+    """Input tables with shorthands for what is computed from them.
+
+    If the folder is a warehouse whose mart is up to date, whatever that mart can answer comes from it.
+    """
 
     def staged(self, columns: Sequence[str] = complaints.COLUMNS) -> DataFrame:
         """The clean complaints."""
@@ -25,16 +28,26 @@ class Inputs(InputTables):
     def daily_weather(self) -> DataFrame:
         return weather.stage(self.read("raw_weather"))
 
-    def totals(self, *grain: str) -> DataFrame:
-        """Complaint totals at just the grain a report needs, so that other columns are not even read."""
-        return mart.totals(self.versions(), grain)
+    def totals(self, *grain: str, **choice: str | None) -> DataFrame:
+        """Complaint totals at just the grain a report needs, so that other columns are not even read.
+
+        `choice` may set slicers; see `slicers.sliced`.
+        """
+        if choice:
+            return mart.roll_up(slicers.sliced(self.mart(sorted({*mart.BOROUGH_DAY, *grain})), **choice), *grain)
+        stored = self._current_mart() if set(grain) <= set(mart.GRAIN) else None
+        return mart.totals(self.versions(), grain) if stored is None else mart.roll_up(stored, *grain)
 
     def mart(self, grain: Sequence[str] = mart.GRAIN) -> DataFrame:
-        return mart.build(self.read("raw_complaints"), self.read("raw_weather"), grain)
+        stored = self._current_mart()
+        if stored is None:
+            return mart.build(self.read("raw_complaints"), self.read("raw_weather"), grain)
+        return mart.coarsened(stored, grain)
 
     def stored_mart(self) -> DataFrame:
         """The mart as a written table, for reports that read it more than once."""
-        return MartRefresh.of(self.warehouse()).rebuild()
+        stored = self._current_mart()
+        return MartRefresh.of(self.warehouse()).rebuild() if stored is None else stored
 
     def warehouse(self) -> Warehouse:
         """A new warehouse whose raw tables and run log start out as those of this folder."""
@@ -43,3 +56,9 @@ class Inputs(InputTables):
     def blank_warehouse(self) -> Warehouse:
         """A new warehouse without any tables."""
         return Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
+
+    def _current_mart(self) -> DataFrame | None:
+        if self.plain_path(RAW_COMPLAINTS):
+            return None
+        refresh = MartRefresh.of(Warehouse(self.spark, self.folder))
+        return refresh.target.read() if refresh.is_current else None

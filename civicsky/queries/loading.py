@@ -1,13 +1,15 @@
 """The batch jobs, each run from the folder's raw tables and landed answers through to its result."""
 
 import logging
+from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicsky import rules, schemas
-from civicsky.jobs import load, publish, review, runs, upserts
+from civicsky.functions.stats import narrowed
+from civicsky.jobs import load, publish, review, runs, staleness, upserts
 from civicsky.jobs.refresh import MartRefresh, on_days
 from civicsky.jobs.steps import side_by_side
 from civicsky.operators.frames import stack
@@ -40,7 +42,8 @@ def daily_run(
 ) -> DataFrame:
     """Load every landed attempt, refresh the mart, log and check; return one row per attempt."""
     inputs = Inputs(spark, data_dir)
-    return runs.run_attempts(inputs.warehouse(), *inputs.landed(), complaint_lookback, weather_lookback).attempts
+    report = runs.run_attempts(inputs.warehouse(), *inputs.landed(), complaint_lookback, weather_lookback)
+    return report.attempts.withColumns({name: narrowed(name) for name in ("rows_complaints", "rows_weather")})
 
 
 def backfill_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,16 +56,24 @@ def backfill_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart, load what has landed, and return the mart after it is recomputed."""
-    return mart.served(MartRefresh.of(_with_outdated_mart(Inputs(spark, data_dir))).rebuild())
+    return mart.served(_outdated_mart(Inputs(spark, data_dir), MartRefresh.rebuild).rebuild())
 
 
 def refresh_mart_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart, load what has landed, replace only the days it touches and return those days."""
-    refresh = MartRefresh.of(_with_outdated_mart(Inputs(spark, data_dir)))
+    refresh = _outdated_mart(Inputs(spark, data_dir), MartRefresh.update)
     days = refresh.refresh_touched_days()
     return mart.served(refresh.target.read().where(on_days("complaint_date", days)))
 
 
+def track_mart_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the mart, then load day by day without refreshing it, and tell how far it falls behind the views."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.warehouse()
+    MartRefresh.of(warehouse).rebuild()
+    return staleness.load_day_by_day(warehouse, *inputs.landed())
+
+
 def resume_interrupted_run(
     spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2025, 6, 28)
 ) -> DataFrame:
@@ -118,13 +129,13 @@ def export_recent_complaints(spark: SparkSession, data_dir: str, run_day: date =
     return exported.select("unique_key", "created_at", "page_no", "position")
 
 
-def _with_outdated_mart(inputs: Inputs) -> Warehouse:
+def _outdated_mart(inputs: Inputs, build: Callable[[MartRefresh], DataFrame]) -> MartRefresh:
     warehouse = inputs.warehouse()
-    MartRefresh.of(warehouse).rebuild()
+    build(MartRefresh.of(warehouse))
     pages, responses, stations = inputs.landed()
     side_by_side(
         inputs.spark,
         lambda: load.load_complaints(warehouse, pages),
         lambda: load.load_weather(warehouse, responses, stations),
     )
-    return warehouse
+    return MartRefresh.of(warehouse)

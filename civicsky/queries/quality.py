@@ -3,8 +3,10 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from civicsky.plans import deliveries, estimates, feeds, profiling, quality, repairs, resolution, stations
+from civicsky.operators.frames import stack
+from civicsky.plans import deliveries, estimates, feeds, paging, profiling, quality, repairs, resolution, stations
 from civicsky.queries.inputs import Inputs
 from civicsky.sources import complaint_feed
 
@@ -31,12 +33,25 @@ def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fetch day, the incoming complaints with a future, unreadable or missing filing date."""
-    return feeds.date_flag_counts(complaint_feed.records(Inputs(spark, data_dir).pages()))
+    return feeds.date_flag_counts(complaint_feed.records(complaint_feed.parse(Inputs(spark, data_dir).pages())))
 
 
 def paging_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per fetch attempt, how many pages and complaints paging by offset delivered more than once."""
-    return feeds.paging_audit(Inputs(spark, data_dir).pages())
+    """Per fetch attempt, how many pages and complaints paging by offset repeated or skipped."""
+    return paging.audit(Inputs(spark, data_dir).pages())
+
+
+def paging_completeness(spark: SparkSession, data_dir: str, page_size: int = 40) -> DataFrame:
+    """Whether each attempt, asking for `page_size` records a time, read the whole feed, and else where to resume."""
+    return paging.completeness(Inputs(spark, data_dir).pages(), page_size)
+
+
+def truncated_weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily and long-period weather responses that hold fewer results than they announce."""
+    inputs = Inputs(spark, data_dir)
+    tables = ("weather_responses", "weather_backfills")
+    responses = stack(*(inputs.responses(name).withColumn("source", F.lit(name)) for name in tables))
+    return feeds.truncated_responses(responses, inputs.read("stations"))
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,26 @@
 """The clean layer and the mart."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from civicsky.plans import complaints, mart, weather
+from civicsky.plans import mart, nearest, views, weather
 from civicsky.queries.inputs import Inputs
+from civicsky.warehouse import RAW_COMPLAINTS, RAW_WEATHER, Warehouse
 
 
 def stage_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One clean, typed row per complaint from its newest delivery; also the view `stg_complaints`."""
-    return _as_view(Inputs(spark, data_dir).staged(), complaints.VIEW_NAME)
+    """One clean, typed row per complaint from its newest delivery; the view `stg_complaints` stays current."""
+    inputs = Inputs(spark, data_dir)
+    _offer_view(inputs, RAW_COMPLAINTS, views.offer_staged_complaints)
+    return inputs.staged()
 
 
 def stage_weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row of weather per borough and day; also the view `stg_weather_daily`."""
-    return _as_view(Inputs(spark, data_dir).daily_weather(), weather.VIEW_NAME)
+    """One row of weather per borough and day; the view `stg_weather_daily` stays current."""
+    inputs = Inputs(spark, data_dir)
+    _offer_view(inputs, RAW_WEATHER, views.offer_staged_weather)
+    return inputs.daily_weather()
 
 
 def stage_weather_station_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,11 +33,22 @@ def fill_weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.interpolate_highs(Inputs(spark, data_dir).daily_weather())
 
 
+def nearest_station_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each complaint with the weather of the nearest station that reported that day, or else its borough's."""
+    inputs = Inputs(spark, data_dir)
+    tables = map(inputs.read, ("raw_weather", "stations", "station_sites"))
+    return nearest.with_nearest_weather(inputs.staged(nearest.STAGED_COLUMNS), *tables)
+
+
 def build_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store complaints per day, borough and type with their weather; also `mart_complaints_weather`."""
-    return _as_view(mart.served(Inputs(spark, data_dir).stored_mart()), mart.VIEW_NAME)
+    rows = mart.served(Inputs(spark, data_dir).stored_mart())
+    views.offer(rows, mart.VIEW_NAME, data_dir)
+    return rows
 
 
-def _as_view(rows: DataFrame, name: str) -> DataFrame:
-    rows.createOrReplaceTempView(name)
-    return rows
+def _offer_view(inputs: Inputs, table: str, over_files: Callable[[SparkSession, str], None]) -> None:
+    if path := inputs.plain_path(table):
+        over_files(inputs.spark, path)
+    else:
+        Warehouse(inputs.spark, inputs.folder).register_views(table)

@@ -69,6 +69,13 @@ MAX_FIELD_LENGTH = 500
 FUTURE_DATE = "FUTURE_DATE"
 UNPARSEABLE_DATE = "UNPARSEABLE_DATE"
 
+# What the feed sends in place of a key that it does not have.
+PLACEHOLDER_KEYS = ("", "N/A")
+
+# The most records that one request returns. Complaints are paged, weather is not.
+FEED_PAGE_SIZE = 50_000
+WEATHER_RESULT_CAP = 1_000
+
 # The weather service puts this in front of station ids.
 STATION_PREFIX = "GHCND:"
 

@@ -1,8 +1,10 @@
 """Fixed schemas of the input and raw tables. No reader in the library infers a schema."""
 
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -43,6 +45,7 @@ RAW_WEATHER = _schema(
 )
 RUN_LOG = _schema(run_id=BIGINT, ran_at=TIME, rows_complaints=INT, rows_weather=INT)
 STATIONS = _schema(station_id=TEXT, borough=TEXT)
+STATION_SITES = _schema(site_id=BIGINT, station_id=TEXT, latitude=DoubleType(), longitude=DoubleType())
 
 # Landed answers of the two feeds, one row per request.
 COMPLAINT_PAGES = _schema(
@@ -51,6 +54,7 @@ COMPLAINT_PAGES = _schema(
 WEATHER_RESPONSES = _schema(
     response_id=BIGINT, attempt_id=BIGINT, fetched_at=TIME, station_id=TEXT, http_status=INT, body=TEXT
 )
+WEATHER_BACKFILLS = _schema(response_id=BIGINT, fetched_at=TIME, station_id=TEXT, http_status=INT, body=TEXT)
 
 # A warehouse also stores where each raw row came from. Imported history has nulls in these columns.
 STORED_COMPLAINTS = _schema(
@@ -58,6 +62,16 @@ STORED_COMPLAINTS = _schema(
 )
 STORED_WEATHER = _schema(*RAW_WEATHER, attempt_id=BIGINT, response_id=BIGINT, position=INT)
 
+# A warehouse's log row counts the raw complaints of `attempt_ids` up to `last_ingest_id` that no earlier row does.
+STORED_RUN_LOG = _schema(
+    run_id=BIGINT,
+    ran_at=TIME,
+    rows_complaints=BIGINT,
+    rows_weather=BIGINT,
+    attempt_ids=ArrayType(BIGINT),
+    last_ingest_id=BIGINT,
+)
+
 INPUT_TABLES = {
     "raw_complaints": RAW_COMPLAINTS,
     "raw_weather": RAW_WEATHER,
@@ -65,4 +79,6 @@ INPUT_TABLES = {
     "stations": STATIONS,
     "complaint_pages": COMPLAINT_PAGES,
     "weather_responses": WEATHER_RESPONSES,
+    "weather_backfills": WEATHER_BACKFILLS,
+    "station_sites": STATION_SITES,
 }

@@ -1,7 +1,9 @@
 """Intermediate results, kept in the shared folder that the cluster names for checkpoints."""
 
 import tempfile
+from collections.abc import Callable
 from contextvars import ContextVar
+from functools import wraps
 from typing import Self
 from uuid import uuid4
 
@@ -42,6 +44,17 @@ class ScratchScope:
             _innermost.set(self)
 
 
+def releases_scratch(plan: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For a function whose intermediates are much larger than its result: store the result and drop the rest."""
+
+    @wraps(plan)
+    def run(*arguments, **options) -> DataFrame:
+        with ScratchScope() as scope:
+            return scope.keep(plan(*arguments, **options))
+
+    return run
+
+
 def application_folder(spark: SparkSession) -> str:
     """This application's place in the shared folder. Only a local session may do without naming one."""
     context = spark.sparkContext

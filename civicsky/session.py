@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 READER_BATCH_ROWS = "spark.sql.parquet.columnarReaderBatchSize"
+LARGE_ROWS_PER_BATCH = 32
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -16,8 +17,6 @@ SETTINGS = {
     "spark.sql.icu.caseMappingsEnabled": "false",
     # Recording the Python line behind every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A JSON member that is sent twice keeps its last value instead of spoiling its response.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -27,13 +26,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def allow_large_bodies(spark: SparkSession) -> None:
-    """Read Parquet a few rows at a time from now on, unless the session names a batch size itself.
+def twin_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, which can then be changed without affecting `spark`."""
+    twin = spark.newSession()
+    for name, value in spark.conf.getAll.items() - twin.conf.getAll.items():
+        twin.conf.set(name, value)
+    return twin
+
+
+def for_large_rows(spark: SparkSession) -> SparkSession:
+    """A twin whose scans read Parquet a few rows at a time, which leaves narrow scans of `spark` as fast as ever.
 
     Spark's usual 4,096 rows overflow the reader when each holds a response body of a megabyte.
     """
-    if spark.conf.get(READER_BATCH_ROWS, None) is None:
-        spark.conf.set(READER_BATCH_ROWS, 32)
+    twin = twin_session(spark)
+    twin.conf.set(READER_BATCH_ROWS, min(LARGE_ROWS_PER_BATCH, int(spark.conf.get(READER_BATCH_ROWS))))
+    return twin
 
 
 @contextmanager

@@ -1,12 +1,13 @@
 """Landed pages of the complaint feed: each body should be a JSON array of complaint objects."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicsky import rules, schemas
-from civicsky.functions.documents import parse_document
+from civicsky.functions.documents import as_sent, mark_numbers, parse_document
 from civicsky.functions.reuse import built_once
 from civicsky.functions.text import strip_whitespace
 from civicsky.functions.times import parse_timestamp
@@ -17,31 +18,33 @@ SOURCE = "complaints"
 # Clocks disagree a little, so only a filing time further ahead than this is flagged.
 FUTURE_TOLERANCE = timedelta(days=1)
 
+_RECORD = schemas.COMPLAINT_RECORD.simpleString()
+
+Marking = Callable[[Column], Column] | None
+
 
 def audit(pages: DataFrame) -> DataFrame:
-    """The outcome of every page; see `outcomes.classify`."""
-    return outcomes.classify(pages, SOURCE, "page_id", _objects("struct<>"))
+    """The outcome of every page, without reading its members; see `outcomes.classify`."""
+    return outcomes.classify(pages, SOURCE, "page_id", _objects("struct<>", None)).drop("items")
 
 
-def objects(pages: DataFrame, schema: str) -> DataFrame:
-    """One row per object of every good page, read as `schema` into the column `record`."""
-    return pages.where(F.col("http_status") == outcomes.HTTP_OK).select(
-        "attempt_id", "page_id", "fetched_at", F.posexplode(_objects(schema)).alias("position", "record")
-    )
+def parse(pages: DataFrame, schema: str = _RECORD, marking: Marking = mark_numbers) -> DataFrame:
+    """Every page's outcome together with its objects, read as `schema`; see `outcomes.unpack`."""
+    return outcomes.unpack(outcomes.classify(pages, SOURCE, "page_id", _objects(schema, marking)))
 
 
-def records(pages: DataFrame, lookback_days: int = rules.BACKFILL_LOOKBACK) -> DataFrame:
-    """The raw rows that the pages hold, sanitised and flagged but otherwise as dirty as they came.
+def records(parsed: DataFrame, lookback_days: int = rules.BACKFILL_LOOKBACK) -> DataFrame:
+    """The raw rows that parsed pages hold, sanitised and flagged but otherwise as dirty as they came.
 
     Complaints filed up to the midnight `lookback_days` before the fetch are left out. Those without
     a readable date are kept, since nothing says that they are old.
     """
-    sanitised = objects(pages, schemas.COMPLAINT_RECORD.simpleString()).select(
+    sanitised = parsed.where(F.col("position").isNotNull()).select(
         "attempt_id",
         "page_id",
         "position",
         F.col("fetched_at").alias("ingested_at"),
-        *(_sanitise(name).alias(name) for name in schemas.COMPLAINT_FIELDS),
+        *map(field, schemas.COMPLAINT_FIELDS),
     )
     written, fetched_at = F.col("created_date"), F.col("ingested_at")
     filed_at = parse_timestamp(written)
@@ -53,13 +56,15 @@ def records(pages: DataFrame, lookback_days: int = rules.BACKFILL_LOOKBACK) -> D
 
 
 @built_once
-def _objects(schema: str) -> Column:
-    """The body as an array of `schema`; null unless it is a JSON array of nothing but objects."""
-    parsed = parse_document(F.col("body"), f"array<{schema}>")
-    return F.get(F.filter(F.array(parsed), lambda items: ~F.exists(items, F.isnull)), 0)
+def field(name: str) -> Column:
+    """A member of a parsed `record` as it is stored: stripped, and cut if its length is limited."""
+    text = strip_whitespace(as_sent(F.col(f"record.{name}")))
+    return (F.substring(text, 1, rules.MAX_FIELD_LENGTH) if name in rules.LENGTH_LIMITED_FIELDS else text).alias(name)
 
 
 @built_once
-def _sanitise(name: str) -> Column:
-    text = strip_whitespace(F.col(f"record.{name}"))
-    return F.substring(text, 1, rules.MAX_FIELD_LENGTH) if name in rules.LENGTH_LIMITED_FIELDS else text
+def _objects(schema: str, marking: Marking) -> Column:
+    """The body as an array of `schema`; null unless it is a JSON array of nothing but objects."""
+    body = F.col("body")
+    parsed = parse_document(marking(body) if marking else body, f"array<{schema}>")
+    return F.get(F.filter(F.array(parsed), lambda items: ~F.exists(items, F.isnull)), 0)

@@ -1,5 +1,6 @@
 """Small files on shared storage, through the same Hadoop connectors and credentials that Spark uses."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,15 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def empty_files(self) -> list[tuple[str, int]]:
+        """The address and modification time in milliseconds of each visible file of zero bytes, at any depth."""
+        listing, prefix, found = self._files.listFiles(self._location, True), self.uri, []
+        while listing.hasNext():
+            entry = listing.next()
+            if entry.getLen() == 0:
+                found.append((entry.getPath().toString(), entry.getModificationTime()))
+        return [(path, time) for path, time in found if not re.search("/[._]", path.removeprefix(prefix))]
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

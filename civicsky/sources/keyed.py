@@ -5,8 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicsky.operators.skew import split_by_keys
-from civicsky.sources.store import Notes, Table
+from civicsky.sources.store import Notes, Part, Table
 
 # Pending batches are folded into the main files once they are this many, or this large in comparison.
 MAX_PENDING_BATCHES = 32
@@ -16,21 +15,26 @@ Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 class KeyedTable:
-    """A table in which `combine` decides what becomes of rows that share a key.
+    """A table in which `combine` decides what becomes of rows that share a key. Keys are never null.
 
     `combine(rows, keys)` returns one row per key and must give the same result whether it sees all
     rows at once or its own earlier outputs. A merge then only has to store the combined batch: its
     cost follows the size of the batch, not of the table. Reading applies the batches still pending.
+    The main files are bucketed by key, so however large a batch is, only its own keys are shuffled.
     """
 
     def __init__(self, table: Table, keys: Sequence[str], combine: Combine):
         self.table = table
-        self._keys = keys
+        self._keys = list(keys)
         self._combine = combine
 
     def merge(self, batch: DataFrame, notes: Notes = None) -> None:
         """Apply the whole batch, or on failure none of it."""
-        self.table.append(self._combine(batch, self._keys), notes)
+        rows = self._combine(batch, self._keys)
+        if self.table.parts:
+            self.table.append(rows, notes)
+        else:
+            self.table.replace(rows, notes, bucket_by=self._keys)
 
     def merge_by_day(self, rows: DataFrame, moment: str, notes: Notes = None) -> None:
         """Merge one batch per day of the column `moment`, in the same few Spark jobs however many days."""
@@ -39,17 +43,22 @@ class KeyedTable:
         self.table.append_batches(batches, "batch", notes)
 
     def read(self) -> DataFrame:
-        """One row per key. Stored rows that no pending batch touches are not shuffled."""
+        """One row per key."""
         main, pending = self.table.parts[:1], self.table.parts[1:]
         if not pending:
             return self.table.read()
-        changes = self.table.read(pending)
-        touched, untouched = split_by_keys(self.table.read(main), changes, self._keys)
+        stored, changes = self.table.read(main), self.table.read(pending)
+        touched, untouched = (stored.join(changes, self._keys, how) for how in ("left_semi", "left_anti"))
         return untouched.unionByName(self._combine(touched.unionByName(changes), self._keys))
 
+    def rows_sharing_keys(self, batch: DataFrame, parts: Sequence[Part]) -> DataFrame:
+        """What these leading parts of the table hold under the keys of `batch`, not yet combined."""
+        main, pending = (self.table.read(some).join(batch, self._keys, "left_semi") for some in (parts[:1], parts[1:]))
+        return main.unionByName(pending) if len(parts) > 1 else main
+
     def compact_if_due(self) -> None:
-        """Rewrite the table as plain rows if pending batches have begun to slow reading down."""
+        """Rewrite the table as bucketed main files if pending batches have begun to slow reading down."""
         main, pending = self.table.parts[:1], self.table.parts[1:]
         main_rows, pending_rows = (sum(part.rows for part in parts) for parts in (main, pending))
         if len(pending) > MAX_PENDING_BATCHES or pending_rows > MAX_PENDING_SHARE * main_rows:
-            self.table.compact(self.read())
+            self.table.compact(self.read(), bucket_by=self._keys)

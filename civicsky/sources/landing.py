@@ -4,32 +4,41 @@
     <folder>/weather/<attempt_id>/<response_id>_<station_id>.json
 
 A file stands for a successful request. Its modification time, read in the session's time zone, is
-the time of the fetch, so that zone should be the city's. Files named otherwise, and files of zero
-bytes, are passed over.
+the time of the fetch, so that zone should be the city's. Every file gives a row, with its address in
+`file`: one of zero bytes has an empty body, and one that is named otherwise has no ids. Only names that
+start with a dot or an underscore are passed over, so a fetcher can use them while it is writing.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from civicsky import rules, schemas
 from civicsky.sources.folders import Folder
 from civicsky.sources.outcomes import HTTP_OK
-from civicsky.sources.tables import InputTables
+from civicsky.sources.tables import InputTables, bounded_stream
+
+logger = logging.getLogger(__name__)
 
 _FILE = "path string, modificationTime timestamp, length long, content binary"
+_ADDRESS = StructField("file", schemas.TEXT)
+_ID = r"(\d{1,18})"
 
 
 def read_pages(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """The complaint files in the shape of the table `complaint_pages`."""
-    files = _answers(spark, f"{folder}/complaints", r"/(\d+)/(\d+)\.json$", ["attempt_id", "page_id"], streaming)
-    return files.to(schemas.COMPLAINT_PAGES)
+    files = _answers(spark, f"{folder}/complaints", rf"/{_ID}/{_ID}\.json$", ["attempt_id", "page_id"], streaming)
+    return files.to(StructType([*schemas.COMPLAINT_PAGES, _ADDRESS]))
 
 
 def read_responses(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """The weather files in the shape of the table `weather_responses`."""
-    pattern = r"/(\d+)/(\d+)_([^/]+)\.json$"
+    pattern = rf"/{_ID}/{_ID}_([^/]+)\.json$"
     files = _answers(spark, f"{folder}/weather", pattern, ["attempt_id", "response_id"], streaming)
-    return files.withColumn("station_id", F.regexp_extract("path", pattern, 3)).to(schemas.WEATHER_RESPONSES)
+    files = files.withColumn("station_id", F.regexp_extract("file", pattern, 3))
+    return files.to(StructType([*schemas.WEATHER_RESPONSES, _ADDRESS]))
 
 
 def read_stations(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,12 +49,23 @@ def read_stations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _answers(spark: SparkSession, folder: str, pattern: str, ids: list[str], streaming: bool) -> DataFrame:
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_FILE)
-    files = reader.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").load(folder)
-    return files.where(F.col("path").rlike(pattern)).select(
-        "path",
-        *(F.regexp_extract("path", pattern, group).cast("long").alias(name) for group, name in enumerate(ids, 1)),
+    return _files(spark, folder, streaming).select(
+        F.col("path").alias("file"),
+        *(F.regexp_extract("path", pattern, group).try_cast("long").alias(name) for group, name in enumerate(ids, 1)),
         F.col("modificationTime").cast(schemas.TIME).alias("fetched_at"),
         F.lit(HTTP_OK).alias("http_status"),
-        F.col("content").cast("string").alias("body"),
+        F.when(F.col("path").rlike(pattern), F.col("content").cast("string")).alias("body"),
     )
+
+
+def _files(spark: SparkSession, folder: str, streaming: bool) -> DataFrame:
+    """Spark's scans skip files of zero bytes, so these are listed. A stream can only warn of them."""
+    reader = (bounded_stream(spark) if streaming else spark.read).format("binaryFile").schema(_FILE)
+    files = reader.option("recursiveFileLookup", True).load(folder)
+    empty = Folder(spark, folder).empty_files()
+    for path, _ in empty:
+        logger.warning("%s has zero bytes", path)
+    if streaming or not empty:
+        return files
+    listed = spark.createDataFrame(empty, "path string, modified long")
+    return files.union(listed.select("path", F.timestamp_millis("modified"), F.lit(0), F.lit(b"")))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 HTTP_OK = 200
 
+MISNAMED = "misnamed"
 NO_ANSWER = "no_answer"
 HTTP_ERROR = "http_error"
 UNLISTED_STATION = "unlisted_station"
@@ -12,37 +13,58 @@ MALFORMED = "malformed"
 EMPTY = "empty"
 OK = "ok"
 
+AUDIT_COLUMNS = (
+    "source",
+    "request_id",
+    "attempt_id",
+    "fetched_at",
+    "http_status",
+    "file",
+    "outcome",
+    "entries",
+    "records",
+)
+
 
 def is_rejected() -> Column:
     """Whether a row of `classify` stands for an answer that cannot be loaded."""
     return ~F.col("outcome").isin(OK, EMPTY)
 
 
-def classify(
-    landed: DataFrame, source: str, request_id: str, entries: Column, listed: Column | bool = True
-) -> DataFrame:
-    """One narrow row per landed answer: its outcome, its `entries` and how many of them are `records`.
+def classify(landed: DataFrame, source: str, request_id: str, items: Column, listed: Column | bool = True) -> DataFrame:
+    """Replace each landed answer's body by its `items` and the `AUDIT_COLUMNS`.
 
-    `entries` is the array in a body, with nulls for anything but objects; it is null itself if the body
-    is malformed. `listed` tells whether the request was for something that is loaded at all.
+    `items` is the array in a body, with nulls for anything but objects; it is null itself if the body
+    is malformed. `entries` counts them all and `records` the objects. `listed` tells whether the request
+    was for something that is loaded at all.
     """
     status, listed = F.col("http_status"), F.lit(listed)
-    records = F.array_size(F.array_compact("entries"))
+    records = F.array_size(F.array_compact("items"))
     outcome = (
-        F.when(status.isNull(), NO_ANSWER)
+        F.when(F.col(request_id).isNull(), MISNAMED)
+        .when(status.isNull(), NO_ANSWER)
         .when(status != HTTP_OK, HTTP_ERROR)
         .when(~listed, UNLISTED_STATION)
-        .when(F.col("entries").isNull(), MALFORMED)
+        .when(F.col("items").isNull(), MALFORMED)
         .when(records == 0, EMPTY)
         .otherwise(OK)
     )
-    return landed.withColumn("entries", F.when((status == HTTP_OK) & listed, entries)).select(
-        F.lit(source).alias("source"),
-        F.col(request_id).alias("request_id"),
-        "attempt_id",
-        "fetched_at",
-        "http_status",
-        outcome.alias("outcome"),
-        F.zeroifnull(F.array_size("entries")).alias("entries"),
-        F.zeroifnull(records).alias("records"),
-    )
+    verdict = {
+        "source": F.lit(source),
+        "request_id": F.col(request_id),
+        "file": F.col("file") if "file" in landed.columns else F.lit(None).cast("string"),
+        "outcome": outcome,
+        "entries": F.zeroifnull(F.array_size("items")),
+        "records": F.zeroifnull(records),
+    }
+    return landed.withColumn("items", F.when((status == HTTP_OK) & listed, items)).withColumns(verdict).drop("body")
+
+
+def unpack(classified: DataFrame) -> DataFrame:
+    """One row per item, as `record` at its `position`, and one for an answer that has none."""
+    return classified.select("*", F.posexplode_outer("items").alias("position", "record")).drop("items")
+
+
+def audit_of(unpacked: DataFrame) -> DataFrame:
+    """One narrow row per answer again."""
+    return unpacked.where(F.zeroifnull("position") == 0).select(*AUDIT_COLUMNS)

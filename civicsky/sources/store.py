@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civicsky.operators.frames import stack
+from civicsky.session import shuffle_partitions
+from civicsky.sources.buckets import read_bucketed, write_bucketed
 from civicsky.sources.folders import Folder
 
 # Small values, such as a stream's progress, that are committed together with a table's rows.
@@ -80,6 +82,8 @@ class Part:
     added_in: int  # the version that brought its newest rows
     rows: int | None  # unknown for imported files
     replaced_where: list[str] = field(default_factory=list)  # conditions of rows that no longer count
+    bucket_by: list[str] = field(default_factory=list)
+    buckets: int = 0
 
     @property
     def is_imported(self) -> bool:
@@ -130,10 +134,12 @@ class Table:
         return self
 
     def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
-        """All rows, or those of the given parts."""
+        """All rows, or those of the given parts. A bucketed part keeps its buckets if it is read alone."""
         if not self.exists:
             raise FileNotFoundError(f"no table is stored at {self.path}")
         parts = self.parts if parts is None else parts
+        if len(parts) == 1 and parts[0].buckets and not parts[0].replaced_where:
+            return read_bucketed(self.spark, parts[0].folder, self.schema, parts[0].bucket_by, parts[0].buckets)
         reader = self.spark.read.schema(self.schema)
         whole = reader.parquet(*(part.folder for part in parts if not part.replaced_where))
         remainders = [
@@ -167,21 +173,25 @@ class Table:
             part = Part(f"{folder}/{label}={batch}", self.version + 1, counts[batch])
             self._commit(schema, [*self.parts, part], notes if batch == max(counts) else None)
 
-    def replace(self, rows: DataFrame, notes: Notes = None) -> Written:
-        """Make `rows` the whole table."""
-        return self._write(rows, [], notes, {})
+    def replace(self, rows: DataFrame, notes: Notes = None, bucket_by: Sequence[str] = ()) -> Written:
+        """Make `rows` the whole table, with `bucket_by` in one bucket per shuffle partition."""
+        return self._write(rows, [], notes, {}, bucket_by=bucket_by)
 
     def replace_where(self, condition: str, rows: DataFrame, notes: Notes = None) -> Written:
         """Put `rows` in place of the stored rows that meet the SQL `condition`; rewrite no others."""
         kept = [replace(part, replaced_where=[*part.replaced_where, f"({condition})"]) for part in self.parts]
         return self._write(rows.to(self.schema), kept, notes, {})
 
-    def compact(self, rows: DataFrame) -> None:
+    def compact(self, rows: DataFrame, bucket_by: Sequence[str] = ()) -> None:
         """Swap all parts for `rows`, which hold the same information and so do not count as added.
 
         Whoever follows the table with `split_at` must have caught up first.
         """
-        self._write(rows, [], None, {}, added_in=max(part.added_in for part in self.parts))
+        self._write(rows, [], None, {}, max(part.added_in for part in self.parts), bucket_by)
+
+    def note(self, notes: Notes) -> None:
+        """Commit notes without changing any row."""
+        self._commit(self.schema, self.parts, notes)
 
     def _write(
         self,
@@ -190,12 +200,21 @@ class Table:
         notes: Notes,
         figures: Mapping[str, Column],
         added_in: int | None = None,
+        bucket_by: Sequence[str] = (),
     ) -> Written:
-        folder, observation = self._versions.new_folder(), Observation()
-        measures = [value.alias(name) for name, value in {"count": F.count("*"), **figures}.items()]
-        rows.observe(observation, *measures).write.parquet(folder)
-        written = Written(self.spark.read.schema(rows.schema).parquet(folder), observation.get)
-        added = [Part(folder, added_in or self.version + 1, written.count)] if written.count else []
+        folder, reader = self._versions.new_folder(), self.spark.read.schema(rows.schema)
+        buckets = shuffle_partitions(self.spark) if bucket_by else 0
+        if buckets:
+            write_bucketed(rows, folder, bucket_by, buckets)
+            measured = {"count": reader.parquet(folder).count()}
+        else:
+            observation = Observation()
+            measures = [value.alias(name) for name, value in {"count": F.count("*"), **figures}.items()]
+            rows.observe(observation, *measures).write.parquet(folder)
+            measured = observation.get
+        written = Written(reader.parquet(folder), measured)
+        part = Part(folder, added_in or self.version + 1, written.count, bucket_by=list(bucket_by), buckets=buckets)
+        added = [part] if written.count else []
         self._commit(written.rows.schema, [*kept, *added], notes)
         return written
 

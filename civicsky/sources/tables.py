@@ -3,12 +3,17 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from civicsky import schemas
 from civicsky.operators.skew import spread
+from civicsky.session import for_large_rows
 from civicsky.sources.folders import Folder
 from civicsky.sources.store import Table
 
+# A micro-batch takes files up to this size for each core, so a failure repeats no more than that.
+STREAM_BYTES_PER_CORE = 256 << 20
+
 
 @dataclass(frozen=True)
 class InputTables:
@@ -20,25 +25,30 @@ class InputTables:
     spark: SparkSession
     folder: str
 
+    def plain_path(self, name: str) -> str | None:
+        """Where `<name>.parquet` is, if the folder has it."""
+        return f"{self.folder}/{name}.parquet" if Folder(self.spark, self.folder).has(f"{name}.parquet") else None
+
     def paths(self, name: str) -> list[str]:
         """Where the table's Parquet data lie."""
-        if Folder(self.spark, self.folder).has(f"{name}.parquet"):
-            return [f"{self.folder}/{name}.parquet"]
-        stored = Table(self.spark, f"{self.folder}/{name}")
-        if not stored.exists:
-            raise FileNotFoundError(f"{self.folder} holds no table {name}")
-        return [part.folder for part in stored.parts]
+        path = self.plain_path(name)
+        return [path] if path else [part.folder for part in self._stored(name).parts]
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.INPUT_TABLES[name]).parquet(*self.paths(name))
+        schema, path = schemas.INPUT_TABLES[name], self.plain_path(name)
+        if not path:
+            return self._stored(name).read().select(*schema.names)
+        scan = self._session_for(name).read.schema(schema).parquet(path)
+        # A scan keeps the settings of its own session, and a union belongs to the session of its left side.
+        return scan if scan.sparkSession is self.spark else self.spark.sql("SELECT 1").limit(0).to(schema).union(scan)
 
     def pages(self) -> DataFrame:
         """The landed complaint pages, ready to be parsed in parallel."""
         return spread(self.read("complaint_pages"), "page_id")
 
-    def responses(self) -> DataFrame:
+    def responses(self, name: str = "weather_responses") -> DataFrame:
         """The landed weather responses, ready to be parsed in parallel."""
-        return spread(self.read("weather_responses"), "response_id")
+        return spread(self.read(name), "response_id")
 
     def landed(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The pages, the weather responses and the stations, in the order that runs take them."""
@@ -46,10 +56,24 @@ class InputTables:
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that delivers each of its files once, including those added later."""
-        if not Folder(self.spark, self.folder).has(f"{name}.parquet"):
+        if not self.plain_path(name):
             raise FileNotFoundError(f"{self.folder} holds no {name}.parquet to stream")
-        reader = self.spark.readStream.schema(schemas.INPUT_TABLES[name])
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        reader = bounded_stream(self._session_for(name), max_files_per_batch).schema(schemas.INPUT_TABLES[name])
         # The file source refuses the path of a single file, but accepts a pattern that matches it.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+
+    def _session_for(self, name: str) -> SparkSession:
+        return for_large_rows(self.spark) if "body" in schemas.INPUT_TABLES[name].names else self.spark
+
+    def _stored(self, name: str) -> Table:
+        stored = Table(self.spark, f"{self.folder}/{name}")
+        if not stored.exists:
+            raise FileNotFoundError(f"{self.folder} holds no table {name}")
+        return stored
+
+
+def bounded_stream(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of files that works through a backlog in batches of bounded size."""
+    if max_files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
+    return spark.readStream.option("maxBytesPerTrigger", STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicsky import rules, schemas
-from civicsky.functions.documents import parse_document
+from civicsky.functions.documents import STRING_MARK, as_sent, mark_numbers, mark_strings, number_text, parse_document
 from civicsky.functions.reuse import built_once
 from civicsky.functions.times import parse_day
 from civicsky.operators.skew import broadcast_if_small
@@ -12,7 +12,7 @@ from civicsky.sources import outcomes
 
 SOURCE = "weather"
 
-_RESULT = "struct<date:string, datatype:string, value:variant, attributes:string>"
+_RESULT = "struct<date:string, datatype:string, value:string, attributes:string>"
 
 
 def with_stations(responses: DataFrame, stations: DataFrame) -> DataFrame:
@@ -24,28 +24,26 @@ def with_stations(responses: DataFrame, stations: DataFrame) -> DataFrame:
 
 def audit(responses: DataFrame) -> DataFrame:
     """The outcome of every row of `with_stations`; see `outcomes.classify`."""
-    listed = F.col("station_name").isNotNull()
-    return outcomes.classify(responses, SOURCE, "response_id", _results("struct<>"), listed)
+    return _classify(responses, "struct<date:string>").drop("items")
+
+
+def parse(responses: DataFrame) -> DataFrame:
+    """The outcome of every row of `with_stations` together with its results; see `outcomes.unpack`."""
+    return outcomes.unpack(_classify(responses, _RESULT))
 
 
-def records(responses: DataFrame, lookback_days: int = rules.BACKFILL_LOOKBACK) -> DataFrame:
-    """The raw rows that the rows of `with_stations` hold, one per reading.
+def records(parsed: DataFrame, lookback_days: int = rules.BACKFILL_LOOKBACK) -> DataFrame:
+    """The raw rows that parsed responses hold, one per reading.
 
     Readings of days after the fetch, or more than `lookback_days` before it, are left out. Those
     without a readable day are kept.
     """
-    usable = (F.col("http_status") == outcomes.HTTP_OK) & F.col("station_name").isNotNull()
-    fetch_day = F.to_date("fetched_at")
-    results = (
-        responses.where(usable)
-        .withColumn("first_day", F.date_sub(fetch_day, lookback_days).cast("string"))
-        .withColumn("last_day", fetch_day.cast("string"))
-        .select("*", F.posexplode(_results(_RESULT)).alias("position", "result"))
-    )
-    day = F.coalesce(F.substring("result.date", 1, len("yyyy-MM-dd")), F.lit(""))
-    # Real days sort like their text, so only text outside the period has to be parsed.
-    wanted = day.between(F.col("first_day"), F.col("last_day")) | parse_day(day).isNull()
-    return results.where(F.col("result").isNotNull() & wanted).select(
+    day, fetch_day = _day_text(F.col("record")), F.to_date("fetched_at")
+    in_lookback = F.datediff(fetch_day, day.try_cast("date")).between(0, lookback_days)
+    number = number_text(F.col("record.value"))
+    # A decimal cast would work out all the places of a number like 1e-999999999.
+    value = F.when(F.abs(number.try_cast("double")) < 0.01, "0").otherwise(number).try_cast(schemas.READING)
+    return parsed.where(F.col("record").isNotNull() & (in_lookback | parse_day(day).isNull())).select(
         "attempt_id",
         "response_id",
         "position",
@@ -53,26 +51,64 @@ def records(responses: DataFrame, lookback_days: int = rules.BACKFILL_LOOKBACK)
         "station_id",
         "station_name",
         day.alias("date"),
-        "result.datatype",
-        # As JSON text a string keeps its quotes, so only true numbers get through the cast.
-        F.to_json("result.value").try_cast(schemas.READING).alias("value"),
-        "result.attributes",
+        as_sent(F.col("record.datatype")).alias("datatype"),
+        value.alias("value"),
+        as_sent(F.col("record.attributes")).alias("attributes"),
     )
 
 
+def tallies(responses: DataFrame) -> DataFrame:
+    """Add to the usable rows of `with_stations` how many results each `announced` and `received`, up to `last_date`.
+
+    `announced` is null unless the body's metadata give a whole number.
+    """
+
+    def tally(document: Column) -> Column:
+        count = number_text(F.get_json_object(document["metadata"], "$.resultset.count"))
+        results = F.array_compact(document["results"])
+        return F.struct(
+            F.when(count.rlike(r"^-?\d+$"), count.try_cast("long")).alias("announced"),
+            F.array_size(results).cast("long").alias("received"),
+            F.array_max(F.transform(results, lambda result: parse_day(_day_text(result)))).alias("last_date"),
+        )
+
+    usable = responses.where((F.col("http_status") == outcomes.HTTP_OK) & F.col("station_name").isNotNull())
+    return usable.select("*", F.inline(F.transform(F.array(_document("struct<date:string>")), tally))).drop("body")
+
+
+def _classify(responses: DataFrame, schema: str) -> DataFrame:
+    listed = F.col("station_name").isNotNull()
+    return outcomes.classify(responses, SOURCE, "response_id", _document(schema)["results"], listed)
+
+
+def _day_text(result: Column) -> Column:
+    return F.coalesce(F.substring(as_sent(result["date"]), 1, len("yyyy-MM-dd")), F.lit(""))
+
+
 @built_once
-def _results(schema: str) -> Column:
-    """The body's results as an array of `schema`, in which anything but an object is null.
+def _document(schema: str) -> Column:
+    """The body's `metadata` as text and its `results` as an array of `schema`; null if it is no JSON object.
 
-    The array is empty if the body has no array of results, and null if the body is not a JSON object.
+    Anything but an object is a null result, and a body without an array of results has an empty one.
     """
 
-    def results_of(document: Column) -> Column:
-        results = F.try_variant_get(document["results"], "$", f"array<{schema}>")
-        return F.when(document.isNotNull(), F.coalesce(results, F.array()))
+    def result(text: Column) -> Column:
+        return F.when(text.startswith("{"), F.from_json(unmarked(text), schema))
+
+    def unmarked(text: Column) -> Column:
+        return F.replace(text, F.lit(STRING_MARK))
 
-    body = F.col("body")
-    regular = parse_document(body, f"struct<results:array<{schema}>>")["results"]
+    def piecewise(body: Column) -> Column:
+        metadata, results = f"{STRING_MARK}metadata", f"{STRING_MARK}results"
+        whole = parse_document(body, f"struct<{metadata}:string>")
+        texts = parse_document(body, f"struct<{results}:array<string>>")[results]
+        found = F.coalesce(F.transform(texts, result), F.array())
+        return F.when(whole.isNotNull(), F.struct(unmarked(whole[metadata]).alias("metadata"), found.alias("results")))
+
+    body = mark_numbers(F.col("body"))
+    regular = F.array(parse_document(body, f"struct<metadata:string, results:array<{schema}>>"))
     # Only a body that does not fit that schema is parsed again, the slower way that accepts any shape.
-    irregular = F.get(F.transform(F.array(parse_document(body, "struct<results:variant>")), results_of), 0)
-    return F.coalesce(regular, irregular)
+    return F.coalesce(
+        F.get(F.filter(regular, lambda document: document["results"].isNotNull()), 0),
+        F.get(F.transform(F.array(mark_strings(body)), piecewise), 0),
+    )

@@ -10,8 +10,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicsky.jobs.refresh import MartRefresh
-from civicsky.operators.versions import newest_per_key, newest_with_totals
+from civicsky.jobs.refresh import MartRefresh, versions_table
+from civicsky.operators.versions import newest_with_totals
 from civicsky.plans import complaints, health, mart, weather
 from civicsky.sources.keyed import KeyedTable
 from civicsky.streaming.sink import drain, merge_once, mirror
@@ -58,18 +58,18 @@ def track_mart(warehouse: Warehouse, raw_complaints: DataFrame, raw_weather: Dat
     Both streams run as one query with one checkpoint. A batch is merged into two slim tables, of newest
     versions and of greatest readings, and the mart then replaces only the days that this touched.
     """
-    versions = complaints.keyed(raw_complaints).select("unique_key", "ingest_id", "ingested_at", *mart.SOURCE_FIELDS)
-    readings = raw_weather.select(*_READING, "value")
-    newest = KeyedTable(warehouse.table(f"{LIVE_MART}_versions").create(versions.schema), _KEY, newest_per_key)
+    versions = mart.slim_deliveries(raw_complaints)
+    # Staging treats an empty name, day or datatype just like a missing one, and keys must not be null.
+    readings = raw_weather.select(*_READING, "value").fillna("", _READING)
+    newest = versions_table(warehouse.table(f"{LIVE_MART}_versions").create(versions.schema))
     greatest = KeyedTable(warehouse.table(f"{LIVE_MART}_readings").create(readings.schema), _READING, _greatest)
-    refresh = MartRefresh(warehouse.table(LIVE_MART), newest.table, greatest.table)
+    refresh = MartRefresh(warehouse.table(LIVE_MART), newest, greatest.table)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         is_complaint = F.col("unique_key").isNotNull()
         merge_once(newest, batch.where(is_complaint).select(versions.columns), batch_id)
         merge_once(greatest, batch.where(~is_complaint).select(readings.columns), batch_id)
         refresh.update()
-        newest.compact_if_due()
         greatest.compact_if_due()
 
     drain(versions.unionByName(readings, allowMissingColumns=True), refresh.target, apply_batch)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from civicsky import schemas
-from civicsky.plans import complaints, mart, weather
+from civicsky.plans import complaints, mart, views, weather
 from civicsky.sources.folders import Folder
 from civicsky.sources.store import Table, Versions
 from civicsky.sources.tables import InputTables
@@ -18,7 +18,15 @@ MART = "mart"
 _BASE_TABLES = {
     RAW_COMPLAINTS: schemas.STORED_COMPLAINTS,
     RAW_WEATHER: schemas.STORED_WEATHER,
-    RUN_LOG: schemas.RUN_LOG,
+    RUN_LOG: schemas.STORED_RUN_LOG,
+}
+
+# For each table, the name of its view and what the view makes of its rows.
+_VIEWS = {
+    RAW_COMPLAINTS: (complaints.VIEW_NAME, complaints.stage),
+    RAW_WEATHER: (weather.VIEW_NAME, weather.stage),
+    RUN_LOG: ("logged_runs", lambda log: log.select(*schemas.RUN_LOG.names)),
+    MART: (mart.VIEW_NAME, mart.served),
 }
 
 
@@ -56,11 +64,19 @@ class Warehouse:
         names = Folder(self.spark, self.root).names()
         return [folder for name in names for folder in self.releases(name).unused_folders()]
 
-    def register_views(self) -> None:
-        """Offer the staging layer, the run log and the mart to `spark.sql`, as they are stored now."""
-        complaints.stage(self.table(RAW_COMPLAINTS).read()).createOrReplaceTempView(complaints.VIEW_NAME)
-        weather.stage(self.table(RAW_WEATHER).read()).createOrReplaceTempView(weather.VIEW_NAME)
-        self.table(RUN_LOG).read().createOrReplaceTempView("logged_runs")
-        stored_mart = self.table(MART)
-        if stored_mart.exists:
-            mart.served(stored_mart.read()).createOrReplaceTempView(mart.VIEW_NAME)
+    def register_views(self, *tables: str) -> None:
+        """Offer the staging layer, the run log and the mart to `spark.sql`, or just the views of `tables`.
+
+        From then on they show whatever this session's jobs commit. To see the commits of another
+        application, call this again.
+        """
+        for name in tables or _VIEWS:
+            table, (view, present) = self.table(name), _VIEWS[name]
+            if table.exists:
+                views.offer(present(table.read()), view, table.path)
+
+    def follow_with_views(self, table: str) -> None:
+        """After a commit, bring the table's view up to date if the session has it from this warehouse."""
+        view, _ = _VIEWS[table]
+        if views.source_of(self.spark, view) == Folder(self.spark, f"{self.root}/{table}").uri:
+            self.register_views(table)

@@ -100,6 +100,11 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "complaint_pages": [maker.page(number) for number in maker.sample(range(-20, 900), 150)],
         "weather_responses": [maker.response(number) for number in maker.sample(range(900), 150)],
+        "weather_backfills": [maker.response(number) for number in range(40)],
+        "station_sites": [
+            {"site_id": number, "station_id": station, "latitude": latitude, "longitude": longitude}
+            for number, (station, latitude, longitude) in enumerate(_SITES)
+        ],
     }
 
 
@@ -153,6 +158,7 @@ _POINTS = [
     ("40.7", None),
     ("", ""),
 ]
+_SITES = [("Q2", 40.7, -73.8), ("Q1", 40.7, -73.8), ("M1", 40.5, -74.2), ("M1", -9.0, 9.0), ("S1", 400.7, -73.9), ("X", 40.7, -73.9)]
 _BAD_PAGES = [None, "", "null", "{}", '{"a":"1"}', "[1]", "[null]", '[{},"x"]', "[[{}]]", "[{}", "[{}] x", "<p>"]
 _ODD_RESPONSES = [None, "", "null", "[]", "[{}]", "{}", "{} {}", '{"results":null}', '{"results":{}}', '{"results":[{}']
 
@@ -218,7 +224,7 @@ class _AwkwardMaker(random.Random):
             for _ in range(self.choice([0, 1, 4, 12]))
         ]
         body = self.mostly(json.dumps(objects, indent=self.choice([None, 1])) + "\n", _BAD_PAGES, 0.15)
-        return page(number, body, self.randrange(60), self.fetch_time(), self.status())
+        return page(number, body, self.randrange(60), self.fetch_time(), self.status()) | {"page_offset": number % 7}
 
     def response(self, number):
         def result():
@@ -231,6 +237,8 @@ class _AwkwardMaker(random.Random):
             }
             return self.mostly(self.thinned(members), [None, 3, "{}", [], {}])
 
-        body = self.mostly({"results": [result() for _ in range(self.choice([0, 1, 9]))]}, _ODD_RESPONSES, 0.2)
+        metadata = {"resultset": {"count": [1, 9, 2000, -1, 9.0, "9", None][number % 7]}}
+        results = [result() for _ in range(self.choice([0, 1, 9]))]
+        body = self.mostly({"metadata": metadata, "results": results}, _ODD_RESPONSES, 0.2)
         station = self.choice(["GHCND:M1", "GHCND:Q1", "Q2", "GHCND:S1", "GHCND:GHCND:M1", "ghcnd:M1"])
         return response(number, body, self.randrange(70), self.fetch_time(), self.status(), station)

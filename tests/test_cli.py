@@ -11,7 +11,7 @@ import pytest
 from civicsky import rules
 from civicsky.cli import main
 from civicsky.queries.catalog import all_queries
-from civicsky.session import READER_BATCH_ROWS
+from civicsky.scratch import application_folder
 from civicsky.sources import landing
 from civicsky.warehouse import MART, RAW_COMPLAINTS, RUN_LOG, Warehouse
 from tests import samples
@@ -37,8 +37,21 @@ def landed(tmp_path) -> Path:
 
 
 def test_landed_files_are_read_like_the_tables(spark, landed):
-    assert landing.read_pages(spark, str(landed)).drop("body").collect() == [(1, 1, NOON, None, 200)]
-    assert landing.read_responses(spark, str(landed)).drop("body").collect() == [(7, 1, NOON, "M1", 200)]
+    pages = landing.read_pages(spark, str(landed)).drop("body", "file").orderBy("page_id")
+    assert pages.collect() == [(None, None, NOON, None, 200), (1, 1, NOON, None, 200)]
+    assert landing.read_responses(spark, str(landed)).drop("body", "file").collect() == [(7, 1, NOON, "M1", 200)]
+
+
+def test_a_page_of_zero_bytes_fails_its_run_and_a_misnamed_file_is_reported(warehouse, landed, capsys):
+    land(landed / "complaints/1/2.json", "")
+    land(landed / "complaints/1/3.json", [record("never reached")])
+    land(landed / "complaints/1/_being_written", "")
+    assert main(["run", warehouse.root, str(landed), "--json"]) == 1
+    assert "notes.json" in capsys.readouterr().out
+    outcomes = {Path(row.file).name: row.outcome for row in warehouse.table("page_log").read().collect()}
+    assert outcomes == {"1.json": "ok", "2.json": "malformed", "3.json": "ok", "notes.json": "misnamed"}
+    assert warehouse.table(RAW_COMPLAINTS).read().count() == 2
+    assert warehouse.table(RUN_LOG).read().isEmpty()
 
 
 def test_a_folder_without_stations_gets_those_of_the_city(spark, tmp_path):
@@ -62,6 +75,8 @@ def test_a_day_in_operation(spark, tmp_path, landed, capsys):
         assert main(arguments) == 0
         return capsys.readouterr().out.strip()
 
+    scratch = Path(application_folder(spark))
+    earlier_scratch = set(scratch.glob("*"))
     output_of("backfill", root, str(landed), "--json")
     land(landed / "complaints/2/2.json", [record("c")])
     land(landed / "complaints/2/3.json", '[{"unique_key": "cut o')
@@ -70,12 +85,14 @@ def test_a_day_in_operation(spark, tmp_path, landed, capsys):
     statement = "SELECT concat(sum(complaint_count), ' ', max(temp_category)) FROM mart_complaints_weather"
     assert "3 Hot" in output_of("sql", root, statement)
     assert "Bronx" in output_of("query", "borough_breakdown", root)
+    assert "Bronx" not in output_of("query", "resolution_by_borough", root, "--borough", "Manhattan")
     assert spark.read.parquet(output_of("publish", root) + "/executive_summary").first().total_complaints == 3
     exported = spark.read.json(output_of("export", root, "--run-day", "2025-06-25"), multiLine=True)
     assert {datetime.fromisoformat(row.created_at) for row in exported.collect()} == {datetime(2025, 6, 24, 8)}
     for command in (["refresh", root, "--full"], ["upsert", root], ["quarantine", root]):
         output_of(*command)
     assert Warehouse(spark, root).table("current_complaints").read().count() == 3
+    assert set(scratch.glob("*")) == earlier_scratch
 
 
 def test_streaming_loads_each_landed_file_once(warehouse, landed):
@@ -91,8 +108,6 @@ def test_a_warehouse_can_start_from_existing_tables(spark, tmp_path, awkward):
     root, output = str(tmp_path / "warehouse"), str(tmp_path / "output")
     assert main(["init", root, "--history", awkward]) == 0
     assert main(["resume", root, awkward]) == 0
-    assert spark.conf.get(READER_BATCH_ROWS) == "32"
-    spark.conf.unset(READER_BATCH_ROWS)
     assert main(["query", "stage_complaints", root, "--output", output]) == 0
     assert_matches_sql(spark.read.parquet(output), "resume_interrupted_run", awkward)
     assert Warehouse(spark, root).table(RUN_LOG).read().count() == 10

@@ -131,3 +131,9 @@ def test_only_whole_json_documents_are_accepted(check):
     good = {' [{"a": "x", "b": [1]}]\n': [{"a": "x"}], "[]": [], '[{"a": 1, "a": [2]}]': [{"a": "[2]"}]}
     bad = ["", "null", '{"a": "x"}', "[{}] x", "[{}]]", "[{}],[{}]", '[{},{"a"', "[{'a': 1}]", '[{"a": NaN}]', None]
     check(lambda body: documents.parse_document(body, "array<struct<a:string>>"), good | dict.fromkeys(bad))
+
+
+def test_coordinates_are_exact_however_many_places_they_have(check):
+    beyond, on_edge, almost = "41." + "0" * 30 + "1", "41." + "0" * 50, "40.701" + "9" * 30
+    check(geo.is_city_point, {(beyond, "-74"): False, (on_edge, "-74"): True, ("41", "-73.6" + "9" * 40): False})
+    check(lambda degrees: geo.grid_index(degrees, 500), {almost: 20350, "-74." + "0" * 35 + "1": -37001})

@@ -7,11 +7,11 @@ import pytest
 from civicsky.jobs import load, runs
 from civicsky.jobs.refresh import MartRefresh
 from civicsky.plans import complaints
-from civicsky.queries import loading
+from civicsky.queries import health, loading
 from civicsky.sources.tables import InputTables
 from civicsky.warehouse import MART, RAW_COMPLAINTS, RAW_WEATHER, RUN_LOG, Warehouse
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.samples import NOON, STATIONS, frame, page, record, response
+from tests.samples import NOON, STATIONS, frame, page, record, response, write_tables
 
 HIGH = {"results": [{"date": "2025-06-24T00:00:00", "datatype": "TMAX", "value": 20}]}
 
@@ -44,7 +44,8 @@ def test_daily_runs_match_sql_and_get_new_run_ids(spark, data_dir):
     assert ids == sorted(set(ids))
 
 
-def test_ids_keep_rising_over_loads_even_with_far_flung_page_ids(spark, warehouse):
+def test_ids_keep_rising_over_loads_even_with_far_flung_page_ids(spark, warehouse, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     keys = []
     for page_ids in ([5, 6], [-(2**63), 0, 2**63 - 1], [1]):
         pages = [page(number, [record(f"{number}/0"), record(f"{number}/1")]) for number in reversed(page_ids)]
@@ -52,7 +53,7 @@ def test_ids_keep_rising_over_loads_even_with_far_flung_page_ids(spark, warehous
         keys += [f"{number}/{position}" for number in page_ids for position in (0, 1)]
     stored = warehouse.table(RAW_COMPLAINTS).read().orderBy("ingest_id")
     assert column(stored, "unique_key") == keys
-    assert len(set(column(stored, "ingest_id"))) == len(keys)
+    assert column(stored, "ingest_id") == list(range(1, len(keys) + 1))
 
 
 def test_a_load_applies_the_lookback_flags_dates_and_reports_bad_pages(spark, warehouse, caplog):
@@ -110,10 +111,22 @@ def test_a_failed_run_keeps_its_earlier_pages_but_is_not_logged(spark, warehouse
     assert (report.failed_count, report.checks.clean_rows, report.checks.join_rate_ok) == (1, 2, True)
     assert sorted(column(spark.table("stg_complaints"), "unique_key")) == ["fine", "kept"]
     assert column(warehouse.table(RAW_WEATHER).read(), "response_id") == [3]
-    logged = sorted(warehouse.table(RUN_LOG).read().collect())
+    logged = sorted(spark.table("logged_runs").collect())
     assert logged == [(1, NOON, 0, 1), (2, NOON + timedelta(minutes=5), 1, 0)]
 
 
+def test_a_count_beyond_32_bits_is_logged_in_full_and_never_narrowed_silently(spark, warehouse, tmp_path, monkeypatch):
+    count_rows = runs.total
+    monkeypatch.setattr(runs, "total", lambda name: count_rows(name) * 2**31)
+    folder = write_tables(tmp_path / "landed", complaint_pages=[page(1, [record("a")])])
+    report = runs.run_attempts(warehouse, *InputTables(spark, folder).landed())
+    assert report.attempts.first().rows_complaints == 2**31
+    assert health.last_runs(spark, warehouse.root).first().rows_complaints == 2**31
+    assert health.last_run_text(spark, warehouse.root).first().total_complaint_rows == 2**31
+    with pytest.raises(Exception, match="does not fit 32 bits"):
+        loading.daily_run(spark, folder).collect()
+
+
 def test_no_run_is_logged_if_the_mart_cannot_be_refreshed(spark, warehouse, awkward, monkeypatch):
     def crash(_refresh):
         raise OSError("made-up crash")
@@ -151,7 +164,8 @@ def test_a_stopped_load_is_finished_from_what_is_stored(spark, warehouse, hours_
 
     reopened = Warehouse(spark, warehouse.root)
     assert runs.load_pending_pages(reopened, pages).rows_appended == 8 - 2 * hours_until_stop
-    assert column(reopened.table(RUN_LOG).read(), "rows_complaints") == [8 - 2 * hours_until_stop]
+    assert column(reopened.table(RUN_LOG).read(), "rows_complaints") == [8]
     assert runs.load_pending_pages(reopened, pages).rows_appended == 0
+    assert sorted(column(reopened.table(RUN_LOG).read(), "rows_complaints")) == [0, 8]
     staged = complaints.stage(reopened.table(RAW_COMPLAINTS).read(), ["unique_key", "borough"])
     assert dict(staged.collect()) == {"moving": "Queens"} | dict.fromkeys(boroughs, "Manhattan")

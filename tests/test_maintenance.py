@@ -60,6 +60,33 @@ def test_a_refresh_replaces_only_touched_days_and_can_be_repeated_after_a_crash(
     assert MartRefresh.of(warehouse).refresh_touched_days() == []
 
 
+@pytest.mark.parametrize(
+    "update",
+    [lambda warehouse: MartRefresh.of(warehouse).update(), upserts.update_current_complaints, upserts.update_latest_readings],
+)
+def test_a_crash_after_the_first_commit_is_made_good_by_the_next_update(spark, warehouse, tmp_path, awkward, update):
+    def commit_and_crash(versions, description):
+        commit(versions, description)
+        raise OSError("made-up crash")
+
+    loads, commit = deliver_in_thirds(warehouse, awkward), Versions.commit
+    next(loads)
+    update(warehouse)
+    next(loads)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(Versions, "commit", commit_and_crash)
+        update(warehouse)
+    next(loads)
+    at_once = Warehouse(spark, str(tmp_path / "at once")).create(InputTables(spark, awkward))
+    assert_same_rows(update(warehouse), update(at_once))
+
+
+def test_a_full_rebuild_between_partial_refreshes_counts_nothing_twice(warehouse, awkward):
+    for _, step in zip(deliver_in_thirds(warehouse, awkward), (MartRefresh.update, MartRefresh.rebuild, MartRefresh.update)):
+        stored = step(MartRefresh.of(warehouse))
+    assert_matches_sql(mart.served(stored), "build_mart", awkward)
+
+
 def test_a_partial_refresh_needs_a_mart(warehouse):
     with pytest.raises(ValueError, match="rebuild"):
         MartRefresh.of(warehouse).refresh_touched_days()

@@ -34,13 +34,12 @@ def test_hot_keys_are_those_that_would_crowd_a_partition(spark):
     assert skew.hot_keys(rows, "id") == []
 
 
-@pytest.mark.parametrize("words, most_touched", [(skew.FILTER_WORDS, 1_000), (210, 1_300), (1, 10_000)])
-def test_splitting_by_keys_loses_no_row_however_full_the_filter(spark, monkeypatch, words, most_touched):
-    monkeypatch.setattr(skew, "FILTER_WORDS", words)
-    halves = skew.split_by_keys(spark.range(10_000), spark.range(1_000), ["id"])
-    touched, untouched = ([row.id for row in half.collect()] for half in halves)
-    assert sorted(touched + untouched) == list(range(10_000))
-    assert set(range(1_000)) <= set(touched) and len(touched) <= most_touched
+def test_a_large_lookup_is_broadcast_only_for_hot_keys(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
+    rows = spark.range(3_000).selectExpr("id", "if(id % 3 = 0, 7, id) AS key")
+    found = skew.look_up(rows, spark.range(2_000).selectExpr("id AS key", "-id AS value"), ["key"]).collect()
+    assert sorted(row.id for row in found) == list(range(3_000))
+    assert all(row.value == (-row.key if row.key < 2_000 else None) for row in found)
 
 
 def test_rows_are_numbered_across_partitions(spark, as_if_large):

@@ -5,9 +5,13 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from civicsky.jobs import load, refresh
+from civicsky.jobs.refresh import MartRefresh
 from civicsky.queries import analysis, dashboard, quality, staging
 from civicsky.queries.inputs import Inputs
 from civicsky.sources import complaint_feed, weather_feed
+from civicsky.warehouse import RAW_COMPLAINTS
+from tests.samples import complaint, frame
 
 
 def final_plan(rows: DataFrame) -> list[str]:
@@ -75,8 +79,38 @@ def test_a_body_is_parsed_once_and_never_shuffled(spark, typical):
     inputs = Inputs(spark, typical)
     pages = inputs.read("complaint_pages")
     responses = weather_feed.with_stations(inputs.read("weather_responses"), inputs.read("stations"))
-    # The weather's second parser is a fallback that only irregular bodies reach.
-    for feed, landed, parsers in [(complaint_feed, pages, 1), (weather_feed, responses, 2)]:
-        for plan in (final_plan(feed.audit(landed)), final_plan(feed.records(landed))):
+    # The weather's other four parsers are a fallback that only irregular bodies reach.
+    for feed, landed, parsers in [(complaint_feed, pages, 1), (weather_feed, responses, 5)]:
+        for plan in (final_plan(feed.audit(landed)), final_plan(feed.parse(landed))):
             assert "\n".join(plan).count("from_json(") == parsers
             assert not operators(plan, "Exchange")
+
+
+def test_a_whole_load_reads_each_body_once(spark, warehouse, typical):
+    pages, reads = Inputs(spark, typical).read("complaint_pages"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    assert load.load_complaints(warehouse, pages.mapInArrow(counted, pages.schema)).rows_appended > 0
+    assert reads.value == pages.count()
+
+
+def test_a_partial_refresh_joins_the_stored_versions_without_shuffling_them(spark, typical, settings, monkeypatch):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    warehouse, plans, store = Inputs(spark, typical).warehouse(), [], refresh.materialize
+    MartRefresh.of(warehouse).update()
+    known_key = warehouse.table(refresh.MART_VERSIONS).read().first().unique_key
+    warehouse.table(RAW_COMPLAINTS).append(frame(spark, RAW_COMPLAINTS, [complaint(10**12, known_key, at=None)]))
+    settings("spark.sql.shuffle.partitions", "20")
+    monkeypatch.setattr(refresh, "materialize", lambda rows: plans.append(final_plan(rows)) or store(rows))
+    MartRefresh.of(warehouse).update()
+
+    assert len(plans) == 1
+    for plan in (*plans, final_plan(MartRefresh.of(warehouse).versions.read())):
+        assert not any("raw_complaints" in scan for scan in operators(plan, "FileScan"))
+        steps = [line for line in plan if re.match(r"FileScan|Exchange|\w+Join", line)]
+        above_buckets = [steps[place - 1] for place, line in enumerate(steps) if "Bucketed: true" in line]
+        assert above_buckets and all(re.match(r"\w+Join", step) for step in above_buckets)

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from civicsky.functions.stats import narrowed
 from civicsky.jobs import publish
 from civicsky.jobs.refresh import MartRefresh
 from civicsky.plans import complaints
@@ -30,7 +31,11 @@ def test_each_dashboard_dataset_equals_its_query_even_when_published_twice(spark
     datasets = list(release(filled, publish.DASHBOARD).iterdir())
     assert len(datasets) == 12
     for dataset in datasets:
-        assert_matches_sql(spark.read.parquet(str(dataset)), dataset.name, awkward)
+        rows = spark.read.parquet(str(dataset))
+        if dataset.name == "last_runs":
+            # A warehouse's log counts in 64 bits, the input folder's in 32.
+            rows = rows.withColumns({name: narrowed(name) for name in ("rows_complaints", "rows_weather")})
+        assert_matches_sql(rows, dataset.name, awkward)
 
 
 def test_an_export_is_ordered_json_pages_that_replace_the_earlier_ones(filled, awkward, settings):

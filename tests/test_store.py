@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from civicsky.scratch import materialize, scratch_folder
+from civicsky.scratch import ScratchScope, application_folder, materialize, scratch_folder
 from civicsky.sources import keyed
 from civicsky.sources.store import ConcurrentWriteError, Table
 
@@ -86,6 +86,19 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(file.startswith(shared) for file in files)
 
 
+def test_a_scope_removes_its_intermediates_even_on_failure_and_hands_on_what_it_keeps(spark):
+    def folders() -> set[Path]:
+        return set(Path(application_folder(spark)).glob("*"))
+
+    before = folders()
+    with pytest.raises(OSError), ScratchScope():
+        with ScratchScope() as inner:
+            kept = inner.keep(materialize(spark.range(3)))
+        assert (ids(kept), len(folders() - before)) == ([0, 1, 2], 1)
+        raise OSError("made-up failure")
+    assert folders() == before
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from civicsky.plans import mart
+from civicsky.queries import streams
 from civicsky.sources.store import Versions
 from civicsky.sources.tables import InputTables
 from civicsky.streaming import ingest, live
@@ -76,3 +77,10 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(spark, warehouse, tmp
     expected = sql_result(job.__name__, str(folder))
     for _ in range(2):
         assert_same_rows(job(warehouse, inputs).select(expected.column_names), expected)
+
+
+def test_a_large_backlog_is_committed_in_several_batches(spark, awkward, monkeypatch):
+    monkeypatch.setattr("civicsky.sources.tables.STREAM_BYTES_PER_CORE", 1)
+    loaded = streams.stream_load_complaints(spark, awkward)
+    assert len({file.rpartition("/")[0] for file in loaded.inputFiles()}) == 2
+    assert_same_rows(loaded, sql_result("stream_load_complaints", awkward))
