@@ -46,8 +46,12 @@ def tone(text: Column) -> Column:
             reversed_here = ~token.isin(*FIXED_TERMS) & _follows_negation(tokens, place)
             return F.try_element_at(lookup, token) * F.when(reversed_here, _NEGATED).otherwise(1.0)
 
-        found = F.array_compact(F.transform(tokens, strength))
-        return F.aggregate(found, F.lit(0.0), lambda sum_, one: sum_ + one, lambda sum_: sum_ / (F.abs(sum_) + _HALFWAY))
+        return F.aggregate(
+            F.array_compact(F.transform(tokens, strength)),
+            F.lit(0.0),
+            lambda score, one: score + one,
+            lambda score: score / (F.abs(score) + _HALFWAY),
+        )
 
     # As a lambda's argument the text is split once, however many tokens look back at the others.
     plain = F.regexp_replace(F.lower(text), "[’‘ʼ`´]", "'")

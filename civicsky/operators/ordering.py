@@ -31,7 +31,8 @@ def with_sum_before(rows: DataFrame, value: str, *order: Column | str) -> DataFr
     sums = blocks.groupBy("block").agg(F.sum(value).alias("sum"))
     shifts = sums.select("block", (F.sum("sum").over(Window.orderBy("block")) - F.col("sum")).alias("shift"))
     within = F.sum(value).over(Window.partitionBy("block").orderBy(*order)) - F.col(value)
-    return blocks.join(F.broadcast(shifts), "block").select(*rows.columns, (F.col("shift") + within).alias("sum_before"))
+    shifted = blocks.join(F.broadcast(shifts), "block")
+    return shifted.select(*rows.columns, (F.col("shift") + within).alias("sum_before"))
 
 
 def number_rows(rows: DataFrame, *order: Column | str) -> DataFrame:

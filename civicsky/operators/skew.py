@@ -14,6 +14,7 @@ MAX_BROADCAST_ROWS = 500_000
 # A key with fewer rows than this is no burden to a task, whatever its share of the table.
 MIN_HOT_ROWS = 50_000
 MAX_HOT_KEYS = 20_000
+MAX_SALTS = 4_096
 
 
 def broadcast_if_small(lookup: DataFrame, row_count: int | None = None) -> DataFrame:
@@ -39,17 +40,38 @@ def spread(scanned: DataFrame, key: str) -> DataFrame:
     return scanned.repartition(cores, key) if scanned.rdd.getNumPartitions() * 4 <= cores else scanned
 
 
-def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a stored `lookup` that has only a few short rows for each value of the first, non-null key.
+def look_up(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", lookup_rows: int | None = None
+) -> DataFrame:
+    """A left or inner join with a stored `lookup` that has only a few short rows per value of the first key.
 
-    If it is too large to broadcast, just the entries of hot keys are, so that these cross no shuffle.
+    That key is never null. If the lookup is too large to broadcast, just the entries of hot keys are, so
+    that their rows cross no shuffle. It is counted unless the caller knows.
     """
     keys = list(keys)
-    if lookup.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), keys, "left")
+    if (lookup.count() if lookup_rows is None else lookup_rows) <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), keys, how)
     is_hot = F.col(keys[0]).isin(hot_keys(rows, keys[0]))
-    in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, "left")
-    return in_place.union(rows.where(~is_hot).join(lookup, keys, "left"))
+    in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
+    return in_place.union(rows.where(~is_hot).join(lookup, keys, how))
+
+
+def with_group_facts(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Compute `facts`, one short row per value of `key`, and `look_up` those of each row."""
+    facts, count = materialize_counted(facts)
+    return look_up(rows, facts, [key], how, count)
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence[Any], salt_by: str) -> DataFrame:
+    """An inner join with entries too long or too many to broadcast, in which no task gets all of a `hot` key.
+
+    Its rows are dealt over the partitions by the column `salt_by`, and its entries are copied to each.
+    """
+    if not hot:
+        return rows.join(lookup, key)
+    salts = F.when(F.col(key).isin(hot), min(shuffle_partitions(rows.sparkSession), MAX_SALTS)).otherwise(1)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumn("_salt", F.pmod(F.hash(salt_by), salts)).join(copies, [key, "_salt"]).drop("_salt")
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[Any]:

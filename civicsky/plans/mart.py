@@ -90,7 +90,9 @@ def slim_deliveries(raw: DataFrame) -> DataFrame:
 def staleness(stored: DataFrame, staged: DataFrame, daily_weather: DataFrame) -> DataFrame:
     """One row: the size of the two staged layers, and in how many groups the mart they give differs from `stored`."""
     state = F.struct("complaint_count", F.struct(*weather.METRICS).alias("weather"))
-    counts = staged.groupBy(*GRAIN).agg(F.count("*").alias("complaint_count"), F.count("resolution_hours").alias("resolved"))
+    counts = staged.groupBy(*GRAIN).agg(
+        F.count("*").alias("complaint_count"), F.count("resolution_hours").alias("resolved")
+    )
     fresh = with_weather(counts, daily_weather).select(*GRAIN, "resolved", state.alias("now"))
     groups = (
         stack(fresh, stored.select(*GRAIN, state.alias("before")))

@@ -24,7 +24,7 @@ def with_nearest_weather(staged: DataFrame, raw_weather: DataFrame, stations: Da
 
     def measured(site: Column) -> Column:
         distance = distance_km(F.col("lat"), F.col("lon"), site["latitude"], site["longitude"])
-        return F.struct(distance.alias("distance_km"), site["station_id"].alias("station_id"), site["readings"].alias("readings"))
+        return F.struct(distance.alias("distance_km"), *(site[name].alias(name) for name in ("station_id", "readings")))
 
     boroughs = weather.stage(raw_weather).select(
         F.col("obs_date").alias("complaint_date"), "borough", F.struct(*_READINGS).alias("of_borough")

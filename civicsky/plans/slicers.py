@@ -64,7 +64,8 @@ def visuals(mart: DataFrame, **choice: str | None) -> DataFrame:
 
     The mart is first summed to borough-days, so the calendar bounds everything after its one scan.
     """
-    days = materialize(roll_up(sliced(mart, **choice), "complaint_date", *SLICERS)).withColumn("place", F.col("borough"))
+    days = materialize(roll_up(sliced(mart, **choice), "complaint_date", *SLICERS))
+    days = days.withColumn("place", F.col("borough"))
     for slicer in SLICERS:
         values = [F.lit(choice.get(slicer) or UNSET)] if choice else [F.col(slicer), F.lit(UNSET)]
         days = days.withColumn(slicer, F.explode(F.array(*values)))

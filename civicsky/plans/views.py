@@ -69,7 +69,7 @@ def offer_staged_complaints(spark: SparkSession, path: str) -> None:
 
 def offer_staged_weather(spark: SparkSession, path: str) -> None:
     """Define the view of `weather.stage` over whatever raw Parquet files `path` holds when it is queried."""
-    maxima = (f"max(value) FILTER (WHERE datatype = '{code}') AS {name}" for code, name in rules.WEATHER_METRICS.items())
+    maxima = (f"max(if(datatype = '{code}', value, NULL)) AS {name}" for code, name in rules.WEATHER_METRICS.items())
     covered = (f"'{home}', array({_listed(boroughs)})" for home, boroughs in rules.WEATHER_COVERAGE.items())
     _define(
         spark,

@@ -15,7 +15,7 @@ from civicsky.jobs.steps import side_by_side
 from civicsky.operators.frames import stack
 from civicsky.plans import complaints, mart
 from civicsky.queries.inputs import Inputs
-from civicsky.warehouse import MART, RAW_COMPLAINTS, Warehouse
+from civicsky.warehouse import MART, RAW_COMPLAINTS
 
 logger = logging.getLogger(__name__)
 

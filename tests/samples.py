@@ -158,7 +158,14 @@ _POINTS = [
     ("40.7", None),
     ("", ""),
 ]
-_SITES = [("Q2", 40.7, -73.8), ("Q1", 40.7, -73.8), ("M1", 40.5, -74.2), ("M1", -9.0, 9.0), ("S1", 400.7, -73.9), ("X", 40.7, -73.9)]
+_SITES = [
+    ("Q2", 40.7, -73.8),
+    ("Q1", 40.7, -73.8),
+    ("M1", 40.5, -74.2),
+    ("M1", -9.0, 9.0),
+    ("S1", 400.7, -73.9),
+    ("X", 40.7, -73.9),
+]
 _BAD_PAGES = [None, "", "null", "{}", '{"a":"1"}', "[1]", "[null]", '[{},"x"]', "[[{}]]", "[{}", "[{}] x", "<p>"]
 _ODD_RESPONSES = [None, "", "null", "[]", "[{}]", "{}", "{} {}", '{"results":null}', '{"results":{}}', '{"results":[{}']
 

@@ -24,10 +24,12 @@ def responses(spark, *bodies):
 
 
 @pytest.mark.parametrize(
-    "feed, land, start", [(complaint_feed, pages, '[{"unique_key":"a"}]'), (weather_feed, responses, '{"results":[{}]}')]
+    "feed, land, start",
+    [(complaint_feed, pages, '[{"unique_key":"a"}]'), (weather_feed, responses, '{"results":[{}]}')],
 )
 def test_a_body_cannot_close_its_envelope(spark, feed, land, start):
-    tails = ['],"x":[1', '],"x":[', '],"closed":true}', "]}}", f'],"documents":[{start}', f']}},"members":{{"x":[{start}']
+    tails = ['],"x":[1', '],"x":[', '],"closed":true}', "]}}"]
+    tails += [f'],"documents":[{start}', f']}},"members":{{"x":[{start}']
     outcomes = feed.audit(land(spark, start, *(start + tail for tail in tails))).orderBy("request_id").collect()
     assert [row.outcome for row in outcomes] == ["ok"] + ["malformed"] * len(tails)
 
@@ -48,18 +50,24 @@ def test_a_repeated_nested_name_spoils_no_page(spark):
     body = '[{"site":{"a":1,"a":2},"status":"7"}, {"status":7}, {"status":null}, {}]'
     drift = {row.member_name: row[1:] for row in feeds.schema_drift(pages(spark, body)).collect()}
     assert len(drift) == 12
-    assert [drift[name] for name in ("site", "status", "agency")] == [(False, 3, 0, 0, 1), (True, 1, 1, 1, 1), (True, 4, 0, 0, 0)]
+    assert [drift[name] for name in ("site", "status", "agency")] == [
+        (False, 3, 0, 0, 1),
+        (True, 1, 1, 1, 1),
+        (True, 4, 0, 0, 0),
+    ]
 
 
 def test_a_response_with_stray_results_and_a_repeated_name_loads_its_objects(spark):
-    body = '{"results":[3, "{}", {"value":1,"value":2.25,"attributes":{"a":1.0,"a":"b"}}, {"value":1e-999999999}, {"value":"4"}]}'
+    body = '{"results":[3, "{}", {"value":1,"value":2.25,"attributes":{"a":1.0,"a":"b"}},'
+    body += '{"value":1e-999999999}, {"value":"4"}]}'
     rows = weather_feed.records(weather_feed.parse(responses(spark, body))).select("position", "value", "attributes")
     assert sorted(rows.collect()) == [(2, Decimal("2.3"), '{"a":1.0,"a":"b"}'), (3, 0, None), (4, None, None)]
 
 
 def test_gigabytes_of_pages_in_one_row_group_are_read_without_changing_the_session(spark, tmp_path):
     folder, body = write_tables(tmp_path), json.dumps([record("a")]) + " " * 1_300_000
-    table = arrow_table("complaint_pages", [page(number, None, status=200 if number < 3 else 503) for number in range(1800)])
+    requests = [page(number, None, status=200 if number < 3 else 503) for number in range(1800)]
+    table = arrow_table("complaint_pages", requests)
     bodies = arrow_table("complaint_pages", [page(0, body)])["body"].dictionary_encode().take([0] * 1800)
     path = tmp_path / "complaint_pages.parquet" / "large.parquet"
     pq.write_table(table.drop_columns("body").append_column("body", bodies), path, store_schema=False)
@@ -114,7 +122,9 @@ def test_cut_short_responses_are_found_in_both_tables(spark, tmp_path):
     unreported = [answer(3, days), answer("9", days), answer(9.0, days), answer(2**63, days), answer(None, days), "{"]
     folder = write_tables(
         tmp_path,
-        weather_responses=[response(number, body) for number, body in enumerate([answer(4, days), answer(2, 7), *unreported])],
+        weather_responses=[
+            response(number, body) for number, body in enumerate([answer(4, days), answer(2, 7), *unreported])
+        ],
         weather_backfills=[response(0, answer(1795, [{}] * 1000)), response(1, answer(9, []), station="elsewhere")],
     )
     assert sorted(quality.truncated_weather_responses(spark, folder).collect()) == [

@@ -62,7 +62,11 @@ def test_a_refresh_replaces_only_touched_days_and_can_be_repeated_after_a_crash(
 
 @pytest.mark.parametrize(
     "update",
-    [lambda warehouse: MartRefresh.of(warehouse).update(), upserts.update_current_complaints, upserts.update_latest_readings],
+    [
+        lambda warehouse: MartRefresh.of(warehouse).update(),
+        upserts.update_current_complaints,
+        upserts.update_latest_readings,
+    ],
 )
 def test_a_crash_after_the_first_commit_is_made_good_by_the_next_update(spark, warehouse, tmp_path, awkward, update):
     def commit_and_crash(versions, description):
@@ -82,7 +86,8 @@ def test_a_crash_after_the_first_commit_is_made_good_by_the_next_update(spark, w
 
 
 def test_a_full_rebuild_between_partial_refreshes_counts_nothing_twice(warehouse, awkward):
-    for _, step in zip(deliver_in_thirds(warehouse, awkward), (MartRefresh.update, MartRefresh.rebuild, MartRefresh.update)):
+    steps = (MartRefresh.update, MartRefresh.rebuild, MartRefresh.update)
+    for _, step in zip(deliver_in_thirds(warehouse, awkward), steps):
         stored = step(MartRefresh.of(warehouse))
     assert_matches_sql(mart.served(stored), "build_mart", awkward)
 

@@ -189,7 +189,8 @@ def test_a_negation_reverses_the_terms_just_after_it_within_its_clause(spark):
     # Made-up descriptors.
     negative = ["I don't appreciate this", "not at all helpful", "wasn’t helpful", "no good", "not fixed again"]
     positive = ["not yet, thanks", "not fast but helpful", "no heat for days so thanks"]
-    scores = spark.createDataFrame(pa.table({"text": negative + positive})).select("text", F.signum(tone.tone(F.col("text"))))
+    texts = spark.createDataFrame(pa.table({"text": negative + positive}))
+    scores = texts.select("text", F.signum(tone.tone(F.col("text"))))
     assert dict(scores.collect()) == dict.fromkeys(negative, -1) | dict.fromkeys(positive, 1)
 
 

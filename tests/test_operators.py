@@ -42,6 +42,15 @@ def test_a_large_lookup_is_broadcast_only_for_hot_keys(spark, as_if_large, monke
     assert all(row.value == (-row.key if row.key < 2_000 else None) for row in found)
 
 
+def test_salting_spreads_a_hot_key_and_changes_no_row(spark, as_if_large, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(3_000).selectExpr("id", "if(id % 3 = 0, 7, id) AS key")
+    lookup = spark.range(2_000).selectExpr("id % 1000 AS key", "id AS value")
+    salted = skew.join_salted(rows, lookup, "key", skew.hot_keys(rows, "key"), "id")
+    assert_same_rows(salted, rows.join(lookup, "key"))
+    assert len({part for key, part in salted.select("key", F.spark_partition_id()).collect() if key == 7}) > 3
+
+
 def test_rows_are_numbered_across_partitions(spark, as_if_large):
     rows = spark.range(500).withColumn("tied", F.col("id") % 3)
     numbered = number_rows(rows, F.desc("tied"), "id").orderBy("row_index").collect()

@@ -79,7 +79,9 @@ EXPECTED = {
         (june(9), june(9), june(1), "Monday", 1, False, True),
     ],
     dashboard.daily_trend: list(zip(map(june, range(2, 10)), [3, 1, 0, 2, 0, 0, 0, 1], [3, 4, 4, 6, 6, 6, 6, 7])),
-    dashboard.rolling_7d_average: list(zip(map(june, range(2, 10)), [1, 2, 2, 3, 3, 3, 3, 3], [3.0, *[2.0] * 6, 4 / 3])),
+    dashboard.rolling_7d_average: list(
+        zip(map(june, range(2, 10)), [1, 2, 2, 3, 3, 3, 3, 3], [3.0, *[2.0] * 6, 4 / 3])
+    ),
     dashboard.complaints_by_weekday: [
         ("Manhattan", "Monday", 1, 2, 1, 2.0, True),
         ("Manhattan", "Tuesday", 2, 1, 1, 1.0, False),
@@ -87,8 +89,16 @@ EXPECTED = {
         ("Queens", "Thursday", 4, 1, 1, 1.0, False),
         ("Unknown", "Thursday", 4, 1, 1, 1.0, True),
     ],
-    dashboard.type_borough_matrix: [("Noise", 2, 0, 0, 1, 0, 3), ("Leak", 1, 0, 0, 1, 0, 2), ("Rats", 0, 0, 0, 1, 0, 1)],
-    dashboard.top_type_per_borough: [("Manhattan", "Noise", 2, 2 / 3), ("Queens", "Leak", 1, 1 / 3), ("Unknown", None, 1, 1.0)],
+    dashboard.type_borough_matrix: [
+        ("Noise", 2, 0, 0, 1, 0, 3),
+        ("Leak", 1, 0, 0, 1, 0, 2),
+        ("Rats", 0, 0, 0, 1, 0, 1),
+    ],
+    dashboard.top_type_per_borough: [
+        ("Manhattan", "Noise", 2, 2 / 3),
+        ("Queens", "Leak", 1, 1 / 3),
+        ("Unknown", None, 1, 1.0),
+    ],
     dashboard.resolution_by_borough: [("Manhattan", 3, 2, 13.0), ("Queens", 3, 2, 6.0), ("Unknown", 1, 0, None)],
     dashboard.slowest_types: [("Noise", 2, 13.0, 1), ("Rats", 1, 8.0, 2), ("Leak", 1, 4.0, 3)],
     dashboard.weather_vs_volume: [
@@ -116,7 +126,12 @@ EXPECTED = {
         (june(5), "Unknown", COLD, 1, 1.0, 1.0),
         (june(9), "Queens", COLD, 1, 1.0, 1.0),
     ],
-    health.last_runs: [(4, None, 1, 1, 1), (3, LOADED, 4, 0, 2), (2, LOADED, 6, 7, 3), (1, datetime(2025, 6, 8, 7), 4, None, 4)],
+    health.last_runs: [
+        (4, None, 1, 1, 1),
+        (3, LOADED, 4, 0, 2),
+        (2, LOADED, 6, 7, 3),
+        (1, datetime(2025, 6, 8, 7), 4, None, 4),
+    ],
     health.last_run_text: [("06/10/2025 08:00:00", 4, 15, 8)],
     health.missed_run_days: [(june(9), datetime(2025, 6, 8, 7), 1, 0)],
     health.ingest_reconciliation: [(june(8), 1, 4, 0, 0, 0, False), (june(10), 2, 10, 10, 7, 7, True)],
@@ -167,7 +182,9 @@ EXPECTED = {
 
 
 def assert_rows(result, expected: list[tuple]) -> None:
-    rows = [tuple(pytest.approx(value) if isinstance(value, float) else value for value in row) for row in result.collect()]
+    rows = [
+        tuple(pytest.approx(value) if isinstance(value, float) else value for value in row) for row in result.collect()
+    ]
     assert [row for row in rows if row not in expected] == []
     assert [row for row in expected if row not in rows] == []
     assert len(rows) == len(expected)
@@ -196,7 +213,10 @@ def test_the_visuals_of_one_setting(spark, city):
 def test_slicers_narrow_the_single_visuals(spark, city):
     assert_rows(dashboard.daily_trend(spark, city, borough="Manhattan"), [(june(2), 2, 2), (june(3), 1, 3)])
     assert_rows(dashboard.rolling_7d_average(spark, city, borough="Manhattan"), [(june(2), 1, 2.0), (june(3), 2, 1.5)])
-    assert_rows(dashboard.complaints_by_weekday(spark, city, temp_category=WARM), [("Queens", "Thursday", 4, 1, 1, 1.0, True)])
-    assert_rows(dashboard.resolution_by_borough(spark, city, temp_category=HOT, precip_category="Dry"), [("Queens", 1, 1, 4.0)])
-    assert_rows(dashboard.sliced_type_totals(spark, city, None, HOT, None), [("Noise", 2, 1, 2 / 3), ("Leak", 1, 1, 1 / 3)])
+    weekdays = dashboard.complaints_by_weekday(spark, city, temp_category=WARM)
+    assert_rows(weekdays, [("Queens", "Thursday", 4, 1, 1, 1.0, True)])
+    resolution = dashboard.resolution_by_borough(spark, city, temp_category=HOT, precip_category="Dry")
+    assert_rows(resolution, [("Queens", 1, 1, 4.0)])
+    types = dashboard.sliced_type_totals(spark, city, None, HOT, None)
+    assert_rows(types, [("Noise", 2, 1, 2 / 3), ("Leak", 1, 1, 1 / 3)])
     assert_rows(dashboard.daily_trend(spark, city, borough="Bronx"), [])
