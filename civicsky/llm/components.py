@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from civicsky.operators.skew import as_lookup
-from civicsky.scratch import materialize
+from civicsky.operators.skew import look_up
+from civicsky.scratch import materialize, materialize_counted
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,14 +17,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest("doc_id", "other").alias("high"), F.least("doc_id", "other").alias("low"))
     edges = edges.where(F.col("high") != F.col("low"))
     while True:
-        parents = as_lookup(edges.groupBy("high").agg(F.min("low")))
+        parents, count = materialize_counted(edges.groupBy("high").agg(F.min("low")))
+        for end in ("high", "low"):
+            edges = look_up(edges, parents.toDF(end, f"{end}_parent"), [end], lookup_rows=count)
         high_parent, low_parent = F.col("high_parent"), F.coalesce("low_parent", "low")
         to_parent = F.col("low") == high_parent
         progress = Observation()
         edges = materialize(
-            edges.join(parents.toDF("high", "high_parent"), "high", "left")
-            .join(parents.toDF("low", "low_parent"), "low", "left")
-            .select(
+            edges.select(
                 F.when(to_parent, F.col("high")).otherwise(F.greatest(high_parent, low_parent)).alias("high"),
                 F.least(high_parent, low_parent).alias("low"),
                 (~to_parent | F.col("low_parent").isNotNull()).alias("moved"),

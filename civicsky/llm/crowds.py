@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicsky.llm.components import connected_components, with_components
-from civicsky.operators.skew import as_lookup, broadcast_if_small
+from civicsky.operators.skew import broadcast_if_small, hot_keys, join_salted, with_group_facts
 from civicsky.scratch import materialize, materialize_counted
 
 FIRST_PIVOTS = 4
@@ -18,18 +18,16 @@ PIVOT_GROWTH = 16
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The distinct `pairs` (doc_id, other) whose full `sets` (doc_id, shingles) are similar enough."""
-    pairs = pairs.select(F.greatest("doc_id", "other").alias("doc_id"), F.least("doc_id", "other").alias("other"))
+    """The distinct `pairs` (doc_id, other) whose full `sets` (doc_id, shingles) are similar enough.
+
+    A pivot, which may be in a large share of all pairs, must be the `other`.
+    """
+    pairs = materialize(pairs.where(F.col("doc_id") != F.col("other")).distinct())
+    others = sets.toDF("other", "other_shingles")
+    both = join_salted(pairs.join(sets, "doc_id"), others, "other", hot_keys(pairs, "other"), salt_by="doc_id")
     overlap = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
     sizes = F.size("shingles").cast("long") + F.size("other_shingles")
-    return (
-        pairs.where(F.col("doc_id") != F.col("other"))
-        .distinct()
-        .join(sets, "doc_id")
-        .join(sets.toDF("other", "other_shingles"), "other")
-        .where((100 + percent) * overlap >= percent * sizes)
-        .select("doc_id", "other")
-    )
+    return both.where((100 + percent) * overlap >= percent * sizes).select("doc_id", "other")
 
 
 def settle_crowds(sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
@@ -56,7 +54,7 @@ def _early_shingles(sets: DataFrame, components: DataFrame, percent: int) -> Dat
     crossing = shingles.groupBy("shingle").agg(F.count("*").alias("count"), _is_mixed()).where("mixed")
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")
     return (
-        shingles.join(as_lookup(crossing), "shingle")
+        with_group_facts(shingles, crossing, "shingle")
         .withColumn("rest", F.dense_rank().over(commonest_first).cast("long"))
         .where(100 * F.col("rest") >= percent * F.col("size"))
         .withColumn("room", F.floor(F.col("rest") * (100 + percent) / percent) - F.col("size"))
@@ -75,8 +73,8 @@ def _still_open(postings: DataFrame, components: DataFrame) -> DataFrame:
         F.max(F.struct(slack.alias("slack"), "doc_id")).alias("best"),
         _is_mixed(),
     )
-    groups = as_lookup(groups.where(F.col("mixed") & (F.col("best.slack") >= 0)))
-    return labelled.join(groups, "shingle").where(
+    groups = groups.where(F.col("mixed") & (F.col("best.slack") >= 0))
+    return with_group_facts(labelled, groups, "shingle").where(
         (F.col("room") >= F.col("least_size")) & (F.col("size") <= F.col("most_room"))
     )
 
@@ -94,7 +92,7 @@ def _is_pivot(n_pivots: int) -> Column:
 def _pairs(pivots: DataFrame, postings: DataFrame) -> DataFrame:
     pivots = pivots.select("shingle", F.struct("doc_id", "component_id", "size", "room").alias("pivot"))
     return (
-        postings.join(pivots, "shingle")
+        join_salted(postings, pivots, "shingle", hot_keys(postings, "shingle"), salt_by="doc_id")
         .where(F.col("component_id") != F.col("pivot.component_id"))
         .where((F.col("size") <= F.col("pivot.room")) & (F.col("pivot.size") <= F.col("room")))
         .select("doc_id", F.col("pivot.doc_id").alias("other"))

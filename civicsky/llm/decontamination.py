@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicsky.operators.skew import as_lookup
+from civicsky.operators.skew import as_lookup, hot_keys, join_salted
 from civicsky.scratch import ScratchScope, materialize, materialize_counted
 
 # Words are runs of ASCII letters and digits and of all non-ASCII characters.
@@ -56,8 +56,7 @@ def measure_contamination(docs: DataFrame, benchmark: DataFrame, matching: Match
         passages = materialize(_passages(benchmark, matching))
         hits = materialize(_occurrences(docs, passages, matching))
         items = (
-            hits.select("doc_id", "passage_id").distinct()
-            .join(passages.select("passage_id", "item_id"), "passage_id")
+            _with_passages(hits.select("doc_id", "passage_id").distinct(), passages.select("passage_id", "item_id"))
             .groupBy(F.col("doc_id").alias("hit_id"))
             .agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
         )
@@ -112,12 +111,17 @@ def _occurrences(docs: DataFrame, passages: DataFrame, matching: Matching) -> Da
     )
     windows = _join_in_blocks(corpus, _prefixes(shingles, frequencies, matching), _fitting_windows)
     return (
-        windows.join(passages, "passage_id")
+        _with_passages(windows, passages)
         .where(_window_contains_passage(matching))
         .select("doc_id", "passage_id", "start", (F.col("start") + F.size("words")).alias("end"))
     )
 
 
+def _with_passages(found: DataFrame, passages: DataFrame) -> DataFrame:
+    """Join by passage_id; a passage that a large share of the documents hold is spread over the tasks."""
+    return join_salted(found, passages, "passage_id", hot_keys(found, "passage_id"), salt_by="doc_id")
+
+
 def _shingles(words: str) -> Column:
     starts = F.sequence(F.lit(1), F.size(words) - F.col("width") + 1)
     return F.transform(starts, lambda start: F.slice(words, start, F.col("width")))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from civicsky.llm.tasks import ship_library, text_or_empty
 from civicsky.llm.words import WORD
 from civicsky.operators.ordering import number_rows
-from civicsky.operators.skew import as_lookup
+from civicsky.operators.skew import as_lookup, with_group_facts
 from civicsky.scratch import ScratchScope, materialize
 
 # Documents that meet in one node of the reduction tree.
@@ -50,11 +50,11 @@ def plan_mix(
         size = F.regexp_count(text_or_empty(), F.lit(WORD))
         sized = materialize(docs.groupBy("doc_id", "source").agg(F.sum(size).alias("size")))
         sources = materialize(_weighted_sources(sized, weights))
-        targets = as_lookup(sources.withColumn("target", _target(sources, total_share, max_repeats)))
+        targets = sources.withColumn("target", _target(sources, total_share, max_repeats))
 
         expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
         lot = F.xxhash64("doc_id", "source", F.lit(seed))
-        leaves = sized.join(targets, F.col("source").eqNullSafe(F.col("name"))).select(
+        leaves = with_group_facts(sized.select("*", _source_key()), targets, "key").select(
             *sized.columns,
             "source_size",
             "target",
@@ -76,14 +76,15 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return docs.join(taken, same).select(F.inline(copies))
 
 
+def _source_key() -> Column:
+    """The source as a join key that is never null."""
+    return F.to_json(F.struct("source")).alias("key")
+
+
 def _weighted_sources(sized: DataFrame, weights: DataFrame) -> DataFrame:
-    sources = sized.groupBy(F.col("source").alias("name")).agg(
-        F.sum("size").alias("source_size"), F.count("*").alias("n_docs")
-    )
-    given = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
-    return sources.join(given, F.col("name").eqNullSafe(F.col("source")), "left").select(
-        *sources.columns, F.greatest("weight", F.lit(0.0)).alias("weight")
-    )
+    sources = sized.groupBy(_source_key()).agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
+    given = weights.groupBy(_source_key()).agg(F.sum("weight").cast("double").alias("weight"))
+    return sources.join(given, "key", "left").withColumn("weight", F.greatest("weight", F.lit(0.0)))
 
 
 def _target(sources: DataFrame, total_share: float, max_repeats: int) -> Column:

@@ -13,7 +13,7 @@ from civicsky.llm.components import connected_components, with_components
 from civicsky.llm.crowds import settle_crowds, verified
 from civicsky.llm.minhash import CirculantMinHash
 from civicsky.llm.tasks import per_text
-from civicsky.operators.skew import as_lookup, broadcast_if_small
+from civicsky.operators.skew import as_lookup, broadcast_if_small, with_group_facts
 from civicsky.scratch import ScratchScope, materialize, materialize_counted
 
 # A bucket with more members than this is crowded.
@@ -57,10 +57,10 @@ def drop_near_duplicates(
 
 def _components(docs: DataFrame, sketches: DataFrame, percent: int, minhash: CirculantMinHash) -> DataFrame:
     usable = sketches.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
-    copies = usable.join(_shared(usable, "digest"), "digest", "left")
+    copies = with_group_facts(usable, _shared(usable, "digest"), "digest", "left")
     distinct = copies.where(F.col("other").isNull() | (F.col("other") == F.col("doc_id")))
     postings = distinct.select("doc_id", "size", F.explode("buckets").alias("bucket"))
-    members = materialize(postings.join(_shared(postings, "bucket"), "bucket"))
+    members = materialize(with_group_facts(postings, _shared(postings, "bucket"), "bucket"))
 
     full_set = per_text(docs.sparkSession, minhash.full_sets, "shingles array<long>")
     candidates = docs.select("doc_id", "text").join(as_lookup(members.select("doc_id").distinct()), "doc_id", "semi")
@@ -80,7 +80,7 @@ def _components(docs: DataFrame, sketches: DataFrame, percent: int, minhash: Cir
 def _shared(rows: DataFrame, key: str) -> DataFrame:
     """The values of `key` that several rows have, with their `count` and the smallest doc_id as `other`."""
     groups = rows.groupBy(key).agg(F.count("*").alias("count"), F.min("doc_id").alias("other"))
-    return as_lookup(groups.where(F.col("count") > 1))
+    return groups.where(F.col("count") > 1)
 
 
 def _small_bucket_pairs(members: DataFrame, percent: int) -> DataFrame:
@@ -98,4 +98,4 @@ def _in_mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
         .agg((F.min("component_id") != F.max("component_id")).alias("mixed"))
         .where("mixed")
     )
-    return members.join(as_lookup(mixed), "bucket", "semi").select("doc_id").distinct()
+    return with_group_facts(members, mixed, "bucket").select("doc_id").distinct()

@@ -4,7 +4,6 @@ Every document feeds quantile sketches of its signals. Its group's quartiles the
 outside one is rejected. Fences, unlike a cut at some percentile, reject nothing where nothing stands out.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from civicsky.llm import sketches
 from civicsky.llm.tasks import per_text
 from civicsky.llm.text_measures import MEASURES, measure_texts
-from civicsky.operators.skew import as_lookup
+from civicsky.operators.skew import as_lookup, with_group_facts
 from civicsky.scratch import materialize
 
 # Documents this short or this repetitive fail whatever their group is like, and do not shape its fences.
@@ -60,15 +59,15 @@ def judge_quality(docs: DataFrame, reach: float = 3.0, min_group_docs: int = 30)
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     measured = materialize(
         docs.select("doc_id", "lang", "source", F.xxhash64("text").alias("text_hash"), measures.alias("measures"))
-        .select("doc_id", F.struct("lang", "source").alias("group"), "text_hash", "measures.*")
+        .select("doc_id", "text_hash", "measures.*", _key("group", "lang", "source"), _key("language", "lang"))
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
     )
     failed = F.array_compact(F.array(*(F.when(_is_outside(signal, reach), signal.name) for signal in SIGNALS)))
     return (
-        measured.join(as_lookup(_group_quartiles(measured, min_group_docs)), "group", "left")
+        with_group_facts(measured, _group_quartiles(measured, min_group_docs), "group", "left")
         .withColumn("failed_signals", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_signals") == 0))
-        .drop("group", "quartiles")
+        .drop("group", "language", "quartiles")
     )
 
 
@@ -80,31 +79,36 @@ def keep_good_quality(docs: DataFrame, reach: float = 3.0, min_group_docs: int =
     return docs.join(rejected, same, "left_anti")
 
 
+def _key(name: str, *columns: str) -> Column:
+    """The columns as one join key that is never null."""
+    return F.to_json(F.struct(*columns)).alias(name)
+
+
 def _group_quartiles(measured: DataFrame, min_group_docs: int) -> DataFrame:
     """For each `group`, the `quartiles` of every signal from the narrowest sketches that hold enough documents."""
     values = F.explode(F.create_map(*(part for signal in SIGNALS for part in (F.lit(signal.name), signal.value))))
     signals = measured.where(~F.col("base_failed")).select(
-        "group", F.struct("group.lang").alias("language"), F.lit(0).alias("corpus"), values.alias("signal", "value")
+        "group", "language", F.lit(0).alias("corpus"), values.alias("signal", "value")
     )
     levels = ["group", "language", "corpus"]
     finest = materialize(sketches.sketch(signals, [*levels, "signal"], "value"))
 
     groups = finest.select(*levels).distinct()
     for level in levels:
-        groups = groups.join(_quartiles(finest, [level]).toDF(level, f"{level}_docs", f"of_{level}"), level)
+        groups = groups.join(_quartiles(finest, level).toDF(level, f"{level}_docs", f"of_{level}"), level)
     large_enough = (F.when(F.col(f"{level}_docs") >= min_group_docs, F.col(f"of_{level}")) for level in levels)
     return groups.select("group", F.coalesce(*large_enough, "of_corpus").alias("quartiles"))
 
 
-def _quartiles(finest: DataFrame, keys: Sequence[str]) -> DataFrame:
-    per_signal = [*keys, "signal"]
+def _quartiles(finest: DataFrame, level: str) -> DataFrame:
+    per_signal = [level, "signal"]
     found = sketches.quantiles(sketches.merge(finest, per_signal), per_signal, {"lower": 0.25, "upper": 0.75})
 
     def of(signal: Signal) -> Column:
         own = F.col("signal") == signal.name
         return F.struct(*(F.max(F.when(own, F.col(name))).alias(name) for name in ("lower", "upper")))
 
-    return found.groupBy(*keys).agg(F.max("count"), F.struct(*(of(signal).alias(signal.name) for signal in SIGNALS)))
+    return found.groupBy(level).agg(F.max("count"), F.struct(*(of(signal).alias(signal.name) for signal in SIGNALS)))
 
 
 def _is_outside(signal: Signal, reach: float) -> Column:

@@ -15,7 +15,7 @@ ODD_TEXTS = [
     "one",
     "ONE",
     "  Tab\tand\r\nbreak  ",
-    "no break   İstanbul ΟΔΟΣ Straße é ́x 𝒳😀 \x00 \x1c",
+    "no\u00a0break \u2003 İstanbul ΟΔΟΣ Straße e\u0301 \u0301x 𝒳😀 \x00 \x1c",
     "12345 !!! ...",
     "x" * 30_000,
     "again " * 60,

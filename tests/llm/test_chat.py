@@ -4,7 +4,6 @@ import hashlib
 import random
 from collections import defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -20,7 +19,8 @@ def conversations(spark, rows):
 
 
 def windows_of(spark, rows):
-    return chat.format_conversations(with_clashing_columns(conversations(spark, rows)), queries.standard_encoder(), BUDGET)
+    turns = with_clashing_columns(conversations(spark, rows))
+    return chat.format_conversations(turns, queries.standard_encoder(), BUDGET)
 
 
 def hostile_texts(count):
@@ -45,8 +45,8 @@ def test_escaping_is_reversible_and_leaves_no_control_string(spark):
 def test_every_turn_and_every_answer_is_read_back_exactly_once(spark):
     chance, roles = random.Random(0), ["user", "assistant"] * 3 + ["system", None, "to[TEXT]ol\n"]
     texts = ODD_TEXTS + hostile_texts(800)
-    rows = [(chance.choice([1, 1, 1, 2, None]), turn, chance.choice(roles), text) for turn, text in enumerate(texts, -9)]
-    rows += [(3, 0, "assistant", "twice"), (3, 0, "assistant", "twice"), (3, 0, "user", "tie"), (3, None, "user", "end")]
+    rows = [(chance.choice([1, 1, 1, 2, None]), n, chance.choice(roles), text) for n, text in enumerate(texts, -9)]
+    rows += [(3, 0, "assistant", "twice")] * 2 + [(3, 0, "user", "tie"), (3, None, "user", "end")]
     expected = defaultdict(list)
     for conv_id, _, role, text in rows:
         expected[conv_id].append((role or "", text or ""))
@@ -60,7 +60,7 @@ def test_every_turn_and_every_answer_is_read_back_exactly_once(spark):
 
 
 def test_windows_fit_the_budget_and_repeat_the_system_turn_and_history_across_sections(spark):
-    turns = [(1, turn, ("assistant", "user")[turn % 2], f"turn {turn}") for turn in range(1, 2 * chat.SECTION_TURNS + 9)]
+    turns = [(1, n, ("assistant", "user")[n % 2], f"turn {n}") for n in range(1, 2 * chat.SECTION_TURNS + 9)]
     windows = chat.read_windows(windows_of(spark, [(1, 0, "system", "be brief"), *turns]))
     context = chat_template.parse_turns(F.expr("left(text, context_chars)"))
     first, *later = windows.withColumn("context", context).orderBy("section", "window").collect()
@@ -78,7 +78,8 @@ def test_windows_fit_the_budget_and_repeat_the_system_turn_and_history_across_se
 def test_a_turn_beyond_the_budget_is_kept_whole_and_flagged(spark):
     rows = [(1, 0, "user", "hello"), (1, 1, "assistant", "word " * 500), (1, 2, "user", "thanks")]
     windows = chat.read_windows(windows_of(spark, rows)).orderBy("window").collect()
-    assert [(window.over_budget, window.targets) for window in windows] == [(False, []), (True, ["word " * 500]), (False, [])]
+    assert [window.over_budget for window in windows] == [False, True, False]
+    assert [window.targets for window in windows] == [[], ["word " * 500], []]
 
 
 def test_an_empty_table(spark):

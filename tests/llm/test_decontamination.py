@@ -1,8 +1,6 @@
 import random
 import re
 
-import pytest
-
 from civicsky.llm import decontamination
 from civicsky.llm.decontamination import Matching, drop_contaminated, measure_contamination
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, lowered, prose, with_clashing_columns
@@ -39,8 +37,8 @@ def brute_force(text, items, matching):
     return len(words), hit, sorted(found)
 
 
-@pytest.mark.parametrize("matching, block_rows", [(Matching(), 10**6), (Matching(6, 2, 60, 1), 100)])
-def test_findings_equal_brute_force(spark, monkeypatch, matching, block_rows):
+def test_findings_equal_brute_force(spark, monkeypatch, large):
+    matching, block_rows = (Matching(6, 2, 60, 1), 100) if large else (Matching(), 10**6)
     monkeypatch.setattr(decontamination, "BLOCK_ROWS", block_rows)
     chance = random.Random(0)
     items = [*enumerate(" ".join(chance.choices("ab", k=size)) for size in (9, 10, 11, 16))]

@@ -39,7 +39,8 @@ def test_texts_without_a_letter_are_undetermined(spark, classifier):
 def test_training_ignores_ids_order_and_repeats(spark, classifier):
     shuffled = documents(spark, [(None, text, lang) for _, text, lang in LABELLED[::-1] * 2], partitions=5)
     again = language_id.train_language_classifier(with_clashing_columns(shuffled), max_examples=45, steps=200)
-    assert all(np.array_equal(values, classifier.network.weights[name]) for name, values in again.network.weights.items())
+    for name, values in again.network.weights.items():
+        assert np.array_equal(values, classifier.network.weights[name])
 
 
 def test_filtering_keeps_rows_as_they_are(spark, classifier):

@@ -38,7 +38,8 @@ def test_counts_and_unigram_scores_equal_brute_force(spark, monkeypatch, shortli
 
 def test_word_order_is_learned(spark):
     chance, phrases = random.Random(0), [" ".join(prose(seed, 4)) for seed in range(15)]
-    model = language_model.train_language_model(documents(spark, [(n, chance.choices(phrases, k=200)) for n in range(200)]))
+    corpus = documents(spark, [(n, chance.choices(phrases, k=200)) for n in range(200)])
+    model = language_model.train_language_model(corpus)
     natural = " ".join(phrases).split()
     scores = by_id(language_model.score_texts(documents(spark, [(0, natural), (1, natural[::-1])]), model))
     assert scores[0]["base_score"] == pytest.approx(scores[1]["base_score"])
@@ -46,8 +47,9 @@ def test_word_order_is_learned(spark):
 
 
 def test_held_out_documents_score_better_than_under_unigrams(spark, typical):
-    held_out = queries.language_model_scores(spark, typical).where("held_out").groupBy().sum("score", "base_score").first()
-    assert held_out[0] > held_out[1]
+    held_out = queries.language_model_scores(spark, typical).where("held_out")
+    score, base_score = held_out.groupBy().sum("score", "base_score").first()
+    assert score > base_score
 
 
 def test_the_probabilities_of_all_tokens_add_up_to_one():
@@ -79,4 +81,5 @@ def test_the_gradient_is_that_of_the_noise_contrastive_loss():
 def test_null_ids_repeated_rows_and_no_rows(spark):
     model = language_model.train_language_model(documents(spark, []))
     assert language_model.score_texts(documents(spark, []), model).count() == 0
-    assert language_model.score_texts(documents(spark, [(None, "a")] * 2), model).collect() == [(None, 2, 0, 0, 0, 1)] * 2
+    scores = language_model.score_texts(documents(spark, [(None, "a")] * 2), model)
+    assert scores.collect() == [(None, 2, 0, 0, 0, 1)] * 2

@@ -17,7 +17,7 @@ def test_weights_cycle_over_sources_in_code_point_order_with_null_last(spark):
     assert dict(mixing.cyclic_weights(docs, (5, 2, 1)).collect()) == {"Z": 5, "a": 2, "b": 1, "é": 5, None: 2}
 
 
-def test_the_excess_of_full_sources_is_shared_again(spark):
+def test_the_excess_of_full_sources_is_shared_again(spark, large):
     sizes = {"a": 10, "b": 40, "c": 150, "wordless": 0, "unweighted": 40}
     docs = documents(spark, [(n, "w " * size, "en", source) for n, (source, size) in enumerate(sizes.items())])
     given = weights(spark, [("a", 50.0), ("b", 2.0), ("c", 1.0), ("wordless", 9.0), ("absent", 9.0)])

@@ -42,8 +42,8 @@ def hard_texts():
     return texts
 
 
-@pytest.mark.parametrize("percent, small_bucket", [(85, 8), (80, 1)])
-def test_groups_equal_brute_force(spark, monkeypatch, percent, small_bucket):
+def test_groups_equal_brute_force(spark, monkeypatch, large):
+    percent, small_bucket = (85, 8) if large else (80, 1)
     monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", small_bucket)
     monkeypatch.setattr(crowds, "FIRST_PIVOTS", small_bucket / 2)
     texts = hard_texts()

@@ -70,12 +70,13 @@ def test_context_words_move_the_score_of_certain_spans(spark):
 
 
 def test_masking_merges_overlaps_and_keeps_all_other_characters(spark):
-    assert masked(spark, "﻿😀 a@10.0.0.1.org﻿ 𝒳 1.1.1.1") == ["﻿😀 [EMAIL]﻿ 𝒳 [IP]"]
+    assert masked(spark, "\ufeff😀 a@10.0.0.1.org\ufeff 𝒳 1.1.1.1") == ["\ufeff😀 [EMAIL]\ufeff 𝒳 [IP]"]
 
 
 def test_very_long_runs_and_very_many_spans(spark):
     runs = ["1" * 300_000, "1 " * 150_000, "a" * 300_000 + "@", "+1" + "(" * 300_000]
-    assert masked(spark, *runs, "a@" + "b." * 100_000, "é a@b.c " * 20_000) == [*runs, "[EMAIL].", "é [EMAIL] " * 20_000]
+    texts = [*runs, "a@" + "b." * 100_000, "é a@b.c " * 20_000]
+    assert masked(spark, *texts) == [*runs, "[EMAIL].", "é [EMAIL] " * 20_000]
 
 
 def test_null_ids_repeated_rows_clashing_columns_and_no_rows(spark):

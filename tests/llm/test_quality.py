@@ -38,7 +38,7 @@ def test_measures_equal_brute_force(spark):
         assert not (found[doc_id]["kept"] and expected["base_failed"])
 
 
-def test_the_same_text_passes_where_it_is_usual_and_small_groups_borrow_wider_sketches(spark):
+def test_the_same_text_passes_where_it_is_usual_and_small_groups_borrow_wider_sketches(spark, large):
     rows = [
         *((n, prose(n, 120), "en", "news") for n in range(150)),
         *((n, markup(n), "en", "markup") for n in range(200, 240)),
@@ -57,7 +57,8 @@ def test_the_same_text_passes_where_it_is_usual_and_small_groups_borrow_wider_sk
 
 def test_verdicts_agree_with_the_quality_labels(spark, typical):
     judged = queries.quality_verdicts(spark, typical).join(queries.read_table(spark, typical, "labels"), "doc_id")
-    kept = dict(judged.where("NOT base_failed").selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    verdicts = judged.where("NOT base_failed").selectExpr("quality", "int(kept)")
+    kept = dict(verdicts.groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.98 and kept[0] < 0.1
 
 

@@ -40,7 +40,8 @@ def test_documents_come_back_as_the_tokenizer_encodes_them(spark, tmp_path, sett
 def test_any_sequence_is_read_without_a_copy(spark, tmp_path):
     text = " ".join(prose(1, 200))
     ids = [*plain_ids(WORD_LEVEL, [text])[0], 1]
-    manifest = write_token_files(documents(spark, [(7, text)]), str(tmp_path), Encoder(tokenizer_file(WORD_LEVEL)), LAYOUT)
+    encoder = Encoder(tokenizer_file(WORD_LEVEL))
+    manifest = write_token_files(documents(spark, [(7, text)]), str(tmp_path), encoder, LAYOUT)
     with TokenShard(str(tmp_path / manifest.first().file)) as shard:
         allocated = pa.total_allocated_bytes()
         ninth, last, rest = shard[9], shard[-1], len(ids) % 16
