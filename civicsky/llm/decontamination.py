@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from civicsky.operators.skew import as_lookup, hot_keys, join_salted
 from civicsky.scratch import ScratchScope, materialize, materialize_counted
 
-# Words are runs of ASCII letters and digits and of all non-ASCII characters.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# All ASCII characters but letters and digits part words. Java tests a list of them faster than ranges.
+SEPARATORS = "[" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 # Rows of a few numbers that are broadcast at once. A larger benchmark is matched in several blocks.
 BLOCK_ROWS = 4_000_000
@@ -62,7 +62,7 @@ def measure_contamination(docs: DataFrame, benchmark: DataFrame, matching: Match
         )
         findings = _covered_words(hits).join(items, F.col("doc_id").eqNullSafe(F.col("hit_id")))
         findings = scope.keep(findings.drop("doc_id"))
-    sizes = docs.select("doc_id", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"))
+    sizes = docs.select("doc_id", F.array_size(_split(F.col("text"))).cast("long").alias("n_words"))
     return sizes.join(findings, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left").select(
         "doc_id",
         *(F.coalesce(name, F.lit(0)).alias(name) for name in ("n_words", "n_hit")),
@@ -80,7 +80,11 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def _words() -> Column:
     lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words")
+    return _split(lowered).alias("words")
+
+
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(text, SEPARATORS), "")
 
 
 def _passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
