@@ -43,6 +43,7 @@ SIGNALS = (
     Signal("symbols", "n_symbols", "word_chars", 0.04),
     Signal("letterless_words", "n_letterless_words", "n_words", 0.15),
     Signal("capital_words", "n_capital_words", "n_words", 0.2),
+    Signal("echoed_words", "n_echo_words", "n_words", 0.15),
     Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.3),
     Signal("repeated_words", "n_repeat_words", "n_words", 0.25),
 )

@@ -12,7 +12,7 @@ REPEAT_WORDS = 8
 
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "n_lines long, n_letterless_words long, n_capital_words long"
+    "n_lines long, n_letterless_words long, n_capital_words long, n_echo_words long"
 )
 
 
@@ -33,6 +33,7 @@ def measure_texts(texts: pa.Array) -> Columns:
         "n_lines": n_lines,
         "n_letterless_words": summed(pc.invert(pc.match_substring_regex(words.vocabulary, r"\pL"))),
         "n_capital_words": summed(pc.utf8_is_upper(words.vocabulary)),
+        "n_echo_words": _count_echoes(words),
     }
 
 
@@ -47,6 +48,13 @@ def _count_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.bincount(owner, minlength=len(texts)), np.bincount(distinct, minlength=len(texts))
 
 
+def _count_echoes(words: Words) -> np.ndarray:
+    """The words that are followed by themselves."""
+    starts = window_starts(words.offsets, 2)
+    echoed = starts[words.ids[starts] == words.ids[starts + 1]]
+    return np.diff(np.searchsorted(echoed, words.offsets))
+
+
 def _count_repeated_words(words: Words) -> np.ndarray:
     """The words inside windows that occur more than once in their text, going by 64-bit fingerprints."""
     starts = window_starts(words.offsets, REPEAT_WORDS)

@@ -21,6 +21,7 @@ def brute_force(text):
         "n_symbols": len(re.findall("[#*$%&|<>]", text or "")),
         "n_dup_lines": len(lines) - len(set(lines)),
         "n_repeat_words": len(repeated),
+        "n_echo_words": sum(word == after for word, after in zip(words, words[1:])),
         "base_failed": len(words) < 20 or 100 * len(repeated) > 30 * len(words),
     }
 
