@@ -25,8 +25,8 @@ from civicsky.session import shuffle_partitions
 # Suffixes per group; at depth 20 they take 24 MB.
 GROUP_SUFFIXES = 250_000
 
-# The top of the tree is broadcast and has no more prefixes than this, at 8 bytes each.
-MAX_SPLIT_PREFIXES = 4_000_000
+# The top of the tree is planned on the driver from at most this many suffixes, and then broadcast.
+MAX_SAMPLED_SUFFIXES = 1_000_000
 
 # Groups are built in this many turns, so that only a part of the suffixes is in the shuffle at a time.
 WAVES = 4
@@ -41,8 +41,8 @@ _ORIGIN_COLUMNS = "doc_id long, variant int, position int"
 class PrefixPartition:
     """Sends equal suffixes to the same one of `n_groups` groups.
 
-    `split` holds the sorted fingerprints of the prefixes that are lengthened. Where its size limit
-    leaves subtrees too large, each is dealt over `spread` groups by the rest of its suffixes.
+    `split` holds the sorted fingerprints of the prefixes that are lengthened. Where the sample is too
+    coarse to make subtrees small enough, each is dealt over `spread` groups by the rest of its suffixes.
     """
 
     split: np.ndarray
@@ -96,21 +96,29 @@ def plan_partition(passages: DataFrame, depth: int) -> PrefixPartition:
     total = passages.agg(F.sum(F.size("symbols") - depth + 1)).first()[0] or 0
     n_groups = max(math.ceil(total / GROUP_SUFFIXES), WAVES * shuffle_partitions(passages.sparkSession))
     n_subtrees = n_groups * _SUBTREES_PER_GROUP
-    # At each length, fewer than n_subtrees / spread prefixes can exceed their share.
-    spread = math.ceil(n_subtrees * depth / MAX_SPLIT_PREFIXES)
+    spread = math.ceil(n_subtrees * _SAMPLES_PER_SUBTREE / MAX_SAMPLED_SUFFIXES)
     stride = max(math.ceil(total * spread / (n_subtrees * _SAMPLES_PER_SUBTREE)), 1)
 
-    def sampled_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for symbols, starts, origins in _suffix_slices(batches, depth):
             starts = starts[_lengthen(scramble(origins["doc_id"]), origins["position"]) % stride == 0]
-            prefixes = np.zeros(len(starts), np.uint64)
-            for step in range(depth):
-                prefixes = _lengthen(prefixes, symbols[starts + step])
-                yield {"prefix": prefixes.view(np.int64)}
-
-    counts = map_batches(passages, sampled_prefixes, "prefix long").groupBy("prefix").count()
-    crowded = counts.where(F.col("count") > _SAMPLES_PER_SUBTREE).limit(MAX_SPLIT_PREFIXES).toArrow()
-    return PrefixPartition(np.sort(crowded["prefix"].to_numpy().view(np.uint64)), n_groups, spread)
+            yield {"label": list(sliding_window_view(symbols, depth)[starts])}
+
+    sampled = map_batches(passages, sample, "label array<int>").limit(MAX_SAMPLED_SUFFIXES).toArrow()
+    labels = sampled["label"].combine_chunks().flatten().to_numpy().reshape(-1, depth)
+    return PrefixPartition(_crowded_prefixes(labels), n_groups, spread)
+
+
+def _crowded_prefixes(labels: np.ndarray) -> np.ndarray:
+    """Lengthen prefixes word by word for as long as they start more sampled suffixes than a subtree may have."""
+    growing, prefixes, crowded = np.arange(len(labels)), np.zeros(len(labels), np.uint64), []
+    for symbols in labels.T:
+        prefixes = _lengthen(prefixes, symbols[growing])
+        distinct, which, counts = np.unique(prefixes, return_inverse=True, return_counts=True)
+        too_many = counts > _SAMPLES_PER_SUBTREE
+        crowded.append(distinct[too_many])
+        growing, prefixes = growing[too_many[which]], prefixes[too_many[which]]
+    return np.sort(np.concatenate(crowded))
 
 
 def build_subtrees(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -20,9 +20,9 @@ def brute_force(texts, width):
         yield removed, [word for place, word in enumerate(words) if place not in removed]
 
 
-@pytest.mark.parametrize("width, max_prefixes", [(20, 10**6), (7, 300), (1, 10**6)])
-def test_removed_words_equal_brute_force(spark, monkeypatch, width, max_prefixes):
-    monkeypatch.setattr(suffix_trees, "MAX_SPLIT_PREFIXES", max_prefixes)
+@pytest.mark.parametrize("width, max_samples", [(20, 10**6), (7, 300), (1, 10**6)])
+def test_removed_words_equal_brute_force(spark, monkeypatch, width, max_samples):
+    monkeypatch.setattr(suffix_trees, "MAX_SAMPLED_SUFFIXES", max_samples)
     chance, passage = random.Random(0), prose(0, 55)
     planted = [prose(n, 30) + passage[n % 40 : n % 40 + 15 + n % 9] + prose(-n - 100, n % 4) for n in range(1, 60)]
     repetitive = [chance.choices("ab", [9, 1], k=200) for _ in range(10)]
