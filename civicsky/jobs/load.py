@@ -61,7 +61,7 @@ def load_complaints(
     with ScratchScope():
         landing = land_pages(warehouse, pages)
         records = complaint_feed.records(landing.parsed, lookback_days)
-        return append_records(warehouse, RAW_COMPLAINTS, records, landing, notes)
+        return append_records(warehouse.table(RAW_COMPLAINTS), records, landing, notes)
 
 
 def load_weather(
@@ -75,7 +75,7 @@ def load_weather(
     with ScratchScope():
         landing = land_responses(warehouse, responses, stations)
         records = weather_feed.records(landing.parsed, lookback_days)
-        return append_records(warehouse, RAW_WEATHER, records, landing, notes)
+        return append_records(warehouse.table(RAW_WEATHER), records, landing, notes)
 
 
 def land_pages(warehouse: Warehouse, pages: DataFrame) -> Landing:
@@ -87,17 +87,13 @@ def land_responses(warehouse: Warehouse, responses: DataFrame, stations: DataFra
     return _land(warehouse.table(RESPONSE_LOG), parsed, "response_id")
 
 
-def append_records(
-    warehouse: Warehouse, table_name: str, records: DataFrame, landing: Landing, notes: Notes = None
-) -> LoadReport:
+def append_records(table: Table, records: DataFrame, landing: Landing, notes: Notes = None) -> LoadReport:
     """Append records of a landing, with new ids that rise with the request and the position in its answer."""
-    table = warehouse.table(table_name)
     first_id = _next_ingest_id(table)
     numbered = records.join(landing.offsets, landing.offsets.columns[:-1]).withColumn(
         "ingest_id", F.col("sum_before") + F.col("position") + first_id
     )
     written = table.append(numbered, notes, last_id=F.coalesce(F.max("ingest_id"), F.lit(first_id - 1)))
-    warehouse.follow_with_views(table_name)
     logger.info("appended %d rows to %s", written.count, table.path)
     last_id, rejected_count = written.figures["last_id"], landing.audit.figures["rejected"]
     return LoadReport(written.rows, written.count, first_id, last_id, landing.rejected, rejected_count)

@@ -5,10 +5,9 @@ refresh that stops midway therefore leaves the old mart in place and can simply
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -38,12 +37,11 @@ class MartRefresh:
     versions: KeyedTable
     weather: Table
     raw: Table | None = None
-    after_change: Callable[[], None] = lambda: None
 
     @classmethod
     def of(cls, warehouse: Warehouse) -> "MartRefresh":
         target, versions, readings, raw = map(warehouse.table, (MART, MART_VERSIONS, RAW_WEATHER, RAW_COMPLAINTS))
-        return cls(target, versions_table(versions), readings, raw, partial(warehouse.follow_with_views, MART))
+        return cls(target, versions_table(versions), readings, raw)
 
     @property
     def is_current(self) -> bool:
@@ -95,7 +93,6 @@ class MartRefresh:
             self.target.replace_where(on_days("complaint_date", days), rows, self._source_versions())
         if len(self.target.parts) > MAX_MART_PARTS:
             self.target.compact(self.target.read())
-        self.after_change()
         self.versions.compact_if_due()
         logger.info("replaced %d days of %s", len(days), self.target.path)
         return days
@@ -103,7 +100,6 @@ class MartRefresh:
     def _replace(self, current_versions: DataFrame) -> DataFrame:
         rows = mart.from_totals(mart.totals(current_versions), weather.stage(self.weather.read()))
         written = self.target.replace(rows, self._source_versions())
-        self.after_change()
         logger.info("rebuilt %s with %d rows", self.target.path, written.count)
         return written.rows
 

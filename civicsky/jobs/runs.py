@@ -65,10 +65,10 @@ def run_attempts(
 
         records = complaint_feed.records(of_pages.parsed, complaint_lookback)
         reached = records.join(stops, "attempt_id", "left").where("failed_at IS NULL OR page_id < failed_at")
-        complaints = load.append_records(warehouse, RAW_COMPLAINTS, reached, of_pages)
+        complaints = load.append_records(warehouse.table(RAW_COMPLAINTS), reached, of_pages)
 
         readings = weather_feed.records(of_weather.parsed, weather_lookback).join(stops, "attempt_id", "left_anti")
-        weather = load.append_records(warehouse, RAW_WEATHER, readings, of_weather)
+        weather = load.append_records(warehouse.table(RAW_WEATHER), readings, of_weather)
 
     run_log = warehouse.table(RUN_LOG)
     requests = of_pages.audit.rows.unionByName(of_weather.audit.rows)
@@ -132,7 +132,6 @@ def load_pending_pages(
             F.lit(report.last_id).alias("last_ingest_id"),
         )
     )
-    warehouse.follow_with_views(RUN_LOG)
     return report
 
 

@@ -7,7 +7,7 @@ version it opened and a failed write changes nothing.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
@@ -105,8 +105,9 @@ class Written:
 class Table:
     """A table as of the moment it was opened, plus the changes made through this object."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, after_commit: Callable[["Table"], None] | None = None):
         self.spark = spark
+        self._after_commit = after_commit
         self._versions = Versions(spark, path)
         self.path = self._versions.path
         self.schema: StructType | None = None
@@ -222,3 +223,5 @@ class Table:
         notes = {**self.notes, **(notes or {})}
         self._versions.commit({"schema": schema.jsonValue(), "parts": list(map(asdict, parts)), "notes": notes})
         self.schema, self.parts, self.notes = schema, parts, notes
+        if self._after_commit:
+            self._after_commit(self)

@@ -1,8 +1,9 @@
 """The tables that the jobs keep, under one folder of shared storage."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from civicsky import schemas
 from civicsky.plans import complaints, mart, views, weather
@@ -21,12 +22,27 @@ _BASE_TABLES = {
     RUN_LOG: schemas.STORED_RUN_LOG,
 }
 
-# For each table, the name of its view and what the view makes of its rows.
+
+@dataclass(frozen=True)
+class _View:
+    """A table's view: its name and what it makes of the table's rows."""
+
+    name: str
+    present: Callable[[DataFrame], DataFrame]
+
+    def show(self, table: Table) -> None:
+        views.offer(self.present(table.read()), self.name, table.path)
+
+    def follow(self, table: Table) -> None:
+        if views.source_of(table.spark, self.name) == table.path:
+            self.show(table)
+
+
 _VIEWS = {
-    RAW_COMPLAINTS: (complaints.VIEW_NAME, complaints.stage),
-    RAW_WEATHER: (weather.VIEW_NAME, weather.stage),
-    RUN_LOG: ("logged_runs", lambda log: log.select(*schemas.RUN_LOG.names)),
-    MART: (mart.VIEW_NAME, mart.served),
+    RAW_COMPLAINTS: _View(complaints.VIEW_NAME, complaints.stage),
+    RAW_WEATHER: _View(weather.VIEW_NAME, weather.stage),
+    RUN_LOG: _View("logged_runs", lambda log: log.select(*schemas.RUN_LOG.names)),
+    MART: _View(mart.VIEW_NAME, mart.served),
 }
 
 
@@ -48,8 +64,8 @@ class Warehouse:
         return self
 
     def table(self, name: str) -> Table:
-        """Open the current version of a table."""
-        return Table(self.spark, f"{self.root}/{name}")
+        """Open the current version of a table. If the session has its view, that follows each commit."""
+        return Table(self.spark, f"{self.root}/{name}", _VIEWS[name].follow if name in _VIEWS else None)
 
     def releases(self, name: str) -> Versions:
         """Open a set of files that is only ever replaced as a whole, such as an export."""
@@ -71,12 +87,5 @@ class Warehouse:
         application, call this again.
         """
         for name in tables or _VIEWS:
-            table, (view, present) = self.table(name), _VIEWS[name]
-            if table.exists:
-                views.offer(present(table.read()), view, table.path)
-
-    def follow_with_views(self, table: str) -> None:
-        """After a commit, bring the table's view up to date if the session has it from this warehouse."""
-        view, _ = _VIEWS[table]
-        if views.source_of(self.spark, view) == Folder(self.spark, f"{self.root}/{table}").uri:
-            self.register_views(table)
+            if (table := self.table(name)).exists:
+                _VIEWS[name].show(table)
