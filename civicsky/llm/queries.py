@@ -40,9 +40,9 @@ def standard_mix(docs: DataFrame) -> DataFrame:
     return mixing.plan_mix(docs, mixing.cyclic_weights(docs, (5, 2, 1)), total_share=1.5, max_repeats=2)
 
 
-def token_round_trip(docs: DataFrame) -> DataFrame:
-    """Write token files into the shared folder, and describe each document as read from them."""
-    folder = scratch_folder(docs.sparkSession, "tokens")
+def token_round_trip(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write token files, by default into the shared scratch folder, and describe each document as read from them."""
+    folder = folder or scratch_folder(docs.sparkSession, "tokens")
     token_files.write_token_files(docs, folder, standard_encoder(), Layout(END_ID))
     return token_files.read_token_files(docs.sparkSession, folder, with_ids=False).drop("shard")
 

@@ -1,6 +1,7 @@
 import pytest
 
 import corpus_pipeline
+from civicsky.llm.token_files import read_token_files
 from civicsky.scratch import materialize
 from tests.llm.corpora import documents, prose, with_clashing_columns
 
@@ -41,7 +42,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tabl
     # Of 4,500 words, the first source reaches its limit of 2,000, and the others get 1,667 and 833.
     assert [sum(doc_id % 3 == source for doc_id in kept[3]) for source in range(3)] == [20, 17, 8]
     assert kept[4] == kept[3]
-    assert sorted(corpus_pipeline.run(spark, folder).collect()) == sorted(docs.collect())
+    assert sorted(corpus_pipeline.run(spark, folder, f"{folder}/tokens").collect()) == sorted(docs.collect())
+    assert read_token_files(spark, f"{folder}/tokens").count() == len(kept[4])
 
 
 def test_no_documents_give_no_rows(spark, tables):
