@@ -31,9 +31,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.apply_mix(docs, queries.standard_mix(docs))
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Write every row, copies too, to token files; return its doc_id, start, n_tokens and ids_crc32 from them."""
-    return queries.token_round_trip(docs)
+    return queries.token_round_trip(docs, folder)
 
 
 STAGES = [
@@ -45,11 +45,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, writing each one's result as Parquet for the next to read."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`, writing each one's result as Parquet for the next to read.
+
+    The token files go to the new `token_folder`, or without one to the shared scratch folder.
+    """
     *selections, (_, output) = STAGES
     docs = queries.read_table(spark, sf_dir, "documents")
     for _, stage in selections:
         with ScratchScope() as scope:
             docs = scope.keep(stage(spark, docs, sf_dir))
-    return output(spark, docs, sf_dir)
+    return output(spark, docs, sf_dir, token_folder)
