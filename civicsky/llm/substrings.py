@@ -6,7 +6,6 @@ windows name equal anchors, which means that a window with a unique anchor canno
 All other suffixes enter the trees, and the trees alone decide what is repeated.
 """
 
-import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -19,15 +18,16 @@ from pyspark.sql import functions as F
 from civicsky.llm.suffix_trees import later_occurrences
 from civicsky.llm.tasks import Columns, map_batches, text_or_empty, text_slices
 from civicsky.llm.words import (
-    WORD,
     Words,
     as_lists,
     covered,
     flattened,
     offsets_of,
     owners,
+    totals,
     window_hashes,
     window_starts,
+    word_places,
 )
 from civicsky.scratch import ScratchScope, materialize
 from civicsky.session import overridden
@@ -105,6 +105,7 @@ def _anchors(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Columns]
 def _open_passages(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Columns]:
     """The runs of windows that are not known to be unique, with their words as symbols."""
     for batch in text_slices(batches):
+        batch = batch.filter(_has_open_windows(batch, width))
         words = Words.of(batch["text"])
         (firsts, offsets), (ends, _) = flattened(batch["firsts"]), flattened(batch["ends"])
         shift = words.offsets[owners(offsets)]
@@ -124,17 +125,23 @@ def _open_passages(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Co
         }
 
 
+def _has_open_windows(batch: pa.RecordBatch, width: int) -> np.ndarray:
+    n_unique = totals(*flattened(batch["ends"])) - totals(*flattened(batch["firsts"]))
+    return np.diff(word_places(batch["text"])[1]) - width + 1 > n_unique
+
+
 def _cut_texts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Columns]:
     for batch in text_slices(batches):
         starts, offsets = flattened(batch["starts"])
-        texts = batch["text"].to_pylist()
+        places, bounds = word_places(batch["text"])
+        texts = batch["text"].cast(pa.binary()).to_pylist()
         spans = [[] for _ in texts]
         for row in np.flatnonzero(np.diff(offsets)):
             spans[row] = _maximal_repeats(starts[offsets[row] : offsets[row + 1]], width)
-            texts[row] = _without(texts[row], spans[row])
+            texts[row] = _without(texts[row], places[bounds[row] : bounds[row + 1]], spans[row])
         yield {
             "doc_id": batch["doc_id"],
-            "n_words": Words.of(batch["text"]).counts,
+            "n_words": np.diff(bounds),
             "n_removed": [sum(end - start for start, end in ranges) for ranges in spans],
             "spans": spans,
             "text": texts,
@@ -147,8 +154,7 @@ def _maximal_repeats(starts: np.ndarray, width: int) -> list[tuple[int, int]]:
     return list(zip(starts[np.r_[True, gaps]].tolist(), (starts[np.r_[gaps, True]] + width).tolist()))
 
 
-def _without(text: str, spans: list[tuple[int, int]]) -> str:
-    """Cut out ranges of words, each with the white space after it."""
-    places = [word.start() for word in re.finditer(WORD, text)] + [len(text)]
-    cuts = [0, *(places[word] for span in spans for word in span), len(text)]
-    return "".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
+def _without(text: bytes, places: np.ndarray, spans: list[tuple[int, int]]) -> bytes:
+    """Cut out ranges of the words that start at `places`, each with the white space after it."""
+    cuts = [0, *np.append(places, len(text))[np.ravel(spans)], len(text)]
+    return b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))

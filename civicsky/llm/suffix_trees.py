@@ -77,7 +77,7 @@ def later_occurrences(passages: DataFrame, depth: int) -> DataFrame:
     def build(group: pa.Table) -> pa.Table:
         suffixes = np.frombuffer(b"".join(group["suffixes"].to_pylist()), _suffix_type(depth))
         known = np.frombuffer(b"".join(group["repeats"].to_pylist()), _ORIGIN)
-        repeats = np.concatenate([_first_and_later(suffixes)[1], known])
+        repeats = np.concatenate([_first_and_later(suffixes["origin"], suffixes["label"])[1], known])
         return pa.table({name: repeats[name] for name, _ in _ORIGIN})
 
     def wave(number: int) -> DataFrame:
@@ -126,23 +126,22 @@ def build_subtrees(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     depth = labels.shape[1]
     labels = np.ascontiguousarray(labels)
     leaves = np.argsort(labels.view(f"V{depth * labels.itemsize}").ravel(), kind="stable")
-    in_order = labels[leaves]
+    in_order = labels.take(leaves, axis=0)
     differs = in_order[1:] != in_order[:-1]
     branch_depths = np.zeros(len(leaves), np.int64)
     branch_depths[1:] = np.where(differs.any(axis=1), differs.argmax(axis=1), depth)
     return leaves, branch_depths
 
 
-def _first_and_later(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The earliest suffix under each node of full depth, and the origins of the other leaves under it."""
-    origins, labels = suffixes["origin"], suffixes["label"]
+def _first_and_later(origins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The index of the earliest suffix under each node of full depth, and the origins of the other leaves."""
     by_origin = np.lexsort([origins[name] for name, _ in reversed(_ORIGIN)])
-    order, branch_depths = build_subtrees(labels[by_origin])
+    order, branch_depths = build_subtrees(labels.take(by_origin, axis=0))
     leaves = by_origin[order]
     opens_node = branch_depths < labels.shape[1]
     first = leaves[opens_node]
-    is_later = origins[leaves] != origins[first[np.cumsum(opens_node) - 1]]
-    return suffixes[first], origins[leaves[is_later]]
+    is_later = origins.take(leaves) != origins.take(first[np.cumsum(opens_node) - 1])
+    return first, origins.take(leaves[is_later])
 
 
 def _packets(batches: Iterator[pa.RecordBatch], partition: PrefixPartition, depth: int, wave: int) -> Iterator[Columns]:
@@ -156,16 +155,16 @@ def _packets(batches: Iterator[pa.RecordBatch], partition: PrefixPartition, dept
         chosen = np.flatnonzero(groups % WAVES == wave)
         if not len(chosen):
             continue
-        suffixes = np.empty(len(chosen), _suffix_type(depth))
-        suffixes["origin"], suffixes["label"] = origins[chosen], sliding_window_view(symbols, depth)[starts[chosen]]
-        first, later = _first_and_later(suffixes)
+        origins, labels = origins.take(chosen), sliding_window_view(symbols, depth)[starts[chosen]]
+        first, later = _first_and_later(origins, labels)
 
-        groups = partition.groups(first["label"].ravel(), np.arange(len(first)) * depth, depth)
-        by_group = np.argsort(groups, kind="stable")
-        numbers, cuts = np.unique(groups[by_group], return_index=True)
+        first = first[np.argsort(groups[chosen[first]])]
+        numbers, cuts = np.unique(groups[chosen[first]], return_index=True)
+        suffixes = np.empty(len(first), _suffix_type(depth))
+        suffixes["origin"], suffixes["label"] = origins.take(first), labels.take(first, axis=0)
         yield {
             "group": numbers,
-            "suffixes": [part.tobytes() for part in np.split(first[by_group], cuts[1:])],
+            "suffixes": [part.tobytes() for part in np.split(suffixes, cuts[1:])],
             "repeats": [part.tobytes() for part in np.array_split(later, len(numbers))],
         }
 

@@ -46,6 +46,17 @@ class Words:
         return self.vocabulary_hashes()[self.ids]
 
 
+def word_places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The byte of its text at which each word starts, and the offsets of each text's words."""
+    encoded = texts.cast(pa.binary()).to_pylist()
+    data = np.frombuffer(b" ".join([b"", *encoded]), np.uint8)
+    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    places = np.flatnonzero(is_space[:-1] & ~is_space[1:])
+    bounds = offsets_of([len(text) + 1 for text in encoded])
+    offsets = np.searchsorted(places, bounds)
+    return places - np.repeat(bounds[:-1], np.diff(offsets)), offsets
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where pieces of these lengths start when laid end to end, and last where they end."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
