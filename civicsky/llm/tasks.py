@@ -31,10 +31,17 @@ def text_or_empty() -> Column:
 
 
 def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
-    """Cut a sequence into consecutive slices that exceed `budget` by less than their last element."""
+    """Cut a sequence into consecutive slices that exceed `budget` by less than their last element.
+
+    Between slices freed memory goes back to the system. Otherwise a reused worker would keep the peaks
+    of both Arrow's and NumPy's allocators from every operator that it has ever run.
+    """
     number = (np.cumsum(sizes, dtype=np.int64) - sizes) // budget
     cuts = np.flatnonzero(np.diff(number, prepend=-1)).tolist()
-    return (slice(start, end) for start, end in pairwise([*cuts, len(sizes)]))
+    for start, end in pairwise([*cuts, len(sizes)]):
+        yield slice(start, end)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
