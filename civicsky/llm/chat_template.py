@@ -53,4 +53,6 @@ def parse_turns(formatted: Column) -> Column:
 
 def _lookalike_start(backslashes: str) -> str:
     """A pattern for the first character of a control string that has such backslashes after that character."""
-    return "|".join(f"{re.escape(marker[0])}(?={backslashes}{re.escape(marker[1:])})" for marker in CONTROL_STRINGS)
+    firsts = "".join(sorted({re.escape(marker[0]) for marker in CONTROL_STRINGS}))
+    rests = "|".join(f"(?<={re.escape(marker[0])}){backslashes}{re.escape(marker[1:])}" for marker in CONTROL_STRINGS)
+    return f"[{firsts}](?={rests})"
