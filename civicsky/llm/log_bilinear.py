@@ -5,6 +5,7 @@ the embeddings of the classes. Training tells the true class from noise and need
 normalises exactly, with one matrix product per batch.
 """
 
+import math
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -15,6 +16,8 @@ CONTEXT_TOKENS = 3
 NOISE_SAMPLES = 32
 BATCH_TOKENS = 1024
 
+# Keeps any ratio of two odds within single precision.
+_MAX_SCORE = 60
 _INITIAL_SPREAD = 0.05
 # Adagrad's sums start here, so that a few occurrences of a token move its embedding only a little.
 _INITIAL_SQUARES = 2.0
@@ -43,16 +46,15 @@ class LogBilinear:
     def log_probabilities(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The natural log of each class's probability after the input rows in its row of `contexts`."""
         inputs, positions, outputs = self._matrices(self.weights)
+        # Scores are taken in base 2, whose powers are the cheapest, and the priors enter as weights of the sum.
+        to_scores, priors = np.ascontiguousarray(outputs.T / math.log(2)), np.exp(self.log_priors)
         result = np.empty(len(classes))
         for start in range(0, len(classes), BATCH_TOKENS):
             batch = slice(start, start + BATCH_TOKENS)
-            predicted = inputs.take(contexts[batch], axis=0).reshape(-1, len(positions)) @ positions
-            scores = outputs @ predicted.T
-            scores += self.log_priors[:, None]
-            scores -= scores.max(axis=0)
-            chosen = scores[classes[batch], np.arange(len(predicted))]
-            result[batch] = chosen - np.log(np.exp(scores, out=scores).sum(axis=0))
-        return result
+            scores = inputs.take(contexts[batch], axis=0).reshape(-1, len(positions)) @ positions @ to_scores
+            odds = np.exp2(scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores), out=scores)
+            result[batch] = odds[np.arange(len(odds)), classes[batch]] / (odds @ priors)
+        return np.log(result) + self.log_priors[classes]
 
     def gradient(self, contexts: np.ndarray, classes: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """The gradient of the noise-contrastive loss of a batch that shares distinct, uniformly drawn `noise`."""
@@ -105,5 +107,8 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def _sum_rows(rows: np.ndarray, vectors: np.ndarray, n_rows: int) -> np.ndarray:
-    cells = rows.astype(np.int64)[:, None] * DIMENSIONS + np.arange(DIMENSIONS)
-    return np.bincount(cells.ravel(), vectors.ravel(), n_rows * DIMENSIONS).reshape(n_rows, DIMENSIONS)
+    """Add up the vectors of each row. Taken as complex numbers, they need half as many scattered additions."""
+    sums = np.zeros((n_rows, DIMENSIONS // 2), np.complex64)
+    cells = rows.astype(np.int64)[:, None] * sums.shape[1] + np.arange(sums.shape[1])
+    np.add.at(sums.ravel(), cells.ravel(), vectors.view(np.complex64).ravel())
+    return sums.view(np.float32)
