@@ -94,7 +94,6 @@ def test_treating_a_key_as_hot_changes_no_result(spark, as_if_large, awkward, qu
 )
 def test_outgrowing_the_broadcasts_changes_no_result(spark, monkeypatch, settings, awkward, query):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", -1)
-    monkeypatch.setattr(skew, "FILTER_WORDS", 4)
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert_matches_sql(query(spark, awkward), query.__name__, awkward)
 
