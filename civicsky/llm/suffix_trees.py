@@ -25,7 +25,7 @@ from civicsky.session import shuffle_partitions
 # Suffixes per group; at depth 20 they take 24 MB.
 GROUP_SUFFIXES = 250_000
 
-# The top of the tree is planned on the driver from at most this many suffixes, and then broadcast.
+# At most this many suffixes are collected to plan the top of the tree, which is then broadcast.
 MAX_SAMPLED_SUFFIXES = 1_000_000
 
 # Groups are built in this many turns, so that only a part of the suffixes is in the shuffle at a time.
