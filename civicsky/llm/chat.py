@@ -10,7 +10,7 @@ from bisect import bisect_right
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, groupby, islice
+from itertools import accumulate, chain, groupby, islice, pairwise
 from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
@@ -29,11 +29,12 @@ _UNNUMBERED_SECTION = 2**62
 _ROWS_PER_BATCH = 256
 _WINDOWS = (
     "conv_id long, section long, window long, text string, n_tokens long, context_chars long, "
-    "loss_spans array<struct<start: int, end: int>>, over_budget boolean"
+    "loss_spans array<struct<start: int, end: int>>, over_budget boolean, n_sections long, ends_section boolean"
 )
-_DIGESTS = (
-    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-    "formatted_chars long, n_windows long"
+_DIGEST = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_windows long"
+_PARTS = (
+    "conv_id long, section long, window long, n_turns long, n_chars long, text string, targets string, "
+    f"digest struct<{_DIGEST}>"
 )
 
 
@@ -52,6 +53,7 @@ class _Turn(NamedTuple):
     role: str
     text: str
     borrowed: bool
+    n_sections: int | None  # only in the header of a section
     n_tokens: int
 
 
@@ -60,7 +62,8 @@ def format_conversations(conversations: DataFrame, encoder: Encoder, budget: Bud
 
     A window has its `text` and `n_tokens`. The first `context_chars` code points repeat earlier turns, and
     `loss_spans` are the code point ranges of the new assistant texts. No turn is ever cut: one that does not
-    fit beside the system turn gets a window that is `over_budget`.
+    fit beside the system turn gets a window that is `over_budget`. The conversation's `n_sections` and
+    `ends_section` let a reader tell when it has seen all windows.
 
     Turns are ordered by number, null last, then by role and formatted text. Repeated rows are all kept,
     a null role or text is empty, and rows without a conv_id form one conversation.
@@ -77,14 +80,18 @@ def format_conversations(conversations: DataFrame, encoder: Encoder, budget: Bud
     in_order = (
         turns.withColumn("borrowed", F.lit(False))
         .unionByName(_borrowed_turns(turns, budget).withColumn("borrowed", F.lit(True)))
+        .unionByName(_section_headers(turns), allowMissingColumns=True)
         .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", F.col("turn").asc_nulls_last(), "role", "text")
+        .sortWithinPartitions("conv_id", "section", *map(F.asc_nulls_last, ("n_sections", "turn")), "role", "text")
     )
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for (conv_id, section), members in groupby(_counted(batches, shared.value), attrgetter("conv_id", "section")):
-            for number, (context, fresh) in enumerate(_spans(members, budget)):
-                yield {"conv_id": conv_id, "section": section, "window": number, **_window(context, fresh, budget)}
+            first = next(members)
+            place = {"conv_id": conv_id, "section": section, "n_sections": first.n_sections or 1}
+            spans = _spans(members if first.n_sections else chain([first], members), budget)
+            for number, (span, following) in enumerate(pairwise(chain(spans, [None]))):
+                yield {**place, "window": number, "ends_section": following is None, **_window(*span, budget)}
 
     return map_batches(in_order, lambda batches: _in_columns(windows(batches)), _WINDOWS)
 
@@ -105,29 +112,36 @@ def digest_conversations(windows: DataFrame) -> DataFrame:
     """Read each conversation back from its windows and condense it, to show that nothing was lost or doubled.
 
     `turns_sha256` covers role, line break, text, line break of each turn; `loss_sha256` and `loss_chars`
-    cover the targets. A hash is sequential, so a conversation streams through one task, window by window.
+    cover the targets. A conversation whose windows lie together is condensed on the spot, so its text is not
+    shuffled. Any other streams through one task, window by window, because a hash is sequential.
     """
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    in_order = (
-        read_windows(windows)
-        .select(
-            "conv_id",
-            "section",
-            "window",
-            F.size("turns").alias("n_turns"),
-            F.length("text").alias("n_chars"),
-            F.array_join(lines, "").alias("text"),
-            F.array_join("targets", "").alias("targets"),
-        )
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "section", "window")
+    contents = read_windows(windows).select(
+        "conv_id",
+        "section",
+        "window",
+        ((F.col("n_sections") == 1) & F.col("ends_section")).alias("ends_only_section"),
+        F.size("turns").alias("n_turns"),
+        F.length("text").alias("n_chars"),
+        F.array_join(lines, "").alias("text"),
+        F.array_join("targets", "").alias("targets"),
     )
+    parts = map_batches(contents, _condense_whole_conversations, _PARTS)
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "section", "window")
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         rows = (row for batch in text_slices(batches) for row in batch.to_pylist())
-        return _in_columns({"conv_id": key, **_digest(parts)} for key, parts in groupby(rows, itemgetter("conv_id")))
+        return _in_columns({"conv_id": key, **_digest(run)} for key, run in groupby(rows, itemgetter("conv_id")))
+
+    return map_batches(in_order, digests, f"conv_id long, {_DIGEST}")
+
 
-    return map_batches(in_order, digests, _DIGESTS)
+def _section_headers(turns: DataFrame) -> DataFrame:
+    """Where a conversation has several sections, a row without a turn that tells each of them how many."""
+    sections = turns.select("conv_id", "section").distinct()
+    counts = sections.groupBy(F.col("conv_id").alias("owner")).agg(F.count("*").alias("n_sections"))
+    headers = sections.join(counts.where(F.col("n_sections") > 1), F.col("conv_id").eqNullSafe(F.col("owner")))
+    return headers.select("conv_id", "section", "n_sections", F.lit("").alias("text"))
 
 
 def _borrowed_turns(turns: DataFrame, budget: Budget) -> DataFrame:
@@ -195,10 +209,24 @@ def _window(context: list[_Turn], fresh: list[_Turn], budget: Budget) -> dict:
     }
 
 
+def _condense_whole_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Replace the windows of a conversation by one row with its `digest` if a slice has them all, in order."""
+    for batch in text_slices(batches):
+        parts = []
+        for _, run in groupby(batch.to_pylist(), itemgetter("conv_id")):
+            run = list(run)
+            if run[-1]["ends_only_section"] and [part["window"] for part in run] == list(range(len(run))):
+                run = [{**run[0], "text": "", "targets": "", "digest": _digest(run)}]
+            parts += run
+        yield {name: [part.get(name) for part in parts] for name in (*batch.schema.names, "digest")}
+
+
 def _digest(windows: Iterable[dict]) -> dict:
     turns, targets = hashlib.sha256(), hashlib.sha256()
     sums = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_windows"), 0)
     for window in windows:
+        if window.get("digest"):
+            return window["digest"]
         turns.update(window["text"].encode())
         targets.update(window["targets"].encode())
         sums["n_turns"] += window["n_turns"]

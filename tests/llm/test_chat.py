@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from civicsky.llm import chat, chat_template, queries
 from civicsky.llm.encoding import tokenizer_file
+from civicsky.scratch import materialize
 from tests.llm.corpora import ODD_TEXTS, by_id, with_clashing_columns
 
 BUDGET = chat.Budget(max_tokens=90, history_turns=2, history_tokens=40)
@@ -75,6 +76,21 @@ def test_windows_fit_the_budget_and_repeat_the_system_turn_and_history_across_se
         seen += window.turns
 
 
+def test_digests_are_the_same_whether_or_not_the_windows_lie_together(spark):
+    numbers = {1: range(2), 2: range(40), 3: range(chat.SECTION_TURNS), 4: [0, 1, 5000], 5: [-1, 0], None: range(3)}
+    rows = [(key, n, ("user", "assistant")[n % 2], f"turn {n}") for key, turns in numbers.items() for n in turns]
+    windows = materialize(windows_of(spark, rows))
+    ends = windows.where("ends_section").groupBy("conv_id", "n_sections").count().collect()
+    assert set(ends) == {(1, 1, 1), (2, 1, 1), (3, 1, 1), (4, 2, 2), (5, 2, 2), (None, 1, 1)}
+
+    together = by_id(chat.digest_conversations(windows), "conv_id")
+    for key in numbers:
+        said = "".join(f"{role}\n{text}\n" for conv_id, _, role, text in rows if conv_id == key)
+        assert together[key]["turns_sha256"] == sha256(said)
+    for apart in (windows.repartition(5), windows.coalesce(1).sortWithinPartitions("conv_id", F.desc("window"))):
+        assert by_id(chat.digest_conversations(apart), "conv_id") == together
+
+
 def test_a_turn_beyond_the_budget_is_kept_whole_and_flagged(spark):
     rows = [(1, 0, "user", "hello"), (1, 1, "assistant", "word " * 500), (1, 2, "user", "thanks")]
     windows = chat.read_windows(windows_of(spark, rows)).orderBy("window").collect()
