@@ -14,6 +14,7 @@ from civicsky.llm.words import Words, as_lists, flattened, offsets_of
 REMEMBERED_BYTES = 48 << 20
 
 _WORDS_PER_CALL = 256
+_MARKS = ".,"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -25,17 +26,20 @@ class Encoder:
     """Encodes whole texts without adding special tokens. Broadcast it, so that a worker keeps one between tasks.
 
     Pass `by_word` for a tokenizer that drops white space and never looks across it. Each distinct word is
-    then encoded once, which gives the same ids several times faster.
+    then encoded once, which gives the same ids several times faster. Add `fold_words` if it also ignores case
+    and parts letters from punctuation; "Word," and "word" are then encoded, and remembered, as one.
     """
 
-    def __init__(self, path: str | Path, by_word: bool = False):
+    def __init__(self, path: str | Path, by_word: bool = False, fold_words: bool = False):
         self._tokenizer = Tokenizer.from_file(str(path))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
         if by_word and self._ids_of(" a\n b.") != self._ids_of("a") + self._ids_of("b."):
             raise ValueError(f"{path} encodes white space, so it cannot be applied word by word")
-        self._by_word = by_word
+        if fold_words and self._ids_of("Words, ETC.") != self._ids_of("words , etc ."):
+            raise ValueError(f"{path} encodes case or joins letters and punctuation, so its words cannot be folded")
+        self._by_word, self._fold_words = by_word, fold_words
         self._known_words = pa.array([], pa.string())
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -44,13 +48,16 @@ class Encoder:
         if not self._by_word:
             return flattened(pa.array(map(self._ids_of, texts.to_pylist()), pa.list_(pa.uint32())))
         words = Words.of(texts)
-        ids, offsets = flattened(self._ids_of_words(words.vocabulary.cast(pa.string())).take(words.ids))
-        return ids, offsets[words.offsets]
+        if not self._fold_words:
+            return _spelt_out(words, self._ids_of_words(words.vocabulary))
+        pieces = Words.of(_folded(words.vocabulary))
+        return _spelt_out(words, as_lists(*_spelt_out(pieces, self._ids_of_words(pieces.vocabulary))))
 
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _ids_of_words(self, vocabulary: pa.Array) -> pa.ListArray:
+        vocabulary = vocabulary.cast(pa.string())
         places = pc.index_in(self._known_words, value_set=vocabulary)
         known = places.drop_null().to_numpy()
         is_new = np.ones(len(vocabulary), bool)
@@ -71,3 +78,18 @@ class Encoder:
             ids += encoded.ids
             lengths[start : start + len(part)] = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(part))
         return as_lists(np.array(ids, np.uint32), offsets_of(lengths))
+
+
+def _spelt_out(words: Words, ids_by_word: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    ids, offsets = flattened(ids_by_word.take(words.ids))
+    return ids, offsets[words.offsets]
+
+
+def _folded(words: pa.Array) -> pa.Array:
+    """Turn "Word," into "word ,". Anything but ASCII letters with at most one mark after them stays as it is."""
+    stems = pc.ascii_rtrim(words, _MARKS)
+    n_marks = pc.subtract(pc.binary_length(words), pc.binary_length(stems))
+    folded = pc.ascii_lower(words)
+    for mark in _MARKS:
+        folded = pc.replace_substring(folded, mark, f" {mark}")
+    return pc.if_else(pc.and_(pc.ascii_is_alpha(stems), pc.less_equal(n_marks, 1)), folded, words)

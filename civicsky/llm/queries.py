@@ -32,7 +32,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def standard_encoder() -> Encoder:
-    return Encoder(tokenizer_file(TOKENIZER), by_word=True)
+    return Encoder(tokenizer_file(TOKENIZER), by_word=True, fold_words=True)
 
 
 def standard_mix(docs: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
+import random
 import struct
 import zlib
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -82,3 +84,18 @@ def test_remembering_words_changes_no_id(monkeypatch, memory):
 def test_a_tokenizer_that_encodes_spaces_is_not_applied_by_word():
     with pytest.raises(ValueError, match="white space"):
         Encoder(tokenizer_file(BYTE_LEVEL), by_word=True)
+
+
+def test_folding_words_changes_no_id():
+    chance = random.Random(0)
+    pieces = ["It", "WORD", "word", "'S", "<|endoftext|>", "<|ENDOFTEXT|>", *"aZ..,,!7İΣé\u0301\u00a0   \n"]
+    texts = [text or "" for text in TEXTS] + ["".join(chance.choices(pieces, k=12)) for _ in range(3000)]
+    encoder = Encoder(tokenizer_file(WORD_LEVEL), by_word=True, fold_words=True)
+    ids, offsets = encoder.encode(pa.array(texts))
+    assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == plain_ids(WORD_LEVEL, texts)
+    assert encoder.encode(pa.array(["", " "]))[1].tolist() == [0, 0, 0]
+
+
+def test_a_tokenizer_that_encodes_case_gets_no_folded_words():
+    with pytest.raises(ValueError, match="cannot be folded"):
+        Encoder(tokenizer_file(BYTE_LEVEL), fold_words=True)
