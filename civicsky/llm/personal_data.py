@@ -18,6 +18,15 @@ DOUBT_LOSS = 0.2
 # Words which suggest that a number names a thing rather than a person.
 DOUBT_WORDS = ("checksum", "commit", "invoice", "isbn", "order", "serial", "sku", "version")
 
+# The countries whose international bank account numbers fill their last group of four, by length.
+WHOLE_GROUP_IBANS = {
+    16: "BE",
+    20: "AT BA EE KZ LT LU MN XK",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    32: "LC",
+}
+
 _SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
 
 
@@ -56,6 +65,16 @@ def passes_mod_97(match: Column) -> Column:
     return F.length(compact).between(15, 34) & (rest == 1)
 
 
+def _iban_pattern() -> str:
+    """A short last group ends a number. Where there is none, the country's length keeps the next word out."""
+    group = "(?: ?[A-Z0-9]{4})"
+    of_known_length = "|".join(
+        f"(?<=(?:{'|'.join(countries.split())})..){group}{{{length // 4 - 1}}}"
+        for length, countries in WHOLE_GROUP_IBANS.items()
+    )
+    return rf"[A-Z](?<!\w.)[A-Z][0-9]{{2}}(?:{of_known_length}|{group}{{2,7}}(?: ?[A-Z0-9]{{1,3}})?)\b"
+
+
 def _has_byte_parts(match: Column) -> Column:
     return F.forall(F.split(match, r"\."), lambda part: part.rlike(r"^0*+(25[0-5]|2[0-4][0-9]|1?[0-9]{0,2})\z"))
 
@@ -91,13 +110,7 @@ CERTAIN = (
 )
 RECOGNIZERS = (
     *CERTAIN,
-    Recognizer(
-        "iban",
-        r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
-        0.8,
-        ("account", "bank", "iban"),
-        passes_mod_97,
-    ),
+    Recognizer("iban", _iban_pattern(), 0.8, ("account", "bank", "iban"), passes_mod_97),
     Recognizer(
         "ssn", r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}\b", 0.5, ("social security", "ssn"), _is_issued_ssn, "-"
     ),

@@ -58,6 +58,16 @@ def test_checksums_confirm_spans(spark):
     assert masked(spark, *wrong, *right) == [*wrong, "[CARD]", "to [IBAN].", "[IBAN]"]
 
 
+def test_an_account_number_ends_before_the_capitals_or_digits_after_it(spark):
+    numbers = ["BE68 5390 0754 7034", "AT611904300234573201", "ES91 2100 0418 4502 0005 1332", "NO93 8601 1117 947"]
+    tails = [" BIC follows", " EUR 20", " 2031", " A. Person"]
+    texts = [number + tail for number in numbers for tail in tails]
+    assert masked(spark, *texts, " ".join(numbers)) == [
+        *(f"[IBAN]{tail}" for _ in numbers for tail in tails),
+        "[IBAN] [IBAN] [IBAN] [IBAN]",
+    ]
+
+
 def test_context_words_decide_uncertain_spans(spark):
     secret = "f0" * 20
     texts = [f'token = "{secret}"', secret, "Call 212-555-0100", "212-555-0100", "078-05-1120", "order 078-05-1120"]
