@@ -49,21 +49,20 @@ def measure_contamination(docs: DataFrame, benchmark: DataFrame, matching: Match
 
     Returns doc_id, n_words, n_hit (words inside a matching window), `spans` (those words as disjoint
     ranges, end exclusive) and the sorted `item_ids`. Texts without words match nothing, and repeated
-    items count once. An item without id hits words but is not listed. Rows that share a doc_id, null
-    included, share their findings.
+    items count once. An item without id hits words but is not listed. Every row is judged by its own text,
+    also if its doc_id is null or repeated.
     """
     with ScratchScope() as scope:
         passages = materialize(_passages(benchmark, matching))
         hits = materialize(_occurrences(docs, passages, matching))
         items = (
-            _with_passages(hits.select("doc_id", "passage_id").distinct(), passages.select("passage_id", "item_id"))
-            .groupBy(F.col("doc_id").alias("hit_id"))
+            _with_passages(hits.select("document", "passage_id").distinct(), passages.select("passage_id", "item_id"))
+            .groupBy("document")
             .agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
         )
-        findings = _covered_words(hits).join(items, F.col("doc_id").eqNullSafe(F.col("hit_id")))
-        findings = scope.keep(findings.drop("doc_id"))
-    sizes = docs.select("doc_id", F.array_size(_split(F.col("text"))).cast("long").alias("n_words"))
-    return sizes.join(findings, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left").select(
+        findings = scope.keep(_covered_words(hits).join(items, "document"))
+    sizes = docs.select("doc_id", _document(docs), F.array_size(_split(F.col("text"))).cast("long").alias("n_words"))
+    return sizes.join(findings, "document", "left").select(
         "doc_id",
         *(F.coalesce(name, F.lit(0)).alias(name) for name in ("n_words", "n_hit")),
         *(F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids")),
@@ -74,8 +73,13 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     """The rows of `docs` in which `measure_contamination` hits no word."""
     with ScratchScope() as scope:
         hits = scope.keep(_occurrences(docs, materialize(_passages(benchmark, matching)), matching))
-    contaminated = as_lookup(hits.select("doc_id").distinct())
-    return docs.join(contaminated, docs["doc_id"].eqNullSafe(contaminated["doc_id"]), "left_anti")
+    contaminated = as_lookup(hits.select("document").distinct())
+    return docs.join(contaminated, _document(docs) == contaminated["document"], "left_anti")
+
+
+def _document(docs: DataFrame) -> Column:
+    """A join key that is never null and tells apart the texts under one doc_id."""
+    return F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash")).alias("document")
 
 
 def _words() -> Column:
@@ -102,7 +106,7 @@ def _passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _occurrences(docs: DataFrame, passages: DataFrame, matching: Matching) -> DataFrame:
-    """Every window that matches a passage, possibly more than once: doc_id, passage_id, start, end."""
+    """Every window that matches a passage, possibly more than once: document, passage_id, start, end."""
     widths = [row.width for row in passages.select("width").distinct().collect()] or [matching.shingle_words]
     passages = passages.drop("item_id").distinct()
     corpus = _corpus_shingles(docs, widths)
@@ -117,13 +121,13 @@ def _occurrences(docs: DataFrame, passages: DataFrame, matching: Matching) -> Da
     return (
         _with_passages(windows, passages)
         .where(_window_contains_passage(matching))
-        .select("doc_id", "passage_id", "start", (F.col("start") + F.size("words")).alias("end"))
+        .select("document", "passage_id", "start", (F.col("start") + F.size("words")).alias("end"))
     )
 
 
 def _with_passages(found: DataFrame, passages: DataFrame) -> DataFrame:
     """Join by passage_id; a passage that a large share of the documents hold is spread over the tasks."""
-    return join_salted(found, passages, "passage_id", hot_keys(found, "passage_id"), salt_by="doc_id")
+    return join_salted(found, passages, "passage_id", hot_keys(found, "passage_id"), salt_by="document")
 
 
 def _shingles(words: str) -> Column:
@@ -138,9 +142,9 @@ def _corpus_shingles(docs: DataFrame, widths: list[int]) -> DataFrame:
     """
     hashes = [F.xxhash64(*(F.get("words", F.col("position") + step) for step in range(width))) for width in widths]
     return (
-        docs.select("doc_id", _words())
-        .select("doc_id", "words", F.posexplode_outer("words").alias("position", "word"))
-        .select("doc_id", "words", "position", F.explode_outer(F.array(*hashes)).alias("shingle"))
+        docs.select(_document(docs), _words())
+        .select("document", "words", F.posexplode_outer("words").alias("position", "word"))
+        .select("document", "words", "position", F.explode_outer(F.array(*hashes)).alias("shingle"))
     )
 
 
@@ -171,7 +175,7 @@ def _fitting_windows(matches: DataFrame) -> DataFrame:
     """The length and positional bounds: enough words must lie before and after the matched shingle."""
     start = F.col("position") - F.col("at")
     return matches.where((start >= 0) & (start + F.col("length") <= F.size("words"))).select(
-        "doc_id", "passage_id", start.alias("start"), F.slice("words", start + 1, F.col("length")).alias("window")
+        "document", "passage_id", start.alias("start"), F.slice("words", start + 1, F.col("length")).alias("window")
     )
 
 
@@ -187,14 +191,14 @@ def _window_contains_passage(matching: Matching) -> Column:
 
 def _covered_words(hits: DataFrame) -> DataFrame:
     """Merge each document's touching windows into `spans`, and count their words."""
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    in_order = Window.partitionBy("document").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         hits.withColumn("after_gap", F.col("start") > reached)
         .withColumn("span", F.count_if("after_gap").over(in_order))
-        .groupBy("doc_id", "span")
+        .groupBy("document", "span")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .groupBy("doc_id")
+        .groupBy("document")
         .agg(
             F.sum(F.col("end") - F.col("start")).alias("n_hit"),
             F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"),

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 from civicsky.llm import decontamination
 from civicsky.llm.decontamination import Matching, drop_contaminated, measure_contamination
@@ -71,6 +72,15 @@ def test_dropping_copes_with_null_ids_repeated_rows_and_clashing_columns(spark):
     assert kept.collect() == docs.where("doc_id = 2").collect()
 
 
+def test_a_clean_text_is_not_blamed_for_another_with_its_id(spark):
+    docs = documents(spark, [(doc_id, text) for doc_id in (None, 1) for text in (ITEM, "quite clean", None)])
+    items = benchmark(spark, [(5, " ".join(ITEM))])
+    found = measure_contamination(docs, items).select("n_words", "n_hit", "item_ids").collect()
+    assert sorted(found) == sorted([(0, 0, []), (2, 0, []), (14, 14, [5])] * 2)
+    kept = drop_contaminated(with_clashing_columns(docs), items).select("doc_id", "text").collect()
+    assert Counter(kept) == Counter((doc_id, text) for doc_id in (None, 1) for text in ("quite clean", None))
+
+
 def test_empty_tables(spark):
     assert measure_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).count() == 0
     assert measure_contamination(documents(spark, [(1, "a b")]), benchmark(spark, [])).collect() == [(1, 2, 0, [], [])]
