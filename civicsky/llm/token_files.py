@@ -25,6 +25,9 @@ from civicsky.sources.folders import Folder
 
 MANIFEST = "manifest"
 
+# Rows that share a doc_id are dealt over tasks by this many first characters, which keeps them in order.
+_RANGE_CHARS = 32
+
 
 def write_token_files(docs: DataFrame, folder: str, encoder: Encoder, layout: Layout) -> DataFrame:
     """Encode every row into a new `folder`, in ascending doc_id order, and return the manifest.
@@ -52,7 +55,7 @@ def write_token_files(docs: DataFrame, folder: str, encoder: Encoder, layout: La
 
     by_id = F.col("doc_id").asc_nulls_last()
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty())
-    in_order = texts.repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
+    in_order = texts.repartitionByRange(by_id, F.substring("text", 1, _RANGE_CHARS)).sortWithinPartitions(by_id, "text")
     # The window runs over one short row per file.
     so_far = Window.orderBy("file")
     with ScratchScope():

@@ -39,6 +39,17 @@ def test_documents_come_back_as_the_tokenizer_encodes_them(spark, tmp_path, sett
     assert read_token_files(spark, folder).drop("shard").orderBy("start").collect() == expected
 
 
+@pytest.mark.parametrize("hot_id", [5, None])
+def test_the_rows_of_a_hot_id_are_written_by_several_tasks_in_order(spark, tmp_path, settings, hot_id):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    texts = [" ".join(prose(seed, 12, "abcé😀")) for seed in range(400)]
+    docs = documents(spark, [(hot_id, text) for text in texts])
+    manifest = write_token_files(docs, str(tmp_path), Encoder(tokenizer_file(WORD_LEVEL)), LAYOUT)
+    assert max(row.n_docs for row in manifest.collect()) < 100
+    written = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    assert [row.ids[:-1] for row in written] == plain_ids(WORD_LEVEL, sorted(texts))
+
+
 def test_any_sequence_is_read_without_a_copy(spark, tmp_path):
     text = " ".join(prose(1, 200))
     ids = [*plain_ids(WORD_LEVEL, [text])[0], 1]
