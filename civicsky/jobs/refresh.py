@@ -16,7 +16,7 @@ from civicsky.plans import complaints, mart, weather
 from civicsky.scratch import ScratchScope, materialize
 from civicsky.sources.keyed import KeyedTable
 from civicsky.sources.store import Table
-from civicsky.warehouse import MART, RAW_COMPLAINTS, RAW_WEATHER, Warehouse
+from civicsky.warehouse import MART, RAW_COMPLAINTS, RAW_WEATHER, Warehouse, complaints_snapshot
 
 logger = logging.getLogger(__name__)
 
@@ -57,13 +57,15 @@ class MartRefresh:
             self.refresh_touched_days()
             return self.target.read()
         self._take_in_raw_rows()
-        stored = self._replace(complaints.parsed(self.versions.read()).where(complaints.in_scope()))
+        stored = self._replace(mart.totals(complaints.parsed(self.versions.read()).where(complaints.in_scope())))
         self.versions.compact_if_due()
         return stored
 
     def rebuild(self) -> DataFrame:
-        """Recompute the whole mart from all deliveries and return it as stored."""
-        return self._replace(complaints.current_versions((self.raw or self.versions).read()))
+        """Recompute the whole mart from all deliveries, through their snapshot if any, and return it as stored."""
+        if self.raw and (snapshot := complaints_snapshot(self.raw)).stored.exists:
+            return self._replace(mart.staged_totals(complaints.stage_versions(snapshot.read())))
+        return self._replace(mart.totals(complaints.current_versions((self.raw or self.versions).read())))
 
     def refresh_touched_days(self) -> list[date]:
         """Replace the rows of just those days that deliveries since the last refresh affect; return the days.
@@ -97,8 +99,8 @@ class MartRefresh:
         logger.info("replaced %d days of %s", len(days), self.target.path)
         return days
 
-    def _replace(self, current_versions: DataFrame) -> DataFrame:
-        rows = mart.from_totals(mart.totals(current_versions), weather.stage(self.weather.read()))
+    def _replace(self, totals: DataFrame) -> DataFrame:
+        rows = mart.from_totals(totals, weather.stage(self.weather.read()))
         written = self.target.replace(rows, self._source_versions())
         logger.info("rebuilt %s with %d rows", self.target.path, written.count)
         return written.rows

@@ -1,6 +1,7 @@
 """Watching a stored mart fall behind while loads go on without a refresh."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from civicsky.functions.times import wall_clock
 from civicsky.jobs import load
 from civicsky.jobs.steps import side_by_side
+from civicsky.operators.skew import spread_selection
 from civicsky.plans import complaints, mart, weather
-from civicsky.warehouse import MART, Warehouse
+from civicsky.warehouse import MART, RAW_COMPLAINTS, RAW_WEATHER, Warehouse
 
 STALENESS_LOG = "staleness_log"
 
@@ -22,21 +24,33 @@ def measure_staleness(warehouse: Warehouse, load_date: date | None) -> DataFrame
 
 
 def load_day_by_day(warehouse: Warehouse, pages: DataFrame, responses: DataFrame, stations: DataFrame) -> DataFrame:
-    """Load each fetch day as a batch of its own, log the mart's staleness after each, and return that log."""
+    """Load each fetch day as a batch of its own, log the mart's staleness after each, and return that log.
+
+    The views are read once per day, so they are given snapshots that keep them from staging the history each time.
+    """
     warehouse.register_views()
     log = warehouse.table(STALENESS_LOG).create(measure_staleness(warehouse, None).schema)
     fetches = pages.select("fetched_at").union(responses.select("fetched_at"))
+    unlogged = []
     # The calendar bounds this list.
     for (day,) in sorted(fetches.select(F.to_date("fetched_at")).distinct().collect()):
-        _load_day(warehouse, pages, responses, stations, day)
-        log.append(measure_staleness(warehouse, day))
+        side_by_side(warehouse.spark, *unlogged, partial(_load_day, warehouse, pages, responses, stations, day))
+        # A frame keeps the state of the views that it was made from, so it can be computed during the next load.
+        unlogged = [partial(log.append, measure_staleness(warehouse, day))]
+    for log_last_day in unlogged:
+        log_last_day()
     return log.read()
 
 
 def _load_day(warehouse: Warehouse, pages: DataFrame, responses: DataFrame, stations: DataFrame, day: date) -> None:
     on_day = (F.col("fetched_at") >= wall_clock(day)) & (F.col("fetched_at") < wall_clock(day + timedelta(days=1)))
-    side_by_side(
-        warehouse.spark,
-        lambda: load.load_complaints(warehouse, pages.where(on_day)),
-        lambda: load.load_weather(warehouse, responses.where(on_day), stations),
-    )
+
+    def add_complaints() -> None:
+        load.load_complaints(warehouse, spread_selection(pages.where(on_day), "page_id"))
+        warehouse.renew_snapshot(RAW_COMPLAINTS)
+
+    def add_weather() -> None:
+        load.load_weather(warehouse, spread_selection(responses.where(on_day), "response_id"), stations)
+        warehouse.renew_snapshot(RAW_WEATHER)
+
+    side_by_side(warehouse.spark, add_complaints, add_weather)

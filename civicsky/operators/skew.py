@@ -40,6 +40,11 @@ def spread(scanned: DataFrame, key: str) -> DataFrame:
     return scanned.repartition(cores, key) if scanned.rdd.getNumPartitions() * 4 <= cores else scanned
 
 
+def spread_selection(selected: DataFrame, key: str) -> DataFrame:
+    """Like `spread`, for filtered rows: however many files a table has, those rows may all lie in one."""
+    return selected.repartition(selected.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def look_up(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", lookup_rows: int | None = None
 ) -> DataFrame:

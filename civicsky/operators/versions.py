@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
-def recency() -> Column:
+def recency(ingested_at: str = "ingested_at", ingest_id: str = "ingest_id") -> Column:
     """A value that is greater for a newer delivery."""
-    return F.struct(F.isnull("ingested_at").alias("undated"), "ingested_at", "ingest_id")
+    return F.struct(F.isnull(ingested_at).alias("undated"), ingested_at, ingest_id)
 
 
 def newest_first(*keys: Column | str) -> WindowSpec:
@@ -35,6 +35,21 @@ def newest_per_key(deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
+def newer_of(earlier: DataFrame, later: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`newest_per_key` over two frames that each have one row per key. Keys are never null.
+
+    Being a join, it does not shuffle a side that is bucketed by the keys. Unused columns are pruned.
+    """
+    before, after = (recency(f"{side}.ingested_at", f"{side}.ingest_id") for side in ("earlier", "later"))
+    later_wins = F.isnotnull(f"later.{keys[0]}") & (F.isnull(f"earlier.{keys[0]}") | (after > before))
+
+    def winning(name: str) -> Column:
+        return F.when(later_wins, F.col(f"later.{name}")).otherwise(F.col(f"earlier.{name}")).alias(name)
+
+    same_key = [F.col(f"earlier.{key}") == F.col(f"later.{key}") for key in keys]
+    return earlier.alias("earlier").join(later.alias("later"), same_key, "full").select(*map(winning, earlier.columns))
+
+
 def newest_with_totals(deliveries: DataFrame, keys: Sequence[str], /, **totals: Column) -> DataFrame:
     """Like `newest_per_key`, but the columns named in `totals` are aggregates over all deliveries."""
     carried = [name for name in deliveries.columns if name not in (*keys, *totals)]

@@ -11,7 +11,7 @@ from civicsky.functions.geo import is_city_point
 from civicsky.functions.reuse import built_once
 from civicsky.functions.text import standard_borough, standard_type, type_from_key, type_key, valid_zip
 from civicsky.functions.times import MILLIS_PER_HOUR, millis_between, parse_timestamp, wall_clock
-from civicsky.operators.versions import newest_per_key
+from civicsky.operators.versions import newer_of, newest_per_key
 
 VIEW_NAME = "stg_complaints"
 
@@ -81,6 +81,21 @@ def stage(
     return check_points(current_versions(raw, scope_start)).select(*map(clean, columns))
 
 
+def clean_versions(raw: DataFrame) -> DataFrame:
+    """Each complaint's newest delivery, cleaned. Those out of scope stay, since they still hide older ones."""
+    return check_points(newest_versions(raw)).select(*map(clean, COLUMNS), "ingested_at", "ingest_id")
+
+
+def merge_versions(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The `clean_versions` of two sets of deliveries together, from those of each."""
+    return newer_of(earlier, later, ["unique_key"])
+
+
+def stage_versions(versions: DataFrame) -> DataFrame:
+    """The rows of `stage`, from `clean_versions`."""
+    return versions.where(in_scope()).select(*COLUMNS)
+
+
 def aggregate_clean(versions: DataFrame, grain: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate `parsed` rows by staged columns, spelling out types only for the groups."""
     key, spelt_out = _type_key_and_name()

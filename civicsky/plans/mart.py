@@ -44,6 +44,11 @@ def totals(versions: DataFrame, grain: Sequence[str] = GRAIN, sign: str | None =
     return complaints.aggregate_clean(versions, grain, *_measures(sign))
 
 
+def staged_totals(staged: DataFrame) -> DataFrame:
+    """The `totals` of complaints that are clean already."""
+    return staged.groupBy(*GRAIN).agg(*_measures(None))
+
+
 def roll_up(rows: DataFrame, *grain: str) -> DataFrame:
     """Totals at a coarser grain."""
     return rows.groupBy(*grain).agg(*(total(name).alias(name) for name in MEASURES))
@@ -89,7 +94,13 @@ def slim_deliveries(raw: DataFrame) -> DataFrame:
 
 def staleness(stored: DataFrame, staged: DataFrame, daily_weather: DataFrame) -> DataFrame:
     """One row: the size of the two staged layers, and in how many groups the mart they give differs from `stored`."""
-    state = F.struct("complaint_count", F.struct(*weather.METRICS).alias("weather"))
+
+    def gathered(side: str) -> Column:
+        # Field by field, because the maximum of a whole struct makes Spark sort the groups.
+        metrics = F.struct(*(F.max(f"{side}.{name}").alias(name) for name in weather.METRICS))
+        return F.struct(F.max(f"{side}.complaint_count").alias("complaint_count"), metrics.alias("weather")).alias(side)
+
+    state = F.struct("complaint_count", *weather.METRICS)
     counts = staged.groupBy(*GRAIN).agg(
         F.count("*").alias("complaint_count"), F.count("resolution_hours").alias("resolved")
     )
@@ -97,16 +108,17 @@ def staleness(stored: DataFrame, staged: DataFrame, daily_weather: DataFrame) ->
     groups = (
         stack(fresh, stored.select(*GRAIN, state.alias("before")))
         .groupBy(*GRAIN)
-        .agg(*(F.max(name).alias(name) for name in ("resolved", "now", "before")))
+        .agg(F.max("resolved").alias("resolved"), gathered("now"), gathered("before"))
     )
+    is_new, is_gone = F.isnull("before.complaint_count"), F.isnull("now.complaint_count")
     return groups.agg(
         total("now.complaint_count").alias("clean_rows"),
         total("resolved").alias("resolved"),
         daily_weather.agg(F.count("*")).scalar().alias("weather_rows"),
-        F.count_if(F.isnull("before")).alias("new_groups"),
-        F.count_if(F.isnull("now")).alias("gone_groups"),
+        F.count_if(is_new).alias("new_groups"),
+        F.count_if(is_gone).alias("gone_groups"),
         F.count_if(F.col("now.complaint_count") != F.col("before.complaint_count")).alias("count_changed"),
-        F.count_if(F.col("now.weather") != F.col("before.weather")).alias("weather_changed"),
+        F.count_if(~is_new & ~is_gone & (F.col("now.weather") != F.col("before.weather"))).alias("weather_changed"),
     )
 
 

@@ -9,6 +9,7 @@ from civicsky import rules, schemas
 from civicsky.functions.reuse import built_once
 from civicsky.functions.times import parse_day
 from civicsky.operators.days import by_day, fill_days
+from civicsky.operators.frames import stack
 from civicsky.operators.versions import recency
 
 VIEW_NAME = "stg_weather_daily"
@@ -32,6 +33,12 @@ def stage(raw: DataFrame) -> DataFrame:
     return _by_borough(maxima.withColumn("temp_avg_c", midpoint), *METRICS)
 
 
+def greatest_readings(*raw: DataFrame) -> DataFrame:
+    """All that `stage` needs of raw rows, or of earlier results: one value per borough, day and datatype."""
+    readings = _from_covering_stations(stack(*raw))
+    return readings.groupBy("station_name", "date", "datatype").agg(F.max("value").alias("value"))
+
+
 def stage_station_mean(raw: DataFrame) -> DataFrame:
     """Like `stage`, but with the mean of the stations' latest values, so downward corrections count."""
     latest_value = F.max_by("value", F.when(F.col("value").isNotNull(), recency()))

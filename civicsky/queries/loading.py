@@ -70,6 +70,7 @@ def track_mart_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart, then load day by day without refreshing it, and tell how far it falls behind the views."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse()
+    warehouse.renew_snapshot(RAW_COMPLAINTS)
     MartRefresh.of(warehouse).rebuild()
     return staleness.load_day_by_day(warehouse, *inputs.landed())
 

@@ -174,9 +174,9 @@ class Table:
             part = Part(f"{folder}/{label}={batch}", self.version + 1, counts[batch])
             self._commit(schema, [*self.parts, part], notes if batch == max(counts) else None)
 
-    def replace(self, rows: DataFrame, notes: Notes = None, bucket_by: Sequence[str] = ()) -> Written:
-        """Make `rows` the whole table, with `bucket_by` in one bucket per shuffle partition."""
-        return self._write(rows, [], notes, {}, bucket_by=bucket_by)
+    def replace(self, rows: DataFrame, notes: Notes = None, bucket_by: Sequence[str] = (), buckets: int = 0) -> Written:
+        """Make `rows` the whole table, with `bucket_by` in so many `buckets` or else one per shuffle partition."""
+        return self._write(rows, [], notes, {}, bucket_by=bucket_by, buckets=buckets)
 
     def replace_where(self, condition: str, rows: DataFrame, notes: Notes = None) -> Written:
         """Put `rows` in place of the stored rows that meet the SQL `condition`; rewrite no others."""
@@ -202,9 +202,10 @@ class Table:
         figures: Mapping[str, Column],
         added_in: int | None = None,
         bucket_by: Sequence[str] = (),
+        buckets: int = 0,
     ) -> Written:
         folder, reader = self._versions.new_folder(), self.spark.read.schema(rows.schema)
-        buckets = shuffle_partitions(self.spark) if bucket_by else 0
+        buckets = (buckets or shuffle_partitions(self.spark)) if bucket_by else 0
         if buckets:
             write_bucketed(rows, folder, bucket_by, buckets)
             measured = {"count": reader.parquet(folder).count()}

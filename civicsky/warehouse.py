@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from civicsky import schemas
 from civicsky.plans import complaints, mart, views, weather
 from civicsky.sources.folders import Folder
+from civicsky.sources.snapshots import Snapshot
 from civicsky.sources.store import Table, Versions
 from civicsky.sources.tables import InputTables
 
@@ -25,22 +26,36 @@ _BASE_TABLES = {
 
 @dataclass(frozen=True)
 class _View:
-    """A table's view: its name and what it makes of the table's rows."""
+    """A table's view: its name and what it makes of the table's rows, or of those that its snapshot gives."""
 
     name: str
     present: Callable[[DataFrame], DataFrame]
+    snapshot: Callable[[Table], Snapshot] | None = None
 
     def show(self, table: Table) -> None:
-        views.offer(self.present(table.read()), self.name, table.path)
+        source = self.snapshot(table) if self.snapshot else table
+        views.offer(self.present(source.read()), self.name, table.path)
 
     def follow(self, table: Table) -> None:
         if views.source_of(table.spark, self.name) == table.path:
             self.show(table)
 
 
+def complaints_snapshot(raw: Table) -> Snapshot:
+    """The `complaints.clean_versions` of a raw table."""
+    stored = Table(raw.spark, f"{raw.path}_snapshot")
+    return Snapshot(raw, stored, complaints.clean_versions, complaints.merge_versions, ["unique_key"])
+
+
+def weather_snapshot(raw: Table) -> Snapshot:
+    """The `weather.greatest_readings` of a raw table."""
+    stored = Table(raw.spark, f"{raw.path}_snapshot")
+    return Snapshot(raw, stored, weather.greatest_readings, weather.greatest_readings)
+
+
 _VIEWS = {
-    RAW_COMPLAINTS: _View(complaints.VIEW_NAME, complaints.stage),
-    RAW_WEATHER: _View(weather.VIEW_NAME, weather.stage),
+    RAW_COMPLAINTS: _View(complaints.VIEW_NAME, complaints.stage_versions, complaints_snapshot),
+    RAW_WEATHER: _View(weather.VIEW_NAME, weather.stage, weather_snapshot),
     RUN_LOG: _View("logged_runs", lambda log: log.select(*schemas.RUN_LOG.names)),
     MART: _View(mart.VIEW_NAME, mart.served),
 }
@@ -89,3 +104,12 @@ class Warehouse:
         for name in tables or _VIEWS:
             if (table := self.table(name)).exists:
                 _VIEWS[name].show(table)
+
+    def renew_snapshot(self, raw_table: str) -> None:
+        """Store what staging has made of a raw table so far, unless a recent snapshot has most of it.
+
+        Its view shows the same rows as before, but from then on stages only those appended since.
+        """
+        view, table = _VIEWS[raw_table], self.table(raw_table)
+        if view.snapshot(table).renew_if_due():
+            view.follow(self.table(raw_table))

@@ -114,3 +114,15 @@ def test_a_partial_refresh_joins_the_stored_versions_without_shuffling_them(spar
         steps = [line for line in plan if re.match(r"FileScan|Exchange|\w+Join", line)]
         above_buckets = [steps[place - 1] for place, line in enumerate(steps) if "Bucketed: true" in line]
         assert above_buckets and all(re.match(r"\w+Join", step) for step in above_buckets)
+
+
+def test_a_view_joins_its_snapshot_without_shuffling_it(spark, warehouse, settings):
+    settings("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism + 1))
+    warehouse.register_views()
+    warehouse.table(RAW_COMPLAINTS).append(frame(spark, RAW_COMPLAINTS, [complaint(1, "a"), complaint(2, "b")]))
+    warehouse.renew_snapshot(RAW_COMPLAINTS)
+    warehouse.table(RAW_COMPLAINTS).append(frame(spark, RAW_COMPLAINTS, [complaint(3, "a")]))
+
+    plan = final_plan(spark.table("stg_complaints").select("borough"))
+    join, scan = [line for line in plan if re.match(r"FileScan|Exchange|\w+Join", line)][:2]
+    assert re.match(r"\w+Join", join) and "Bucketed: true" in scan and "zip_code" not in scan

@@ -4,13 +4,14 @@ from datetime import date, timedelta
 
 import pytest
 
-from civicsky.jobs import load, publish, runs
+from civicsky.jobs import load, publish, runs, staleness
 from civicsky.jobs.refresh import MartRefresh
+from civicsky.plans import complaints, weather
 from civicsky.queries import dashboard, health, loading, quality, staging
 from civicsky.sources.tables import InputTables
 from civicsky.streaming import ingest
-from civicsky.warehouse import MART, Warehouse
-from tests.compare import assert_matches_sql, sql_rows
+from civicsky.warehouse import MART, RAW_COMPLAINTS, RAW_WEATHER, Warehouse
+from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
 from tests.samples import NOON, STATIONS, add_file, complaint, frame, page, reading, record, response, write_tables
 
 HIGH = {"results": [{"date": "2025-06-24T00:00:00", "datatype": "TMAX", "value": 20}]}
@@ -131,3 +132,69 @@ def test_the_last_staleness_is_the_difference_that_a_refresh_would_make(spark, a
     assert last.clean_rows == sum(count for count, _ in after.values())
     assert last[4:] == (len(after.keys() - before.keys()), len(before.keys() - after.keys()), *changed)
     assert loading.track_mart_staleness(spark, empty).count() == 0
+
+
+def test_tracking_staleness_stages_the_history_only_once(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        raw_complaints=[complaint(number, f"old{number}") for number in range(9)],
+        raw_weather=[reading(1, "2025-06-23", "TMAX", 18)],
+        complaint_pages=[page(1, [record("a")]), page(2, [record("b")], at=NOON + DAY)],
+    )
+    assert [row.clean_rows for row in sorted(loading.track_mart_staleness(spark, folder).collect())] == [10, 11]
+    for view in (complaints.VIEW_NAME, weather.VIEW_NAME):
+        files = spark.table(view).inputFiles()
+        assert files and not [file for file in files if folder in file]
+
+
+def test_a_day_that_lies_in_one_file_is_loaded_by_all_cores(spark, warehouse, monkeypatch):
+    tasks = []
+    for name in ("load_complaints", "load_weather"):
+        monkeypatch.setattr(load, name, lambda _, landed, *stations: tasks.append(landed.rdd.getNumPartitions()))
+    pages = frame(spark, "complaint_pages", [page(1, [record("a")])]).coalesce(1)
+    responses = frame(spark, "weather_responses", [response(1, HIGH)]).coalesce(1)
+    MartRefresh.of(warehouse).rebuild()
+    staleness.load_day_by_day(warehouse, pages, responses, frame(spark, "stations", STATIONS))
+    assert tasks == [spark.sparkContext.defaultParallelism] * 2
+
+
+def test_views_over_snapshots_equal_the_staging_of_all_raw_rows(spark, warehouse):
+    history = [complaint(number, key) for number, key in enumerate(["", "moved", "spoilt", "tied", *"abcdefghijkl"])]
+    history += [complaint(20, "undated", at=None), complaint(21, "hidden", "soon"), complaint(22, "mended", "soon")]
+    corrections = [
+        complaint(30, "moved", at=NOON + HOUR, borough="SI", complaint_type=None),
+        complaint(31, "spoilt", "soon", at=None),
+        complaint(32, "tied", borough="BK"),
+        complaint(33, "undated", at=NOON + DAY, borough="QN"),
+        complaint(34, "hidden", at=NOON - HOUR),
+        complaint(35, "mended"),
+        complaint(36, "new"),
+        complaint(37, None),
+    ]
+    batches = [
+        (history, [reading(day, f"2025-06-0{day}", "TMAX", 20) for day in range(1, 9)], 1),
+        (corrections, [reading(10, "2025-06-01", "TMAX", 19), reading(11, "2025-06-02", "TMIN", 5)], 1),
+        (
+            [complaint(40, "mended", "2020-01-01T00:00:00"), complaint(41, "", incident_zip="10001")],
+            [reading(20, "2025-06-03", "TMAX", 21), reading(21, "2025-06-20", None, None), reading(22, "", "TMAX", 1)],
+            2,
+        ),
+    ]
+    warehouse.register_views()
+    for deliveries, readings, renewals in batches:
+        for name, layer, rows in [(RAW_COMPLAINTS, complaints, deliveries), (RAW_WEATHER, weather, readings)]:
+            warehouse.table(name).append(frame(spark, name, rows))
+            warehouse.renew_snapshot(name)
+            assert warehouse.table(f"{name}_snapshot").version == renewals
+            assert_same_rows(spark.table(layer.VIEW_NAME), layer.stage(warehouse.table(name).read()))
+
+
+def test_weather_counts_as_changed_only_for_groups_in_both_marts(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        raw_complaints=[complaint(1, "stays"), complaint(2, "moves", complaint_type="heat")],
+        raw_weather=[reading(1, "2025-06-24", "TMAX", 18)],
+        complaint_pages=[page(1, [record("moves", complaint_type="rats")])],
+        weather_responses=[response(1, HIGH)],
+    )
+    assert loading.track_mart_staleness(spark, folder).collect() == [(NOON.date(), 2, 0, 2, 1, 1, 0, 1)]
