@@ -1,13 +1,17 @@
 """A Spark session with the settings that suit these jobs. The library also runs on any other session."""
 
+import re
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 READER_BATCH_ROWS = "spark.sql.parquet.columnarReaderBatchSize"
 LARGE_ROWS_PER_BATCH = 32
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+SORTED_SPLIT_BYTES = 16 << 20
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -30,7 +34,9 @@ def twin_session(spark: SparkSession) -> SparkSession:
     """A session with the same settings, which can then be changed without affecting `spark`."""
     twin = spark.newSession()
     for name, value in spark.conf.getAll.items() - twin.conf.getAll.items():
-        twin.conf.set(name, value)
+        # A later `getOrCreate` can leave start-up settings on a session, where they have no effect and cannot be set.
+        with suppress(AnalysisException):
+            twin.conf.set(name, value)
     return twin
 
 
@@ -44,6 +50,23 @@ def for_large_rows(spark: SparkSession) -> SparkSession:
     return twin
 
 
+def for_sorted_rows(spark: SparkSession) -> SparkSession:
+    """A twin whose scans give each task a small split, so that a larger table means more tasks, not larger ones.
+
+    To drop old versions before the shuffle, a task sorts all it has read, at about ten times its size in Parquet.
+    """
+    twin = twin_session(spark)
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(SPLIT_BYTES).lower()).groups()
+    twin.conf.set(SPLIT_BYTES, min(SORTED_SPLIT_BYTES, int(number) * 1024 ** "bkmgtp".index(unit or "b")))
+    return twin
+
+
+def adopted(spark: SparkSession, scan: DataFrame) -> DataFrame:
+    """The scan of a twin as a frame of `spark`."""
+    # A scan keeps the settings of its own session, and a union belongs to the session of its left side.
+    return scan if scan.sparkSession is spark else spark.sql("SELECT 1").limit(0).to(scan.schema).union(scan)
+
+
 @contextmanager
 def overridden(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a setting for the actions that run inside the block."""

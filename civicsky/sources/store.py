@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civicsky.operators.frames import stack
-from civicsky.session import shuffle_partitions
+from civicsky.session import adopted, for_sorted_rows, shuffle_partitions
 from civicsky.sources.buckets import read_bucketed, write_bucketed
 from civicsky.sources.folders import Folder
 
@@ -103,11 +103,21 @@ class Written:
 
 
 class Table:
-    """A table as of the moment it was opened, plus the changes made through this object."""
+    """A table as of the moment it was opened, plus the changes made through this object.
 
-    def __init__(self, spark: SparkSession, path: str, after_commit: Callable[["Table"], None] | None = None):
+    With `small_splits` it is scanned as `session.for_sorted_rows` describes.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        after_commit: Callable[["Table"], None] | None = None,
+        small_splits: bool = False,
+    ):
         self.spark = spark
         self._after_commit = after_commit
+        self._small_splits = small_splits
         self._versions = Versions(spark, path)
         self.path = self._versions.path
         self.schema: StructType | None = None
@@ -141,14 +151,14 @@ class Table:
         parts = self.parts if parts is None else parts
         if len(parts) == 1 and parts[0].buckets and not parts[0].replaced_where:
             return read_bucketed(self.spark, parts[0].folder, self.schema, parts[0].bucket_by, parts[0].buckets)
-        reader = self.spark.read.schema(self.schema)
+        reader = (for_sorted_rows(self.spark) if self._small_splits and parts else self.spark).read.schema(self.schema)
         whole = reader.parquet(*(part.folder for part in parts if not part.replaced_where))
         remainders = [
             reader.parquet(part.folder).where(f"({' OR '.join(part.replaced_where)}) IS NOT TRUE")
             for part in parts
             if part.replaced_where
         ]
-        return stack(whole, *remainders)
+        return adopted(self.spark, stack(whole, *remainders))
 
     def split_at(self, version: int) -> tuple[list[Part], list[Part]]:
         """The parts that `version` already had, and those added since."""

@@ -7,13 +7,16 @@ from pyspark.sql.streaming import DataStreamReader
 
 from civicsky import schemas
 from civicsky.operators.skew import spread
-from civicsky.session import for_large_rows
+from civicsky.session import adopted, for_large_rows, for_sorted_rows
 from civicsky.sources.folders import Folder
 from civicsky.sources.store import Table
 
 # A micro-batch takes files up to this size for each core, so a failure repeats no more than that.
 STREAM_BYTES_PER_CORE = 256 << 20
 
+# The tables that hold many versions of each key, which their readers sort to find the newest.
+VERSIONED_TABLES = ("raw_complaints", "raw_weather")
+
 
 @dataclass(frozen=True)
 class InputTables:
@@ -38,9 +41,8 @@ class InputTables:
         schema, path = schemas.INPUT_TABLES[name], self.plain_path(name)
         if not path:
             return self._stored(name).read().select(*schema.names)
-        scan = self._session_for(name).read.schema(schema).parquet(path)
-        # A scan keeps the settings of its own session, and a union belongs to the session of its left side.
-        return scan if scan.sparkSession is self.spark else self.spark.sql("SELECT 1").limit(0).to(schema).union(scan)
+        session = for_sorted_rows(self.spark) if name in VERSIONED_TABLES else self._session_for(name)
+        return adopted(self.spark, session.read.schema(schema).parquet(path))
 
     def pages(self) -> DataFrame:
         """The landed complaint pages, ready to be parsed in parallel."""
@@ -66,7 +68,7 @@ class InputTables:
         return for_large_rows(self.spark) if "body" in schemas.INPUT_TABLES[name].names else self.spark
 
     def _stored(self, name: str) -> Table:
-        stored = Table(self.spark, f"{self.folder}/{name}")
+        stored = Table(self.spark, f"{self.folder}/{name}", small_splits=name in VERSIONED_TABLES)
         if not stored.exists:
             raise FileNotFoundError(f"{self.folder} holds no table {name}")
         return stored

@@ -10,7 +10,7 @@ from civicsky.plans import complaints, mart, views, weather
 from civicsky.sources.folders import Folder
 from civicsky.sources.snapshots import Snapshot
 from civicsky.sources.store import Table, Versions
-from civicsky.sources.tables import InputTables
+from civicsky.sources.tables import VERSIONED_TABLES, InputTables
 
 RAW_COMPLAINTS = "raw_complaints"
 RAW_WEATHER = "raw_weather"
@@ -80,7 +80,8 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """Open the current version of a table. If the session has its view, that follows each commit."""
-        return Table(self.spark, f"{self.root}/{name}", _VIEWS[name].follow if name in _VIEWS else None)
+        follow = _VIEWS[name].follow if name in _VIEWS else None
+        return Table(self.spark, f"{self.root}/{name}", follow, small_splits=name in VERSIONED_TABLES)
 
     def releases(self, name: str) -> Versions:
         """Open a set of files that is only ever replaced as a whole, such as an export."""

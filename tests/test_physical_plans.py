@@ -1,5 +1,6 @@
 """Properties of executed plans that small results cannot reveal but large data depends on."""
 
+import random
 import re
 
 import pytest
@@ -9,9 +10,10 @@ from civicsky.jobs import load, refresh
 from civicsky.jobs.refresh import MartRefresh
 from civicsky.queries import analysis, dashboard, quality, staging
 from civicsky.queries.inputs import Inputs
+from civicsky.session import overridden
 from civicsky.sources import complaint_feed, weather_feed
 from civicsky.warehouse import RAW_COMPLAINTS
-from tests.samples import complaint, frame
+from tests.samples import complaint, frame, write_tables
 
 
 def final_plan(rows: DataFrame) -> list[str]:
@@ -126,3 +128,23 @@ def test_a_view_joins_its_snapshot_without_shuffling_it(spark, warehouse, settin
     plan = final_plan(spark.table("stg_complaints").select("borough"))
     join, scan = [line for line in plan if re.match(r"FileScan|Exchange|\w+Join", line)][:2]
     assert re.match(r"\w+Join", join) and "Bucketed: true" in scan and "zip_code" not in scan
+
+
+def test_raw_deliveries_are_sorted_in_small_splits_however_few_the_cores(spark, tmp_path, settings):
+    noise = random.Random(1)  # made-up descriptors that do not compress: 40 MB in all
+    rows = [complaint(number, str(number), descriptor=noise.randbytes(50_000).hex()) for number in range(400)]
+    inputs = Inputs(spark, write_tables(tmp_path, raw_complaints=rows))
+    stored = inputs.warehouse().table(RAW_COMPLAINTS)
+    for split, tasks in [("1g", 3), ("5MB", 8)]:
+        settings("spark.sql.files.maxPartitionBytes", split)
+        with overridden(spark, "spark.sql.files.minPartitionNum", "1"):
+            for raw in (inputs.read(RAW_COMPLAINTS), stored.read()):
+                assert raw.sparkSession is spark and raw.rdd.getNumPartitions() >= tasks and raw.count() == len(rows)
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split
+
+
+def test_scans_work_on_a_session_that_was_given_a_start_up_setting_too_late(spark, tmp_path):
+    late = spark.newSession()
+    late._jsparkSession.sessionState().conf().setConfString("spark.driver.memory", "1g")
+    inputs = Inputs(late, write_tables(tmp_path, raw_complaints=[complaint(1, "a")]))
+    assert (inputs.staged().count(), inputs.pages().count()) == (1, 0)
